@@ -1,0 +1,88 @@
+"""The similarity join for an index of measured, moderate size: only the distinct names are shuffled."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+
+from namebridge.functions.sparse import FullSearch, PrefixSearch, Vectors, in_batches
+from namebridge.operators.tfidf import GramSettings
+from namebridge.plans.joins import Measured, broadcast_limit
+from namebridge.plans.parallel import task_count, together
+
+NEAREST_SCHEMA = "name_clean string, candidate_company_id bigint, candidate_rank int, tfidf_similarity double"
+
+# The numbers in one row of the vocabulary or the vectors, with room for the arrays that are made of them.
+ROW_BYTES = 32
+# Below this floor too few postings can be skipped to pay for the bookkeeping.
+PREFIX_SEARCH_FLOOR = 0.5
+
+
+@dataclass
+class BroadcastSearch:
+    """Sends the company vectors to every executor once, and searches them there for each partition of names."""
+
+    vocabulary: Measured
+    vectors: Measured
+    grams: GramSettings
+    _sent: dict[float, Broadcast] = field(default_factory=dict, init=False)
+
+    @staticmethod
+    def can_hold(vocabulary: Measured, vectors: Measured) -> bool:
+        size = sum(table.rows * ROW_BYTES + table.text_bytes for table in (vocabulary, vectors))
+        return size < broadcast_limit(vectors.frame.sparkSession)
+
+    def nearest(self, names: DataFrame, k: int | None, floor: float) -> DataFrame:
+        prefix_floor = floor if floor >= PREFIX_SEARCH_FLOOR else 0.0
+        if prefix_floor not in self._sent:
+            self._sent[prefix_floor] = self._send(prefix_floor)
+        sent = self._sent[prefix_floor]
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            grams, idf, company_ids, arrays = sent.value
+            companies = (PrefixSearch if prefix_floor else FullSearch)(**arrays)
+            for batch in batches:
+                vectors = _vectorize(batch["grams"], grams, idf)
+                for hits in in_batches(companies.search(vectors, np.full(len(batch), floor), k)):
+                    yield pa.record_batch(
+                        {
+                            "name_clean": batch["name_clean"].take(hits.names),
+                            "candidate_company_id": company_ids[hits.companies],
+                            "candidate_rank": hits.ranks,
+                            "tfidf_similarity": hits.similarities,
+                        }
+                    )
+
+        return (
+            names.repartition(task_count(names.sparkSession))
+            .select("name_clean", self.grams.of("name_clean").alias("grams"))
+            .mapInArrow(search, NEAREST_SCHEMA)
+        )
+
+    def _send(self, prefix_floor: float) -> Broadcast:
+        """Number the grams from rare to common and the companies by id, and broadcast the search arrays."""
+        spark = self.vectors.frame.sparkSession
+        vocabulary, entries = together(spark, self.vocabulary.frame.toArrow, self.vectors.frame.toArrow)
+        vocabulary = vocabulary.sort_by([("df", "ascending"), ("gram", "ascending")])
+        grams = vocabulary["gram"].combine_chunks()
+        company_ids = entries["company_id"].unique().sort()
+        vectors = Vectors.from_entries(
+            pc.index_in(entries["company_id"], company_ids).to_numpy(),
+            pc.index_in(entries["gram"], grams).to_numpy(),
+            entries["weight"].to_numpy(),
+            len(company_ids),
+        )
+        search = PrefixSearch.over(vectors, prefix_floor) if prefix_floor else FullSearch.over(vectors)
+        return spark.sparkContext.broadcast((grams, vocabulary["idf"].to_numpy(), company_ids.to_numpy(), vars(search)))
+
+
+def _vectorize(gram_lists: pa.ListArray, vocabulary: pa.Array, idf: np.ndarray) -> Vectors:
+    """Turn lists of gram occurrences into unit vectors, ignoring the grams that the vocabulary lacks."""
+    grams = pc.index_in(pc.list_flatten(gram_lists), vocabulary).fill_null(-1).to_numpy()
+    rows = np.repeat(np.arange(len(gram_lists)), pc.list_value_length(gram_lists).fill_null(0).to_numpy())
+    known = grams >= 0
+    return Vectors.from_entries(rows[known], grams[known], idf[grams[known]], len(gram_lists)).normalized()

@@ -1,0 +1,160 @@
+"""The similarity join for an index of any size: names and companies meet through the grams they share.
+
+Order all grams from rare to common, and call the length of a vector from some gram on its *tail* there. A
+pair's similarity is at most the product of its two tails at the first gram that it shares (Bayardo, Ma and
+Srikant, "Scaling Up All Pairs Similarity Search", 2007; Anastasiu and Karypis, "L2AP", 2014). The companies
+of a gram are cut into *cells* by their tail, and a name visits only the cells that could hold a company it
+needs. Most companies of a common gram such as 'hold' have a short tail there, and are never looked at.
+
+What a name needs is learned in passes. The first visits the most promising cells only. Each result raises
+the name's floor to its k-th best similarity so far, which rules out most of the remaining cells. The last
+pass visits all that are not ruled out, so the result is exact.
+
+Cells are split and packed into blocks of even size, and each block is searched in one task that returns
+only the best companies. A vector is copied once per block that it takes part in; no pairs are shuffled
+apart from those results.
+"""
+
+import math
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from namebridge.functions.sparse import MARGIN, FullSearch, Vectors, in_batches
+from namebridge.operators.tfidf import GramSettings, unit_vectors
+from namebridge.plans.joins import Measured, measure
+from namebridge.plans.parallel import task_count
+from namebridge.plans.staging import materialize, write_and_read
+from namebridge.sources.tables import small_table
+
+# A pass visits the cells whose bound reaches its level and that no earlier pass has visited.
+LEVELS = (0.7, 0.35)
+HITS = pa.schema([("id", pa.int64()), ("candidate_company_id", pa.int64()), ("tfidf_similarity", pa.float64())])
+HITS_SCHEMA = "id bigint, candidate_company_id bigint, tfidf_similarity double"
+
+
+@dataclass
+class ShuffleSearch:
+    """Searches company vectors that stay distributed.
+
+    Attributes:
+        cell_size: A gram gets one cell per this many companies, up to ``max_cells``.
+        block_companies: Companies that one task searches at a time, on average.
+        block_names: Names that one task searches for at a time, on average.
+    """
+
+    vocabulary: Measured
+    vectors: Measured
+    grams: GramSettings
+    cell_size: int = 128
+    max_cells: int = 64
+    block_companies: int = 4_000
+    block_names: int = 16_000
+
+    def nearest(self, names: DataFrame, k: int | None, floor: float) -> DataFrame:
+        names = materialize(names.withColumn("id", F.monotonically_increasing_id()))
+        vectors = self._pack(unit_vectors(names, "id", self.vocabulary, self.grams))
+        levels = [level for level in LEVELS if k and level > floor and floor < min(LEVELS)] + [floor]
+
+        best, ceiling = small_table(names.sparkSession, [], f"{HITS_SCHEMA}, candidate_rank int"), math.inf
+        for level in levels:
+            reached = best.where(F.col("candidate_rank") == k).select("id", "tfidf_similarity")
+            needs = vectors.join(reached, "id", "left").withColumn("floor", F.coalesce("tfidf_similarity", F.lit(floor)))
+            found = self._search(needs, self._visits(needs, level, ceiling), k)
+            best, ceiling = write_and_read(_rank(found.unionByName(best.drop("candidate_rank")), k)), level
+        return names.join(best, "id").select("name_clean", "candidate_company_id", "candidate_rank", "tfidf_similarity")
+
+    @cached_property
+    def _codes(self) -> Measured:
+        """The vocabulary, with a number for each gram."""
+        return measure(self.vocabulary.frame.select("gram", "df", F.monotonically_increasing_id().alias("code")))
+
+    @cached_property
+    def _companies(self) -> DataFrame:
+        return self._pack(self.vectors.frame.withColumnRenamed("company_id", "id"))
+
+    @cached_property
+    def _postings(self) -> DataFrame:
+        """The ``cell`` of each company ``id`` under each of its grams. Cells whose hashes collide just merge."""
+        band = f"floor(tail * least(df DIV {self.cell_size}, {self.max_cells}))"
+        return _entries(self._companies).withColumn("cell", F.expr(f"xxhash64(code, {band})"))
+
+    @cached_property
+    def _cells(self) -> Measured:
+        """The cells of each gram, with their longest tail and their number of companies."""
+        cells = self._postings.groupBy("code", "cell")
+        return measure(cells.agg(F.expr("max(tail) AS longest_tail"), F.expr("count(*) AS companies")))
+
+    def _pack(self, weights: DataFrame) -> DataFrame:
+        """Store one row per vector ``id``, with parallel arrays ``code``, ``df``, ``weight`` and ``tail``."""
+        commoner = Window.partitionBy("id").orderBy(F.desc("df"), "code").rowsBetween(Window.unboundedPreceding, 0)
+        entries = self._codes.join_to(weights, "gram").withColumn("tail", F.sqrt(F.expr("sum(weight * weight)").over(commoner)))
+        packed = entries.groupBy("id").agg(F.expr("collect_list(struct(code, df, weight, tail)) AS entries"))
+        return write_and_read(packed.select("id", "entries.code", "entries.df", "entries.weight", "entries.tail"))
+
+    def _visits(self, names: DataFrame, level: float, ceiling: float) -> DataFrame:
+        """Return the cells to visit for each name ``id``: those with a bound in this pass and above its floor."""
+        needed = F.greatest("floor", F.lit(level)) - MARGIN
+        bound = F.expr("tail * longest_tail")
+        grams = _entries(names, "floor").where(F.col("tail") >= needed)
+        visits = self._cells.join_to(grams, "code").where((bound >= needed) & (bound < ceiling - MARGIN))
+        return write_and_read(visits.select("id", "cell", "companies"))
+
+    def _search(self, names: DataFrame, visits: DataFrame, k: int | None) -> DataFrame:
+        """Search the visited cells. A cell's companies are split into lanes, and its visitors into shifts."""
+        grid = measure(
+            visits.groupBy("cell")
+            .agg(F.expr("count(*) AS names"), F.expr("max(companies) AS companies"))
+            .selectExpr("*", f"ceil(companies / {self.block_companies}) AS lanes", f"ceil(names / {self.block_names}) AS shifts")
+        )
+        load = f"greatest(sum(companies * shifts) / {self.block_companies}, sum(names * lanes) / {self.block_names})"
+        blocks = math.ceil(grid.frame.selectExpr(load).first()[0] or 1)
+        tasks = min(blocks, task_count(names.sparkSession))
+
+        def deal(members: DataFrame, vectors: DataFrame, lane: str, shift: str) -> DataFrame:
+            places = grid.join_to(members.select("id", "cell"), "cell").selectExpr("id", "cell", f"{lane} AS lane", f"{shift} AS shift")
+            routes = places.groupBy("id").agg(F.expr(f"collect_set(pmod(xxhash64(cell, lane, shift), {blocks})) AS blocks"))
+            copies = vectors.join(routes.hint("merge"), "id").withColumn("block", F.explode("blocks")).drop("blocks")
+            return copies.repartition(tasks, "block")
+
+        own, every = "pmod(xxhash64(id), {})".format, "explode(sequence(0L, {} - 1))".format
+        visitors = deal(visits, names.select("id", "floor", "code", "weight"), every("lanes"), own("shifts"))
+        hosts = deal(self._postings, self._companies.select("id", "code", "weight"), own("lanes"), every("shifts"))
+        meetings = visitors.groupBy("block").cogroup(hosts.groupBy("block"))
+        return meetings.applyInArrow(lambda visitors, hosts: _search_block(visitors, hosts, k), HITS_SCHEMA)
+
+
+def _entries(vectors: DataFrame, *columns: str) -> DataFrame:
+    return vectors.selectExpr("id", *columns, "inline(arrays_zip(code, df, tail))")
+
+
+def _rank(hits: DataFrame, k: int | None) -> DataFrame:
+    """Rank each name's companies, counting one that several blocks found once."""
+    order = Window.partitionBy("id").orderBy(F.desc("tfidf_similarity"), "candidate_company_id")
+    ranked = (
+        hits.repartition("id")
+        .groupBy("id", "candidate_company_id")
+        .agg(F.expr("max(tfidf_similarity) AS tfidf_similarity"))
+        .withColumn("candidate_rank", F.row_number().over(order))
+    )
+    return ranked.where(f"candidate_rank <= {k}") if k else ranked
+
+
+def _search_block(names: pa.Table, companies: pa.Table, k: int | None) -> pa.Table:
+    if not names.num_rows or not companies.num_rows:
+        return HITS.empty_table()
+    companies = companies.sort_by("id")
+    name_ids, company_ids = names["id"].to_numpy(), companies["id"].to_numpy()
+    found = FullSearch.over(_as_vectors(companies)).search(_as_vectors(names), names["floor"].to_numpy(), k)
+    columns = ([name_ids[hits.names], company_ids[hits.companies], hits.similarities] for hits in in_batches(found))
+    return pa.Table.from_batches([pa.record_batch(arrays, schema=HITS) for arrays in columns], HITS)
+
+
+def _as_vectors(packed: pa.Table) -> Vectors:
+    starts = np.concatenate([[0], np.cumsum(pc.list_value_length(packed["code"]).to_numpy())])
+    return Vectors(starts, pc.list_flatten(packed["code"]).to_numpy(), pc.list_flatten(packed["weight"]).to_numpy())
