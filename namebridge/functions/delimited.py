@@ -18,7 +18,7 @@ _RECORD = rf"(?=[^\r\n]){_FIELD}(?:\|{_FIELD})*+"
 
 def split_records(text: Column | str) -> Column:
     """Split a file at line ends outside quotes, without its byte order mark and its empty lines."""
-    return F.regexp_extract_all(F.regexp_replace(text, r"\A﻿", ""), F.lit(_RECORD), 0)
+    return F.regexp_extract_all(F.regexp_replace(text, r"\A\ufeff", ""), F.lit(_RECORD), 0)
 
 
 def split_fields(record: Column | str) -> Column:

@@ -69,7 +69,7 @@ class FullSearch:
     def over(cls, companies: Vectors) -> "FullSearch":
         order = np.argsort(companies.grams, kind="stable")
         grams = companies.grams[order]
-        starts = np.flatnonzero(np.diff(grams, prepend=-1, append=-1))
+        starts = np.flatnonzero(np.diff(grams, prepend=-1, append=-2))
         owners = companies.owners()[order].astype(np.int32)
         return cls(len(companies), grams[starts[:-1]], starts, owners, companies.weights[order])
 

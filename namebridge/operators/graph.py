@@ -39,7 +39,7 @@ def _with_lowest(edges: DataFrame) -> DataFrame:
 
 def _only_stars(edges: DataFrame) -> bool:
     """Tell whether every node that has a root has just one, and is nobody's root."""
-    ends = edges.selectExpr("inline(array((node, 1), (root, 0))) AS (id, roots)")
+    ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (id, roots)")
     degrees = ends.groupBy("id").agg(F.expr("sum(roots) AS roots"), F.expr("count(*) AS edges"))
     return degrees.where("roots > 0 AND edges > 1").isEmpty()
 

@@ -37,7 +37,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     is_hot = F.col(key).isin([value for value in frequent if value is not None])
     # Every salt finds the same lookup rows, but a retried task must deal its rows as the lost one did.
     salt = F.pmod(F.hash(*rows.columns), F.lit(salts))
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 

@@ -82,11 +82,8 @@ class Versions:
             raise OSError(f"Could not publish {version.path}.")
 
     def _newest_first(self) -> Iterator[str]:
-        root = self._hadoop_path(self.path)
-        if not self._files.exists(root):
-            return
-        entries = self._files.listStatus(root)
-        self.spark._jvm.java.util.Arrays.sort(entries)
+        """Yield the names of all versions, complete or not. Hadoop sorts the matches of a pattern by name."""
+        entries = self._files.globStatus(self._hadoop_path(f"{self.path}/v*")) or ()
         for position in reversed(range(len(entries))):
             name = entries[position].getPath().getName()
             if VERSION_NAME.fullmatch(name):
