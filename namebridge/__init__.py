@@ -4,5 +4,29 @@ import sys
 
 from pyspark import cloudpickle
 
+from namebridge.functions.cleaning import Cleaning
+from namebridge.linker import Linker, LinkerModel
+from namebridge.operators.classifier import TreeSettings
+from namebridge.operators.costs import Costs
+from namebridge.operators.decisions import SimilarityLinker
+from namebridge.operators.index import BlockingIndex
+from namebridge.operators.register import NO_MATCH
+from namebridge.operators.tfidf import GramSettings
+from namebridge.operators.tuning import QUICK_SEARCH, RandomSearch
+
+__all__ = [
+    "NO_MATCH",
+    "QUICK_SEARCH",
+    "BlockingIndex",
+    "Cleaning",
+    "Costs",
+    "GramSettings",
+    "Linker",
+    "LinkerModel",
+    "RandomSearch",
+    "SimilarityLinker",
+    "TreeSettings",
+]
+
 # The few functions that run inside tasks travel with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -31,34 +31,41 @@ PLAIN_LETTERS = {
 }
 ACCENTED_LATIN = (range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
 ACCENTS = range(0x0300, 0x0370)
+CASED_PLANES = range(0x20000)
 
 # A word, together with the dotted or slashed initials that lead into it: "j.p.morgan", "a/s", "b.v.".
 WORD_CHARACTER = r"[\p{L}\p{M}\p{Nd}_]"
 WORD = rf"(?:(?:[a-z][./]){{2,}}+|[a-z][./][a-z]|{WORD_CHARACTER}){WORD_CHARACTER}*+"
 
 
-def _folding_table() -> dict[str, str]:
-    """Map each lowercase character that folding changes to its plain spelling, accents to nothing."""
+def _folding_tables() -> tuple[str, str, dict[str, str]]:
+    """Return the two arguments of SQL's translate(), and the lowercase letters that it leaves to expand."""
     plain = str.maketrans(PLAIN_LETTERS) | dict.fromkeys(ACCENTS)
-    characters = chain(map(chr, chain(*ACCENTED_LATIN, ACCENTS)), PLAIN_LETTERS)
-    folded = {char: unicodedata.normalize("NFKD", char).translate(plain) for char in characters}
-    return {char: spelling for char, spelling in folded.items() if char == char.lower() != spelling}
+    latin = {point: unicodedata.normalize("NFKD", chr(point)).translate(plain) for point in chain(*ACCENTED_LATIN)}
+    spellings = latin | plain
+    replaced, removed, expanded = {}, [], {}
+    for char in map(chr, CASED_PLANES):
+        lower = char.lower()
+        spelling = lower.translate(spellings)
+        if len(spelling) > 1:
+            expanded[lower], spelling = spelling, lower
+        if not spelling:
+            removed.append(char)
+        elif spelling != char:
+            replaced[char] = spelling
+    return "".join([*replaced, *removed]), "".join(replaced.values()), expanded
 
 
-FOLDING = _folding_table()
-EXPANSIONS = {char: spelling for char, spelling in FOLDING.items() if len(spelling) > 1}
-# The arguments of SQL's translate(), which deletes the characters that have no counterpart.
-FOLD_FROM = "".join(char for size in (1, 0) for char, spelling in FOLDING.items() if len(spelling) == size)
-FOLD_TO = "".join(FOLDING[char] for char in FOLD_FROM)
+FOLD_FROM, FOLD_TO, EXPANSIONS = _folding_tables()
 
 
 def fold_case_and_accents(name: Column | str) -> Column:
     """Lowercase a name and spell its Latin letters without accents. Other scripts keep their letters."""
-    lowered = F.lower(name)
-    folded = F.translate(lowered, FOLD_FROM, FOLD_TO)
+    # One table does both. Spark's lower() would also cost each new executor seconds to load its case mappings.
+    folded = F.translate(name, FOLD_FROM, FOLD_TO)
     for char, spelling in EXPANSIONS.items():
         folded = F.replace(folded, F.lit(char), F.lit(spelling))
-    return F.when(F.octet_length(name) == F.length(name), lowered).otherwise(folded)
+    return folded
 
 
 def normalize(name: Column | str) -> Column:

@@ -1,4 +1,7 @@
-"""Dot products of sparse unit vectors, for the names and companies that Spark has put in one task."""
+"""Dot products of sparse unit vectors, for the names and companies that Spark has put in one task.
+
+Names, companies and grams are all numbered from 0 here.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -11,10 +14,12 @@ DECIMALS = 9
 MARGIN = 1e-6
 # Array elements handled at a time: few enough to stay in the processor's cache.
 CHUNK = 1 << 17
+# From this length on, copying whole runs of an array is faster than picking their elements.
+LONG_RUN = 48
 
 
 class Hits(NamedTuple):
-    """Pairs of a name and a company, both by position, ordered by name and rank."""
+    """Pairs of a name and a company, ordered by name and rank."""
 
     names: np.ndarray
     companies: np.ndarray
@@ -22,37 +27,37 @@ class Hits(NamedTuple):
     similarities: np.ndarray
 
 
-@dataclass
-class Vectors:
-    """Sparse rows: row ``i`` has the entries from ``starts[i]`` up to ``starts[i + 1]``."""
+class Vectors(NamedTuple):
+    """The non-zero entries of some vectors. Most uses need them ordered by row, and tails also by gram."""
 
-    starts: np.ndarray
+    rows: np.ndarray
     grams: np.ndarray
     weights: np.ndarray
 
-    @classmethod
-    def from_entries(cls, rows: np.ndarray, grams: np.ndarray, weights: np.ndarray, count: int) -> "Vectors":
-        """Add up loose entries into ``count`` rows, each ordered by gram."""
-        keys, slots = np.unique(_pack(rows, grams), return_inverse=True)
-        rows, grams = _unpack(keys)
-        return cls(np.searchsorted(rows, np.arange(count + 1)), grams, np.bincount(slots, weights))
+    def take(self, entries: np.ndarray | slice) -> "Vectors":
+        return Vectors(*(column[entries] for column in self))
 
-    def __len__(self) -> int:
-        return len(self.starts) - 1
+    def ordered_by(self, keys: np.ndarray) -> "Vectors":
+        return self.take(_stable_order(keys))
 
-    def owners(self) -> np.ndarray:
-        """Return the row of each entry."""
-        return np.repeat(np.arange(len(self)), np.diff(self.starts))
+    def ordered(self) -> "Vectors":
+        by_gram = _stable_order(self.grams)
+        return self.take(by_gram[_stable_order(self.rows[by_gram])])
 
-    def normalized(self) -> "Vectors":
-        owners = self.owners()
-        norms = np.sqrt(np.bincount(owners, self.weights**2))
-        return Vectors(self.starts, self.grams, self.weights / norms[owners])
+    def unit(self) -> "Vectors":
+        """Order the entries, add up repeated ones, and scale each row to length 1."""
+        rows, grams, weights = self.ordered()
+        firsts = np.flatnonzero(np.diff(_pack(rows, grams), prepend=-1))
+        rows, grams, weights = rows[firsts], grams[firsts], np.add.reduceat(weights, firsts)
+        return Vectors(rows, grams, weights / np.sqrt(np.bincount(rows, weights**2))[rows])
 
     def tails(self) -> np.ndarray:
         """Return for each entry the length of its row from that entry on."""
-        totals = np.concatenate([[0.0], np.cumsum(self.weights**2)])
-        return np.sqrt(totals[self.starts[1:]][self.owners()] - totals[:-1])
+        rest = self.weights**2
+        totals = np.cumsum(rest)
+        rest -= totals
+        rest += totals[_starts(self.rows)[1:] - 1][self.rows]
+        return np.sqrt(np.maximum(rest, MARGIN**2, out=rest), out=rest)
 
 
 @dataclass
@@ -60,35 +65,28 @@ class FullSearch:
     """Scores a name against every company that shares a gram with it, by adding up the grams' postings."""
 
     company_count: int
-    grams: np.ndarray
     starts: np.ndarray
     companies: np.ndarray
     weights: np.ndarray
 
     @classmethod
     def over(cls, companies: Vectors) -> "FullSearch":
-        order = np.argsort(companies.grams, kind="stable")
-        grams = companies.grams[order]
-        starts = np.flatnonzero(np.diff(grams, prepend=-1, append=-2))
-        owners = companies.owners()[order].astype(np.int32)
-        return cls(len(companies), grams[starts[:-1]], starts, owners, companies.weights[order])
+        return cls.of_postings(companies.ordered_by(companies.grams))
+
+    @classmethod
+    def of_postings(cls, postings: Vectors, *more) -> "FullSearch":
+        return cls(postings.rows.max(initial=0) + 1, _starts(postings.grams), postings.rows, postings.weights, *more)
 
     def search(self, names: Vectors, floors: np.ndarray, k: int | None) -> Iterator[Hits]:
         """Yield each name's best ``k`` companies among those that reach its floor."""
-        first = self.starts[np.searchsorted(self.grams, names.grams)]
-        last = self.starts[np.searchsorted(self.grams, names.grams, side="right")]
-        sizes, owners = last - first, names.owners()
+        first = self.starts.take(names.grams, mode="clip")
+        sizes = self.starts.take(names.grams + 1, mode="clip") - first
         strata = max(256, 4 * (k or 0))
-        width = -(-self.company_count // strata) * strata
-        for low, high in _chunks(np.bincount(owners, sizes, len(names)) + width):
-            own = slice(names.starts[low], names.starts[high])
-            postings = list(map(slice, first[own].tolist(), last[own].tolist()))
-            if not postings:
-                continue
-            cells = np.concatenate([self.companies[run] for run in postings], dtype=np.intp)
+        width = int(np.ceil(self.company_count / strata)) * strata
+        for low, high, own in _chunks(names.rows, sizes, width):
+            cells, products = _runs(first[own], sizes[own], self.companies, self.weights)
             if high - low > 1:
-                cells += np.repeat((owners[own] - low) * width, sizes[own])
-            products = np.concatenate([self.weights[run] for run in postings])
+                cells = cells + np.repeat((names.rows[own] - low) * np.intp(width), sizes[own])
             products *= np.repeat(names.weights[own], sizes[own])
             scores = np.bincount(cells, products, (high - low) * width).reshape(-1, width)
 
@@ -102,60 +100,64 @@ class FullSearch:
 
 
 @dataclass
-class PrefixSearch:
+class PrefixSearch(FullSearch):
     """Finds the pairs above a high floor through their rare grams, and never reads most common postings.
 
     Grams must be numbered from rare to common. From any shared gram on, a pair gains at most the product of
-    its two tails. Postings are added up only while that product reaches ``cutoff``, so what is left out is
-    less than ``cutoff``, and only pairs that have already gathered the difference are scored in full.
+    its two tails. Postings are added up only while that product reaches most of the floor. What is left out is
+    then less than that, so only the pairs that have already gathered the difference are scored in full.
     """
 
-    cutoff: float
     keys: np.ndarray
-    companies: np.ndarray
-    weights: np.ndarray
     row_starts: np.ndarray
     row_grams: np.ndarray
     row_weights: np.ndarray
 
-    CUTOFF_SHARE = 0.8
+    LEFT_OUT = 0.8
+    # A posting costs about this many times as much here as in the full search.
+    RELATIVE_COST = 20
 
     @classmethod
-    def over(cls, companies: Vectors, floor: float) -> "PrefixSearch":
-        cutoff = cls.CUTOFF_SHARE * floor
-        tails = companies.tails()
-        kept = np.flatnonzero(tails >= cutoff - MARGIN)
-        keys = 2.0 * companies.grams[kept] - tails[kept]
-        order = np.argsort(keys)
-        owners, weights = companies.owners()[kept[order]].astype(np.int32), companies.weights[kept[order]]
-        return cls(cutoff, keys[order], owners, weights, companies.starts, companies.grams, companies.weights)
+    def over(cls, companies: Vectors) -> "PrefixSearch":
+        rows, grams, weights = companies = companies.ordered()
+        keys = cls._keys(grams, companies.tails())
+        postings = companies.ordered_by(keys)
+        keys.sort()
+        return cls.of_postings(postings, keys, _starts(rows), grams, weights)
+
+    @staticmethod
+    def _keys(grams: np.ndarray, tails: np.ndarray | float) -> np.ndarray:
+        """Order postings by gram, and then by falling tail in hundredths."""
+        return np.left_shift(grams, 7, dtype=np.int64) | 127 - np.ceil(100 * np.minimum(tails, 1.25)).astype(np.int8)
 
     def search(self, names: Vectors, floors: np.ndarray, k: int | None) -> Iterator[Hits]:
-        """Yield each name's best ``k`` companies among those that reach its floor."""
-        owners = names.owners()
-        # Keys order the postings by gram and then by falling tail.
-        least_tail = self.cutoff / np.maximum(names.tails(), MARGIN) - MARGIN
-        first = np.searchsorted(self.keys, 2.0 * names.grams - 1.5)
-        sizes = np.maximum(np.searchsorted(self.keys, 2.0 * names.grams - least_tail, side="right") - first, 0)
-        for low, high in _chunks(np.bincount(owners, sizes, len(names))):
-            own = slice(names.starts[low], names.starts[high])
-            postings = _ranges(first[own], sizes[own])
-            met = _pack(np.repeat(owners[own], sizes[own]), self.companies[postings])
-            pairs, slots = np.unique(met, return_inverse=True)
-            gathered = np.bincount(slots, np.repeat(names.weights[own], sizes[own]) * self.weights[postings])
+        least_tails = self.LEFT_OUT * floors[names.rows] / names.tails() - MARGIN
+        first = np.searchsorted(self.keys, self._keys(names.grams, np.inf))
+        sizes = np.searchsorted(self.keys, self._keys(names.grams, least_tails), side="right") - first
+
+        # A name amid a large family of look-alikes can skip so little that the full search is faster.
+        crowded = (np.bincount(names.rows, sizes) * self.RELATIVE_COST > self.company_count)[names.rows]
+        rows, renumbered = np.unique(names.rows[crowded], return_inverse=True)
+        for hits in FullSearch.search(self, names.take(crowded)._replace(rows=renumbered), floors[rows], k):
+            yield hits._replace(names=rows[hits.names])
+
+        names, first, sizes = names.take(~crowded), first[~crowded], sizes[~crowded]
+        for _, _, own in _chunks(names.rows, sizes):
+            companies, products = _runs(first[own], sizes[own], self.companies, self.weights)
+            pairs, slots = np.unique(_pack(np.repeat(names.rows[own], sizes[own]), companies), return_inverse=True)
+            gathered = np.bincount(slots, products * np.repeat(names.weights[own], sizes[own]))
             rows, companies = _unpack(pairs)
-            hopeful = gathered + self.cutoff >= floors[rows] - MARGIN
+            hopeful = gathered >= (1 - self.LEFT_OUT) * floors[rows] - MARGIN
             rows, companies = rows[hopeful], companies[hopeful]
-            scores = self._dot(_pack(owners[own], names.grams[own]), names.weights[own], rows, companies)
-            yield _ranked(rows, companies, scores, floors, k)
+            yield _ranked(rows, companies, self._dot(names.take(own), rows, companies), floors, k)
 
-    def _dot(self, keys: np.ndarray, weights: np.ndarray, rows: np.ndarray, companies: np.ndarray) -> np.ndarray:
-        """Score pairs in full, looking up each company gram among the names' sorted (row, gram) keys."""
+    def _dot(self, names: Vectors, rows: np.ndarray, companies: np.ndarray) -> np.ndarray:
+        """Score pairs in full, by looking up each of the company's grams among the name's."""
         sizes = self.row_starts[companies + 1] - self.row_starts[companies]
-        entries = _ranges(self.row_starts[companies], sizes)
-        wanted = _pack(np.repeat(rows, sizes), self.row_grams[entries])
+        grams, weights = _runs(self.row_starts[companies], sizes, self.row_grams, self.row_weights)
+        keys, wanted = _pack(names.rows, names.grams), _pack(np.repeat(rows, sizes), grams)
         at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        products = (keys[at] == wanted) * weights[at] * self.row_weights[entries]
+        products = (keys[at] == wanted) * names.weights[at] * weights
         return np.bincount(np.repeat(np.arange(len(rows)), sizes), products, len(rows))
 
 
@@ -172,7 +174,9 @@ def in_batches(found: Iterator[Hits], rows: int = 10_000) -> Iterator[Hits]:
         yield Hits(*map(np.concatenate, zip(*waiting)))
 
 
-def _ranked(names: np.ndarray, companies: np.ndarray, scores: np.ndarray, floors: np.ndarray, k: int | None) -> Hits:
+def _ranked(
+    names: np.ndarray, companies: np.ndarray, scores: np.ndarray, floors: np.ndarray, k: int | None
+) -> Hits:
     """Rank pairs per name by rounded score, ties to the earlier company."""
     scores = np.round(scores, DECIMALS)
     order = np.lexsort((companies, -scores, names))
@@ -190,12 +194,33 @@ def _unpack(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys >> 32, keys.astype(np.int32)
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Concatenate the integer ranges of the given starts and sizes."""
-    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """Sort small keys with their positions in the low bits, which is several times faster than ``argsort``."""
+    bits = len(keys).bit_length()
+    packed = np.left_shift(keys, bits, dtype=np.int64)
+    packed |= np.arange(len(keys), dtype=np.min_scalar_type(len(keys)))
+    packed.sort()
+    packed &= (1 << bits) - 1
+    return packed
+
+
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Return where each number begins among ordered numbers, and at last their end."""
+    return np.searchsorted(ordered, np.arange(ordered.max(initial=-1) + 2, dtype=ordered.dtype))
+
+
+def _runs(first: np.ndarray, sizes: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
+    """Take the same runs of elements out of each array."""
+    if sizes.sum() > LONG_RUN * len(sizes):
+        runs = list(map(slice, first.tolist(), (first + sizes).tolist()))
+        return [np.concatenate([array[run] for run in runs]) for array in arrays]
+    positions = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    return [array[positions] for array in arrays]
 
 
-def _chunks(costs: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Cut rows into consecutive runs that cost about ``CHUNK`` each."""
-    edges = np.flatnonzero(np.diff((np.cumsum(costs) - costs) // CHUNK, prepend=-1, append=-1)).tolist()
-    return zip(edges, edges[1:])
+def _chunks(rows: np.ndarray, costs: np.ndarray, row_cost: int = 0) -> Iterator[tuple[int, int, slice]]:
+    """Cut rows into ranges that cost about ``CHUNK`` each, and yield their bounds and their entries."""
+    totals, starts = np.bincount(rows, costs) + row_cost, _starts(rows)
+    edges = np.flatnonzero(np.diff((np.cumsum(totals) - totals) // CHUNK, prepend=-1, append=-1)).tolist()
+    for low, high in zip(edges, edges[1:]):
+        yield low, high, slice(starts[low], starts[high])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from namebridge.functions.cleaning import Cleaning
 from namebridge.operators.candidates import labelled_records, name_features, training_matrix
-from namebridge.operators.classifier import PAIR_KEY, SEED, PairClassifier, TreeSettings
+from namebridge.operators.classifier import PAIR_KEY, SEED, Examples, PairClassifier, TreeSettings
 from namebridge.operators.costs import Costs, cheapest, cost_curve
 from namebridge.operators.decisions import BY_PROBABILITY, best_candidate, decide, distinct_records
 from namebridge.operators.evaluation import roc_auc, with_true_company
@@ -88,7 +88,7 @@ class Linker:
     """How to train a linker.
 
     Attributes:
-        candidates: Companies that the classifier judges for each name.
+        candidates: Companies that the classifier scores for each name.
         trees: A search for the tree settings, or fixed settings.
     """
 
@@ -142,14 +142,20 @@ class TrainingRun:
     @cached_property
     def scores(self) -> Version:
         """The classifier, saved together with the probabilities that it gives the training pairs."""
-        pairs, trees = self.features.frame, self.linker.trees
+        features, trees = self.features, self.linker.trees
 
         def fit_and_score(version: Version) -> None:
-            trials = trees.by_auc(pairs) if isinstance(trees, RandomSearch) else None
-            self._fitted = classifier = PairClassifier.fit(pairs, trials.best if trials else trees, seed=self.linker.seed)
-            scored = classifier.score(pairs).select(*PAIR_KEY, *BY_PROBABILITY, "match")
-            together(self.spark, lambda: classifier.write_to(version), lambda: version.write_table("scores", scored))
-            version.manifest["trials"] = trials.rows() if trials else []
+            examples, settings = Examples.of(features), trees
+            if isinstance(trees, RandomSearch):
+                trials = trees.by_auc(examples)
+                settings, version.manifest["trials"] = trials.best, trials.rows()
+            self._fitted = PairClassifier.fit(examples, settings, seed=self.linker.seed)
+            scored = self._fitted.score(examples.pairs).select(*PAIR_KEY, *BY_PROBABILITY, "match")
+            together(
+                self.spark,
+                lambda: self._fitted.write_to(version),
+                lambda: version.write_table("scores", scored),
+            )
 
         return self._fitting.run("scores", fit_and_score)
 
@@ -172,8 +178,10 @@ class TrainingRun:
         LinkerModel(self.index, classifier, threshold, self.linker.candidates).save(self.path)
 
     def report(self) -> TrainingReport:
-        labels = with_true_company(self._labels, self.index).selectExpr("count(*) AS records", "count_if(matchable) AS matchable")
-        counts, pairs = together(self.spark, labels.first, roc_auc(self.scores.table("scores").frame, "match_prob").first)
+        labels = with_true_company(self._labels, self.index)
+        totals = labels.selectExpr("count(*) AS records", "count_if(matchable) AS matchable")
+        ranking = roc_auc(self.scores.table("scores").frame, "match_prob")
+        counts, pairs = together(self.spark, totals.first, ranking.first)
         return TrainingReport(
             valid_companies=self.index.companies.rows,
             records=counts.records,

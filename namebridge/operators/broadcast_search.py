@@ -14,7 +14,7 @@ from namebridge.operators.tfidf import GramSettings
 from namebridge.plans.joins import Measured, broadcast_limit
 from namebridge.plans.parallel import task_count, together
 
-NEAREST_SCHEMA = "name_clean string, candidate_company_id bigint, candidate_rank int, tfidf_similarity double"
+HIT_COLUMNS = "candidate_company_id bigint, candidate_rank int, tfidf_similarity double"
 
 # The numbers in one row of the vocabulary or the vectors, with room for the arrays that are made of them.
 ROW_BYTES = 32
@@ -29,28 +29,28 @@ class BroadcastSearch:
     vocabulary: Measured
     vectors: Measured
     grams: GramSettings
-    _sent: dict[float, Broadcast] = field(default_factory=dict, init=False)
+    _sent: dict[type, Broadcast] = field(default_factory=dict, init=False)
 
     @staticmethod
     def can_hold(vocabulary: Measured, vectors: Measured) -> bool:
         size = sum(table.rows * ROW_BYTES + table.text_bytes for table in (vocabulary, vectors))
         return size < broadcast_limit(vectors.frame.sparkSession)
 
-    def nearest(self, names: DataFrame, k: int | None, floor: float) -> DataFrame:
-        prefix_floor = floor if floor >= PREFIX_SEARCH_FLOOR else 0.0
-        if prefix_floor not in self._sent:
-            self._sent[prefix_floor] = self._send(prefix_floor)
-        sent = self._sent[prefix_floor]
+    def nearest(self, names: DataFrame, key: str, k: int | None, floor: float) -> DataFrame:
+        """Return the ``key`` of each row of ``names`` with the companies that are nearest to its ``name_clean``."""
+        method = PrefixSearch if floor >= PREFIX_SEARCH_FLOOR else FullSearch
+        if method not in self._sent:
+            self._sent[method] = self._send(method)
+        sent = self._sent[method]
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             grams, idf, company_ids, arrays = sent.value
-            companies = (PrefixSearch if prefix_floor else FullSearch)(**arrays)
             for batch in batches:
-                vectors = _vectorize(batch["grams"], grams, idf)
-                for hits in in_batches(companies.search(vectors, np.full(len(batch), floor), k)):
+                found = method(**arrays).search(_vectorize(batch["grams"], grams, idf), np.full(len(batch), floor), k)
+                for hits in in_batches(found):
                     yield pa.record_batch(
                         {
-                            "name_clean": batch["name_clean"].take(hits.names),
+                            key: batch[key].take(hits.names),
                             "candidate_company_id": company_ids[hits.companies],
                             "candidate_rank": hits.ranks,
                             "tfidf_similarity": hits.similarities,
@@ -59,25 +59,24 @@ class BroadcastSearch:
 
         return (
             names.repartition(task_count(names.sparkSession))
-            .select("name_clean", self.grams.of("name_clean").alias("grams"))
-            .mapInArrow(search, NEAREST_SCHEMA)
+            .select(key, self.grams.of("name_clean").alias("grams"))
+            .mapInArrow(search, f"{key} {dict(names.dtypes)[key]}, {HIT_COLUMNS}")
         )
 
-    def _send(self, prefix_floor: float) -> Broadcast:
+    def _send(self, method: type[FullSearch]) -> Broadcast:
         """Number the grams from rare to common and the companies by id, and broadcast the search arrays."""
         spark = self.vectors.frame.sparkSession
         vocabulary, entries = together(spark, self.vocabulary.frame.toArrow, self.vectors.frame.toArrow)
         vocabulary = vocabulary.sort_by([("df", "ascending"), ("gram", "ascending")])
         grams = vocabulary["gram"].combine_chunks()
         company_ids = entries["company_id"].unique().sort()
-        vectors = Vectors.from_entries(
+        vectors = Vectors(
             pc.index_in(entries["company_id"], company_ids).to_numpy(),
             pc.index_in(entries["gram"], grams).to_numpy(),
             entries["weight"].to_numpy(),
-            len(company_ids),
         )
-        search = PrefixSearch.over(vectors, prefix_floor) if prefix_floor else FullSearch.over(vectors)
-        return spark.sparkContext.broadcast((grams, vocabulary["idf"].to_numpy(), company_ids.to_numpy(), vars(search)))
+        arrays = vars(method.over(vectors))
+        return spark.sparkContext.broadcast((grams, vocabulary["idf"].to_numpy(), company_ids.to_numpy(), arrays))
 
 
 def _vectorize(gram_lists: pa.ListArray, vocabulary: pa.Array, idf: np.ndarray) -> Vectors:
@@ -85,4 +84,4 @@ def _vectorize(gram_lists: pa.ListArray, vocabulary: pa.Array, idf: np.ndarray)
     grams = pc.index_in(pc.list_flatten(gram_lists), vocabulary).fill_null(-1).to_numpy()
     rows = np.repeat(np.arange(len(gram_lists)), pc.list_value_length(gram_lists).fill_null(0).to_numpy())
     known = grams >= 0
-    return Vectors.from_entries(rows[known], grams[known], idf[grams[known]], len(gram_lists)).normalized()
+    return Vectors(rows[known], grams[known], idf[grams[known]]).unit()

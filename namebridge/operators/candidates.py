@@ -25,25 +25,31 @@ def record_candidates(records: DataFrame, index: BlockingIndex, k: int = CANDIDA
     return salted_join(records, index.nearest(records, k, floor), "name_clean")
 
 
+def candidate_lists(records: DataFrame, index: BlockingIndex, k: int = CANDIDATES) -> DataFrame:
+    """Return one row per ``name_clean``, with the ``ids`` and ``similarities`` of its candidates by rank."""
+    ranked = "sort_array(collect_list(struct(candidate_rank, candidate_company_id, tfidf_similarity))) AS ranked"
+    return (
+        index.nearest(records, k)
+        .groupBy("name_clean")
+        .agg(F.expr(ranked))
+        .selectExpr("name_clean", "ranked.candidate_company_id AS ids", "ranked.tfidf_similarity AS similarities")
+    )
+
+
 def padded_candidates(records: DataFrame, index: BlockingIndex, k: int = CANDIDATES) -> DataFrame:
     """Pair each record with exactly ``k`` companies, filling up with the lowest ids at similarity 0."""
     # Whatever a name's own candidates are, the k lowest ids hold enough others.
     lowest = index.companies.frame.select("company_id").orderBy("company_id").take(k)
     fillers = f"CAST(array({', '.join(f'{row.company_id}L' for row in lowest)}) AS array<bigint>)"
-    found = (
-        index.nearest(records, k)
-        .groupBy("name_clean")
-        .agg(F.expr("sort_array(collect_list(struct(candidate_rank, candidate_company_id, tfidf_similarity))) AS found"))
-    )
-    companies = f"slice(coalesce(array_union(found.candidate_company_id, {fillers}), {fillers}), 1, {k})"
+    companies = f"slice(coalesce(array_union(ids, {fillers}), {fillers}), 1, {k})"
     return (
-        salted_join(records, found, "name_clean", "left")
-        .select(*records.columns, "found.tfidf_similarity", F.expr(f"posexplode({companies}) AS (position, company)"))
+        salted_join(records, candidate_lists(records, index, k), "name_clean", "left")
+        .selectExpr("*", f"posexplode({companies}) AS (position, company)")
         .select(
             *records.columns,
             F.expr("company AS candidate_company_id"),
             F.expr("position + 1 AS candidate_rank"),
-            F.expr("coalesce(get(tfidf_similarity, position), 0D) AS tfidf_similarity"),
+            F.expr("coalesce(get(similarities, position), 0D) AS tfidf_similarity"),
         )
     )
 

@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namebridge.operators.features import FEATURES
+from namebridge.plans.joins import Measured
 from namebridge.plans.parallel import task_count
+from namebridge.plans.staging import materialize
 from namebridge.sources.versions import Version
 
 SEED = 42
 PAIR_KEY = ("train_index", "candidate_company_id")
-PAIRS_PER_TASK = 40_000
+PAIRS_PER_TASK = 80_000
 # Split points are quantiles of all pairs, and the matches crowd into the top few percent of each feature.
 SPLIT_POINTS = 128
 
@@ -41,6 +43,30 @@ class TreeSettings:
     min_split_gain: float = 0.0
 
 
+@dataclass(frozen=True)
+class Examples:
+    """Training pairs, stored once for any number of fits.
+
+    Trees sample rows by their position. The pairs' partitions and order follow from their ids alone, so the
+    same pairs always give the same trees, and the labels of pairs that are left out have no effect on them.
+
+    Attributes:
+        total: The number of pairs before any were left out.
+    """
+
+    pairs: DataFrame
+    total: int
+
+    @classmethod
+    def of(cls, matrix: Measured) -> "Examples":
+        tasks = min(task_count(matrix.frame.sparkSession), 1 + matrix.rows // PAIRS_PER_TASK)
+        arranged = matrix.frame.repartition(tasks, "train_index").sortWithinPartitions(*PAIR_KEY)
+        return cls(materialize(arranged), matrix.rows)
+
+    def where(self, condition: Column) -> "Examples":
+        return Examples(self.pairs.where(condition), self.total)
+
+
 @dataclass(frozen=True)
 class PairClassifier:
     """Fitted trees, together with the order of the features that they expect."""
@@ -52,26 +78,17 @@ class PairClassifier:
     @classmethod
     def fit(
         cls,
-        pairs: DataFrame,
+        examples: Examples,
         settings: TreeSettings = TreeSettings(),
         features: tuple[str, ...] = FEATURES,
         seed: int = SEED,
     ) -> "PairClassifier":
-        """Learn ``match`` from stored training pairs, whatever their order and partitioning."""
-        spark, count = pairs.sparkSession, pairs.count()
-        if count == 0:
-            # Trees need a row. With no pairs to learn from, one blank non-match makes them reject everything.
-            pairs = spark.range(1).selectExpr(*(f"0D AS {column}" for column in (*PAIR_KEY, *features, "match")))
-        tasks = min(task_count(spark), math.ceil(max(count, 1) / PAIRS_PER_TASK))
-        examples = (
-            pairs.repartition(tasks, *PAIR_KEY)
-            .sortWithinPartitions(*PAIR_KEY)
-            .select(
-                _assemble(features).alias("_features"),
-                "match",
-                F.expr(f"if(match = 1, {float(settings.match_weight)}D, 1D) AS _weight"),
-            )
-        )
+        """Learn ``match`` from the features."""
+        pairs = examples.pairs
+        if pairs.isEmpty():
+            # Trees need a row. With no pair to learn from, one blank non-match makes them reject everything.
+            pairs = pairs.sparkSession.range(1).selectExpr(*(f"0D AS {name}" for name in (*features, "match")))
+        weight = F.expr(f"if(match = 1, {float(settings.match_weight)}D, 1D) AS _weight")
         trees = GBTClassifier(
             featuresCol="_features",
             labelCol="match",
@@ -82,11 +99,12 @@ class PairClassifier:
             minInstancesPerNode=max(1, math.ceil(settings.min_leaf_weight)),
             subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(float(settings.feature_share)),
-            minInfoGain=settings.min_split_gain / max(count, 1),
+            minInfoGain=settings.min_split_gain / max(examples.total, 1),
             maxBins=SPLIT_POINTS,
             seed=seed,
         )
-        model = trees.fit(examples).setRawPredictionCol("").setPredictionCol("").setProbabilityCol("_probability")
+        model = trees.fit(pairs.select(_assemble(features).alias("_features"), "match", weight))
+        model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol("_probability")
         return cls(model, settings, features)
 
     def score(self, pairs: DataFrame) -> DataFrame:

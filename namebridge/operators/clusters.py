@@ -13,17 +13,6 @@ from namebridge.plans.joins import Measured, measure, salted_join
 from namebridge.plans.staging import materialize
 
 
-def similar_pairs(index: BlockingIndex, floor: float) -> DataFrame:
-    """Return every two different entries of an index whose similarity reaches ``floor``, the lower id first."""
-    names = index.companies.frame
-    return (
-        index.nearest(names, k=None, floor=floor)
-        .join(names, "name_clean")
-        .where("company_id < candidate_company_id")
-        .selectExpr("company_id", "candidate_company_id AS other_company_id", "tfidf_similarity")
-    )
-
-
 def cluster_by_name(
     rows: DataFrame, key: str, floor: float, grams: GramSettings = GramSettings(), vocabulary: Measured | None = None
 ) -> DataFrame:
@@ -37,7 +26,7 @@ def cluster_by_name(
     groups = rows.where("name_clean != ''").groupBy("name_clean")
     names = measure(groups.agg(F.min(key).alias("company_id"), F.expr("count(*) AS copies")))
     index = BlockingIndex.of_distinct_names(names, grams=grams, vocabulary=vocabulary)
-    roots = connected_components(similar_pairs(index, floor).select("company_id", "other_company_id"))
+    roots = connected_components(index.similar_pairs(floor).select("company_id", "other_company_id"))
 
     members = materialize(
         names.frame.join(roots, F.expr("company_id = node"), "left").selectExpr(
@@ -45,7 +34,9 @@ def cluster_by_name(
         )
     )
     clusters = members.groupBy("cluster_id").agg(
-        F.expr("sum(copies) AS cluster_size"), F.expr("min_by(name_clean, struct(-copies, name_clean)) AS proposed_name")
+        F.expr("sum(copies) AS cluster_size"), F.expr(
+            "min_by(name_clean, struct(-copies, name_clean)) AS proposed_name"
+        )
     )
     described = salted_join(members.drop("copies"), clusters, "cluster_id")
     return salted_join(rows, described, "name_clean", "left").withColumns(

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from namebridge.operators.costs import Costs, with_outcome
 from namebridge.operators.register import NO_MATCH
-from namebridge.operators.tfidf import GramSettings, gram_counts
+from namebridge.operators.tfidf import GramSettings
 from namebridge.plans.joins import Measured, salted_join
 from namebridge.plans.ordering import running_total
+from namebridge.plans.parallel import task_count
 from namebridge.plans.staging import materialize
 
 
@@ -29,13 +30,16 @@ def gram_block_sizes(records: DataFrame, vocabulary: Measured, grams: GramSettin
     ).select(*blocks.columns, "cumulative_share")
 
 
-def vocabulary_coverage(messages: DataFrame, vocabulary: Measured, by: str, grams: GramSettings = GramSettings()) -> DataFrame:
+def vocabulary_coverage(
+    messages: DataFrame, vocabulary: Measured, by: str, grams: GramSettings = GramSettings()
+) -> DataFrame:
     """Tell per group how many gram occurrences the vocabulary knows, and for how many rows it knows none."""
     volumes = materialize(messages.groupBy(by, "name_clean").count())
+    distinct = volumes.select("name_clean").distinct().repartition(task_count(messages.sparkSession))
     names = (
-        vocabulary.join_to(gram_counts(materialize(volumes.select("name_clean").distinct()), "name_clean", grams), "gram", "left")
+        vocabulary.join_to(distinct.withColumn("gram", F.explode(grams.of("name_clean"))), "gram", "left")
         .groupBy("name_clean")
-        .agg(F.expr("sum(tf) AS grams"), F.expr("sum(if(df IS NULL, 0, tf)) AS known"))
+        .agg(F.expr("count(*) AS grams"), F.expr("count(df) AS known"))
     )
     return (
         salted_join(volumes, names, "name_clean", "left")
@@ -92,6 +96,6 @@ def company_aliases(links: DataFrame, register: DataFrame) -> DataFrame:
     )
     return (
         spellings.join(senders, "company_id")
-        .join(register, "company_id")
-        .selectExpr("company_id", "name AS company_name", "records", "spellings", "senders", "top_spelling", "min_similarity")
+        .join(register.withColumnRenamed("name", "company_name"), "company_id")
+        .select("company_id", "company_name", "records", "spellings", "senders", "top_spelling", "min_similarity")
     )

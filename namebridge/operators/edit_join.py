@@ -57,7 +57,8 @@ def closest_by_edits(records: DataFrame, companies: DataFrame, k: int, max_edits
 
 def _cut(targets: DataFrame, max_edits: int) -> DataFrame:
     """Put each target into one block per piece of its ``rest``."""
-    pieces = targets.selectExpr("*", "length(rest) AS size", "0 AS shift", f"explode(sequence(0, {max_edits})) AS piece")
+    sized = targets.selectExpr("*", "length(rest) AS size", "0 AS shift")
+    pieces = sized.selectExpr("*", f"explode(sequence(0, {max_edits})) AS piece")
     return _take_piece(pieces, "target", max_edits)
 
 
@@ -83,7 +84,8 @@ def _take_piece(rows: DataFrame, name: str, max_edits: int) -> DataFrame:
     """Move a piece out of ``rest`` and into the key of the block. Colliding keys only add pairs to verify."""
     count = max_edits + 1
     return (
-        rows.selectExpr("*", f"size * piece DIV {count} + shift AS low", f"size * (piece + 1) DIV {count} + shift AS high")
+        rows.selectExpr("*", f"size * piece DIV {count} + shift AS low")
+        .selectExpr("*", f"size * (piece + 1) DIV {count} + shift AS high")
         .where("size >= 0 AND low >= 0 AND high <= length(rest)")
         .selectExpr(
             name,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from namebridge.operators.candidates import record_candidates
+from namebridge.operators.candidates import LABELLED_COLUMNS, candidate_lists, record_candidates
 from namebridge.operators.index import CANDIDATES, BlockingIndex
 from namebridge.operators.register import NO_MATCH
 from namebridge.plans.joins import salted_join
@@ -24,28 +24,21 @@ def with_true_company(records: DataFrame, index: BlockingIndex) -> DataFrame:
 
 
 def blocking_outcomes(records: DataFrame, index: BlockingIndex, k: int = CANDIDATES) -> DataFrame:
-    """Sum up each labelled record's candidates in its own row, without ever forming a row per pair.
+    """Sum up each labelled record's candidates in its own row.
 
     Besides the columns of ``with_true_company`` this adds the number of ``candidates``, the true company's
     ``true_rank`` among them (null if it is missing), and the best candidate with its similarity.
     """
-    found = (
-        index.nearest(records, k)
-        .groupBy("name_clean")
-        .agg(
-            F.expr("sort_array(collect_list(struct(candidate_rank, candidate_company_id AS id))).id AS ids"),
-            F.expr("max(tfidf_similarity) AS tfidf_similarity"),
-        )
-    )
     return (
-        salted_join(with_true_company(records, index), found, "name_clean", "left")
+        salted_join(with_true_company(records, index), candidate_lists(records, index, k), "name_clean", "left")
         .selectExpr(
             "*",
             "coalesce(array_size(ids), 0) AS candidates",
             "if(matchable, nullif(array_position(ids, true_company_id), 0), NULL) AS true_rank",
             "get(ids, 0) AS candidate_company_id",
+            "get(similarities, 0) AS tfidf_similarity",
         )
-        .drop("ids")
+        .drop("ids", "similarities")
     )
 
 
@@ -76,10 +69,11 @@ def recall_by_candidate_count(outcomes: DataFrame, most: int = CANDIDATES) -> Da
     )
 
 
-def sampled_recall(labelled: DataFrame, index: BlockingIndex, size: int, k: int = CANDIDATES, seed: int = 42) -> DataFrame:
+def sampled_recall(
+    labelled: DataFrame, index: BlockingIndex, size: int, k: int = CANDIDATES, seed: int = 42
+) -> DataFrame:
     """Estimate recall from ``size`` matchable records, drawn uniformly by a seeded hash of their ids."""
-    records = labelled.selectExpr("train_index", "company_id AS true_company_id", "name")
-    matchable = with_true_company(records, index).where("matchable")
+    matchable = with_true_company(labelled.selectExpr(*LABELLED_COLUMNS), index).where("matchable")
     sample = index.clean(matchable.orderBy(F.xxhash64("train_index", F.lit(seed)), "train_index").limit(size))
     population = matchable.count()
     return (
@@ -164,6 +158,7 @@ def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
         .agg(
             F.expr("count(match) AS pairs"),
             F.expr("count_if(match = 1) AS matches"),
+            # Float error can put the mean of equal values just outside of them, and so of their bin.
             F.expr("least(greatest(avg(match_prob), min(match_prob)), max(match_prob)) AS mean_prob"),
             F.expr("avg(match) AS match_rate"),
         )

@@ -131,7 +131,15 @@ class BlockingIndex:
         """
         if (k is None and floor <= 0) or (k is not None and k < 1):
             raise ValueError("Ask for at least one candidate, or for all above a positive floor.")
-        return self._search.nearest(records.select("name_clean").distinct(), k, floor)
+        return self._search.nearest(records.select("name_clean").distinct(), "name_clean", k, floor)
+
+    def similar_pairs(self, floor: float) -> DataFrame:
+        """Return every two indexed companies whose similarity reaches a positive ``floor``, the lower id first."""
+        return (
+            self._search.nearest(self.companies.frame, "company_id", None, floor)
+            .where("company_id < candidate_company_id")
+            .selectExpr("company_id", "candidate_company_id AS other_company_id", "tfidf_similarity")
+        )
 
     @cached_property
     def _search(self) -> BroadcastSearch | ShuffleSearch:

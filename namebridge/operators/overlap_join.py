@@ -76,7 +76,8 @@ def _meet_on_rare_words(names: DataFrame, companies: DataFrame, short: int) -> D
     )
     pairs = (
         salted_join(materialize(_rare_words(names, "name_clean", frequencies)), holders, "word")
-        .where(f"greatest(size, company_size) > {short} AND 3 * least(remaining, company_remaining) > size + company_size")
+        .where(f"greatest(size, company_size) > {short}")
+        .where("3 * least(remaining, company_remaining) > size + company_size")
         .select("name_clean", "candidate_company_id")
         .distinct()
         .join(names, "name_clean")
@@ -93,4 +94,5 @@ def _rare_words(sets: DataFrame, key: str, frequencies: Measured) -> DataFrame:
 
 
 def _scored(pairs: DataFrame, shared: str) -> DataFrame:
-    return pairs.selectExpr("name_clean", "candidate_company_id", f"{shared} / (size + company_size - {shared}) AS jaccard")
+    jaccard = f"{shared} / (size + company_size - {shared}) AS jaccard"
+    return pairs.selectExpr("name_clean", "candidate_company_id", jaccard)

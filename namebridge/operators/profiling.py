@@ -13,6 +13,7 @@ from namebridge.functions.cleaning import LEGAL_FORMS, normalize, words
 from namebridge.plans.ordering import first_rows
 from namebridge.plans.staging import materialize
 
+FORMS = ("raw", "clean")
 IS_SHORT = "length(name) <= 3"
 HAS_DIGIT = r"name RLIKE r'\p{Nd}'"
 
@@ -35,8 +36,8 @@ def profile_register(companies: DataFrame) -> DataFrame:
     )
     values = _both_forms(companies).groupBy("form", "value").count()
     repeats = values.selectExpr(
-        *(f"coalesce(sum(if(form = '{form}', count - 1, 0)), 0) AS surplus_{form}" for form in ("raw", "clean")),
-        *(f"count_if(form = '{form}' AND count = 1 AND value IS NOT NULL) AS single_{form}" for form in ("raw", "clean")),
+        *(f"coalesce(sum(if(form = '{form}', count - 1, 0)), 0) AS surplus_{form}" for form in FORMS),
+        *(f"count_if(form = '{form}' AND count = 1 AND value IS NOT NULL) AS single_{form}" for form in FORMS),
     )
     columns = [*totals.columns[:4], *repeats.columns, *totals.columns[4:]]
     return totals.unionByName(repeats, allowMissingColumns=True).selectExpr(*(f"max({c}) AS {c}" for c in columns))
@@ -51,7 +52,8 @@ def null_counts(table: DataFrame) -> DataFrame:
 
 def key_uniqueness(table: DataFrame, key: str) -> DataFrame:
     """Tell in one row how many keys repeat, and how many of them come with different names."""
-    keys = table.groupBy(key, "name").count().groupBy(key).agg(F.expr("sum(count) AS rows"), F.expr("count(*) AS names"))
+    spellings = table.groupBy(key, "name").count()
+    keys = spellings.groupBy(key).agg(F.expr("sum(count) AS rows"), F.expr("count(*) AS names"))
     return keys.selectExpr(
         "coalesce(sum(rows), 0) AS row_count",
         f"count({key}) AS distinct_keys",
@@ -66,7 +68,8 @@ def repeated_name_rows(companies: DataFrame, count: int = 20) -> DataFrame:
     names = companies.groupBy(F.col("name").alias("repeated")).agg(F.expr("count(*) AS name_count"))
     first_names = names.where("name_count > 1").orderBy(F.asc_nulls_last("repeated")).limit(count)
     rows = companies.join(F.broadcast(first_names), F.expr("name <=> repeated"))
-    return first_rows(rows, count, F.asc_nulls_last("name"), "company_id").select("place", "company_id", "name", "name_count")
+    first = first_rows(rows, count, F.asc_nulls_last("name"), "company_id")
+    return first.select("place", "company_id", "name", "name_count")
 
 
 def length_stats(rows: DataFrame) -> DataFrame:
@@ -135,19 +138,19 @@ def frequent_names(companies: DataFrame, count: int = 20) -> DataFrame:
     """Return the raw and the clean names that the most companies share; null raw names do not count."""
     place = F.row_number().over(Window.partitionBy("form").orderBy(F.desc("company_count"), "name"))
     names = _both_forms(companies).where("value IS NOT NULL").groupBy("form", F.col("value").alias("name"))
+    counted = names.agg(F.expr("count(*) AS company_count"))
     # Spark applies a limit on row_number() within each task first, so few rows reach the two windows.
-    ranked = names.agg(F.expr("count(*) AS company_count")).select("form", place.alias("place"), "name", "company_count")
-    return ranked.where(f"place <= {count}")
+    return counted.select("form", place.alias("place"), "name", "company_count").where(f"place <= {count}")
 
 
 def name_examples(companies: DataFrame) -> DataFrame:
     """Return the lowest ids of three ``topic`` lists: any companies, very short names, and names with digits."""
     topics = {"preview": ("true", 5), "short": (IS_SHORT, 10), "digit": (HAS_DIGIT, 20)}
     lists = (
-        first_rows(companies.where(condition), count, "company_id").selectExpr(f"'{topic}' AS topic", "place", "company_id", "name")
+        first_rows(companies.where(condition), count, "company_id").withColumn("topic", F.lit(topic))
         for topic, (condition, count) in topics.items()
     )
-    return reduce(DataFrame.union, lists)
+    return reduce(DataFrame.union, lists).select("topic", "place", "company_id", "name")
 
 
 def legal_form_usage(companies: DataFrame, legal_forms: tuple[str, ...] = LEGAL_FORMS) -> DataFrame:

@@ -6,9 +6,9 @@ Srikant, "Scaling Up All Pairs Similarity Search", 2007; Anastasiu and Karypis,
 of a gram are cut into *cells* by their tail, and a name visits only the cells that could hold a company it
 needs. Most companies of a common gram such as 'hold' have a short tail there, and are never looked at.
 
-What a name needs is learned in passes. The first visits the most promising cells only. Each result raises
-the name's floor to its k-th best similarity so far, which rules out most of the remaining cells. The last
-pass visits all that are not ruled out, so the result is exact.
+What a name needs is learned in passes. Its k-th best similarity among any companies is a floor for its k-th
+best among all. A few thousand companies give a first floor, and the most promising cells a better one, which
+rules out most of the others. The last pass visits every cell that is not ruled out, so the result is exact.
 
 Cells are split and packed into blocks of even size, and each block is searched in one task that returns
 only the best companies. A vector is copied once per block that it takes part in; no pairs are shuffled
@@ -16,13 +16,14 @@ apart from those results.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from namebridge.functions.sparse import MARGIN, FullSearch, Vectors, in_batches
@@ -30,19 +31,23 @@ from namebridge.operators.tfidf import GramSettings, unit_vectors
 from namebridge.plans.joins import Measured, measure
 from namebridge.plans.parallel import task_count
 from namebridge.plans.staging import materialize, write_and_read
-from namebridge.sources.tables import small_table
 
-# A pass visits the cells whose bound reaches its level and that no earlier pass has visited.
-LEVELS = (0.7, 0.35)
-HITS = pa.schema([("id", pa.int64()), ("candidate_company_id", pa.int64()), ("tfidf_similarity", pa.float64())])
-HITS_SCHEMA = "id bigint, candidate_company_id bigint, tfidf_similarity double"
+# The cells whose bound reaches this are visited first, unless the floor is nearly as high from the start.
+PROMISING, HIGH_FLOOR = 0.7, 0.5
+SCOUTED_GRAMS = 200
+
+HITS_SCHEMA = "id bigint, candidate_company_id bigint, candidate_rank int, tfidf_similarity double"
+HITS = pa.schema(
+    {"id": "int64", "candidate_company_id": "int64", "candidate_rank": "int32", "tfidf_similarity": "double"}
+)
 
 
 @dataclass
 class ShuffleSearch:
-    """Searches company vectors that stay distributed.
+    """Searches company vectors that stay distributed. The sizes affect the work, never the result.
 
     Attributes:
+        scouted: Companies that give the names their first floor.
         cell_size: A gram gets one cell per this many companies, up to ``max_cells``.
         block_companies: Companies that one task searches at a time, on average.
         block_names: Names that one task searches for at a time, on average.
@@ -51,28 +56,32 @@ class ShuffleSearch:
     vocabulary: Measured
     vectors: Measured
     grams: GramSettings
-    cell_size: int = 128
+    scouted: int = 10_000
+    cell_size: int = 64
     max_cells: int = 64
-    block_companies: int = 4_000
+    block_companies: int = 1_000
     block_names: int = 16_000
 
-    def nearest(self, names: DataFrame, k: int | None, floor: float) -> DataFrame:
+    def nearest(self, names: DataFrame, key: str, k: int | None, floor: float) -> DataFrame:
+        """Return the ``key`` of each row of ``names`` with the companies that are nearest to its ``name_clean``."""
         names = materialize(names.withColumn("id", F.monotonically_increasing_id()))
         vectors = self._pack(unit_vectors(names, "id", self.vocabulary, self.grams))
-        levels = [level for level in LEVELS if k and level > floor and floor < min(LEVELS)] + [floor]
-
-        best, ceiling = small_table(names.sparkSession, [], f"{HITS_SCHEMA}, candidate_rank int"), math.inf
-        for level in levels:
-            reached = best.where(F.col("candidate_rank") == k).select("id", "tfidf_similarity")
-            needs = vectors.join(reached, "id", "left").withColumn("floor", F.coalesce("tfidf_similarity", F.lit(floor)))
-            found = self._search(needs, self._visits(needs, level, ceiling), k)
-            best, ceiling = write_and_read(_rank(found.unionByName(best.drop("candidate_rank")), k)), level
-        return names.join(best, "id").select("name_clean", "candidate_company_id", "candidate_rank", "tfidf_similarity")
+        vectors = vectors.withColumn("floor", F.lit(float(floor)))
+        if k is None or floor >= HIGH_FLOOR:
+            best = _rank(self._search(vectors, floor, math.inf, k), k)
+        else:
+            best = self._scout(vectors, k)
+            for level, ceiling in ((PROMISING, math.inf), (floor, PROMISING)):
+                best = write_and_read(best)
+                kth = best.where(f"candidate_rank = {k}").select("id", "tfidf_similarity")
+                raised = vectors.join(kth, "id", "left").withColumn("floor", F.coalesce("tfidf_similarity", "floor"))
+                best = _rank(self._search(raised, level, ceiling, k).unionByName(best), k)
+        return names.select(key, "id").join(best, "id").drop("id")
 
     @cached_property
     def _codes(self) -> Measured:
         """The vocabulary, with a number for each gram."""
-        return measure(self.vocabulary.frame.select("gram", "df", F.monotonically_increasing_id().alias("code")))
+        return measure(self.vocabulary.frame.selectExpr("gram", "df", "monotonically_increasing_id() AS code"))
 
     @cached_property
     def _companies(self) -> DataFrame:
@@ -92,41 +101,57 @@ class ShuffleSearch:
 
     def _pack(self, weights: DataFrame) -> DataFrame:
         """Store one row per vector ``id``, with parallel arrays ``code``, ``df``, ``weight`` and ``tail``."""
-        commoner = Window.partitionBy("id").orderBy(F.desc("df"), "code").rowsBetween(Window.unboundedPreceding, 0)
-        entries = self._codes.join_to(weights, "gram").withColumn("tail", F.sqrt(F.expr("sum(weight * weight)").over(commoner)))
-        packed = entries.groupBy("id").agg(F.expr("collect_list(struct(code, df, weight, tail)) AS entries"))
-        return write_and_read(packed.select("id", "entries.code", "entries.df", "entries.weight", "entries.tail"))
+        commoner = "PARTITION BY id ORDER BY df DESC, code ROWS UNBOUNDED PRECEDING"
+        return write_and_read(
+            self._codes.join_to(weights, "gram")
+            .selectExpr("*", f"sqrt(sum(weight * weight) OVER ({commoner})) AS tail")
+            .groupBy("id")
+            .agg(F.expr("collect_list(struct(code, df, weight, tail)) AS entries"))
+            .select("id", "entries.code", "entries.df", "entries.weight", "entries.tail")
+        )
+
+    def _scout(self, names: DataFrame, k: int) -> DataFrame:
+        """Search a fixed number of companies of bounded size; any will do."""
+        few = self._companies.where(f"size(code) <= {SCOUTED_GRAMS}").limit(self.scouted)
+        sent = names.sparkSession.sparkContext.broadcast(few.select("id", "code", "weight").toArrow())
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _search_block(pa.table(batch), sent.value, k).to_batches()
 
-    def _visits(self, names: DataFrame, level: float, ceiling: float) -> DataFrame:
-        """Return the cells to visit for each name ``id``: those with a bound in this pass and above its floor."""
+        tasks = task_count(names.sparkSession)
+        return names.select("id", "floor", "code", "weight").repartition(tasks, "id").mapInArrow(search, HITS_SCHEMA)
+
+    def _search(self, names: DataFrame, level: float, ceiling: float, k: int | None) -> DataFrame:
+        """Search the cells whose bound for a name lies from ``level`` up to ``ceiling``, and reaches its floor."""
         needed = F.greatest("floor", F.lit(level)) - MARGIN
         bound = F.expr("tail * longest_tail")
-        grams = _entries(names, "floor").where(F.col("tail") >= needed)
-        visits = self._cells.join_to(grams, "code").where((bound >= needed) & (bound < ceiling - MARGIN))
-        return write_and_read(visits.select("id", "cell", "companies"))
-
-    def _search(self, names: DataFrame, visits: DataFrame, k: int | None) -> DataFrame:
-        """Search the visited cells. A cell's companies are split into lanes, and its visitors into shifts."""
-        grid = measure(
-            visits.groupBy("cell")
-            .agg(F.expr("count(*) AS names"), F.expr("max(companies) AS companies"))
-            .selectExpr("*", f"ceil(companies / {self.block_companies}) AS lanes", f"ceil(names / {self.block_names}) AS shifts")
-        )
-        load = f"greatest(sum(companies * shifts) / {self.block_companies}, sum(names * lanes) / {self.block_names})"
-        blocks = math.ceil(grid.frame.selectExpr(load).first()[0] or 1)
+        offered = self._cells.join_to(_entries(names, "floor").where(F.col("tail") >= needed), "code")
+        wanted = offered.where((bound >= needed) & (bound < ceiling - MARGIN))
+        visits = write_and_read(wanted.select("id", "cell", "companies"))
+
+        # A cell's companies are split into lanes and its visitors into shifts; each shift meets each lane.
+        lanes, shifts = f"ceil(companies / {self.block_companies})", f"ceil(names / {self.block_names})"
+        demand = visits.groupBy("cell").agg(F.expr("count(*) AS names"), F.expr("max(companies) AS companies"))
+        grid = measure(demand.selectExpr("*", f"{lanes} AS lanes", f"{shifts} AS shifts"))
+        loads = f"sum(companies * shifts) / {self.block_companies}, sum(names * lanes) / {self.block_names}"
+        blocks = grid.frame.selectExpr(f"ceil(greatest({loads}, 1))").first()[0]
         tasks = min(blocks, task_count(names.sparkSession))
 
-        def deal(members: DataFrame, vectors: DataFrame, lane: str, shift: str) -> DataFrame:
-            places = grid.join_to(members.select("id", "cell"), "cell").selectExpr("id", "cell", f"{lane} AS lane", f"{shift} AS shift")
-            routes = places.groupBy("id").agg(F.expr(f"collect_set(pmod(xxhash64(cell, lane, shift), {blocks})) AS blocks"))
-            copies = vectors.join(routes.hint("merge"), "id").withColumn("block", F.explode("blocks")).drop("blocks")
-            return copies.repartition(tasks, "block")
+        def deal(members: DataFrame, vectors: DataFrame, one: str, every: str) -> GroupedData:
+            routes = (
+                grid.join_to(members.select("id", "cell"), "cell")
+                .withColumn(one, F.expr(f"pmod(xxhash64(id), {one}s)"))
+                .withColumn(every, F.expr(f"explode(sequence(0L, {every}s - 1))"))
+                .groupBy("id")
+                .agg(F.expr(f"collect_set(pmod(xxhash64(cell, lane, shift), {blocks})) AS blocks"))
+            )
+            copies = vectors.join(routes.hint("merge"), "id").withColumn("block", F.explode("blocks"))
+            return copies.drop("blocks").repartition(tasks, "block").groupBy("block")
 
-        own, every = "pmod(xxhash64(id), {})".format, "explode(sequence(0L, {} - 1))".format
-        visitors = deal(visits, names.select("id", "floor", "code", "weight"), every("lanes"), own("shifts"))
-        hosts = deal(self._postings, self._companies.select("id", "code", "weight"), own("lanes"), every("shifts"))
-        meetings = visitors.groupBy("block").cogroup(hosts.groupBy("block"))
-        return meetings.applyInArrow(lambda visitors, hosts: _search_block(visitors, hosts, k), HITS_SCHEMA)
+        visitors = deal(visits, names.select("id", "floor", "code", "weight"), one="shift", every="lane")
+        hosts = deal(self._postings, self._companies.select("id", "code", "weight"), one="lane", every="shift")
+        return visitors.cogroup(hosts).applyInArrow(lambda left, right: _search_block(left, right, k), HITS_SCHEMA)
 
 
 def _entries(vectors: DataFrame, *columns: str) -> DataFrame:
@@ -141,6 +166,7 @@ def _rank(hits: DataFrame, k: int | None) -> DataFrame:
         .groupBy("id", "candidate_company_id")
         .agg(F.expr("max(tfidf_similarity) AS tfidf_similarity"))
         .withColumn("candidate_rank", F.row_number().over(order))
+        .select(HITS.names)
     )
     return ranked.where(f"candidate_rank <= {k}") if k else ranked
 
@@ -150,11 +176,16 @@ def _search_block(names: pa.Table, companies: pa.Table, k: int | None) -> pa.Tab
         return HITS.empty_table()
     companies = companies.sort_by("id")
     name_ids, company_ids = names["id"].to_numpy(), companies["id"].to_numpy()
-    found = FullSearch.over(_as_vectors(companies)).search(_as_vectors(names), names["floor"].to_numpy(), k)
-    columns = ([name_ids[hits.names], company_ids[hits.companies], hits.similarities] for hits in in_batches(found))
-    return pa.Table.from_batches([pa.record_batch(arrays, schema=HITS) for arrays in columns], HITS)
-
-
-def _as_vectors(packed: pa.Table) -> Vectors:
-    starts = np.concatenate([[0], np.cumsum(pc.list_value_length(packed["code"]).to_numpy())])
-    return Vectors(starts, pc.list_flatten(packed["code"]).to_numpy(), pc.list_flatten(packed["weight"]).to_numpy())
+    codes = pc.list_flatten(companies["code"]).unique()
+    search = FullSearch.over(_as_vectors(companies, codes))
+    batches = [
+        pa.record_batch([name_ids[hits.names], company_ids[hits.companies], hits.ranks, hits.similarities], HITS)
+        for hits in in_batches(search.search(_as_vectors(names, codes), names["floor"].to_numpy(), k))
+    ]
+    return pa.Table.from_batches(batches, HITS)
+
+
+def _as_vectors(packed: pa.Table, codes: pa.Array) -> Vectors:
+    rows = np.repeat(np.arange(len(packed)), pc.list_value_length(packed["code"]).to_numpy())
+    grams = pc.index_in(pc.list_flatten(packed["code"]), codes).fill_null(len(codes))
+    return Vectors(rows, grams.to_numpy(), pc.list_flatten(packed["weight"]).to_numpy())

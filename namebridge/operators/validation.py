@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namebridge.operators.classifier import SEED, PairClassifier, TreeSettings
+from namebridge.operators.classifier import SEED, Examples, PairClassifier, TreeSettings
 from namebridge.operators.decisions import BY_PROBABILITY, best_candidate
 from namebridge.plans.parallel import map_together
 
@@ -28,16 +28,17 @@ def in_validation(share: float, seed: int = SEED) -> Column:
 
 
 def score_out_of_fold(
-    pairs: DataFrame, settings: TreeSettings = TreeSettings(), folds: int = FOLDS, seed: int = SEED
+    examples: Examples, settings: TreeSettings = TreeSettings(), folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
-    """Add ``fold`` and ``match_prob`` to stored training pairs, from trees fitted on the other folds."""
-    folded = pairs.withColumn("fold", fold_of_record(folds, seed))
+    """Give the training pairs their ``fold``, and their ``match_prob`` from trees fitted on the other folds."""
+    own_fold = fold_of_record(folds, seed)
 
     def score(fold: int) -> DataFrame:
-        classifier = PairClassifier.fit(folded.where(f"fold != {fold}"), settings, seed=seed)
-        return classifier.score(folded.where(f"fold = {fold}"))
+        classifier = PairClassifier.fit(examples.where(own_fold != fold), settings, seed=seed)
+        return classifier.score(examples.pairs.where(own_fold == fold))
 
-    return reduce(DataFrame.union, map_together(pairs.sparkSession, score, range(folds)))
+    scored = map_together(examples.pairs.sparkSession, score, range(folds))
+    return reduce(DataFrame.union, scored).withColumn("fold", own_fold)
 
 
 def most_probable(records: DataFrame, scored: DataFrame, *extras: Column) -> DataFrame:

@@ -9,7 +9,9 @@ _ALL_NAMES = """names AS (
     UNION SELECT 'source_names', test_index, name FROM source_names)"""
 _CLEANED = f"cleaned AS (SELECT *, {steps.clean('name')} AS name_clean FROM names)"
 
-NORMALIZED_NAMES = statement(_ALL_NAMES, f"SELECT origin, record_id, {steps.normalized('name')} AS name_norm FROM names")
+NORMALIZED_NAMES = statement(
+    _ALL_NAMES, f"SELECT origin, record_id, {steps.normalized('name')} AS name_norm FROM names"
+)
 
 CLEAN_NAMES = statement(_ALL_NAMES, _CLEANED, "SELECT * FROM cleaned")
 

@@ -18,7 +18,7 @@ MIN_CHAIN_LENGTH = 8
 
 def near_duplicate_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all pairs of valid companies whose names are so alike that links may confuse them."""
-    return clusters.similar_pairs(BlockingIndex.fit(Inputs(spark, data_dir).companies()), DUPLICATE_SIMILARITY)
+    return BlockingIndex.fit(Inputs(spark, data_dir).companies()).similar_pairs(DUPLICATE_SIMILARITY)
 
 
 def company_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

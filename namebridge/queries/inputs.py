@@ -63,12 +63,18 @@ class Inputs:
     def all_names(self) -> DataFrame:
         """``origin``, ``record_id`` and ``name`` of the register, the labelled names and the source records."""
         tables = {"companies": self.companies(), "labelled_names": self.labelled(), "source_names": self.source()}
-        return union_by_origin({table: rows.selectExpr(f"{RECORD_KEYS[table]} AS record_id", "name") for table, rows in tables.items()})
+        return union_by_origin(
+            {table: rows.selectExpr(f"{RECORD_KEYS[table]} AS record_id", "name") for table, rows in tables.items()}
+        )
 
-    def index_and(self, records: Callable[[], DataFrame], cleaning: Cleaning = Cleaning()) -> tuple[BlockingIndex, DataFrame]:
+    def index_and(
+        self, records: Callable[[], DataFrame], cleaning: Cleaning = Cleaning()
+    ) -> tuple[BlockingIndex, DataFrame]:
         """Fit the register's index and, meanwhile, clean the records that will be looked up in it."""
         index, cleaned = together(
-            self.spark, lambda: BlockingIndex.fit(self.companies(), cleaning), lambda: clean_records(records(), cleaning)
+            self.spark, lambda: BlockingIndex.fit(self.companies(), cleaning), lambda: clean_records(
+                records(), cleaning
+            )
         )
         return index, cleaned
 

@@ -24,7 +24,9 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each table's ids identify its rows, before repeated ones multiply candidate pairs."""
     inputs = Inputs(spark, data_dir)
-    return union_by_origin({table: profiling.key_uniqueness(inputs.table(table), key) for table, key in PROFILED_KEYS.items()})
+    return union_by_origin(
+        {table: profiling.key_uniqueness(inputs.table(table), key) for table, key in PROFILED_KEYS.items()}
+    )
 
 
 def repeated_name_rows(spark: SparkSession, data_dir: str) -> DataFrame:

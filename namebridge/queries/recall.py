@@ -97,7 +97,9 @@ def _recall_by_cleaning(inputs: Inputs, variants: dict[str, Cleaning]) -> DataFr
     def recall(variant: str) -> DataFrame:
         index, outcomes = _index_and_outcomes(inputs, variants[variant])
         return evaluation.blocking_recall(outcomes).selectExpr(
-            f"'{variant}' AS variant", f"{index.companies.rows}L AS valid_companies", "matchable", "pairs", "found", "recall"
+            f"'{variant}' AS variant", f"{
+                index.companies.rows
+            }L AS valid_companies", "matchable", "pairs", "found", "recall"
         )
 
     return reduce(DataFrame.union, map_together(inputs.spark, recall, variants))

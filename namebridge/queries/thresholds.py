@@ -1,4 +1,4 @@
-"""Judge linking by similarity alone on the labelled records, and choose its threshold."""
+"""Assess linking by similarity alone on the labelled records, and choose its threshold."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +75,9 @@ def cost_ratio_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the cost at the cheapest threshold by cause: labels, register, blocking, ranking or threshold."""
     inputs = Inputs(spark, data_dir)
-    (index, records), labels = together(spark, lambda: inputs.index_and(inputs.labelled), lambda: label_status(spark, data_dir))
+    (index, records), labels = together(
+        spark, lambda: inputs.index_and(inputs.labelled), lambda: label_status(spark, data_dir)
+    )
     outcomes = materialize(evaluation.blocking_outcomes(records, index).drop("name_clean", "g_name_clean"))
     threshold = costs.cheapest(costs.cost_curve(outcomes, "tfidf_similarity")).first().threshold
     return diagnostics.error_causes(outcomes, labels, threshold)

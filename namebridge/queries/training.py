@@ -1,4 +1,4 @@
-"""Train, tune and judge the classifier.
+"""Train, tune and assess the classifier.
 
 The jobs default to few small trees and a search of two settings, so that they finish in moments. Pass
 ``RandomSearch()`` for the full search of 100 settings, or larger ``TreeSettings``.
@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from namebridge.linker import Linker, LinkerModel, TrainingRun
 from namebridge.operators.candidates import training_matrix
-from namebridge.operators.classifier import PAIR_KEY, PairClassifier, TreeSettings
+from namebridge.operators.classifier import PAIR_KEY, Examples, PairClassifier, TreeSettings
 from namebridge.operators.costs import cheapest, cost_curve
 from namebridge.operators.decisions import BY_SIMILARITY, best_candidate, decide
 from namebridge.operators.evaluation import calibration
 from namebridge.operators.index import BlockingIndex
 from namebridge.operators.tuning import QUICK_SEARCH, RandomSearch
 from namebridge.operators.validation import fold_of_record, in_validation, most_probable, score_out_of_fold
+from namebridge.plans.joins import measure
 from namebridge.plans.staging import materialize
 from namebridge.queries.inputs import Inputs, work_folder
 from namebridge.sources.tables import small_table
@@ -71,15 +72,15 @@ def score_pairs(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """Fit and save the classifier, and give every training pair its probability from the reloaded one."""
-    _, _, pairs = _training_data(spark, data_dir)
-    versions = _save(spark, PairClassifier.fit(pairs, settings), work_dir)
-    return PairClassifier.read_from(versions.current()).score(pairs).select(*PAIR_KEY, "match", "match_prob")
+    _, _, examples = _training_data(spark, data_dir)
+    versions = _save(spark, PairClassifier.fit(examples, settings), work_dir)
+    return PairClassifier.read_from(versions.current()).score(examples.pairs).select(*PAIR_KEY, "match", "match_prob")
 
 
 def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Rank the features by their share of the trees' gain, to see which of the costly ones could go."""
-    _, _, pairs = _training_data(spark, data_dir)
-    shares = PairClassifier.fit(pairs, settings).importances()
+    _, _, examples = _training_data(spark, data_dir)
+    shares = PairClassifier.fit(examples, settings).importances()
     rows = [
         {"feature": feature, "importance": shares[feature], "place": place}
         for place, feature in enumerate(sorted(shares, key=shares.get, reverse=True), start=1)
@@ -91,25 +92,25 @@ def search_hyperparameters(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, search: RandomSearch = QUICK_SEARCH
 ) -> DataFrame:
     """Compare random tree settings by cross-validated ROC-AUC, then refit and save the best on all pairs."""
-    _, _, pairs = _training_data(spark, data_dir)
-    trials = search.by_auc(pairs)
-    _save(spark, PairClassifier.fit(pairs, trials.best), work_dir)
+    _, _, examples = _training_data(spark, data_dir)
+    trials = search.by_auc(examples)
+    _save(spark, PairClassifier.fit(examples, trials.best), work_dir)
     return small_table(spark, trials.rows(), f"{SETTING_COLUMNS}, mean_auc double, is_best boolean")
 
 
 def cost_driven_search(spark: SparkSession, data_dir: str, search: RandomSearch = QUICK_SEARCH) -> DataFrame:
     """Compare random tree settings by what counts in the end: the cost of linking unseen records."""
-    _, records, pairs = _training_data(spark, data_dir)
+    _, records, examples = _training_data(spark, data_dir)
     count = records.count()
-    rows = [row | {"records": count} for row in search.by_cost(pairs, records).rows()]
+    rows = [row | {"records": count} for row in search.by_cost(examples, records).rows()]
     return small_table(spark, rows, f"{SETTING_COLUMNS}, records bigint, {COST_COLUMNS}, is_best boolean")
 
 
 def model_cost_curve(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Sweep the thresholds over the classifier's probabilities, next to the cost of similarity alone."""
-    _, records, pairs = _training_data(spark, data_dir)
-    scored = PairClassifier.fit(pairs, settings).score(pairs)
-    most_similar = records.join(best_candidate(pairs, ["train_index"], BY_SIMILARITY), "train_index", "left")
+    _, records, examples = _training_data(spark, data_dir)
+    scored = PairClassifier.fit(examples, settings).score(examples.pairs)
+    most_similar = records.join(best_candidate(examples.pairs, ["train_index"], BY_SIMILARITY), "train_index", "left")
     baseline = cost_curve(most_similar, "tfidf_similarity").selectExpr("step", "cost AS similarity_cost")
     curves = cost_curve(most_probable(records, scored), "match_prob").join(baseline, "step")
     return curves.selectExpr("*", "row_number() OVER (ORDER BY cost, step) = 1 AS is_best")
@@ -119,10 +120,10 @@ def holdout_threshold_links(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """Tune the threshold on a fifth of the records that the trees never saw, save that linker, and link all."""
-    index, records, pairs = _training_data(spark, data_dir)
+    index, records, examples = _training_data(spark, data_dir)
     held_out = in_validation(VALIDATION_SHARE)
-    classifier = PairClassifier.fit(pairs.where(~held_out), settings)
-    best = materialize(most_probable(records, classifier.score(pairs)))
+    classifier = PairClassifier.fit(examples.where(~held_out), settings)
+    best = materialize(most_probable(records, classifier.score(examples.pairs)))
     threshold = cheapest(cost_curve(best.where(held_out), "match_prob")).first().threshold
     LinkerModel(index, classifier, threshold).save(f"{work_folder(spark, work_dir)}/linker")
     return decide(best, "match_prob", threshold).select(
@@ -138,9 +139,9 @@ def holdout_threshold_links(
 
 def out_of_fold_links(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Predict each labelled record with trees that never saw it, for honest errors and to doubt labels."""
-    _, records, pairs = _training_data(spark, data_dir)
+    _, records, examples = _training_data(spark, data_dir)
     extras = (F.expr("int(count(*)) AS candidates"), F.expr("max(if(match = 1, match_prob, NULL)) AS label_prob"))
-    return most_probable(records, score_out_of_fold(pairs, settings), *extras).select(
+    return most_probable(records, score_out_of_fold(examples, settings), *extras).select(
         "train_index",
         "true_company_id",
         fold_of_record().alias("fold"),
@@ -153,15 +154,15 @@ def out_of_fold_links(spark: SparkSession, data_dir: str, settings: TreeSettings
 
 def probability_calibration(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Check on unseen records whether pairs match as often as their probability says."""
-    _, _, pairs = _training_data(spark, data_dir)
-    return calibration(score_out_of_fold(pairs, settings))
+    _, _, examples = _training_data(spark, data_dir)
+    return calibration(score_out_of_fold(examples, settings))
 
 
-def _training_data(spark: SparkSession, data_dir: str) -> tuple[BlockingIndex, DataFrame, DataFrame]:
+def _training_data(spark: SparkSession, data_dir: str) -> tuple[BlockingIndex, DataFrame, Examples]:
     """Return the index, the clean labelled records and their stored training matrix."""
     inputs = Inputs(spark, data_dir)
     index, records = inputs.index_and(inputs.labelled)
-    return index, records, materialize(training_matrix(records, index))
+    return index, records, Examples.of(measure(training_matrix(records, index)))
 
 
 def _training_run(inputs: Inputs, path: str) -> TrainingRun:

@@ -148,10 +148,12 @@ def roc_auc(scored: Iterable[tuple[float, int]]) -> float | None:
 
 def cost(best: Iterable[tuple], threshold: float) -> tuple[int, int, int, int]:
     """Cost, fp, fn and tp of rows of score, candidate and label."""
-    outcomes = Counter(
-        ("tp" if candidate == label else "fp") if score is not None and score >= threshold else ("tn" if label == -1 else "fn")
-        for score, candidate, label in best
-    )
+    outcomes = Counter()
+    for score, candidate, label in best:
+        if score is not None and score >= threshold:
+            outcomes["tp" if candidate == label else "fp"] += 1
+        else:
+            outcomes["tn" if label == -1 else "fn"] += 1
     return 5 * outcomes["fp"] + outcomes["fn"], outcomes["fp"], outcomes["fn"], outcomes["tp"]
 
 

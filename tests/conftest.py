@@ -9,7 +9,9 @@ from namebridge.session import local_session
 from tests import odd_rows
 from tests.helpers import read_rows, write_rows
 
-settings.register_profile("spark", deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "spark", deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("spark")
 
 
@@ -17,7 +19,8 @@ settings.load_profile("spark")
 def spark(tmp_path_factory):
     # A zone whose hours are not UTC's shows any dependence on the session's clock.
     session = local_session(
-        4,
+        cores=4,
+        memory="3g",
         settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.session.timeZone": "Asia/Kathmandu",

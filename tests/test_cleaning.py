@@ -62,7 +62,9 @@ def test_single_characters_go_unless_nothing_would_remain(spark):
 
 
 def test_legal_forms_can_be_chosen(spark):
-    assert_rows(cleaned(spark, ["Zelmor Kft. Ltd"], Cleaning(legal_forms=("kft",))), [("Zelmor Kft. Ltd", "zelmor ltd")])
+    assert_rows(
+        cleaned(spark, ["Zelmor Kft. Ltd"], Cleaning(legal_forms=("kft",))), [("Zelmor Kft. Ltd", "zelmor ltd")]
+    )
 
 
 def test_cleaning_needs_neither_python_nor_a_shuffle(spark, data_dir):

@@ -40,7 +40,9 @@ def test_ties_go_to_the_higher_similarity_and_then_the_lower_id(spark):
     pairs = [(1, 5, 0.5, 0.9), (1, 4, 0.5, 0.8), (2, 7, 0.4, 0.5), (2, -(2**63), 0.4, 0.5), (3, None, None, None)]
     schema = "record bigint, candidate_company_id bigint, match_prob double, tfidf_similarity double"
     links = decide(best_candidate(frame(spark, pairs, schema), ["record"], BY_PROBABILITY), "match_prob", 0.5)
-    assert_rows(links.select("record", "candidate_company_id", "company_id"), [(1, 5, 5), (2, -(2**63), -1), (3, None, -1)])
+    assert_rows(
+        links.select("record", "candidate_company_id", "company_id"), [(1, 5, 5), (2, -(2**63), -1), (3, None, -1)]
+    )
 
 
 @pytest.mark.parametrize(
@@ -54,7 +56,8 @@ def test_roc_auc_counts_ties_half_and_needs_both_classes(spark, scored, expected
 def test_roc_auc_within_and_across_buckets(spark):
     chance = random.Random(1)
     scored = [(chance.randint(-50, 50) * chance.choice([1e-9, 1e-5, 1.0]), chance.randint(0, 1)) for _ in range(2000)]
-    assert roc_auc(frame(spark, scored, SCORED), "match_prob").first().roc_auc == pytest.approx(brute_force.roc_auc(scored))
+    measured = roc_auc(frame(spark, scored, SCORED), "match_prob").first()
+    assert measured.roc_auc == pytest.approx(brute_force.roc_auc(scored))
 
 
 def test_calibration_keeps_empty_bins_and_closes_the_last(spark):

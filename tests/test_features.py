@@ -36,7 +36,9 @@ def test_random_pairs_equal_the_definitions(spark):
 
 def test_long_names_count_in_full(spark):
     text = "".join(random_texts("abcdefg", 200, longest=20))
-    pairs = [(text[:m], text[400 : 400 + n]) for m, n in [(63, 64), (65, 65), (20, 255), (256, 30), (40, 257), (3, 900)]]
+    pairs = [
+        (text[:m], text[400 : 400 + n]) for m, n in [(63, 64), (65, 65), (20, 255), (256, 30), (40, 257), (3, 900)]
+    ]
     assert_rows(with_features(frame(spark, pairs, PAIRS)), [(s, g, *brute_force.name_features(s, g)) for s, g in pairs])
 
 
@@ -46,34 +48,43 @@ TEXTS = st.text("abc 𐐨", min_size=1, max_size=45)
 @given(st.lists(st.tuples(TEXTS, TEXTS), min_size=2, max_size=12))
 def test_a_pair_scores_the_same_in_any_batch(pairs):
     left, right = (pa.array(side)[1:] for side in zip(*pairs))
-    assert alignment.jaro_winkler_similarity(left, right).to_pylist() == [brute_force.jaro_winkler(*p) for p in pairs[1:]]
-    assert alignment.common_subsequence_length(left, right).to_pylist() == [
-        brute_force.common_subsequence(*pair) for pair in pairs[1:]
-    ]
+    for batched, single in [
+        (alignment.jaro_winkler_similarity, brute_force.jaro_winkler),
+        (alignment.common_subsequence_length, brute_force.common_subsequence),
+    ]:
+        assert batched(left, right).to_pylist() == [single(*pair) for pair in pairs[1:]]
 
 
 def test_features_cross_to_python_once_and_only_if_needed(spark, data_dir):
-    pairs = spark.read.parquet(f"{data_dir}/companies.parquet").selectExpr("name AS s_name_clean", "name AS g_name_clean")
+    pairs = spark.read.parquet(f"{data_dir}/companies.parquet").selectExpr(
+        "name AS s_name_clean", "name AS g_name_clean"
+    )
     plan = physical_plan(with_features(pairs))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
     assert "Python" not in physical_plan(with_features(pairs, ["jaccard", "len_diff"]))
 
 
-@pytest.mark.parametrize("job", [features.jaro_winkler_scores, features.token_ratio_scores, features.partial_ratio_scores])
+@pytest.mark.parametrize(
+    "job", [features.jaro_winkler_scores, features.token_ratio_scores, features.partial_ratio_scores]
+)
 def test_scores_against_the_true_company(spark, data_dir, job):
     companies, result = dict(read_rows(data_dir, "companies")), job(spark, data_dir)
     expected = []
     for train_index, name, label in read_rows(data_dir, "labelled_names"):
         if label in companies:
             values = brute_force.name_features(brute_force.clean(name), brute_force.clean(companies[label]))
-            expected.append((train_index, label, *(values[NAME_FEATURES.index(column)] for column in result.columns[2:])))
+            expected.append(
+                (train_index, label, *(values[NAME_FEATURES.index(column)] for column in result.columns[2:]))
+            )
     assert_rows(result, expected)
 
 
 @pytest.fixture(scope="module")
 def short_names(data_dir, tmp_path_factory):
     """The tables without the few names whose windows would take the brute force minutes."""
-    tables = {t: [row for row in read_rows(data_dir, t) if len(row[1] or "") < 60] for t in ("companies", "labelled_names")}
+    tables = {
+        t: [row for row in read_rows(data_dir, t) if len(row[1] or "") < 60] for t in ("companies", "labelled_names")
+    }
     return write_tables(tmp_path_factory.mktemp("short"), **tables)
 
 
@@ -102,4 +113,6 @@ def test_feature_separation(spark, short_names, matrix):
 
 
 def test_feature_separation_without_pairs(spark, tmp_path):
-    assert_rows(features.feature_separation(spark, write_tables(tmp_path)), [(name, None, None, None) for name in FEATURES])
+    assert_rows(
+        features.feature_separation(spark, write_tables(tmp_path)), [(name, None, None, None) for name in FEATURES]
+    )

@@ -72,7 +72,9 @@ def test_delivered_files_of_any_shape(spark):
     pieces = [*'""||\n\r1-+ a\\', "\r\n", "NA", "name", "test_index", "\ufeff", " ", "9" * 19, "\n7|"]
     texts = [header + body for header in headers for body in random_texts(pieces, 3000, longest=14)]
     delivered = frame(spark, enumerate(texts), FILES)
-    assert_rows(check_headers(delivered), [(number, *brute_force.check_header(text)) for number, text in enumerate(texts)])
+    assert_rows(
+        check_headers(delivered), [(number, *brute_force.check_header(text)) for number, text in enumerate(texts)]
+    )
     records = [(number, *record) for number, text in enumerate(texts) for record in brute_force.parse_file(text)]
     assert_rows(parse_records(delivered), records)
 
@@ -80,7 +82,9 @@ def test_delivered_files_of_any_shape(spark):
 def test_huge_files_and_fields_are_read_in_full(spark):
     text = "test_index|name\n" + "1|x\n" * 50_000 + '2|"' + 'a""' * 200_000 + '"\n3' + "|" * 100_000
     records = parse_records(frame(spark, [(1, text)], FILES))
-    kinds = records.selectExpr("test_index", "length(name) AS size", "status").groupBy("test_index", "size", "status").count()
+    kinds = records.selectExpr("test_index", "length(name) AS size", "status").groupBy(
+        "test_index", "size", "status"
+    ).count()
     assert_rows(kinds, [(1, 1, "ok", 50_000), (2, 400_000, "ok", 1), (None, None, "too_many_fields", 1)])
 
 

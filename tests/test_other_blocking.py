@@ -85,7 +85,8 @@ def test_a_sample_of_everything_gives_the_exact_recall(spark, data_dir):
 
 def test_a_smaller_sample_is_close_and_repeatable(spark, data_root):
     folder = str(data_root / "sf0.01")
-    labelled, index = read_table(spark, folder, "labelled_names"), BlockingIndex.fit(read_table(spark, folder, "companies"))
+    labelled = read_table(spark, folder, "labelled_names")
+    index = BlockingIndex.fit(read_table(spark, folder, "companies"))
     estimate = sampled_recall(labelled, index, size=400).first()
     assert estimate.sampled == 400
     assert estimate.recall == pytest.approx(recall.blocking_recall(spark, folder).first().recall, abs=0.04)

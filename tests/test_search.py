@@ -58,8 +58,9 @@ def test_broadcast_search(spark, index, register, k, floor):
 
 @pytest.mark.parametrize("k, floor", REQUESTS)
 def test_shuffle_search_with_cells_split_on_both_sides(spark, index, register, k, floor):
-    search = ShuffleSearch(index.vocabulary, index.vectors, index.grams, cell_size=8, block_companies=20, block_names=40)
-    assert_rows(search.nearest(names_frame(spark, NAMES), k, floor), expected(register, k, floor))
+    small_blocks = {"scouted": 30, "cell_size": 8, "block_companies": 20, "block_names": 40}
+    search = ShuffleSearch(index.vocabulary, index.vectors, index.grams, **small_blocks)
+    assert_rows(search.nearest(names_frame(spark, NAMES), "name_clean", k, floor), expected(register, k, floor))
 
 
 def test_an_index_beyond_the_limit_is_not_broadcast(index, without_broadcasts):
@@ -78,7 +79,7 @@ def test_candidates_need_no_cross_join(spark, data_dir):
 
 def as_vectors(matrix: np.ndarray) -> sparse.Vectors:
     rows, grams = np.nonzero(matrix)
-    return sparse.Vectors.from_entries(rows, grams, matrix[rows, grams].astype(float), len(matrix)).normalized()
+    return sparse.Vectors(rows, grams, matrix[rows, grams].astype(float)).unit()
 
 
 COUNTS = st.lists(st.lists(st.sampled_from([0, 0, 0, 1, 2, 5]), min_size=6, max_size=6), min_size=1, max_size=20)
@@ -93,6 +94,10 @@ def test_task_searches_equal_a_dense_product(names, companies, k, floor):
         ranked = [company for company in np.argsort(-scores, kind="stable") if scores[company] >= floor][:k]
         wanted += [(row, company, rank, float(scores[company])) for rank, company in enumerate(ranked, start=1)]
 
-    for search in (sparse.FullSearch.over(as_vectors(companies)), sparse.PrefixSearch.over(as_vectors(companies), floor)):
+    vectors = as_vectors(companies)
+    searches = [sparse.FullSearch.over(vectors), sparse.PrefixSearch.over(vectors), sparse.PrefixSearch.over(vectors)]
+    # Among so few companies every name would count as crowded; let none, and then some.
+    searches[1].RELATIVE_COST, searches[2].RELATIVE_COST = 0, 1
+    for search in searches:
         found = search.search(as_vectors(names), np.full(len(names), floor), k)
         assert_rows([hit for hits in sparse.in_batches(found, rows=5) for hit in zip(*hits)], wanted)

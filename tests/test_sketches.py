@@ -37,7 +37,7 @@ def test_frequent_feed_names(spark, data_dir):
 
 
 def test_sketches_that_cannot_hold_all_names(spark):
-    name = "CASE WHEN id % 500 = 0 THEN 'often' WHEN id % 1100 = 1 THEN 'seldom' WHEN id % 3 = 0 THEN '' ELSE string(id) END"
+    name = "if(id % 500 = 0, 'often', if(id % 1100 = 1, 'seldom', if(id % 3 = 0, '', string(id))))"
     rows = spark.range(600_000).selectExpr("0 AS sender", f"{name} AS name").selectExpr("*", "name AS name_clean")
     [(frequent, estimate, total)] = rows_of(dominant_names(rows))
     assert (frequent, total) == ("often", 600_000) and abs(estimate - 1200) <= 600

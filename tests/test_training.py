@@ -1,12 +1,13 @@
-"""The classifier and its validation, judged on records that it never saw."""
+"""The classifier and its validation, assessed on records that it never saw."""
 
 import pytest
 
 from namebridge.linker import LinkerModel
-from namebridge.operators.classifier import PairClassifier, TreeSettings
+from namebridge.operators.classifier import Examples, PairClassifier, TreeSettings
 from namebridge.operators.features import FEATURES
 from namebridge.operators.tuning import FULL_GRID, RandomSearch
 from namebridge.operators.validation import score_out_of_fold
+from namebridge.plans.joins import measure
 from namebridge.plans.staging import materialize
 from namebridge.queries import features, thresholds_sql, training
 from namebridge.sources.versions import Versions
@@ -31,6 +32,10 @@ def pairs(spark, data_dir):
     return materialize(features.pair_features(spark, data_dir))
 
 
+def examples(pairs):
+    return Examples.of(measure(pairs))
+
+
 def test_saved_classifier_ranks_pairs_better_than_similarity(spark, tables, similarity, tmp_path):
     scored = rows_of(training.score_pairs(spark, tables, str(tmp_path)).select("match_prob", "match"))
     assert len(scored) == similarity["positives"] + similarity["negatives"]
@@ -40,20 +45,22 @@ def test_saved_classifier_ranks_pairs_better_than_similarity(spark, tables, simi
 
 
 def test_the_layout_of_the_pairs_does_not_matter(pairs):
-    one, other = (PairClassifier.fit(rows, STUMPS) for rows in (pairs, pairs.orderBy("jaccard")))
+    one, other = (PairClassifier.fit(examples(rows), STUMPS) for rows in (pairs, pairs.orderBy("jaccard")))
     assert_rows(one.score(pairs), rows_of(other.score(pairs)), tolerance=0)
 
 
 def test_a_higher_match_weight_raises_probabilities(pairs):
-    classifiers = (PairClassifier.fit(pairs, TreeSettings(weight, max_depth=1, trees=1)) for weight in (0.2, 5))
+    classifiers = (
+        PairClassifier.fit(examples(pairs), TreeSettings(weight, max_depth=1, trees=1)) for weight in (0.2, 5)
+    )
     low, high = (classifier.score(pairs).selectExpr("avg(match_prob)").first()[0] for classifier in classifiers)
     assert low < high
 
 
 def test_the_labels_of_a_fold_do_not_affect_its_probabilities(pairs):
-    scored = materialize(score_out_of_fold(pairs, STUMPS))
+    scored = materialize(score_out_of_fold(examples(pairs), STUMPS))
     flipped = scored.selectExpr(*pairs.columns[:-1], "if(fold = 1, 1 - match, match) AS match")
-    own_fold = (rows.where("fold = 1").drop("match") for rows in (score_out_of_fold(flipped, STUMPS), scored))
+    own_fold = (rows.where("fold = 1").drop("match") for rows in (score_out_of_fold(examples(flipped), STUMPS), scored))
     assert_rows(*map(rows_of, own_fold), tolerance=0)
 
 
@@ -83,10 +90,13 @@ def test_the_threshold_is_tuned_on_held_out_records_alone(spark, tables, tmp_pat
     best = [(link.match_prob, link.candidate_company_id, link.true_company_id) for link in held_out.values()]
     threshold = brute_force.cheapest_threshold(best)
     assert 0.15 <= len(held_out) / len(links) <= 0.25
-    assert {link.threshold for link in links} == {threshold} == {LinkerModel.load(spark, f"{tmp_path}/linker").threshold}
+    assert {link.threshold for link in links} == {threshold}
+    assert LinkerModel.load(spark, f"{tmp_path}/linker").threshold == threshold
     assert brute_force.cost(best, threshold)[0] <= 0.9 * brute_force.cost(best, 2)[0]
 
-    relabelled = [(key, name, -1 if key in held_out else label) for key, name, label in read_rows(tables, "labelled_names")]
+    relabelled = [
+        (key, name, -1 if key in held_out else label) for key, name, label in read_rows(tables, "labelled_names")
+    ]
     folder = write_tables(tmp_path / "relabelled", companies=read_rows(tables, "companies"), labelled_names=relabelled)
     again = training.holdout_threshold_links(spark, folder).select("train_index", "match_prob")
     assert_rows(again, [(link.train_index, link.match_prob) for link in links], tolerance=0)
@@ -133,5 +143,5 @@ def test_search_by_cost(spark, tables):
 
 
 def test_without_matches_the_first_setting_wins(pairs):
-    trials = RandomSearch({"max_depth": (1, 2), "trees": (1,)}, n=2).by_auc(pairs.where("match = 0"))
+    trials = RandomSearch({"max_depth": (1, 2), "trees": (1,)}, n=2).by_auc(examples(pairs.where("match = 0")))
     assert [(row["mean_auc"], row["is_best"]) for row in trials.rows()] == [(None, True), (None, False)]
