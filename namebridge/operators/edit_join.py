@@ -3,8 +3,8 @@
 Cut a name into one more piece than edits are allowed, and any name close to it holds one piece intact, at
 nearly the same place (Li, Deng, Wang and Feng, "Pass-Join", 2011). So names are joined on their pieces and
 then verified. A piece such as 'holding' would bring far too many names together. But names that agree on a
-piece must also be close in what remains of them, so a crowded block is cut again in the same way, until every
-block is small or too little of the names remains to tell them apart. No pair is ever given up.
+piece must also be close in what remains of them, so a crowded block is cut again, at the places where its names
+differ, until every block is small or too little remains to tell its names apart. No pair is ever given up.
 """
 
 from functools import reduce
@@ -19,27 +19,32 @@ from namebridge.plans.staging import materialize
 CROWDED_BLOCK = 200
 
 
-def names_within_edits(names: DataFrame, targets: DataFrame, max_edits: int, crowded: int = CROWDED_BLOCK) -> DataFrame:
+def names_within_edits(
+    names: DataFrame, targets: DataFrame, max_edits: int, crowded: int = CROWDED_BLOCK
+) -> DataFrame:
     """Pair the distinct ``name_clean`` values of two frames that are at most ``max_edits`` apart.
 
     The columns are ``name_clean``, ``target`` and ``edits``. A block with more than ``crowded`` targets is cut
     again; that affects the work, never the result.
     """
-    tasks = task_count(names.sparkSession)
-    probes = names.repartition(tasks).selectExpr("name_clean", "0L AS block", "name_clean AS rest")
-    pieces = targets.repartition(tasks).selectExpr("name_clean AS target", "0L AS block", "name_clean AS rest")
-    found = []
+    probes = _uncut(names, f"explode(sequence({-max_edits}, {max_edits}))", max_edits)
+    pieces = _uncut(targets, "0", max_edits)
+    probed, settled = [], []
     while True:
-        pieces, probes = materialize(_cut(pieces, max_edits)), _probe(probes, max_edits)
+        pieces, probes = materialize(_cut(pieces, max_edits, reach=0)), _cut(probes, max_edits, reach=max_edits)
         sizes = pieces.where(f"length(rest) > {max_edits}").groupBy("block").count()
         crowds = measure(sizes.where(f"count > {crowded}"))
-        small = crowds.join_to(pieces, "block", "left").where("count IS NULL") if crowds.rows else pieces
-        found.append(salted_join(probes.select("name_clean", "block"), small.select("target", "block"), "block"))
+        pieces = crowds.join_to(pieces, "block", "left")
+        probed.append(probes.select("name_clean", "block"))
+        settled.append(pieces.where("count IS NULL").selectExpr("name_clean AS target", "block"))
         if not crowds.rows:
             break
-        pieces, probes = crowds.join_to(pieces, "block"), materialize(crowds.join_to(probes, "block").distinct())
+        cuts = measure(_telling_cuts(pieces.where("count IS NOT NULL"), max_edits))
+        pieces, probes = cuts.join_to(pieces, "block"), materialize(cuts.join_to(probes, "block").distinct())
+
+    met = salted_join(reduce(DataFrame.union, probed), reduce(DataFrame.union, settled), "block")
     edits = f"levenshtein(name_clean, target, {max_edits}) AS edits"
-    return reduce(DataFrame.union, found).selectExpr("name_clean", "target", edits).where("edits >= 0").distinct()
+    return met.selectExpr("name_clean", "target", edits).where("edits >= 0").distinct()
 
 
 def closest_by_edits(records: DataFrame, companies: DataFrame, k: int, max_edits: int = 2) -> DataFrame:
@@ -55,41 +60,53 @@ def closest_by_edits(records: DataFrame, companies: DataFrame, k: int, max_edits
     )
 
 
-def _cut(targets: DataFrame, max_edits: int) -> DataFrame:
-    """Put each target into one block per piece of its ``rest``."""
-    sized = targets.selectExpr("*", "length(rest) AS size", "0 AS shift")
-    pieces = sized.selectExpr("*", f"explode(sequence(0, {max_edits})) AS piece")
-    return _take_piece(pieces, "target", max_edits)
+def _uncut(names: DataFrame, growth: str, max_edits: int) -> DataFrame:
+    """Put names into one first block, to be cut evenly. ``growth`` is how much longer they are than a target."""
+    even_cuts = (f"(length(rest) - growth) * {cut} DIV {max_edits + 1} AS cut{cut}" for cut in range(1, max_edits + 1))
+    return (
+        names.repartition(task_count(names.sparkSession))
+        .selectExpr("name_clean", "0L AS block", "name_clean AS rest", f"{growth} AS growth")
+        .where("length(rest) >= growth")
+        .selectExpr("*", *even_cuts)
+    )
 
 
-def _probe(names: DataFrame, max_edits: int) -> DataFrame:
-    """Put each name into the block of every piece that a close target, of any ``size``, could share with it.
+def _cut(rows: DataFrame, max_edits: int, reach: int) -> DataFrame:
+    """Move each piece in turn out of ``rest`` and into the key of the block, trying shifts up to ``reach``.
 
-    Some intact piece has at most as many edits before it as pieces, and likewise after it. That limits how
-    far it can have shifted.
+    Some intact piece has at most as many edits before it as pieces, and likewise after it, which rules out
+    most shifts. Keys that collide only add pairs to verify.
     """
-    offsets = range(-max_edits, max_edits + 1)
-    ways = ", ".join(
-        f"({growth}, {piece}, {shift})"
-        for growth in offsets
-        for piece in range(max_edits + 1)
-        for shift in offsets
-        if abs(shift) <= piece and abs(growth - shift) <= max_edits - piece
-    )
-    probes = names.selectExpr("*", f"inline(array({ways})) AS (growth, piece, shift)")
-    return _take_piece(probes.selectExpr("*", "length(rest) - growth AS size"), "name_clean", max_edits)
-
-
-def _take_piece(rows: DataFrame, name: str, max_edits: int) -> DataFrame:
-    """Move a piece out of ``rest`` and into the key of the block. Colliding keys only add pairs to verify."""
-    count = max_edits + 1
+    size = "length(rest) - growth"
+    edges = ", ".join(["0", *(f"least(cut{cut}, {size})" for cut in range(1, max_edits + 1)), size])
     return (
-        rows.selectExpr("*", f"size * piece DIV {count} + shift AS low")
-        .selectExpr("*", f"size * (piece + 1) DIV {count} + shift AS high")
-        .where("size >= 0 AND low >= 0 AND high <= length(rest)")
+        rows.selectExpr("*", f"array({edges}) AS edges", f"explode(sequence(0, {max_edits})) AS piece")
+        .selectExpr("*", f"explode(sequence(-least(piece, {reach}), least(piece, {reach}))) AS shift")
+        .selectExpr("*", "edges[piece] + shift AS low", "edges[piece + 1] + shift AS high")
+        .where(f"abs(growth - shift) <= {max_edits} - piece AND low >= 0 AND high <= length(rest)")
         .selectExpr(
-            name,
-            "xxhash64(block, size, piece, substr(rest, low + 1, high - low)) AS block",
+            "name_clean",
+            f"xxhash64(block, {size}, piece, substr(rest, low + 1, high - low)) AS block",
             "concat(left(rest, low), substr(rest, high + 1)) AS rest",
+            "growth",
         )
     )
+
+
+def _telling_cuts(pieces: DataFrame, max_edits: int) -> DataFrame:
+    """Choose each block's cuts so that every piece tells its names apart about equally well, and none is empty."""
+    variety = (
+        pieces.selectExpr("*", "explode(sequence(1, length(rest))) AS position")
+        .groupBy("block", "position", F.expr("substr(rest, position, 1)"))
+        .agg(F.expr("count(*) / max(count) AS share"))
+        .groupBy("block", "position")
+        .agg(F.expr("1e-6 - ln(sum(share * share)) AS entropy"))
+    )
+    before = "sum(entropy) OVER (PARTITION BY block ORDER BY position) - entropy / 2"
+    placed = variety.selectExpr("block", f"({before}) / sum(entropy) OVER (PARTITION BY block) AS share")
+    cuts, formula = [], "0"
+    for cut in range(1, max_edits + 1):
+        wanted = f"count_if(share < {cut} / {max_edits + 1})"
+        formula = f"least(greatest({wanted}, {formula} + 1), count(*) - {max_edits + 1 - cut})"
+        cuts.append(F.expr(f"{formula} AS cut{cut}"))
+    return placed.groupBy("block").agg(F.expr("count(*) AS size"), *cuts)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from namebridge.operators import edit_join
 from namebridge.operators.edit_join import names_within_edits
 from namebridge.operators.evaluation import sampled_recall
 from namebridge.operators.index import BlockingIndex
@@ -26,6 +27,17 @@ def test_edit_join(spark, max_edits, crowded):
     assert_rows(names_within_edits(*frames, max_edits, crowded), [row for row in distances if row[2] <= max_edits])
 
 
+def test_a_numbered_family_is_told_apart_in_few_steps(spark, monkeypatch):
+    steps, choose_cuts = [], edit_join._telling_cuts
+    monkeypatch.setattr(edit_join, "_telling_cuts", lambda *arguments: steps.append(1) or choose_cuts(*arguments))
+    vessel = "tarvik harbour and offshore services vessel {} holding".format
+    numbers, asked = [str(number) for number in range(1000, 3000)], ["1234", "234", "91234", "x"]
+    sides = (frame(spark, [(vessel(number),) for number in side], "name_clean string") for side in (asked, numbers))
+    distances = ((vessel(a), vessel(b), brute_force.edits(a, b)) for a in asked for b in numbers)
+    assert_rows(names_within_edits(*sides, max_edits=2), [row for row in distances if row[2] <= 2])
+    assert len(steps) <= 3
+
+
 def test_edit_distance_candidates(spark, data_dir, register):
     expected = [
         (test_index, company_id, rank, edits)
