@@ -32,7 +32,7 @@ def train(spark: SparkSession, options: argparse.Namespace) -> dict:
     )
     register = spread(read_input(spark, options.companies, schema_of("companies")))
     labelled = spread(read_input(spark, options.labelled, schema_of("labelled_names")))
-    return asdict(linker.fit(register, labelled, options.model))
+    return asdict(linker.fit(register, labelled, options.model).report)
 
 
 def link(spark: SparkSession, options: argparse.Namespace) -> dict:

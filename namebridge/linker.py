@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namebridge.functions.cleaning import Cleaning
-from namebridge.operators.candidates import labelled_records, name_features, training_matrix
+from namebridge.operators.candidates import LABELLED_COLUMNS, labelled_records, name_features, training_matrix
 from namebridge.operators.classifier import PAIR_KEY, SEED, Examples, PairClassifier, TreeSettings
 from namebridge.operators.costs import Costs, cheapest, cost_curve
 from namebridge.operators.decisions import BY_PROBABILITY, best_candidate, decide, distinct_records
@@ -18,12 +18,28 @@ from namebridge.operators.tfidf import GramSettings
 from namebridge.operators.tuning import RandomSearch
 from namebridge.operators.validation import most_probable
 from namebridge.plans.joins import Measured, salted_join
-from namebridge.plans.parallel import together
+from namebridge.plans.parallel import map_together, together
 from namebridge.sources.stages import Stages, fingerprint
 from namebridge.sources.tables import SCHEMAS, require_columns
 from namebridge.sources.versions import Version, Versions
 
 
+@dataclass(frozen=True)
+class TrainingReport:
+    """What training saw and reached, measured on the training records themselves."""
+
+    valid_companies: int
+    records: int
+    pairs: int
+    recall: float | None
+    roc_auc: float | None
+    threshold: float
+    cost: int
+    fp: int
+    fn: int
+    tp: int
+
+
 @dataclass(frozen=True)
 class LinkerModel:
     """A trained linker. Linking fits nothing, and no record's link depends on other records."""
@@ -32,6 +48,7 @@ class LinkerModel:
     classifier: PairClassifier
     threshold: float
     candidates: int = CANDIDATES
+    report: TrainingReport | None = None
 
     def link(self, source: DataFrame, keys: Sequence[str] = ("test_index",)) -> DataFrame:
         """Return one link per key. A key that comes with several names gets the best candidate of any.
@@ -58,29 +75,16 @@ class LinkerModel:
         spark = self.index.companies.frame.sparkSession
         with Versions(spark, path).publish() as version:
             together(spark, lambda: self.index.write_to(version), lambda: self.classifier.write_to(version))
-            version.manifest.update(threshold=self.threshold, candidates=self.candidates)
+            report = self.report and asdict(self.report)
+            version.manifest.update(threshold=self.threshold, candidates=self.candidates, report=report)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinkerModel":
+        """Load the newest complete linker under ``path``."""
         version = Versions(spark, path).current()
         index, classifier = BlockingIndex.read_from(version), PairClassifier.read_from(version)
-        return cls(index, classifier, version.manifest["threshold"], version.manifest["candidates"])
-
-
-@dataclass(frozen=True)
-class TrainingReport:
-    """What training saw and reached, measured on the training records themselves."""
-
-    valid_companies: int
-    records: int
-    pairs: int
-    recall: float | None
-    roc_auc: float | None
-    threshold: float
-    cost: int
-    fp: int
-    fn: int
-    tp: int
+        threshold, candidates, report = (version.manifest[fact] for fact in ("threshold", "candidates", "report"))
+        return cls(index, classifier, threshold, candidates, report and TrainingReport(**report))
 
 
 @dataclass(frozen=True)
@@ -99,15 +103,13 @@ class Linker:
     costs: Costs = Costs()
     seed: int = SEED
 
-    def fit(self, register: DataFrame, labelled: DataFrame, path: str) -> TrainingReport:
+    def fit(self, register: DataFrame, labelled: DataFrame, path: str) -> LinkerModel:
         """Train a linker and save it under ``path``, going on from the stages that earlier runs left there."""
-        run = TrainingRun(self, register, labelled, path)
-        run.save()
-        return run.report()
+        return TrainingRun(self, register, labelled, path).finish()
 
 
 class TrainingRun:
-    """One run of training. Each stage is made when first needed, unless a complete one is saved already."""
+    """One run of training. It makes each stage only if no complete one from the same inputs is saved already."""
 
     def __init__(self, linker: Linker, register: DataFrame, labelled: DataFrame, path: str):
         require_columns(register.columns, SCHEMAS["companies"], "The register")
@@ -119,74 +121,57 @@ class TrainingRun:
         self.spark = register.sparkSession
         self.stages = Stages(self.spark, f"{path}/stages")
 
-        register_print, labelled_print = together(
-            self.spark, lambda: fingerprint(self.register), lambda: fingerprint(self.labelled)
-        )
+        register_print, labelled_print = map_together(self.spark, fingerprint, [self.register, self.labelled])
         self._indexing = self.stages.given(register_print, linker.cleaning, linker.grams)
         self._pairing = self._indexing.given(labelled_print, linker.candidates)
         self._fitting = self._pairing.given(linker.trees, linker.seed)
-        self._labels = labelled.selectExpr("train_index", "company_id AS true_company_id")
-        self._fitted: PairClassifier | None = None
-
-    @cached_property
-    def index(self) -> BlockingIndex:
-        return BlockingIndex.fit(self.register, self.linker.cleaning, self.linker.grams, self._indexing.table)
-
-    @cached_property
-    def features(self) -> Measured:
-        index = self.index
-        return self._pairing.table(
-            "features", lambda: training_matrix(labelled_records(self.labelled, index), index, self.linker.candidates)
+
+    def prepare(self) -> tuple[BlockingIndex, Measured]:
+        """Run the stages up to the features, and return the index and the training matrix."""
+        linker = self.linker
+        index = BlockingIndex.fit(self.register, linker.cleaning, linker.grams, self._indexing.table)
+        return index, self._pairing.table(
+            "features", lambda: training_matrix(labelled_records(self.labelled, index), index, linker.candidates)
         )
 
-    @cached_property
-    def scores(self) -> Version:
-        """The classifier, saved together with the probabilities that it gives the training pairs."""
-        features, trees = self.features, self.linker.trees
-
-        def fit_and_score(version: Version) -> None:
-            examples, settings = Examples.of(features), trees
-            if isinstance(trees, RandomSearch):
-                trials = trees.by_auc(examples)
-                settings, version.manifest["trials"] = trials.best, trials.rows()
-            self._fitted = PairClassifier.fit(examples, settings, seed=self.linker.seed)
-            scored = self._fitted.score(examples.pairs).select(*PAIR_KEY, *BY_PROBABILITY, "match")
-            together(
-                self.spark,
-                lambda: self._fitted.write_to(version),
-                lambda: version.write_table("scores", scored),
-            )
-
-        return self._fitting.run("scores", fit_and_score)
-
-    @cached_property
-    def operating_point(self) -> dict:
-        """The cheapest row of the saved cost curve."""
-        best = most_probable(self._labels, self.scores.table("scores").frame)
-        stages = self._fitting.given(self.scores.name, self.linker.costs)
-        curve = stages.table("thresholds", lambda: cost_curve(best, "match_prob", self.linker.costs))
-        return cheapest(curve.frame).drop("step").first().asDict()
-
-    def prepare(self) -> Measured:
-        """Run only the stages up to the features, which are the costly ones on large data."""
-        return self.features
-
-    def save(self) -> None:
-        """Finish all stages and publish the linker."""
-        threshold = self.operating_point["threshold"]
-        classifier = self._fitted or PairClassifier.read_from(self.scores)
-        LinkerModel(self.index, classifier, threshold, self.linker.candidates).save(self.path)
-
-    def report(self) -> TrainingReport:
-        labels = with_true_company(self._labels, self.index)
-        totals = labels.selectExpr("count(*) AS records", "count_if(matchable) AS matchable")
-        ranking = roc_auc(self.scores.table("scores").frame, "match_prob")
-        counts, pairs = together(self.spark, totals.first, ranking.first)
+    def finish(self) -> LinkerModel:
+        """Run all stages and publish the linker."""
+        index, matrix = self.prepare()
+        fitted = self._fitting.run("scores", partial(self._fit_and_score, matrix))
+        classifier, report = together(
+            self.spark, lambda: PairClassifier.read_from(fitted), lambda: self._tune_and_report(index, fitted)
+        )
+        model = LinkerModel(index, classifier, report.threshold, self.linker.candidates, report)
+        model.save(self.path)
+        return model
+
+    def _fit_and_score(self, matrix: Measured, stage: Version) -> None:
+        """Save the classifier together with the probabilities that it gives the training pairs."""
+        examples, settings = Examples.of(matrix), self.linker.trees
+        if isinstance(settings, RandomSearch):
+            trials = settings.by_auc(examples)
+            settings, stage.manifest["trials"] = trials.best, trials.rows()
+        classifier = PairClassifier.fit(examples, settings, seed=self.linker.seed)
+        scored = classifier.score(matrix.frame).select(*PAIR_KEY, *BY_PROBABILITY, "match")
+        together(self.spark, lambda: classifier.write_to(stage), lambda: stage.write_table("scores", scored))
+
+    def _tune_and_report(self, index: BlockingIndex, fitted: Version) -> TrainingReport:
+        scores, costs = fitted.table("scores"), self.linker.costs
+        labels = self.labelled.selectExpr(*LABELLED_COLUMNS)
+
+        def tune() -> dict:
+            stages = self._fitting.given(fitted.name, costs)
+            best = most_probable(labels, scores.frame)
+            curve = stages.table("thresholds", lambda: cost_curve(best, "match_prob", costs))
+            return cheapest(curve.frame).drop("step").first().asDict()
+
+        totals = with_true_company(labels, index).selectExpr("count(*) AS records", "count_if(matchable) AS matchable")
+        tuned, counts, ranking = together(self.spark, tune, totals.first, roc_auc(scores.frame, "match_prob").first)
         return TrainingReport(
-            valid_companies=self.index.companies.rows,
+            valid_companies=index.companies.rows,
             records=counts.records,
-            pairs=self.features.rows,
-            recall=pairs.positives / counts.matchable if counts.matchable else None,
-            roc_auc=pairs.roc_auc,
-            **self.operating_point,
+            pairs=scores.rows,
+            recall=ranking.positives / counts.matchable if counts.matchable else None,
+            roc_auc=ranking.roc_auc,
+            **tuned,
         )

@@ -1,6 +1,7 @@
 """Ready-made jobs over a folder of input tables, each a function of ``(spark, data_dir)``.
 
-Jobs that store something also take ``work_dir``. By default each call gets a new folder in the cluster's shared
-folder; pass the same one again to replace, update or resume what an earlier call left there. The ``*_sql``
-modules state the same results in plain DuckDB SQL, and the tests compare the two.
+Jobs that store something also take ``work_dir``, which defaults to the setting ``spark.namebridge.workDir``. Use the
+same one again to replace, update or resume what an earlier call left there. Without either, each call gets a new
+folder in the cluster's shared folder. The ``*_sql`` modules state the same results in plain DuckDB SQL, and the
+tests compare the two.
 """

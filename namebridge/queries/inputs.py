@@ -1,5 +1,6 @@
 """The inputs that several jobs share."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -17,6 +18,7 @@ from namebridge.plans.staging import new_folder
 from namebridge.sources.delimited import read_delimited
 from namebridge.sources.tables import read_table, schema_of, stream_table, table_path
 
+WORK_DIR_SETTING = "spark.namebridge.workDir"
 RECORD_KEYS = {"companies": "company_id", "labelled_names": "train_index", "source_names": "test_index"}
 
 
@@ -85,4 +87,7 @@ def union_by_origin(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:
-    return work_dir or new_folder(spark, "job")
+    """Return the folder that a job stores its results in: the given one, the configured one, or a new one."""
+    folder = work_dir or spark.conf.get(WORK_DIR_SETTING, None) or new_folder(spark, "job")
+    logging.getLogger(__name__).info("Results are stored under %s", folder)
+    return folder

@@ -46,16 +46,16 @@ def train_linker(
     """
     inputs = Inputs(spark, data_dir)
     register, labelled = inputs.companies(companies_file), inputs.table("labelled_names", file=labelled_file)
-    report = Linker(trees=search).fit(register, labelled, f"{work_folder(spark, work_dir)}/linker")
+    model = Linker(trees=search).fit(register, labelled, f"{work_folder(spark, work_dir)}/linker")
     schema = f"valid_companies bigint, records bigint, pairs bigint, recall double, roc_auc double, {COST_COLUMNS}"
-    return small_table(spark, [asdict(report)], schema)
+    return small_table(spark, [asdict(model.report)], schema)
 
 
 def saved_linker(inputs: Inputs, folder: str) -> LinkerModel:
     """Load the linker that ``train_linker`` saved in a folder, training one first if there is none."""
     path = f"{folder}/linker"
     if Versions(inputs.spark, path).latest() is None:
-        _training_run(inputs, path).save()
+        _training_run(inputs, path).finish()
     return LinkerModel.load(inputs.spark, path)
 
 
@@ -64,7 +64,7 @@ def resume_training(spark: SparkSession, data_dir: str, work_dir: str | None = N
     inputs, path = Inputs(spark, data_dir), f"{work_folder(spark, work_dir)}/linker"
     _training_run(inputs, path).prepare()
     restarted = _training_run(inputs, path)
-    restarted.save()
+    restarted.finish()
     return small_table(spark, restarted.stages.log, "stage string, row_count bigint, reused boolean")
 
 

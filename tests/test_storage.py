@@ -97,6 +97,8 @@ def test_running_an_update_again_changes_nothing(spark, data_dir, tmp_path, job,
     assert_equals_sql(job(spark, data_dir, str(tmp_path)), sql, data_dir)
 
 
-def test_the_best_threshold_is_saved(spark, data_dir, tmp_path):
-    [(_, threshold, *_)] = rows_of(thresholds.best_threshold(spark, data_dir, str(tmp_path)))
+def test_the_best_threshold_is_saved_in_the_configured_folder(spark, data_dir, tmp_path):
+    configured = spark.newSession()
+    configured.conf.set("spark.namebridge.workDir", str(tmp_path))
+    [(_, threshold, *_)] = rows_of(thresholds.best_threshold(configured, data_dir))
     assert thresholds.saved_threshold(spark, str(tmp_path)) == threshold
