@@ -21,6 +21,11 @@ def split_records(text: Column | str) -> Column:
     return F.regexp_extract_all(F.regexp_replace(text, r"\A\ufeff", ""), F.lit(_RECORD), 0)
 
 
+def ends_inside_quotes(line: Column | str) -> Column:
+    """Tell whether a line that starts a record leaves a quoted field open, so that the record goes on."""
+    return F.rlike(line, F.lit(rf'\A(?:{_FIELD}\|)*+"{_QUOTED_TEXT}\z'))
+
+
 def split_fields(record: Column | str) -> Column:
     """Split a record into its fields, which keep their quotes."""
     return F.regexp_extract_all(F.concat(F.lit("|"), record), F.lit(rf"\|({_FIELD})"), 1)

@@ -58,7 +58,7 @@ class BroadcastSearch:
                     )
 
         return (
-            names.repartition(task_count(names.sparkSession))
+            names.repartition(task_count(names))
             .select(key, self.grams.of("name_clean").alias("grams"))
             .mapInArrow(search, f"{key} {dict(names.dtypes)[key]}, {HIT_COLUMNS}")
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from namebridge.operators.features import FEATURES
 from namebridge.plans.joins import Measured
-from namebridge.plans.parallel import task_count
+from namebridge.plans.parallel import most_tasks
 from namebridge.plans.staging import materialize
 from namebridge.sources.versions import Version
 
@@ -59,7 +59,7 @@ class Examples:
 
     @classmethod
     def of(cls, matrix: Measured) -> "Examples":
-        tasks = min(task_count(matrix.frame.sparkSession), 1 + matrix.rows // PAIRS_PER_TASK)
+        tasks = min(most_tasks(matrix.frame.sparkSession), 1 + matrix.rows // PAIRS_PER_TASK)
         arranged = matrix.frame.repartition(tasks, "train_index").sortWithinPartitions(*PAIR_KEY)
         return cls(materialize(arranged), matrix.rows)
 

@@ -35,7 +35,7 @@ def vocabulary_coverage(
 ) -> DataFrame:
     """Tell per group how many gram occurrences the vocabulary knows, and for how many rows it knows none."""
     volumes = materialize(messages.groupBy(by, "name_clean").count())
-    distinct = volumes.select("name_clean").distinct().repartition(task_count(messages.sparkSession))
+    distinct = volumes.select("name_clean").distinct().repartition(task_count(messages))
     names = (
         vocabulary.join_to(distinct.withColumn("gram", F.explode(grams.of("name_clean"))), "gram", "left")
         .groupBy("name_clean")

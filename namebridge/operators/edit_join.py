@@ -64,7 +64,7 @@ def _uncut(names: DataFrame, growth: str, max_edits: int) -> DataFrame:
     """Put names into one first block, to be cut evenly. ``growth`` is how much longer they are than a target."""
     even_cuts = (f"(length(rest) - growth) * {cut} DIV {max_edits + 1} AS cut{cut}" for cut in range(1, max_edits + 1))
     return (
-        names.repartition(task_count(names.sparkSession))
+        names.repartition(task_count(names))
         .selectExpr("name_clean", "0L AS block", "name_clean AS rest", f"{growth} AS growth")
         .where("length(rest) >= growth")
         .selectExpr("*", *even_cuts)

@@ -40,7 +40,7 @@ def closest_by_words(records: DataFrame, companies: DataFrame, k: int, short: in
 
 
 def _word_sets(names: DataFrame, key: str) -> DataFrame:
-    spread = names.repartition(task_count(names.sparkSession))
+    spread = names.repartition(task_count(names))
     sets = spread.select(key, F.sort_array(F.array_distinct(words("name_clean"))).alias("words"))
     return materialize(sets.selectExpr("*", "size(words) AS size"))
 

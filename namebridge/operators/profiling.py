@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from namebridge.functions.cleaning import LEGAL_FORMS, normalize, words
 from namebridge.plans.ordering import first_rows
+from namebridge.plans.parallel import task_count
 from namebridge.plans.staging import materialize
 
 FORMS = ("raw", "clean")
@@ -183,7 +184,8 @@ def sketch_profile(rows: DataFrame, by: str) -> DataFrame:
         return f"hll_sketch_estimate(hll_sketch_agg(if({column} {condition}, xxhash64({column}), NULL), 14))"
 
     return (
-        rows.groupBy(by)
+        rows.coalesce(task_count(rows))
+        .groupBy(by)
         .agg(
             F.expr("count(*) AS row_count"),
             F.expr(distinct("name", "IS NOT NULL")).alias("distinct_raw"),
@@ -203,7 +205,8 @@ def dominant_names(rows: DataFrame, share: float = 0.002) -> DataFrame:
     # The sketch miscounts by at most 3.5 / tracked of the rows, which is under a quarter of the share.
     most, tracked = math.ceil(2 / share), math.ceil(16 / share)
     return (
-        rows.selectExpr(f"approx_top_k(name_clean, {most}, {tracked}) AS top", "count(*) AS total_rows")
+        rows.coalesce(task_count(rows))
+        .selectExpr(f"approx_top_k(name_clean, {most}, {tracked}) AS top", "count(*) AS total_rows")
         .selectExpr("inline(top) AS (name_clean, estimated_rows)", "total_rows")
         .where(f"name_clean != '' AND estimated_rows >= {0.75 * share} * total_rows")
     )

@@ -119,7 +119,7 @@ class ShuffleSearch:
             for batch in batches:
                 yield from _search_block(pa.table(batch), sent.value, k).to_batches()
 
-        tasks = task_count(names.sparkSession)
+        tasks = task_count(names)
         return names.select("id", "floor", "code", "weight").repartition(tasks, "id").mapInArrow(search, HITS_SCHEMA)
 
     def _search(self, names: DataFrame, level: float, ceiling: float, k: int | None) -> DataFrame:
@@ -136,7 +136,7 @@ class ShuffleSearch:
         grid = measure(demand.selectExpr("*", f"{lanes} AS lanes", f"{shifts} AS shifts"))
         loads = f"sum(companies * shifts) / {self.block_companies}, sum(names * lanes) / {self.block_names}"
         blocks = grid.frame.selectExpr(f"ceil(greatest({loads}, 1))").first()[0]
-        tasks = min(blocks, task_count(names.sparkSession))
+        tasks = min(blocks, task_count(names))
 
         def deal(members: DataFrame, vectors: DataFrame, one: str, every: str) -> GroupedData:
             routes = (

@@ -33,7 +33,7 @@ def gram_counts(names: DataFrame, key: str, grams: GramSettings = GramSettings()
     The names are partitioned by key first, so that their far more numerous grams are never shuffled.
     """
     return (
-        names.repartition(task_count(names.sparkSession), key)
+        names.repartition(task_count(names), key)
         .select(key, F.explode(grams.of("name_clean")).alias("gram"))
         .groupBy(key, "gram")
         .agg(F.expr("count(*) AS tf"))

@@ -15,7 +15,11 @@ DEFAULT_BROADCAST_LIMIT = "512m"
 # A broadcast hash table takes several times the bytes of its rows while it is built and shipped.
 HASH_TABLE_OVERHEAD = 8
 FIELD_BYTES = 16
-MAX_HOT_KEYS = 10_000
+
+MAX_HOT_KEYS = 256
+MIN_HOT_ROWS = 100
+# Salts fall on tasks at random, so it takes a few per task to load them evenly.
+SALTS_PER_TASK = 4
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -26,20 +30,32 @@ def broadcast_limit(spark: SparkSession) -> int:
     return min(limit, result_limit // 2) if result_limit else limit
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """Return the keys, null among them, that by themselves exceed half a task's share of the rows."""
+    tasks = task_count(rows)
+    most = min(2 * tasks, MAX_HOT_KEYS)
+    # Each task keeps a sketch of fixed size; merging partitions keeps the number of sketches down too.
+    sketched = rows.select(key).coalesce(tasks).selectExpr(f"approx_top_k({key}, {most}, {8 * most})", "count(*)")
+    commonest, total = sketched.first()
+    return [value for value, count in commonest if count > max(total / (2 * tasks), MIN_HOT_ROWS)]
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Inner- or left-join ``rows`` to a ``lookup`` that has few rows per key, however skewed ``rows`` is.
 
-    A fixed-size sketch finds the keys that would overload a task. Their rows are dealt out over all tasks
-    and only their lookup rows are copied. ``rows`` is read twice, so it should be cheap or materialized.
+    The rows of hot keys are dealt out over all tasks, and only their lookup rows are copied. Milder skew is
+    left to adaptive execution. ``rows`` is read twice, so it should be cheap or materialized.
     """
-    salts = task_count(rows.sparkSession)
-    frequent = rows.freqItems([key], support=1 / min(2 * salts, MAX_HOT_KEYS)).first()[0]
-    is_hot = F.col(key).isin([value for value in frequent if value is not None])
+    hot = hot_keys(rows, key)
+    if not hot:
+        return rows.join(lookup.hint("merge"), key, how)
+    salts = SALTS_PER_TASK * task_count(rows)
+    is_hot = F.col(key).isin(hot)
     # Every salt finds the same lookup rows, but a retried task must deal its rows as the lost one did.
-    salt = F.pmod(F.hash(*rows.columns), F.lit(salts))
-    salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+    salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    copies = lookup.withColumn("_salt", all_salts).hint("merge")
+    return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
 
 
 @dataclass(frozen=True)

@@ -8,13 +8,27 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 8
+# Of compressed names: some ten thousand.
+BYTES_PER_TASK = 256 * 1024
 
 
-def task_count(spark: SparkSession) -> int:
-    """Return the number of tasks for a full-width stage: the shuffle partitions, or the cores if more."""
+def most_tasks(spark: SparkSession) -> int:
+    """Return the width of the widest stage: the shuffle partitions, or the cores if there are more."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def task_count(frame: DataFrame) -> int:
+    """Return the number of tasks for costly work on a frame: one per core, or up to the shuffle partitions.
+
+    Adaptive execution sizes tasks by their bytes, which leaves far too few for names that each take a search.
+    """
+    cores, most = frame.sparkSession.sparkContext.defaultParallelism, most_tasks(frame.sparkSession)
+    if most == cores:
+        return cores
+    estimated_bytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(cores, min(most, estimated_bytes // BYTES_PER_TASK))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a file scan that has far fewer splits than there are cores; a large one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

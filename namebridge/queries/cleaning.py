@@ -35,14 +35,14 @@ def transliterate_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_companies(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Split the register into a stored table of valid companies and one of the empty and ambiguous ones."""
-    statuses = materialize(register.company_status(Inputs(spark, data_dir).clean_companies().drop("name")))
+    statuses = materialize(register.company_status(Inputs(spark, data_dir).clean_companies()))
     with Versions(spark, f"{work_folder(spark, work_dir)}/register").publish() as version:
         valid, invalid = together(
             spark,
             lambda: version.write_table("valid", statuses.where("status = 'valid'")),
             lambda: version.write_table("invalid", statuses.where("status != 'valid'")),
         )
-    return valid.frame.union(invalid.frame)
+    return valid.frame.union(invalid.frame).drop("name")
 
 
 def ambiguous_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:

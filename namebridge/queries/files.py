@@ -41,4 +41,4 @@ def read_name_files(spark: SparkSession, data_dir: str, work_dir: str | None = N
             lambda: version.write_table("records", deliveries.good_records),
             lambda: version.write_table("quarantine", deliveries.quarantine),
         )
-    return deliveries.records
+    return deliveries.records.drop("bad_text")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namebridge.functions.delimited import MISSING_NAMES, to_key, to_name
+from namebridge.functions.delimited import MISSING_NAMES, ends_inside_quotes, to_key, to_name
 from namebridge.sources.tables import read_parquet, require_columns
 
 # Quotes are doubled, backslashes and white space are data, and null is an empty field.
@@ -23,24 +23,18 @@ def write_delimited(frame: DataFrame, path: str, *partition_by: str) -> None:
 
 
 def read_delimited(
-    spark: SparkSession,
-    path: str,
-    schema: dict[str, str],
-    missing: tuple[str, ...] = MISSING_NAMES,
-    multi_line: bool = True,
+    spark: SparkSession, path: str, schema: dict[str, str], missing: tuple[str, ...] = MISSING_NAMES
 ) -> DataFrame:
     """Read the columns of ``schema`` by their header names, from a file or a folder of like files.
 
-    A missing column is refused at once. Files whose headers differ, and ids that are no integers, fail the job
-    that reads them rather than turning into wrong or null values.
+    The texts in ``missing`` load as null. A missing column is refused at once. Files whose headers differ, and
+    ids that are no integers, fail the job that reads them rather than turning into wrong or null values.
 
-    Args:
-        missing: Texts that load as null.
-        multi_line: Allow line ends in quoted fields. Spark then reads each file in one task, so turn this
-            off for a very large single file that has none.
+    Spark cannot split a file that has line ends inside quotes, so a first scan looks for one. Without any, even a
+    single huge file is read by all tasks; with one, each file goes to one task.
     """
-    reader = spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False)
-    fields = reader.csv(path)
+    multi_line = not spark.read.text(path).where(ends_inside_quotes("value")).isEmpty()
+    fields = spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
     require_columns(fields.columns, schema, path)
     return fields.select(*(_typed(column, kind, missing).alias(column) for column, kind in schema.items()))
 

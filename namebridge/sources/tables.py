@@ -62,10 +62,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str, *columns: str) ->
 def stream_table(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """Follow the Parquet files of an input table as they arrive. ``path`` is a folder, or a single file."""
     schema = ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[table].items())
-    # A file stream takes a plain path for a folder, but lets a pattern match either.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    pattern = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if location.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(location):
+        # A file stream takes a plain path for a folder, but lets a pattern match a file.
+        path = f"{location.getParent().toString() or '.'}/{{{location.getName()}}}"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:

@@ -52,13 +52,30 @@ def test_an_id_that_is_no_integer_is_refused(spark, tmp_path):
         read_delimited(spark, text_file(tmp_path / "source.csv", "test_index|name\n1.5|x\n"), SOURCE).collect()
 
 
-def test_any_name_survives_writing_and_reading(spark, tmp_path):
-    names = [None, *MISSING_NAMES, *random_texts([*'a"|\\\r\n \t#,\'é\0', "\ufeff", "𐐨"], 20_000, longest=6)]
+@pytest.mark.parametrize("line_ends", ["\r\n", "\r", ""])
+def test_any_name_survives_writing_and_reading(spark, tmp_path, line_ends):
+    names = [None, *MISSING_NAMES, *random_texts([*line_ends, *'a"|\\ \t#,\'é\0', "\ufeff", "𐐨"], 20_000, longest=6)]
     write_delimited(frame(spark, enumerate(names, 2**62), "test_index bigint, name string"), f"{tmp_path}/out")
     expected = enumerate((None if name in MISSING_NAMES else name for name in names), 2**62)
     assert_rows(read_delimited(spark, f"{tmp_path}/out", SOURCE), expected)
 
 
+def test_a_large_file_without_quoted_line_ends_is_split(spark, tmp_path):
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    path = text_file(tmp_path / "source.csv", "test_index|name\n" + "".join(f'{n}|"a|""b"""\n' for n in range(500)))
+    records = read_delimited(small_splits, path, SOURCE)
+    assert records.rdd.getNumPartitions() > 1
+    assert_rows(records, [(n, 'a|"b"') for n in range(500)])
+
+
+def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    text_file(tmp_path / "a.csv", "test_index|name\n1|2\n")
+    text_file(tmp_path / "b.csv", "name|test_index\n3|4\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_delimited(spark, str(tmp_path), SOURCE).collect()
+
+
 def test_the_register_can_be_profiled_from_a_file(spark, data_dir, tmp_path):
     rows = [row for row in read_rows(data_dir, "companies") if row[1] not in MISSING_NAMES]
     folder = write_tables(tmp_path, companies=rows)
@@ -76,7 +93,7 @@ def test_delivered_files_of_any_shape(spark):
         check_headers(delivered), [(number, *brute_force.check_header(text)) for number, text in enumerate(texts)]
     )
     records = [(number, *record) for number, text in enumerate(texts) for record in brute_force.parse_file(text)]
-    assert_rows(parse_records(delivered), records)
+    assert_rows(parse_records(delivered).drop("bad_text"), records)
 
 
 def test_huge_files_and_fields_are_read_in_full(spark):
@@ -99,7 +116,9 @@ def test_delivered_tables_are_checked_stored_and_quarantined(spark, data_dir, tm
     assert_rows(stored.table("records").frame, [record[:4] for record in records if record[4] == "ok"])
     set_aside = [(file_id, number, status) for file_id, number, _, _, status in records if status != "ok"]
     set_aside += [(file_id, None, status) for file_id, status, *_ in headers if status != "accepted"]
-    assert_rows(stored.table("quarantine").frame, set_aside)
+    quarantine = stored.table("quarantine").frame
+    assert_rows(quarantine.drop("text"), set_aside)
+    assert {("bad_key", "1.0|x"), ("too_many_fields", "x|1|2|3")} <= set(rows_of(quarantine.select("reason", "text")))
 
 
 def test_ordered_links_make_one_text_across_files_and_splits(spark, tmp_path):

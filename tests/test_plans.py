@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from namebridge.plans.joins import measure, salted_join
 from namebridge.plans.ordering import running_total
+from namebridge.plans.parallel import task_count
 from namebridge.plans.staging import materialize, shared_folder
 from namebridge.queries import profiling
 from tests.helpers import assert_rows, frame, physical_plan
@@ -43,6 +44,11 @@ def test_sizes_are_exact_and_decide_on_broadcasting(spark, request):
     assert "Broadcast" not in physical_plan(lookup.join_to(spark.range(5), "id"))
 
 
+def test_costly_stages_widen_with_the_data(fixed_partitions):
+    small, large = (task_count(fixed_partitions.range(rows)) for rows in (10, 10**9))
+    assert (small, large) == (fixed_partitions.sparkContext.defaultParallelism, 16)
+
+
 def test_running_totals_cross_partitions(fixed_partitions):
     totals = running_total(fixed_partitions.range(1000), "id", F.desc("id"))
     expected = zip(range(999, -1, -1), accumulate(range(999, -1, -1)), [499_500] * 1000)
