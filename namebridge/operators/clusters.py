@@ -1,5 +1,7 @@
 """Groups and chains of similar names."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,57 @@ from namebridge.operators.index import BlockingIndex
 from namebridge.operators.register import NO_MATCH
 from namebridge.operators.tfidf import GramSettings
 from namebridge.plans.joins import Measured, measure, salted_join
+from namebridge.plans.ordering import running_total
+from namebridge.plans.parallel import map_together
 from namebridge.plans.staging import materialize
 
+NEIGHBOURS_AT_ONCE = 200
+
+
+def connect_similar(index: BlockingIndex, floor: float, at_once: int = NEIGHBOURS_AT_ONCE) -> DataFrame:
+    """Return the exact ``connected_components`` of an index's entries under similarities that reach ``floor``.
+
+    A family of look-alikes has far more pairs than it takes to connect it, so each entry asks for ``at_once``
+    neighbours only. A pair can then be missing only between two entries that got that many. Those are searched
+    again, but against other components alone, until no two components touch.
+    """
+
+    def neighbours(entries: DataFrame, among: BlockingIndex) -> DataFrame:
+        return among.nearest(entries, at_once, floor, key="company_id").drop("tfidf_similarity")
+
+    def bridges(entries: DataFrame, bit: int) -> DataFrame:
+        """Search across one bit of the components' numbers; any two components differ in some bit."""
+        askers, others = (entries.where(f"getbit(number, {bit}) = {side}") for side in (0, 1))
+        among = BlockingIndex.of_distinct_names(measure(others), grams=index.grams, vocabulary=index.vocabulary)
+        return neighbours(askers, among).drop("candidate_rank")
+
+    found = materialize(neighbours(index.companies.frame, index))
+    roots = connected_components(found.drop("candidate_rank"))
+    full = found.where(f"candidate_rank = {at_once}")
+    if full.isEmpty():
+        return roots
+    while True:
+        entries, count = _number_components(index.companies.frame.join(full, "company_id", "semi"), roots)
+        crossings = map_together(roots.sparkSession, partial(bridges, entries), range((count - 1).bit_length()))
+        if not crossings or (edges := materialize(reduce(DataFrame.union, crossings))).isEmpty():
+            return roots
+        roots = connected_components(roots.union(edges))
+
+
+def _with_cluster(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = entries.join(roots, F.expr("company_id = node"), "left")
+    return rooted.select(*entries.columns, F.expr("coalesce(root, company_id) AS cluster_id"))
+
+
+def _number_components(entries: DataFrame, roots: DataFrame) -> tuple[DataFrame, int]:
+    """Give entries the ``number`` of their component, counted from 0, and tell how many components there are."""
+    members = materialize(_with_cluster(entries, roots))
+    components = measure(members.selectExpr("cluster_id", "1L AS one").distinct())
+    numbers = running_total(components.frame, "one", "cluster_id").selectExpr(
+        "cluster_id", "running_total - 1 AS number"
+    )
+    return materialize(salted_join(members, numbers, "cluster_id")), components.rows
+
 
 def cluster_by_name(
     rows: DataFrame, key: str, floor: float, grams: GramSettings = GramSettings(), vocabulary: Measured | None = None
@@ -26,13 +77,9 @@ def cluster_by_name(
     groups = rows.where("name_clean != ''").groupBy("name_clean")
     names = measure(groups.agg(F.min(key).alias("company_id"), F.expr("count(*) AS copies")))
     index = BlockingIndex.of_distinct_names(names, grams=grams, vocabulary=vocabulary)
-    roots = connected_components(index.similar_pairs(floor).select("company_id", "other_company_id"))
+    roots = connect_similar(index, floor)
 
-    members = materialize(
-        names.frame.join(roots, F.expr("company_id = node"), "left").selectExpr(
-            "name_clean", "copies", "coalesce(root, company_id) AS cluster_id"
-        )
-    )
+    members = materialize(_with_cluster(names.frame, roots).drop("company_id"))
     clusters = members.groupBy("cluster_id").agg(
         F.expr("sum(copies) AS cluster_size"), F.expr(
             "min_by(name_clean, struct(-copies, name_clean)) AS proposed_name"

@@ -21,15 +21,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) need a number of passes that
     grows only with the logarithm of the longest chain, and each task first collapses the edges it holds.
     """
-    edges = edges.toDF("node", "root").where("node != root")
+    edges = edges.toDF("node", "root")
     while True:
+        edges = edges.where("node != root").distinct()
         edges = write_and_read(edges.mapInArrow(_collapse, "node bigint, root bigint").distinct())
         if _only_stars(edges):
             return edges
         both_ways = edges.union(edges.select("root", "node"))
         larger = _with_lowest(both_ways).where("root > node").selectExpr("root AS node", "least(node, lowest) AS root")
         smaller = _with_lowest(write_and_read(larger.distinct()))
-        edges = smaller.selectExpr("explode(array(node, root)) AS node", "lowest AS root").where("node != root")
+        edges = smaller.selectExpr("explode(array(node, root)) AS node", "lowest AS root")
 
 
 def _with_lowest(edges: DataFrame) -> DataFrame:

@@ -121,22 +121,26 @@ class BlockingIndex:
         """Return the unit vectors of other clean names under this index's vocabulary."""
         return unit_vectors(names, key, self.vocabulary, self.grams)
 
-    def nearest(self, records: DataFrame, k: int | None = CANDIDATES, floor: float = 0.0) -> DataFrame:
+    def nearest(
+        self, records: DataFrame, k: int | None = CANDIDATES, floor: float = 0.0, key: str | None = None
+    ) -> DataFrame:
         """Return the ``k`` most similar companies for each distinct ``name_clean`` of ``records``.
 
         Similarities are rounded to nine decimals and must be positive and at least ``floor``; ties go to
         the lower id. With ``k=None`` all companies that reach the floor are returned. A floor of 0.5 or more
         makes the search much cheaper. The columns are ``name_clean``, ``candidate_company_id``,
-        ``candidate_rank`` and ``tfidf_similarity``.
+        ``candidate_rank`` and ``tfidf_similarity``. Rows whose names are distinct already can instead be
+        identified by a ``key`` column of theirs.
         """
         if (k is None and floor <= 0) or (k is not None and k < 1):
             raise ValueError("Ask for at least one candidate, or for all above a positive floor.")
-        return self._search.nearest(records.select("name_clean").distinct(), "name_clean", k, floor)
+        names = records if key else records.select("name_clean").distinct()
+        return self._search.nearest(names, key or "name_clean", k, floor)
 
     def similar_pairs(self, floor: float) -> DataFrame:
         """Return every two indexed companies whose similarity reaches a positive ``floor``, the lower id first."""
         return (
-            self._search.nearest(self.companies.frame, "company_id", None, floor)
+            self.nearest(self.companies.frame, None, floor, key="company_id")
             .where("company_id < candidate_company_id")
             .selectExpr("company_id", "candidate_company_id AS other_company_id", "tfidf_similarity")
         )

@@ -20,10 +20,9 @@ def staged_candidates(records: DataFrame, index: BlockingIndex, k: int = CANDIDA
     Each pair comes once, with the ``stages`` that found it and the ``first_stage`` of those.
     """
     companies = index.companies.frame
+    namesakes = companies.join(records.select("name_clean").distinct(), "name_clean")
     finders = (
-        lambda: companies.join(records.select("name_clean").distinct(), "name_clean").withColumnRenamed(
-            "company_id", "candidate_company_id"
-        ),
+        lambda: namesakes.withColumnRenamed("company_id", "candidate_company_id"),
         lambda: index.nearest(records, k),
         lambda: closest_by_edits(records, companies, k),
         lambda: closest_by_words(records, companies, k),

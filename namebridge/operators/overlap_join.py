@@ -1,10 +1,11 @@
 """An exact join on shared words: each name's best companies among those with a Jaccard index above one half.
 
 Two such names share more than half of the words of each. Short names, which are nearly all, list these
-subsets of their words and meet on equal ones. Among equally long companies that hold a subset, only the ``k``
-lowest ids can win through it, so even a subset like 'holding group' brings together a bounded number. Long
-names have too many subsets, and meet on their rarest words instead (Xiao, Wang, Lin and Yu, "Efficient
-Similarity Joins for Near Duplicate Detection", 2008).
+subsets of their words and meet on equal ones. Long names have too many subsets, and meet on their rarest words
+instead (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+
+Among equally long companies that offer the same words, only the ``k`` lowest ids can win through them. So even
+the words that a huge family of names has in common bring together only a few of its members.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -28,7 +29,7 @@ def closest_by_words(records: DataFrame, companies: DataFrame, k: int, short: in
         lambda: _word_sets(records.select("name_clean").distinct(), "name_clean"),
         lambda: _word_sets(companies.withColumnRenamed("company_id", "candidate_company_id"), "candidate_company_id"),
     )
-    pairs = _meet_on_subsets(names, companies, k, short).union(_meet_on_rare_words(names, companies, short))
+    pairs = _meet_on_subsets(names, companies, k, short).union(_meet_on_rare_words(names, companies, k, short))
     rank = F.row_number().over(Window.partitionBy("name_clean").orderBy(F.desc("jaccard"), "candidate_company_id"))
     return (
         pairs.where("jaccard > 0.5")
@@ -57,40 +58,38 @@ def _meet_on_subsets(names: DataFrame, companies: DataFrame, k: int, short: int)
             .drop("words")
         )
 
-    place = F.row_number().over(Window.partitionBy("subset", "size").orderBy("candidate_company_id"))
-    holders = (
-        subsets(companies)
-        .withColumn("place", place)
-        .where(f"place <= {k}")
-        .selectExpr("subset", "candidate_company_id", "size AS company_size")
-    )
+    holders = _lowest_ids(subsets(companies), "subset", k).select("subset", "candidate_company_id", "company_size")
     return _scored(salted_join(subsets(names), holders, "subset"), "bit_count(picks)")
 
 
-def _meet_on_rare_words(names: DataFrame, companies: DataFrame, short: int) -> DataFrame:
-    """Pairs with a long name. From their rarest shared word on, both must have enough words left to share."""
+def _meet_on_rare_words(names: DataFrame, companies: DataFrame, k: int, short: int) -> DataFrame:
+    """Pairs with a long name. Only their rarest shared word gives a pair its full index."""
     names, companies = (sets.where(f"2 * size > {short + 1}") for sets in (names, companies))
     frequencies = measure(companies.selectExpr("explode(words) AS word").groupBy("word").count())
-    holders = _rare_words(companies, "candidate_company_id", frequencies).withColumnsRenamed(
-        {"size": "company_size", "remaining": "company_remaining"}
-    )
-    pairs = (
-        salted_join(materialize(_rare_words(names, "name_clean", frequencies)), holders, "word")
-        .where(f"greatest(size, company_size) > {short}")
-        .where("3 * least(remaining, company_remaining) > size + company_size")
-        .select("name_clean", "candidate_company_id")
-        .distinct()
-        .join(names, "name_clean")
-        .join(companies.withColumnsRenamed({"words": "company_words", "size": "company_size"}), "candidate_company_id")
+    holders = _lowest_ids(_rare_words(companies, "candidate_company_id", frequencies), "rest", k).selectExpr(
+        f"concat(if(company_size > {short}, 'long ', 'short '), word) AS block",
+        "candidate_company_id",
+        "company_size",
+        "rest AS company_rest",
     )
-    return _scored(pairs, "size(array_intersect(words, company_words))")
+    kinds = f"if(size > {short}, array('long ', 'short '), array('long '))"
+    seekers = _rare_words(names, "name_clean", frequencies).selectExpr("*", f"explode({kinds}) AS kind")
+    pairs = salted_join(materialize(seekers.selectExpr("*", "concat(kind, word) AS block")), holders, "block")
+    hopeful = pairs.where("3 * least(size(rest), size(company_rest)) > size + company_size")
+    return _scored(hopeful, "size(array_intersect(rest, company_rest))")
 
 
 def _rare_words(sets: DataFrame, key: str, frequencies: Measured) -> DataFrame:
-    """The rarer half of each name's words, each with the number of words ``remaining`` from it on."""
+    """The rarer half of each name's words, each with the ``rest``: itself and all that are more common."""
     listed = frequencies.join_to(sets.selectExpr(key, "size", "explode(words) AS word"), "word")
-    remaining = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("count"), "word"))
-    return listed.select(key, "size", "word", remaining.alias("remaining")).where("2 * remaining > size")
+    rest = F.collect_list("word").over(Window.partitionBy(key).orderBy(F.desc("count"), "word"))
+    return listed.select(key, "size", "word", rest.alias("rest")).where("2 * size(rest) > size")
+
+
+def _lowest_ids(companies: DataFrame, offer: str, k: int) -> DataFrame:
+    """Keep ``k`` companies per offer and size. Spark applies this limit in each task before the shuffle too."""
+    place = F.row_number().over(Window.partitionBy(offer, "size").orderBy("candidate_company_id"))
+    return companies.withColumn("place", place).where(f"place <= {k}").withColumnRenamed("size", "company_size")
 
 
 def _scored(pairs: DataFrame, shared: str) -> DataFrame:

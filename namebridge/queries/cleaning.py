@@ -12,29 +12,45 @@ from namebridge.sources.versions import Versions
 
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Even out case, accents, initials, punctuation and white space in the names of the three name tables."""
+    """Even out case, accents, initials, punctuation and white space in the names of the three name tables.
+
+    Rows are identified by their table, ``origin``, and their ``record_id``; the result is ``name_norm``.
+    """
     return Inputs(spark, data_dir).all_names().select("origin", "record_id", normalize("name").alias("name_norm"))
 
 
 def clean_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every name the clean form that linking compares: normalized, and without legal forms."""
+    """Give every name the clean form that linking compares: normalized, and without legal forms.
+
+    'Straßel & Co. KG' becomes 'strassel co'. ``name_clean`` is empty, never null, if nothing remains.
+    """
     return with_clean_name(Inputs(spark, data_dir).all_names())
 
 
 def drop_single_characters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the stricter cleaning that also removes one-character words, and how many it removes."""
+    """Show the stricter cleaning that also removes one-character words, and how many it removes.
+
+    A name that has only such words stays as it is.
+    """
     strict = clean_names(spark, data_dir).withColumn("name_strict", without_single_characters("name_clean"))
     dropped = F.size(words("name_clean")) - F.size(words("name_strict"))
     return strict.select("origin", "record_id", "name_strict", dropped.alias("dropped_words"))
 
 
 def transliterate_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put ``name_ascii``, cleaned with every script spelled in ASCII, next to the usual clean name."""
+    """Put ``name_ascii``, cleaned with every script spelled in ASCII, next to the usual clean name.
+
+    Alphabets and syllabaries are spelled by sound, currency signs by their code, and ideographs by their code
+    point.
+    """
     return clean_names(spark, data_dir).withColumn("name_ascii", Cleaning(transliterate=True)("name"))
 
 
 def validate_companies(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Split the register into a stored table of valid companies and one of the empty and ambiguous ones."""
+    """Split the register into a stored table of valid companies and one of the empty and ambiguous ones.
+
+    Returns both tables together: every company with its ``name_clean`` and ``status``.
+    """
     statuses = materialize(register.company_status(Inputs(spark, data_dir).clean_companies()))
     with Versions(spark, f"{work_folder(spark, work_dir)}/register").publish() as version:
         valid, invalid = together(
@@ -46,23 +62,36 @@ def validate_companies(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def ambiguous_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the clean names that several companies share, with the labelled records that point to them."""
+    """List the clean names that several companies share, with the labelled records that point to them.
+
+    Those records cannot be linked correctly. If ``raw_spellings`` is 1, cleaning is not to blame for the collision.
+    """
     inputs = Inputs(spark, data_dir)
     return register.ambiguous_groups(register.company_status(inputs.clean_companies()), inputs.table("labelled_names"))
 
 
 def legal_form_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often each legal form is removed, and how often that may cut into the name itself."""
+    """Show how often each legal form is removed, and how often that may cut into the name itself.
+
+    One row per legal form. ``not_last`` counts the companies that have it before their last word, and ``emptied``
+    those that are left without a name.
+    """
     return profiling.legal_form_usage(Inputs(spark, data_dir).companies())
 
 
 def label_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each labelled record whether any linker could link it to its label."""
+    """Tell for each labelled record whether any linker could link it to its label.
+
+    ``status`` is 'matchable', or the obstacle: 'missing', 'no_match', 'unknown_company' or 'invalid_company'.
+    """
     inputs = Inputs(spark, data_dir)
     statuses = register.company_status(inputs.clean_companies().drop("name"))
     return register.label_status(inputs.table("labelled_names"), statuses)
 
 
 def conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the clean names with different labels, on which a linker that sees only names has to err."""
+    """List the clean names with different labels, on which a linker that sees only names has to err.
+
+    One row per name, with its commonest label ``top_company_id``. -1 counts as a label; null does not.
+    """
     return register.conflicting_labels(with_clean_name(spread(Inputs(spark, data_dir).table("labelled_names"))))

@@ -17,12 +17,18 @@ MIN_CHAIN_LENGTH = 8
 
 
 def near_duplicate_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all pairs of valid companies whose names are so alike that links may confuse them."""
+    """Find all pairs of valid companies whose names are so alike that links may confuse them.
+
+    One row per pair with a similarity of 0.8 or more, the lower id first.
+    """
     return BlockingIndex.fit(Inputs(spark, data_dir).companies()).similar_pairs(DUPLICATE_SIMILARITY)
 
 
 def company_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the register's entries by chains of equal or very similar names, as candidates for merging."""
+    """Group the register's entries by chains of equal or very similar names, as candidates for merging.
+
+    One row per company, ambiguous ones included. A cluster is named after its lowest id.
+    """
     companies = clean_records(Inputs(spark, data_dir).companies())
     vocabulary = measure(fit_vocabulary(measure(valid_companies(companies))))
     grouped = clusters.cluster_by_name(companies, "company_id", DUPLICATE_SIMILARITY, vocabulary=vocabulary)
@@ -30,7 +36,10 @@ def company_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the unlinked source records by similar names, to propose companies that the register lacks."""
+    """Group the unlinked source records by similar names, to propose companies that the register lacks.
+
+    One row per unlinked record with a name; ``proposed_name`` is the commonest in its cluster.
+    """
     inputs = Inputs(spark, data_dir)
     index, records = inputs.index_and(inputs.source)
     links = SimilarityLinker(index, near_misses=False).link_cleaned(records)
@@ -40,7 +49,11 @@ def unmatched_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def propagate_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest companies for unlinked spellings that one-character steps connect to linked ones."""
+    """Suggest companies for unlinked spellings that one-character steps connect to linked ones.
+
+    One row per distinct clean name of eight characters or more, with its number of ``hops``. ``company_id`` is -1
+    if the nearest linked names disagree, or if there are none.
+    """
     inputs = Inputs(spark, data_dir)
     spellings = inputs.table("source_names", "name").union(inputs.table("name_feed", "name"))
     index, cleaned = inputs.index_and(spellings.distinct)

@@ -10,7 +10,10 @@ from namebridge.sources.versions import Versions
 
 
 def load_training_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Export the register and the labelled names as pipe-delimited files, and load those into typed rows."""
+    """Export the register and the labelled names as pipe-delimited files, and load those into typed rows.
+
+    Every row comes back with its name unchanged, except that empty names and fillers such as 'N/A' are null.
+    """
     inputs = Inputs(spark, data_dir)
     with Versions(spark, f"{work_folder(spark, work_dir)}/training_files").publish() as version:
 
@@ -28,12 +31,19 @@ def load_training_files(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accept or reject each delivered file by whether its header has ``test_index`` and ``name``."""
+    """Accept or reject each delivered file by whether its header has ``test_index`` and ``name``.
+
+    One row per file, with its ``status`` and its numbers of columns and records.
+    """
     return check_headers(Inputs(spark, data_dir).table("name_files"))
 
 
 def read_name_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Parse the delivered files, store their good records as a typed table, and quarantine the rest."""
+    """Parse the delivered files, store their good records as a typed table, and quarantine the rest.
+
+    Returns every record of the accepted files by ``file_id`` and ``record_no``, with ``status`` 'ok', 'bad_key' or
+    'too_many_fields'.
+    """
     deliveries = Deliveries.parse(Inputs(spark, data_dir).table("name_files"))
     with Versions(spark, f"{work_folder(spark, work_dir)}/deliveries").publish() as version:
         together(

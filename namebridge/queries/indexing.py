@@ -10,36 +10,54 @@ from namebridge.queries.inputs import Inputs, work_folder
 
 
 def gram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the character grams in the name of each valid company."""
+    """Count the character grams in the name of each valid company.
+
+    A ``gram`` is 3 to 5 characters of one word padded with spaces; ``tf`` counts its occurrences in the name.
+    """
     return tfidf.gram_counts(valid_companies(Inputs(spark, data_dir).clean_companies()), "company_id")
 
 
 def gram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the grams that at least two valid companies have, with their inverse document frequencies."""
+    """List the grams that at least two valid companies have, with their inverse document frequencies.
+
+    ``idf`` is ln((1 + valid companies) / (1 + ``df``)) + 1.
+    """
     return tfidf.fit_vocabulary(Inputs(spark, data_dir).valid_companies())
 
 
 def source_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn source names into unit TF-IDF vectors under the register's vocabulary."""
+    """Turn source names into unit TF-IDF vectors under the register's vocabulary.
+
+    One row per record and known gram. Unknown grams are dropped before the vector is scaled.
+    """
     inputs = Inputs(spark, data_dir)
     return tfidf.unit_vectors(with_clean_name(inputs.source()), "test_index", inputs.vocabulary())
 
 
 def build_blocking_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Fit and save the register's index for later runs, and return its vectors as loaded again."""
+    """Fit and save the register's index for later runs, and return its vectors as loaded again.
+
+    The valid companies, the vocabulary and the vectors are published together under ``work_dir``/index.
+    """
     path = f"{work_folder(spark, work_dir)}/index"
     BlockingIndex.build(Inputs(spark, data_dir).companies(), path)
     return BlockingIndex.load(spark, path).vectors.frame
 
 
 def gram_block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank grams by the record-company comparisons they cause, to size a run and spot near-useless grams."""
+    """Rank grams by the record-company comparisons they cause, to size a run and spot near-useless grams.
+
+    One row per gram that both sides have; ``cumulative_share`` adds up the grams that cost at least as much.
+    """
     inputs = Inputs(spark, data_dir)
     return diagnostics.gram_block_sizes(with_clean_name(inputs.source()), inputs.vocabulary())
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how much of each sender's names the vocabulary knows, which reveals drift and foreign scripts."""
+    """Tell how much of each sender's names the vocabulary knows, which reveals drift and foreign scripts.
+
+    One row per sender. ``blind_messages`` have no known gram, and so can never be linked.
+    """
     inputs = Inputs(spark, data_dir)
     messages = with_clean_name(inputs.messages("source_system"))
     return diagnostics.vocabulary_coverage(messages, inputs.vocabulary(), by="source_system")

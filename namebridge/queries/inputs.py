@@ -74,9 +74,9 @@ class Inputs:
     ) -> tuple[BlockingIndex, DataFrame]:
         """Fit the register's index and, meanwhile, clean the records that will be looked up in it."""
         index, cleaned = together(
-            self.spark, lambda: BlockingIndex.fit(self.companies(), cleaning), lambda: clean_records(
-                records(), cleaning
-            )
+            self.spark,
+            lambda: BlockingIndex.fit(self.companies(), cleaning),
+            lambda: clean_records(records(), cleaning),
         )
         return index, cleaned
 

@@ -14,7 +14,10 @@ from namebridge.sources.merged_table import MergedTable
 
 
 def apply_company_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge inserts, updates and deletes into the stored register. Merging them again changes nothing."""
+    """Merge inserts, updates and deletes into the stored register. Merging them again changes nothing.
+
+    A company's latest change decides, ties to the higher ``change_id``. Returns the remaining companies.
+    """
     inputs = Inputs(spark, data_dir)
     register = MergedTable(spark, f"{work_folder(spark, work_dir)}/company_states", changes.latest_state)
     register.create(lambda: changes.initial_states(inputs.table("companies")))
@@ -23,7 +26,11 @@ def apply_company_changes(spark: SparkSession, data_dir: str, work_dir: str | No
 
 
 def stale_index_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the companies about which an index of the unchanged register would now be wrong."""
+    """List the companies about which an index of the unchanged register would now be wrong.
+
+    ``reason`` is 'deleted', 'invalidated', 'renamed', 'added' or 'revived'. A change to a namesake can be the
+    cause.
+    """
     inputs = Inputs(spark, data_dir)
     registers = (inputs.companies(), _changed_register(inputs))
     before, after = map_together(spark, lambda rows: company_status(with_clean_name(rows).drop("name")), registers)
@@ -31,7 +38,10 @@ def stale_index_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_blocking_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Bring the saved index up to date with the register's changes, and return its vectors as loaded again."""
+    """Bring the saved index up to date with the register's changes, and return its vectors as loaded again.
+
+    The earlier index stays in force until the new one is complete.
+    """
     inputs, path = Inputs(spark, data_dir), f"{work_folder(spark, work_dir)}/index"
     saved = BlockingIndex.load_or_build(inputs.companies(), path)
     # One company more or less shifts every idf and so every vector; there is no weight to carry over.
@@ -40,7 +50,10 @@ def refresh_blocking_index(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def relink_after_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Update the stored links for the changed register, and report the records whose company changes."""
+    """Update the stored links for the changed register, and report the records whose company changes.
+
+    ``outcome`` is 'gained', 'lost' or 'moved'. Shifted weights can change the link of an untouched company.
+    """
     inputs = Inputs(spark, data_dir)
     links = RevisedLinks(spark, f"{work_folder(spark, work_dir)}/revised_links")
     _, current = together(
@@ -53,7 +66,10 @@ def relink_after_changes(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 
 def merge_feed_links(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Upsert the links of the feed's new and corrected records into the stored links of the source."""
+    """Upsert the links of the feed's new and corrected records into the stored links of the source.
+
+    A record's latest message decides. ``outcome`` is 'kept', 'inserted', 'confirmed' or 'updated'.
+    """
     inputs = Inputs(spark, data_dir)
     links = CorrectedLinks(spark, f"{work_folder(spark, work_dir)}/corrected_links", _linker(inputs.companies()))
     links.start_from(inputs.table("source_names"))

@@ -11,18 +11,28 @@ PROFILED_KEYS = RECORD_KEYS | {"name_feed": "test_index"}
 
 
 def profile_companies(spark: SparkSession, data_dir: str, companies_file: str | None = None) -> DataFrame:
-    """Profile the register, or a pipe-delimited file of one: missing, repeated, short and numbered names."""
+    """Profile the register, or a pipe-delimited file of one: missing, repeated, short and numbered names.
+
+    One row. ``surplus_*`` counts the rows beyond the first of each name, and ``single_*`` the names that occur
+    once.
+    """
     return profiling.profile_register(Inputs(spark, data_dir).clean_companies(companies_file))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing values in every column of the register and the name tables."""
+    """Count the missing values in every column of the register and the name tables.
+
+    One row per table and column. Blank text and fillers such as 'NULL' are not missing.
+    """
     inputs = Inputs(spark, data_dir)
     return union_by_origin({table: profiling.null_counts(inputs.table(table)) for table in PROFILED_KEYS})
 
 
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether each table's ids identify its rows, before repeated ones multiply candidate pairs."""
+    """Check whether each table's ids identify its rows, before repeated ones multiply candidate pairs.
+
+    One row per table. ``conflicting_keys`` are the dangerous ones: they repeat with different names.
+    """
     inputs = Inputs(spark, data_dir)
     return union_by_origin(
         {table: profiling.key_uniqueness(inputs.table(table), key) for table, key in PROFILED_KEYS.items()}
@@ -30,41 +40,65 @@ def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_name_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first 20 companies whose raw name is not theirs alone."""
+    """Show the first 20 companies whose raw name is not theirs alone.
+
+    They are ordered by name and id; ``name_count`` counts all namesakes, shown or not.
+    """
     return profiling.repeated_name_rows(Inputs(spark, data_dir).table("companies"))
 
 
 def name_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the lengths of company names before and after cleaning."""
+    """Describe the lengths of company names before and after cleaning.
+
+    One row per ``form``, 'raw' and 'clean', with mean, sample deviation, extremes and exact quartiles.
+    """
     return profiling.length_stats(Inputs(spark, data_dir).clean_companies())
 
 
 def clean_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the lengths of clean company names in 30 equal bins."""
+    """Count the lengths of clean company names in 30 equal bins.
+
+    Empty bins are kept. A bin includes its lower edge, and the last one also its upper edge.
+    """
     return profiling.length_histogram(Inputs(spark, data_dir).clean_companies())
 
 
 def word_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how many words company names have before and after cleaning."""
+    """Compare how many words company names have before and after cleaning.
+
+    One row for each of the 15 smallest numbers of words that occur.
+    """
     return profiling.word_count_distribution(Inputs(spark, data_dir).clean_companies())
 
 
 def frequent_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the 20 raw and the 20 clean names that the most companies have."""
+    """List the 20 raw and the 20 clean names that the most companies have.
+
+    Ties go to the name that sorts first. The empty clean name takes part.
+    """
     return profiling.frequent_names(Inputs(spark, data_dir).clean_companies())
 
 
 def name_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show a few companies to inspect by eye: the first ones, very short names and names with digits."""
+    """Show a few companies to inspect by eye: the first ones, very short names and names with digits.
+
+    The lists have 5, 10 and 20 rows, by lowest id.
+    """
     return with_clean_name(profiling.name_examples(Inputs(spark, data_dir).table("companies")))
 
 
 def approximate_name_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the feed per sender with sketches, which is one scan however large the feed is."""
+    """Profile the feed per sender with sketches, which is one scan however large the feed is.
+
+    ``row_count`` is exact; the numbers of distinct raw and clean names and the length quartiles are estimates.
+    """
     feed = spread(Inputs(spark, data_dir).table("name_feed", "source_system", "name"))
     return profiling.sketch_profile(with_clean_name(feed), "source_system")
 
 
 def approximate_frequent_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the clean names with 0.2% of the feed or more, where one wrong link does the most harm."""
+    """Find the clean names with 0.2% of the feed or more, where one wrong link does the most harm.
+
+    Repeated rows count. ``estimated_rows`` is off by less than 0.05% of ``total_rows``.
+    """
     return profiling.dominant_names(with_clean_name(spread(Inputs(spark, data_dir).table("name_feed", "name"))))

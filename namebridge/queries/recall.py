@@ -24,39 +24,60 @@ GRAM_VARIANTS = [GramSettings(min_length=length, min_df=min_df) for length in (3
 
 
 def blocking_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the share of matchable records that have their true company among their 25 candidates."""
+    """Measure the share of matchable records that have their true company among their 25 candidates.
+
+    One row. A record is matchable if its label is a valid company; no classifier can win back what is lost here.
+    """
     return evaluation.blocking_recall(_index_and_outcomes(Inputs(spark, data_dir))[1])
 
 
 def recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show recall against the number of pairs for 1 to 25 candidates, to choose how many to score."""
+    """Show recall against the number of pairs for 1 to 25 candidates, to choose how many to score.
+
+    One row per number of candidates ``k``.
+    """
     return evaluation.recall_by_candidate_count(_index_and_outcomes(Inputs(spark, data_dir))[1])
 
 
 def blocking_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the matchable records whose true company is not among their candidates, and why."""
+    """List the matchable records whose true company is not among their candidates, and why.
+
+    ``cause`` is 'empty_name', 'no_known_gram', 'no_shared_gram' or 'outranked'.
+    """
     index, outcomes = _index_and_outcomes(Inputs(spark, data_dir))
     return evaluation.blocking_misses(outcomes, index)
 
 
 def sampled_blocking_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate recall from 2,000 random matchable records, as a quick check before training."""
+    """Estimate recall from 2,000 random matchable records, as a quick check before training.
+
+    One row. The sample is repeatable, and is searched against the whole register.
+    """
     inputs = Inputs(spark, data_dir)
     return evaluation.sampled_recall(inputs.table("labelled_names"), BlockingIndex.fit(inputs.companies()), SAMPLE_SIZE)
 
 
 def cleaning_variant_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare milder and stricter cleaning by the companies that stay valid and the recall reached."""
+    """Compare milder and stricter cleaning by the companies that stay valid and the recall reached.
+
+    One row per ``variant``: 'normalized' keeps legal forms, and 'strict' also drops one-character words.
+    """
     return _recall_by_cleaning(Inputs(spark, data_dir), CLEANING_VARIANTS)
 
 
 def transliteration_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether spelling all scripts in ASCII pays on this data, in valid companies and recall."""
+    """Tell whether spelling all scripts in ASCII pays on this data, in valid companies and recall.
+
+    One row per ``variant``, 'clean' and 'transliterated'.
+    """
     return _recall_by_cleaning(Inputs(spark, data_dir), SCRIPT_VARIANTS)
 
 
 def gram_settings_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare gram lengths and minimum document frequencies by vocabulary size and recall."""
+    """Compare gram lengths and minimum document frequencies by vocabulary size and recall.
+
+    One row for each shortest gram, 3 or 4, with each minimum, 1 or 2.
+    """
     inputs = Inputs(spark, data_dir)
     companies, records = together(spark, inputs.valid_companies, lambda: clean_records(inputs.labelled()))
 
@@ -75,7 +96,10 @@ def gram_settings_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_stage_blocking(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the united candidates of four blocking methods, and report what each adds in pairs and recall."""
+    """Store the united candidates of four blocking methods, and report what each adds in pairs and recall.
+
+    One row per ``stage``: 1 equal names, 2 TF-IDF, 3 edit distance, 4 shared words. ``found`` is cumulative.
+    """
     inputs = Inputs(spark, data_dir)
     index, records = inputs.index_and(inputs.labelled)
     pairs, matchable = together(

@@ -17,7 +17,10 @@ WRONG_LINK_PRICES = (1, 2, 5, 10, 20)
 
 
 def best_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each labelled record its best candidate and the runner-up, to show how close the call was."""
+    """Give each labelled record its best candidate and the runner-up, to show how close the call was.
+
+    Every record has a row, with nulls where it lacks a candidate.
+    """
     inputs = Inputs(spark, data_dir)
     index, records = inputs.index_and(inputs.labelled)
     top_two = (
@@ -34,7 +37,10 @@ def best_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similarity_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the exact ROC-AUC of similarity over the candidate pairs: the mark for a classifier to beat."""
+    """Measure the exact ROC-AUC of similarity over the candidate pairs: the mark for a classifier to beat.
+
+    One row. Ties count half, and the result is null without both classes.
+    """
     inputs = Inputs(spark, data_dir)
     index, records = inputs.index_and(inputs.labelled)
     pairs = with_match_label(record_candidates(records, index))
@@ -42,17 +48,26 @@ def similarity_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_at_threshold(spark: SparkSession, data_dir: str, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
-    """Count wrong, missed and right links at one threshold, a wrong one costing five missed ones."""
+    """Count wrong, missed and right links at one threshold, a wrong one costing five missed ones.
+
+    One row, whose counts ``fp``, ``fn``, ``tp`` and ``tn`` add up to the labelled records.
+    """
     return costs.cost_at(_best(Inputs(spark, data_dir), floor=threshold), "tfidf_similarity", threshold)
 
 
 def cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the linking cost at each of 500 thresholds from 0 to 1."""
+    """Report the linking cost at each of 500 thresholds from 0 to 1.
+
+    One row per ``step``. Records without a candidate stay unlinked even at 0.
+    """
     return costs.cost_curve(_best(Inputs(spark, data_dir)), "tfidf_similarity")
 
 
 def best_threshold(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Pick the cheapest similarity threshold, and save it for later runs to get by ``saved_threshold``."""
+    """Pick the cheapest similarity threshold, and save it for later runs to get by ``saved_threshold``.
+
+    Returns that row of the cost curve; the lowest threshold wins a tie.
+    """
     with Versions(spark, f"{work_folder(spark, work_dir)}/threshold").publish() as version:
         return version.write_table("threshold", costs.cheapest(cost_curve(spark, data_dir))).frame
 
@@ -63,7 +78,10 @@ def saved_threshold(spark: SparkSession, work_dir: str) -> float:
 
 
 def cost_ratio_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the cheapest threshold, precision and recall move with the price of a wrong link."""
+    """Show how the cheapest threshold, precision and recall move with the price of a wrong link.
+
+    One row per price ``fp_weight``: 1, 2, 5, 10 and 20 missed links.
+    """
     curve, linkable = together(
         spark, lambda: cost_curve(spark, data_dir), Inputs(spark, data_dir).labelled().where(costs.NEEDS_LINK).count
     )
@@ -73,7 +91,10 @@ def cost_ratio_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the cost at the cheapest threshold by cause: labels, register, blocking, ranking or threshold."""
+    """Split the cost at the cheapest threshold by cause: labels, register, blocking, ranking or threshold.
+
+    One row per ``error``, 'fp' or 'fn', and ``cause``. The largest ``cost`` tells what to improve first.
+    """
     inputs = Inputs(spark, data_dir)
     (index, records), labels = together(
         spark, lambda: inputs.index_and(inputs.labelled), lambda: label_status(spark, data_dir)

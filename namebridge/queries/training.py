@@ -60,7 +60,10 @@ def saved_linker(inputs: Inputs, folder: str) -> LinkerModel:
 
 
 def resume_training(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stop a training run once its features are saved, start it again, and report which stages were reused."""
+    """Stop a training run once its features are saved, start it again, and report which stages were reused.
+
+    One row per saved stage. A stage is reused only if it is complete and its inputs and settings are the same.
+    """
     inputs, path = Inputs(spark, data_dir), f"{work_folder(spark, work_dir)}/linker"
     _training_run(inputs, path).prepare()
     restarted = _training_run(inputs, path)
@@ -71,14 +74,20 @@ def resume_training(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def score_pairs(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
-    """Fit and save the classifier, and give every training pair its probability from the reloaded one."""
+    """Fit and save the classifier, and give every training pair its probability from the reloaded one.
+
+    One row per pair, with ``match`` and ``match_prob``. The trees have seen these pairs.
+    """
     _, _, examples = _training_data(spark, data_dir)
     versions = _save(spark, PairClassifier.fit(examples, settings), work_dir)
     return PairClassifier.read_from(versions.current()).score(examples.pairs).select(*PAIR_KEY, "match", "match_prob")
 
 
 def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
-    """Rank the features by their share of the trees' gain, to see which of the costly ones could go."""
+    """Rank the features by their share of the trees' gain, to see which of the costly ones could go.
+
+    One row per feature, with its ``importance`` and its ``place`` from 1.
+    """
     _, _, examples = _training_data(spark, data_dir)
     shares = PairClassifier.fit(examples, settings).importances()
     rows = [
@@ -91,7 +100,10 @@ def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSetting
 def search_hyperparameters(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, search: RandomSearch = QUICK_SEARCH
 ) -> DataFrame:
-    """Compare random tree settings by cross-validated ROC-AUC, then refit and save the best on all pairs."""
+    """Compare random tree settings by cross-validated ROC-AUC, then refit and save the best on all pairs.
+
+    One row per setting, with its ``mean_auc`` over three folds; ``is_best`` marks the winner.
+    """
     _, _, examples = _training_data(spark, data_dir)
     trials = search.by_auc(examples)
     _save(spark, PairClassifier.fit(examples, trials.best), work_dir)
@@ -99,7 +111,10 @@ def search_hyperparameters(
 
 
 def cost_driven_search(spark: SparkSession, data_dir: str, search: RandomSearch = QUICK_SEARCH) -> DataFrame:
-    """Compare random tree settings by what counts in the end: the cost of linking unseen records."""
+    """Compare random tree settings by what counts in the end: the cost of linking unseen records.
+
+    One row per setting, with its cheapest threshold and the errors there; ``is_best`` marks the winner.
+    """
     _, records, examples = _training_data(spark, data_dir)
     count = records.count()
     rows = [row | {"records": count} for row in search.by_cost(examples, records).rows()]
@@ -107,7 +122,10 @@ def cost_driven_search(spark: SparkSession, data_dir: str, search: RandomSearch
 
 
 def model_cost_curve(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
-    """Sweep the thresholds over the classifier's probabilities, next to the cost of similarity alone."""
+    """Sweep the thresholds over the classifier's probabilities, next to the cost of similarity alone.
+
+    One row per ``step``; ``is_best`` marks the classifier's cheapest.
+    """
     _, records, examples = _training_data(spark, data_dir)
     scored = PairClassifier.fit(examples, settings).score(examples.pairs)
     most_similar = records.join(best_candidate(examples.pairs, ["train_index"], BY_SIMILARITY), "train_index", "left")
@@ -119,7 +137,10 @@ def model_cost_curve(spark: SparkSession, data_dir: str, settings: TreeSettings
 def holdout_threshold_links(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
-    """Tune the threshold on a fifth of the records that the trees never saw, save that linker, and link all."""
+    """Tune the threshold on a fifth of the records that the trees never saw, save that linker, and link all.
+
+    One row per labelled record. Those with ``split`` 'validation' show what to expect of new records.
+    """
     index, records, examples = _training_data(spark, data_dir)
     held_out = in_validation(VALIDATION_SHARE)
     classifier = PairClassifier.fit(examples.where(~held_out), settings)
@@ -138,7 +159,10 @@ def holdout_threshold_links(
 
 
 def out_of_fold_links(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
-    """Predict each labelled record with trees that never saw it, for honest errors and to doubt labels."""
+    """Predict each labelled record with trees that never saw it, for honest errors and to doubt labels.
+
+    A high ``match_prob`` next to a low ``label_prob``, the probability of the label itself, marks a doubtful one.
+    """
     _, records, examples = _training_data(spark, data_dir)
     extras = (F.expr("int(count(*)) AS candidates"), F.expr("max(if(match = 1, match_prob, NULL)) AS label_prob"))
     return most_probable(records, score_out_of_fold(examples, settings), *extras).select(
@@ -153,7 +177,10 @@ def out_of_fold_links(spark: SparkSession, data_dir: str, settings: TreeSettings
 
 
 def probability_calibration(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
-    """Check on unseen records whether pairs match as often as their probability says."""
+    """Check on unseen records whether pairs match as often as their probability says.
+
+    One row per tenth of the probability range; ``mean_prob`` and ``match_rate`` should be close.
+    """
     _, _, examples = _training_data(spark, data_dir)
     return calibration(score_out_of_fold(examples, settings))
 

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from namebridge.functions.delimited import MISSING_NAMES
 from namebridge.operators.deliveries import check_headers, parse_records
@@ -99,9 +100,7 @@ def test_delivered_files_of_any_shape(spark):
 def test_huge_files_and_fields_are_read_in_full(spark):
     text = "test_index|name\n" + "1|x\n" * 50_000 + '2|"' + 'a""' * 200_000 + '"\n3' + "|" * 100_000
     records = parse_records(frame(spark, [(1, text)], FILES))
-    kinds = records.selectExpr("test_index", "length(name) AS size", "status").groupBy(
-        "test_index", "size", "status"
-    ).count()
+    kinds = records.groupBy("test_index", F.length("name"), "status").count()
     assert_rows(kinds, [(1, 1, "ok", 50_000), (2, 400_000, "ok", 1), (None, None, "too_many_fields", 1)])
 
 

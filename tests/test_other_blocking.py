@@ -66,6 +66,13 @@ def test_word_overlap_for_any_mix_of_short_and_long_names(spark, short):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("template", ["a b c d {}", "a b c d e f g h i j {}"])
+def test_a_huge_family_of_names_is_not_paired_with_itself(spark, template):
+    family = spark.range(30_000).selectExpr("id AS company_id", f"replace('{template}', '{{}}', id) AS name_clean")
+    winners = closest_by_words(family, family, k=2).groupBy("candidate_rank").sum("candidate_company_id")
+    assert_rows(winners, [(1, sum(range(30_000))), (2, 1)])
+
+
 def test_multi_stage_blocking(spark, data_dir, register, tmp_path):
     labelled = read_rows(data_dir, "labelled_names")
     truths = {(train_index, label) for train_index, _, label in labelled if label in register.valid}
