@@ -9,6 +9,7 @@ from namebridge.operators.candidates import LABELLED_COLUMNS, candidate_lists, r
 from namebridge.operators.index import CANDIDATES, BlockingIndex
 from namebridge.operators.register import NO_MATCH
 from namebridge.plans.joins import salted_join
+from namebridge.plans.parallel import task_count
 from namebridge.plans.staging import materialize
 
 # Scores are compared at nine decimals, and sorted in buckets of at most 2 ** 16 such values.
@@ -74,7 +75,8 @@ def sampled_recall(
 ) -> DataFrame:
     """Estimate recall from ``size`` matchable records, drawn uniformly by a seeded hash of their ids."""
     matchable = with_true_company(labelled.selectExpr(*LABELLED_COLUMNS), index).where("matchable")
-    sample = index.clean(matchable.orderBy(F.xxhash64("train_index", F.lit(seed)), "train_index").limit(size))
+    shuffled = matchable.coalesce(task_count(labelled)).orderBy(F.xxhash64("train_index", F.lit(seed)), "train_index")
+    sample = index.clean(shuffled.limit(size))
     population = matchable.count()
     return (
         record_candidates(sample, index, k)
@@ -86,16 +88,15 @@ def sampled_recall(
 
 def blocking_misses(outcomes: DataFrame, index: BlockingIndex) -> DataFrame:
     """Return the matchable records whose true company is no candidate, with their similarity and the cause."""
-    missed = materialize(outcomes.where("matchable AND true_rank IS NULL"))
-    company_weights = index.vectors.frame.selectExpr("company_id AS true_company_id", "gram", "weight AS true_weight")
-    cases = materialize(
-        missed.select("name_clean", "true_company_id").distinct().withColumn("id", F.monotonically_increasing_id())
-    )
+    missed = outcomes.where("matchable AND true_rank IS NULL")
+    missed = materialize(missed.withColumn("pair", F.concat_ws(" ", "true_company_id", "name_clean")))
+    pairs = materialize(missed.select("pair", "name_clean", "true_company_id").distinct())
+    true_weights = index.vectors.frame.selectExpr("company_id AS true_company_id", "gram", "weight AS true_weight")
     similarities = (
-        index.vectorize(cases, "id")
-        .join(cases, "id")
-        .join(company_weights.hint("merge"), ["true_company_id", "gram"], "left")
-        .groupBy("name_clean", "true_company_id")
+        index.vectorize(pairs, "pair")
+        .join(pairs, "pair")
+        .join(true_weights.hint("merge"), ["true_company_id", "gram"], "left")
+        .groupBy("pair")
         .agg(F.expr("round(coalesce(sum(weight * true_weight), 0D), 9) AS similarity"))
     )
     cause = """
@@ -103,7 +104,7 @@ def blocking_misses(outcomes: DataFrame, index: BlockingIndex) -> DataFrame:
              WHEN similarity IS NULL THEN 'no_known_gram'
              WHEN similarity = 0 THEN 'no_shared_gram'
              ELSE 'outranked' END AS cause"""
-    return missed.join(similarities, ["name_clean", "true_company_id"], "left").selectExpr(
+    return salted_join(missed, similarities, "pair", "left").selectExpr(
         "train_index",
         "true_company_id",
         "name_clean AS s_name_clean",

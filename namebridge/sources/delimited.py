@@ -50,4 +50,6 @@ def _typed(column: str, kind: str, missing: tuple[str, ...]) -> Column:
     if kind != "bigint":
         return text.cast(kind)
     refusal = F.raise_error(F.concat(F.lit(f"{column} is not an integer: "), text))
-    return F.when(text.isNotNull(), F.coalesce(to_key(text), refusal))
+    # Tools such as pandas write 12.0 for 12 in a column that has missing values.
+    whole = F.regexp_replace(text, r"\.0+\z", "")
+    return F.when(text.isNotNull(), F.coalesce(to_key(whole), refusal))

@@ -48,6 +48,11 @@ def test_a_source_table_without_a_required_column_is_refused(spark, tmp_path):
         linking.link_by_similarity(spark, folder)
 
 
+def test_whole_ids_may_be_written_as_decimals(spark, tmp_path):
+    path = text_file(tmp_path / "source.csv", "test_index|name\n9007199254740993.0|x\n-1.0|y\n|z\n")
+    assert_rows(read_delimited(spark, path, SOURCE), [(2**53 + 1, "x"), (-1, "y"), (None, "z")])
+
+
 def test_an_id_that_is_no_integer_is_refused(spark, tmp_path):
     with pytest.raises(Exception, match="test_index is not an integer: 1.5"):
         read_delimited(spark, text_file(tmp_path / "source.csv", "test_index|name\n1.5|x\n"), SOURCE).collect()
