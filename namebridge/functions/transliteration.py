@@ -20,7 +20,7 @@ SPELLINGS = dict(
     α:a β:b γ:g δ:d ε:e ζ:z η:e θ:th ι:i κ:k λ:l μ:m ν:n ξ:x ο:o π:p ρ:r ς:s σ:s τ:t υ:u φ:f χ:ch ψ:ps ω:o
     а:a б:b в:v г:g д:d е:e ж:zh з:z и:i й:j к:k л:l м:m н:n о:o п:p р:r с:s т:t у:u ф:f х:h ц:c ч:ch ш:sh
     щ:shch ъ: ы:y ь: э:e ю:yu я:ya є:ye і:i ґ:g ђ:dj ј:j љ:lj њ:nj ћ:c џ:dz
-    €:eur £:gbp ¥:jpy
+    €:eur £:gbp ¥:jpy ®:(r) ©:(c) °:deg
     """.split()
 )
 HEPBURN = {"si": "shi", "ti": "chi", "tu": "tsu", "hu": "fu", "zi": "ji", "di": "ji", "du": "zu"}
@@ -39,12 +39,13 @@ def spell_character(char: str) -> str:
         return "" if name.endswith("small tu") else HEPBURN.get(kana[1], kana[1])
     if syllable := re.search(r" (?:syllable|vowel sign) (?:\w+ )*(\w+)$", name):
         return syllable[1]
-    if not category.startswith("L") and category != "Nl":
-        return "" if category in ("Mn", "Mc", "Me", "Cf") else " "
     if (parts := unicodedata.normalize("NFKD", char).lower()) != char:
-        return "".join(map(spell_character, parts))
-    if category == "Lm":
+        spelled = "".join(map(spell_character, parts))
+        return f" {spelled} " if category.startswith("S") else spelled
+    if category in ("Mn", "Mc", "Me", "Cf", "Lm"):
         return ""
+    if not category.startswith("L"):
+        return " "
     if letter := re.search(r" (?:letter|character) (?:\S+ )*?([a-z]+)(?: with .*)?$", name):
         return letter[1][0] if name.startswith(CONSONANT_SCRIPTS) else letter[1]
     # Unicode gives ideographs no reading; their code points keep different names apart.

@@ -24,6 +24,8 @@ FEATURES = (
     "len_diff",
 )
 NAME_FEATURES = FEATURES[1:]
+# These align characters in Python, and take nearly all of the time.
+COSTLY_FEATURES = ("jaro_winkler", "token_set_ratio", "token_sort_ratio", "partial_ratio")
 
 # Each step may use the columns of the steps before it.
 _PREPARATION = (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from namebridge.operators.classifier import SEED, Examples, PairClassifier, TreeSettings
 from namebridge.operators.decisions import BY_PROBABILITY, best_candidate
+from namebridge.operators.evaluation import roc_auc
 from namebridge.plans.parallel import map_together
 
 FOLDS = 3
@@ -41,6 +42,15 @@ def score_out_of_fold(
     return reduce(DataFrame.union, scored).withColumn("fold", own_fold)
 
 
+def auc_without_each(classifier: PairClassifier, pairs: DataFrame) -> dict[str | None, float | None]:
+    """Return the ROC-AUC on stored pairs with each feature in turn fixed at its mean; None stands for none fixed."""
+    means = pairs.selectExpr(*(f"coalesce(avg({feature}), 0D)" for feature in classifier.features)).first()
+    variants = pairs.withColumn("fixed", F.explode(F.lit([None, *classifier.features]))).withColumns(
+        {name: F.expr(f"if(fixed = '{name}', {mean}D, {name})") for name, mean in zip(classifier.features, means)}
+    )
+    return dict(roc_auc(classifier.score(variants), "match_prob", ["fixed"]).select("fixed", "roc_auc").collect())
+
+
 def most_probable(records: DataFrame, scored: DataFrame, *extras: Column) -> DataFrame:
     """Give every labelled record its most probable candidate; records without candidates keep nulls."""
     best = best_candidate(scored, ["train_index"], BY_PROBABILITY, *extras)

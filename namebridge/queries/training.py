@@ -15,9 +15,16 @@ from namebridge.operators.classifier import PAIR_KEY, Examples, PairClassifier,
 from namebridge.operators.costs import cheapest, cost_curve
 from namebridge.operators.decisions import BY_SIMILARITY, best_candidate, decide
 from namebridge.operators.evaluation import calibration
+from namebridge.operators.features import COSTLY_FEATURES
 from namebridge.operators.index import BlockingIndex
 from namebridge.operators.tuning import QUICK_SEARCH, RandomSearch
-from namebridge.operators.validation import fold_of_record, in_validation, most_probable, score_out_of_fold
+from namebridge.operators.validation import (
+    auc_without_each,
+    fold_of_record,
+    in_validation,
+    most_probable,
+    score_out_of_fold,
+)
 from namebridge.plans.joins import measure
 from namebridge.plans.staging import materialize
 from namebridge.queries.inputs import Inputs, work_folder
@@ -86,15 +93,24 @@ def score_pairs(
 def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Rank the features by their share of the trees' gain, to see which of the costly ones could go.
 
-    One row per feature, with its ``importance`` and its ``place`` from 1.
+    One row per feature, with that ``importance`` and its ``place`` from 1. ``auc_drop`` is the ROC-AUC that the
+    classifier loses on held-out records when it cannot see the feature. One that is ``costly`` and low in both can go.
     """
     _, _, examples = _training_data(spark, data_dir)
-    shares = PairClassifier.fit(examples, settings).importances()
+    held_out = in_validation(VALIDATION_SHARE)
+    classifier = PairClassifier.fit(examples.where(~held_out), settings)
+    shares, auc = classifier.importances(), auc_without_each(classifier, examples.pairs.where(held_out))
     rows = [
-        {"feature": feature, "importance": shares[feature], "place": place}
+        {
+            "feature": feature,
+            "importance": shares[feature],
+            "place": place,
+            "auc_drop": None if auc.get(feature) is None else auc[None] - auc[feature],
+            "costly": feature in COSTLY_FEATURES,
+        }
         for place, feature in enumerate(sorted(shares, key=shares.get, reverse=True), start=1)
     ]
-    return small_table(spark, rows, "feature string, importance double, place int")
+    return small_table(spark, rows, "feature string, importance double, place int, auc_drop double, costly boolean")
 
 
 def search_hyperparameters(

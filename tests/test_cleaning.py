@@ -101,7 +101,8 @@ def test_transliteration_spells_scripts_and_signs(spark):
         "ΖΈΛΜΟΡ Τραδινγ": "zelmor trading",
         "サクラ シガ": "sakura shiga",
         "ガラ": "gara",
-        "Ｚｅｌｍｏｒ® ６٣": "zelmor 63",
+        "Ｚｅｌｍｏｒ® ６٣": "zelmor r 63",
+        "Tarvik™ № ²": "tarvik tm no 2",
         "Tarvik € Straße": "tarvik eur strasse",
         "한국": "hangug",
     }

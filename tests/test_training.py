@@ -112,11 +112,12 @@ def test_the_classifier_is_cheaper_than_similarity(spark, tables):
     assert best.cost < min(row.similarity_cost for row in curve)
 
 
-def test_feature_importances_are_ranked_shares(spark, data_dir):
-    ranked = sorted(training.feature_importance(spark, data_dir).collect(), key=lambda row: row.place)
+def test_feature_importances_are_ranked_shares(spark, tables):
+    ranked = sorted(training.feature_importance(spark, tables, STUMPS).collect(), key=lambda row: row.place)
     shares = [row.importance for row in ranked]
     assert {row.feature for row in ranked} == set(FEATURES)
     assert shares == sorted(shares, reverse=True) and sum(shares) == pytest.approx(1)
+    assert ranked[0].auc_drop > 0 and (ranked[-1].importance, ranked[-1].auc_drop) == (0, 0)
 
 
 def test_the_full_search_draws_100_distinct_settings_repeatably():
