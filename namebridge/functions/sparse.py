@@ -12,6 +12,10 @@ import numpy as np
 DECIMALS = 9
 # Every bound is loosened by this much, so that rounding can never cut off a tie.
 MARGIN = 1e-6
+# Below this floor, too little can be skipped to pay for the bookkeeping.
+HIGH_FLOOR = 0.5
+# Most true companies are at least this similar, so a search with a lower floor looks there first.
+PROMISING = 0.7
 # Array elements handled at a time: few enough to stay in the processor's cache.
 CHUNK = 1 << 17
 # From this length on, copying whole runs of an array is faster than picking their elements.
@@ -131,17 +135,30 @@ class PrefixSearch(FullSearch):
         return np.left_shift(grams, 7, dtype=np.int64) | 127 - np.ceil(100 * np.minimum(tails, 1.25)).astype(np.int8)
 
     def search(self, names: Vectors, floors: np.ndarray, k: int | None) -> Iterator[Hits]:
-        least_tails = self.LEFT_OUT * floors[names.rows] / names.tails() - MARGIN
+        """Yield each name's best ``k`` companies among those that reach its floor.
+
+        A name with a low floor first tries a high one, and gets the full search only if that finds too few.
+        """
+        tried = np.where(floors >= HIGH_FLOOR, floors, PROMISING)
+        least_tails = self.LEFT_OUT * tried[names.rows] / names.tails() - MARGIN
         first = np.searchsorted(self.keys, self._keys(names.grams, np.inf))
         sizes = np.searchsorted(self.keys, self._keys(names.grams, least_tails), side="right") - first
-
         # A name amid a large family of look-alikes can skip so little that the full search is faster.
-        crowded = (np.bincount(names.rows, sizes) * self.RELATIVE_COST > self.company_count)[names.rows]
-        rows, renumbered = np.unique(names.rows[crowded], return_inverse=True)
-        for hits in FullSearch.search(self, names.take(crowded)._replace(rows=renumbered), floors[rows], k):
+        crowded = np.bincount(names.rows, sizes, len(floors)) * self.RELATIVE_COST > self.company_count
+
+        done, quick = ~crowded & (tried == floors), ~crowded[names.rows]
+        for hits in self._search_prefixes(names.take(quick), first[quick], sizes[quick], tried, k):
+            done[hits.names[hits.ranks == k]] = True
+            yield Hits(*(column[done[hits.names]] for column in hits))
+
+        rest = names.take(~done[names.rows])
+        rows, renumbered = np.unique(rest.rows, return_inverse=True)
+        for hits in FullSearch.search(self, rest._replace(rows=renumbered), floors[rows], k):
             yield hits._replace(names=rows[hits.names])
 
-        names, first, sizes = names.take(~crowded), first[~crowded], sizes[~crowded]
+    def _search_prefixes(
+        self, names: Vectors, first: np.ndarray, sizes: np.ndarray, floors: np.ndarray, k: int | None
+    ) -> Iterator[Hits]:
         for _, _, own in _chunks(names.rows, sizes):
             companies, products = _runs(first[own], sizes[own], self.companies, self.weights)
             pairs, slots = np.unique(_pack(np.repeat(names.rows[own], sizes[own]), companies), return_inverse=True)

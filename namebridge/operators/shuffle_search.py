@@ -26,14 +26,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from namebridge.functions.sparse import MARGIN, FullSearch, Vectors, in_batches
+from namebridge.functions.sparse import HIGH_FLOOR, MARGIN, PROMISING, FullSearch, Vectors, in_batches
 from namebridge.operators.tfidf import GramSettings, unit_vectors
 from namebridge.plans.joins import Measured, measure
 from namebridge.plans.parallel import task_count
 from namebridge.plans.staging import materialize, write_and_read
 
-# The cells whose bound reaches this are visited first, unless the floor is nearly as high from the start.
-PROMISING, HIGH_FLOOR = 0.7, 0.5
+# Only companies with at most this many grams are scouted, which bounds their broadcast to 32 MB.
 SCOUTED_GRAMS = 200
 
 HITS_SCHEMA = "id bigint, candidate_company_id bigint, candidate_rank int, tfidf_similarity double"
