@@ -1,10 +1,12 @@
-"""Train a linker, link records or profile a register. Inputs are pipe-delimited files, or *.parquet."""
+"""Link company names to a register. Inputs are pipe-delimited files, or Parquet tables named *.parquet."""
 
 import argparse
 import json
+from collections.abc import Callable
 from dataclasses import asdict, replace
+from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from namebridge.functions.cleaning import Cleaning, with_clean_name
 from namebridge.linker import Linker, LinkerModel
@@ -17,6 +19,7 @@ from namebridge.session import get_session
 from namebridge.sources.delimited import read_input
 from namebridge.sources.link_files import write_ordered_links
 from namebridge.sources.tables import schema_of
+from namebridge.sources.versions import Versions
 
 SEARCHES = {"quick": QUICK_SEARCH, "full": RandomSearch()}
 
@@ -47,6 +50,21 @@ def profile(spark: SparkSession, options: argparse.Namespace) -> dict:
     return profile_register(with_clean_name(register)).first().asDict()
 
 
+def run(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Run one of the ready-made jobs, and publish its result as a Parquet table."""
+    with Versions(spark, options.output).publish() as version:
+        result = version.write_table("result", options.job(spark, options.data))
+    return {"result": f"{version.path}/result", "rows": result.rows}
+
+
+def find_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"namebridge.queries.{module}"), function)
+    except (AttributeError, ImportError):
+        raise argparse.ArgumentTypeError(f"there is no job {name}; the README lists them") from None
+
+
 def parse(arguments: list[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="namebridge", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -55,7 +73,8 @@ def parse(arguments: list[str] | None) -> argparse.Namespace:
         "labelled": "labelled names: train_index, name, company_id",
         "source": "records to link: test_index, name",
         "model": "folder of the saved linker",
-        "output": "folder to publish the links in",
+        "data": "folder of the input tables",
+        "output": "folder to publish the result in",
     }
 
     def add(command, *needs: str) -> argparse.ArgumentParser:
@@ -73,6 +92,7 @@ def parse(arguments: list[str] | None) -> argparse.Namespace:
     training.add_argument("--transliterate", action="store_true", help="match names across scripts")
     add(link, "source", "model", "output")
     add(profile, "companies")
+    add(run, "data", "output").add_argument("job", type=find_job, help="module and name, as in recall.blocking_misses")
     return parser.parse_args(arguments)
 
 

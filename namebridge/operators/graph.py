@@ -74,22 +74,22 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
 def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Search outward from all sources at once, however far it goes.
 
-    ``sources`` has ``node`` and ``label``, and the stored ``edges`` lead from ``node`` to ``neighbour``. Every
-    node that is reached gets its number of ``hops``, and the ``lowest`` and ``highest`` label of the sources
-    at that distance.
+    ``sources`` has ``node`` and ``label``. The stored ``edges`` lead from ``node`` to ``neighbour`` and exist in
+    both directions, though those into a source may be left out. Every node that is reached gets its number of
+    ``hops``, and the ``lowest`` and ``highest`` label of the sources at that distance.
     """
     spark = sources.sparkSession
     folder = new_folder(spark, "frontiers")
     frontier = sources.selectExpr("node", "label AS lowest", "label AS highest")
-    schema = f"{frontier.schema.toDDL()}, hops int"
+    previous = frontier.limit(0)
     for hops in count():
         frontier = write_and_read(frontier, f"{folder}/hops={hops}")
-        reached = spark.read.schema(schema).parquet(folder)
         if frontier.isEmpty():
-            return reached
-        frontier = (
+            return spark.read.schema(f"{frontier.schema.toDDL()}, hops int").parquet(folder)
+        offers = (
             edges.join(frontier, "node")
             .groupBy(F.col("neighbour").alias("node"))
             .agg(F.expr("min(lowest) AS lowest"), F.expr("max(highest) AS highest"))
-            .join(reached, "node", "left_anti")
         )
+        # A step leads back by one hop at most, so the earlier frontiers need not be read again.
+        previous, frontier = frontier, offers.join(frontier.union(previous), "node", "anti")
