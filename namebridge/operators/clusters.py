@@ -58,9 +58,8 @@ def _number_components(entries: DataFrame, roots: DataFrame) -> tuple[DataFrame,
     """Give entries the ``number`` of their component, counted from 0, and tell how many components there are."""
     members = materialize(_with_cluster(entries, roots))
     components = measure(members.selectExpr("cluster_id", "1L AS one").distinct())
-    numbers = running_total(components.frame, "one", "cluster_id").selectExpr(
-        "cluster_id", "running_total - 1 AS number"
-    )
+    counted = running_total(components.frame, "one", "cluster_id")
+    numbers = counted.selectExpr("cluster_id", "running_total - 1 AS number")
     return materialize(salted_join(members, numbers, "cluster_id")), components.rows
 
 
@@ -81,9 +80,8 @@ def cluster_by_name(
 
     members = materialize(_with_cluster(names.frame, roots).drop("company_id"))
     clusters = members.groupBy("cluster_id").agg(
-        F.expr("sum(copies) AS cluster_size"), F.expr(
-            "min_by(name_clean, struct(-copies, name_clean)) AS proposed_name"
-        )
+        F.expr("sum(copies) AS cluster_size"),
+        F.expr("min_by(name_clean, struct(-copies, name_clean)) AS proposed_name"),
     )
     described = salted_join(members.drop("copies"), clusters, "cluster_id")
     return salted_join(rows, described, "name_clean", "left").withColumns(

@@ -23,7 +23,7 @@ SALTS_PER_TASK = 4
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """Return the bytes of memory that one broadcast may take; 0 turns the package's broadcasts off."""
+    """Return the bytes of memory that the broadcast of a measured table may take; 0 allows none."""
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     limit = as_bytes(spark.conf.get(BROADCAST_SETTING, DEFAULT_BROADCAST_LIMIT))
     result_limit = as_bytes(spark.conf.get("spark.driver.maxResultSize", "1g"))

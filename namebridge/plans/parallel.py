@@ -29,10 +29,14 @@ def task_count(frame: DataFrame) -> int:
     return max(cores, min(most, estimated_bytes // BYTES_PER_TASK))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a file scan that has far fewer splits than there are cores; a large one is not shuffled."""
+def spread(scan: DataFrame, distinct: bool = False) -> DataFrame:
+    """Deal out the rows, or the distinct rows, of a scan that has far fewer splits than there are cores.
+
+    A large scan has tasks enough, and gets no shuffle for this.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    rows = scan.distinct() if distinct else scan
+    return rows.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else rows
 
 
 def together(spark: SparkSession, *jobs: Callable, limit: int = MAX_CONCURRENT_JOBS) -> list:

@@ -56,11 +56,11 @@ class Inputs:
 
     def source(self, *extra: str) -> DataFrame:
         """The source records without their copies."""
-        return self.table("source_names", "test_index", "name", *extra).distinct()
+        return spread(self.table("source_names", "test_index", "name", *extra), distinct=True)
 
     def messages(self, *extra: str) -> DataFrame:
         """The feed's messages without their copies."""
-        return self.table("name_feed", "message_id", "name", *extra).distinct()
+        return spread(self.table("name_feed", "message_id", "name", *extra), distinct=True)
 
     def all_names(self) -> DataFrame:
         """``origin``, ``record_id`` and ``name`` of the register, the labelled names and the source records."""
