@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from namebridge.llm.attribution import attribute_tokens, line_sections
 from namebridge.llm.columns import in_fold, text_or_empty, words
 from namebridge.llm.encoding import Encoder, tokenizer_path
+from namebridge.llm.language_model import RecurrentScorer
 from namebridge.llm.mixing import Mixture
+from namebridge.llm.neighbours import NeighbourIndex
 from namebridge.llm.packing import pack
 from namebridge.llm.quality import BASE_POLICY, CURRENT_POLICY, write_ledger
 from namebridge.llm.simhash import SimHash
+from namebridge.llm.staging import stage
 from namebridge.llm.substrings import SubstringDedup
 from namebridge.llm.token_files import read_token_files, write_token_files
+from namebridge.llm.toxicity import ToxicityClassifier
+from namebridge.plans.joins import measure
 from namebridge.plans.parallel import spread
 from namebridge.plans.staging import new_folder
 from namebridge.sources.tables import table_path
@@ -31,12 +36,23 @@ NEAR_COPIES = SimHash(shingle_words=4, max_distance=4)
 REPEATED_PASSAGES = SubstringDedup(min_words=20)
 MIXTURE = Mixture(weights=(3, 1, 2), max_epochs=2)
 MIX_SHARE = 1.5
+TOXIC_FROM = 0.7
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread(spark.read.parquet(table_path(sf_dir, "documents")))
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels of two thirds and holding the others out."""
+    docs, held_out = read_documents(spark, sf_dir), in_fold(1, 3)
+    labels = spark.read.parquet(table_path(sf_dir, "labels")).where(~held_out)
+    known = measure(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), stage)
+    classifier = ToxicityClassifier.fit(known.join_to(docs.where(~held_out).select("doc_id", "text"), "doc_id"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return classifier.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted, "best_saving")
+
+
 def token_files(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the corpus as flat token files, and read back each document's place, length and checksum."""
     output = output or new_folder(spark, "tokens")
@@ -63,11 +79,22 @@ def line_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return attribute_tokens(read_documents(spark, sf_dir), line_sections(F.col("text")), encoder, rule="largest")
 
 
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find, among all embeddings, the 20 with the largest inner product for each whose id is divisible by 20."""
+    vectors = spark.read.parquet(table_path(sf_dir, "embeddings"))
+    return NeighbourIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell how many words a mix of 150% of the corpus takes from each document."""
     return MIXTURE.plan(read_documents(spark, sf_dir), [MIX_SHARE]).drop("share")
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document with a recurrent model of six sevenths of the corpus, and with their word counts."""
+    return RecurrentScorer().score(read_documents(spark, sf_dir), held_out=in_fold(2, 7))
+
+
 def quality_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure every document, and give the verdicts of the base policy and the current one."""
     ledger = write_ledger(read_documents(spark, sf_dir))
