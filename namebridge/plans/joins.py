@@ -1,12 +1,13 @@
 """Joins that broadcast only what was measured, and that spread hot keys over all tasks otherwise."""
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from namebridge.plans.parallel import task_count
+from namebridge.plans.parallel import merge_group, most_tasks, task_count
 from namebridge.plans.staging import materialize
 
 BROADCAST_SETTING = "spark.namebridge.broadcastLimit"
@@ -34,19 +35,34 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     """Return the keys, null among them, that by themselves exceed half a task's share of the rows."""
     tasks = task_count(rows)
     most = min(2 * tasks, MAX_HOT_KEYS)
-    # Each task keeps a sketch of fixed size; merging partitions keeps the number of sketches down too.
-    sketched = rows.select(key).coalesce(tasks).selectExpr(f"approx_top_k({key}, {most}, {8 * most})", "count(*)")
-    commonest, total = sketched.first()
+    # Each task keeps a sketch of fixed size. They are merged in a few groups, and only those reach the driver.
+    groups = rows.select(key, merge_group()).groupBy("_group")
+    counts, total = Counter(), 0
+    for _, commonest, size in groups.agg(F.expr(f"approx_top_k({key}, {most}, {8 * most})"), F.count("*")).collect():
+        counts.update(dict(commonest))
+        total += size
+    return _above_share(counts.most_common(most), total, tasks)
+
+
+def hot_counted_keys(counted: DataFrame, key: str) -> list:
+    """Like ``hot_keys``, from a stored frame that has each key's ``count`` already."""
+    commonest = counted.select(key, "count").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    if not commonest or commonest[0]["count"] <= MIN_HOT_ROWS:
+        return []
+    return _above_share(commonest, counted.agg(F.sum("count")).first()[0], most_tasks(counted.sparkSession))
+
+
+def _above_share(commonest: list[tuple], total: int, tasks: int) -> list:
     return [value for value, count in commonest if count > max(total / (2 * tasks), MIN_HOT_ROWS)]
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: list | None = None) -> DataFrame:
     """Inner- or left-join ``rows`` to a ``lookup`` that has few rows per key, however skewed ``rows`` is.
 
-    The rows of hot keys are dealt out over all tasks, and only their lookup rows are copied. Milder skew is
-    left to adaptive execution. ``rows`` is read twice, so it should be cheap or materialized.
+    The rows of hot keys are dealt out over all tasks, and only their lookup rows are copied. Milder skew is left to
+    adaptive execution. Unless the ``hot`` keys are given, ``rows`` is read twice, so it should be cheap or stored.
     """
-    hot = hot_keys(rows, key)
+    hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup.hint("merge"), key, how)
     salts = SALTS_PER_TASK * task_count(rows)

@@ -5,11 +5,13 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MAX_CONCURRENT_JOBS = 8
 # Of compressed names: some ten thousand.
 BYTES_PER_TASK = 256 * 1024
+MERGE_GROUPS = 64
 
 
 def most_tasks(spark: SparkSession) -> int:
@@ -29,6 +31,11 @@ def task_count(frame: DataFrame) -> int:
     return max(cores, min(most, estimated_bytes // BYTES_PER_TASK))
 
 
+def merge_group() -> Column:
+    """Put a scan's tasks into a few ``_group``s, so that their sketches merge in two levels and the scan stays wide."""
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("_group")
+
+
 def spread(scan: DataFrame, distinct: bool = False) -> DataFrame:
     """Deal out the rows, or the distinct rows, of a scan that has far fewer splits than there are cores.
 
