@@ -29,6 +29,7 @@ from namebridge.llm.staging import broadcast, stage
 UNITS = 32 * 32
 SHARED_UNITS = 251
 FIRST_SHARED_UNIT = UNITS - SHARED_UNITS
+UNUSED_UNIT_COUNT = 1e-9
 
 # The counts of so many words, of so many bytes at most, are broadcast. Those of all others are joined.
 COMMON_WORDS = 2**18
@@ -137,6 +138,7 @@ class _Vocabulary:
             tokens, size = tokens + occurrences, size + distinct
         own = common[: FIRST_SHARED_UNIT - 1]
         unit_totals[1 : len(own) + 1] += own["n"].to_numpy()
+        unit_totals[len(own) + 1 : FIRST_SHARED_UNIT] = UNUSED_UNIT_COUNT
         np.subtract.at(unit_totals, own["unit"].to_numpy(), own["n"].to_numpy() + 1)
         return cls(common["word"].combine_chunks(), common["n"].to_numpy(), unit_totals, documents, tokens, size)
 
