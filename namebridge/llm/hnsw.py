@@ -22,7 +22,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, links: int, beam: int) -> "Graph":
-        """Index float32 vectors, which must be in random order. A node makes ``links`` links and keeps twice as many."""
+        """Index float32 vectors that are in random order. A node makes ``links`` links, and may get as many more."""
         sizes = [len(vectors)]
         while sizes[-1] > 2 * links:
             sizes.append(sizes[-1] // links)
@@ -77,7 +77,7 @@ class Graph:
             query, slot, node = query[once], slot[once], node[once]
             fresh = np.full(offered.shape, -np.inf, np.float32)
             fresh[query, slot] = np.einsum("ij,ij->i", queries.take(query, 0), self.vectors.take(node, 0))
-            nodes, scores, waiting = np.hstack([nodes, offered]), np.hstack([scores, fresh]), np.hstack([waiting, fresh])
+            nodes, scores, waiting = map(np.hstack, ([nodes, offered], [scores, fresh], [waiting, fresh]))
             kept = _best(scores, beam)
             nodes, scores, waiting = nodes[rows, kept], scores[rows, kept], waiting[rows, kept]
         return np.where(scores > -np.inf, nodes, NO_LINK)
@@ -86,7 +86,7 @@ class Graph:
         return np.where(nodes == NO_LINK, -np.inf, np.einsum("ij,ikj->ik", queries, self.vectors[nodes]))
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
-        """Choose ``count`` links, nearest first, preferring candidates that no chosen one is nearer to than the node."""
+        """Choose ``count`` links, nearest first. A candidate that is nearer to a chosen one than to the node waits."""
         rows = np.arange(len(nodes))[:, None]
         candidates = np.pad(candidates, [(0, 0), (0, max(count - candidates.shape[1], 0))], constant_values=NO_LINK)
         scores = self._scores(self.vectors[nodes], candidates)
@@ -109,7 +109,8 @@ class Graph:
         widths = 2 ** np.ceil(np.log2(np.maximum(counts, 4))).astype(int)
         for width in np.unique(widths):
             group, steps = np.flatnonzero(widths == width), np.arange(width)
-            offers = np.where(steps < counts[group, None], sources.take(first[group, None] + steps, mode="clip"), NO_LINK)
+            offers = sources.take(first[group, None] + steps, mode="clip")
+            offers[steps >= counts[group, None]] = NO_LINK
             receivers, degree = nodes[group], layer.shape[1]
             candidates = -np.sort(-np.hstack([layer[receivers], offers]), axis=1)
             full = candidates[:, degree] != NO_LINK

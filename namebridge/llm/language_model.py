@@ -39,6 +39,7 @@ TEXT_BYTES_AT_ONCE = 6 << 20
 COUNTS_HELD = 1_000_000
 COPIES_PER_AVERAGE = 128
 
+COPIES = "shard int, tokens bigint, weights binary"
 TOKENIZED = (
     "row_id bigint, doc_id bigint, held_out boolean, draw bigint, units binary, n_tokens bigint, "
     "n_known bigint, log_counts double, log_unit_totals double, rare_words array<string>"
@@ -193,7 +194,7 @@ def _tokenize(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[
 def _per_shard(rows: DataFrame, shards: int, compute: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """Compute one copy of the network from the rows of each shard, with a task for each."""
     placed = rows.withColumn("shard", F.col("shard").cast("int")).repartitionById(shards, "shard")
-    return placed.groupBy("shard").applyInArrow(lambda shard: compute(shard), "shard int, tokens bigint, weights binary")
+    return placed.groupBy("shard").applyInArrow(lambda shard: compute(shard), COPIES)
 
 
 def _train_shard(weights: gru.Weights, window: int, rate: float, shard: pa.Table) -> pa.Table:

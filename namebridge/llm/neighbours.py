@@ -44,7 +44,8 @@ class NeighbourIndex:
     ) -> "NeighbourIndex":
         """Index every usable row. More ``links`` and a wider ``beam`` give a better graph at a higher cost."""
         rows, _ = _dealt(_usable(vectors), "shard", shard_size)
-        by_shard = rows.repartition(most_tasks(vectors.sparkSession), "dimension", "shard").groupBy("dimension", "shard")
+        keys = ["dimension", "shard"]
+        by_shard = rows.repartition(most_tasks(vectors.sparkSession), *keys).groupBy(*keys)
         return cls(stage(by_shard.applyInArrow(lambda shard: _build_shard(shard, links, beam), SHARDS), path))
 
     def search(self, queries: DataFrame, k: int, beam: int = 160) -> DataFrame:

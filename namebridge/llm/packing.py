@@ -105,7 +105,8 @@ def _slots(patterns: Counter[Pattern]) -> Iterator[dict]:
     for pattern, count in sorted(patterns.items(), reverse=True):
         offset = 0
         for length, times in pattern:
-            slots.append(({"length": length, "times": times, "first_sequence": sequence, "first_offset": offset}, count))
+            slot = {"length": length, "times": times, "first_sequence": sequence, "first_offset": offset}
+            slots.append((slot, count))
             offset += length * times
         sequence += count
     for slot, count in sorted(slots, key=lambda entry: -entry[0]["length"]):

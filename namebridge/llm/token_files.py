@@ -36,7 +36,9 @@ PARTS = ("tokens", "offsets", "doc_ids")
 TOKENS_AT_ONCE = 2_000_000
 
 
-def write_token_files(docs: DataFrame, path: str, encoder: Encoder, end_id: int, shards: int | None = None) -> DataFrame:
+def write_token_files(
+    docs: DataFrame, path: str, encoder: Encoder, end_id: int, shards: int | None = None
+) -> DataFrame:
     """Encode all rows, each followed by ``end_id``, into a new folder that all executors reach; return its manifest.
 
     A null text is stored as the end id alone. Rows with the same id are all stored, in the order of their texts'

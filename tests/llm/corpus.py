@@ -12,7 +12,7 @@ from tests.helpers import frame
 SYLLABLES = ("ka", "lo", "mi", "ren", "tu", "sha", "é", "vor", "ny", "pa", "dü", "os")
 
 # Names that the operators use for their own columns.
-CLASHING = ("row", "place", "variant", "hash", "size", "score", "fold", "start", "failures", "n_words", "row_id", "_salt")
+CLASHING = ("row", "place", "variant", "hash", "size", "score", "fold", "start", "failures", "row_id", "_salt")
 
 
 def words_of(text: str | None) -> list[str]:

@@ -74,7 +74,8 @@ def test_the_model_learns_word_order_whatever_the_partitioning(spark, monkeypatc
     scores = scorer.score(docs, F.expr(HELD_OUT)).where("held_out").select("doc_id", "base_score", "score")
     *in_order, (_, base, backwards_score) = found = sorted(rows_of(scores))
     assert all(score > base / 3 for _, base, score in in_order) and backwards_score < base
-    assert_rows(scorer.score(docs.repartition(5), F.expr(HELD_OUT)).where("held_out").select(scores.columns), found, 1e-3)
+    again = scorer.score(docs.repartition(5), F.expr(HELD_OUT))
+    assert_rows(again.where("held_out").select(scores.columns), found, tolerance=1e-3)
 
 
 def test_no_training_rows_and_no_rows(spark):

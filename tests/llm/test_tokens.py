@@ -120,7 +120,8 @@ def test_tokens_go_to_the_section_that_the_rule_names(spark, rule):
     expected = []
     for doc_id, *fields in rows:
         section_of = [number for number, field in enumerate(fields) for _ in field or ""]
-        touched = [section_of[start:end] for start, end in encode(BYTE_VOCABULARY, "".join(filter(None, fields))).offsets]
+        whole = encode(BYTE_VOCABULARY, "".join(filter(None, fields)))
+        touched = [section_of[start:end] for start, end in whole.offsets]
         owners = [{"first": t[0], "last": t[-1], "largest": max(t, key=t.count)}[rule] for t in touched]
         crossing = [owner for owner, t in zip(owners, touched) if t[0] != t[-1]]
         expected += [(doc_id, name, owners.count(n), crossing.count(n), len(owners)) for n, name in enumerate("abc")]
