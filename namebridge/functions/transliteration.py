@@ -1,14 +1,13 @@
 """Spell any script in ASCII, so that Greek, Cyrillic or kana names can meet their Latin spellings.
 
-Spark has no such function, and most spellings follow from the Unicode names of the characters, which only
-Python can look up. Names that are ASCII already pass through Arrow untouched.
+Spark has no such function. A table of spellings is derived once from the Unicode names of the characters, and built-in
+expressions look each character up by its code point.
 """
 
 import re
 import unicodedata
+from functools import cache
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,17 +25,51 @@ SPELLINGS = dict(
 HEPBURN = {"si": "shi", "ti": "chi", "tu": "tsu", "hu": "fu", "zi": "ji", "di": "ji", "du": "zu"}
 CONSONANT_SCRIPTS = ("arabic", "armenian", "georgian", "hebrew", "thai")
 
+# The code points in the table: alphabets and signs, compatibility forms, and mathematical and boxed letters.
+TABULATED = (
+    range(0x0000, 0x3400),
+    range(0xA640, 0xA800),
+    range(0xFB00, 0x10000),
+    range(0x1D400, 0x1D800),
+    range(0x1F100, 0x1F190),
+)
+
+# A Hangul syllable is numbered by its initial, its vowel and its final, which are letters from these code points on.
+SYLLABLES = range(0xAC00, 0xD7A4)
+INITIALS, VOWELS, FINALS = range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A7, 0x11C3)
+
+# Some kana change their neighbours. They are spelled as control characters first, which these rules then resolve.
+VOICED, PLOSIVE, SMALL, DOUBLING = "\x01", "\x02", "\x03", "\x04"
+KANA_RULES = (
+    (f"[sc]hi{VOICED}", "ji"),
+    (f"t?s(.){VOICED}", "z$1"),
+    (f"k(.){VOICED}", "g$1"),
+    (f"t(.){VOICED}", "d$1"),
+    (f"[hf](.){VOICED}", "b$1"),
+    (f"u{VOICED}", "vu"),
+    (f"[hf](.){PLOSIVE}", "p$1"),
+    (f"(sh|ch|j)i{SMALL}y", "$1"),
+    (f"(?<![bdfgkmprstvyz])u{SMALL}", "w"),
+    (f"[aiueo]{SMALL}", ""),
+    (f"{DOUBLING}ch", "tch"),
+    (f"{DOUBLING}([bdfghjkpstz])", "$1$1"),
+    (f"[{VOICED}-{DOUBLING}]", ""),
+)
+
 
 def spell_character(char: str) -> str:
     """Spell one lowercase character. Signs without a sound become a space, and accents vanish."""
     if char.isascii() or char in SPELLINGS:
-        return SPELLINGS.get(char, char)
+        return SPELLINGS.get(char, char if char.isprintable() else " ")
     category = unicodedata.category(char)
     name = unicodedata.name(char, "").lower()
     if category == "Nd":
         return str(unicodedata.decimal(char))
-    if kana := re.fullmatch(r"(?:hiragana|katakana) letter (?:small )?(\w+)", name):
-        return "" if name.endswith("small tu") else HEPBURN.get(kana[1], kana[1])
+    if kana := re.fullmatch(r"(?:hiragana|katakana) letter (small )?(\w+)", name):
+        small = {"tu": DOUBLING, "ka": "ka", "ke": "ke"}.get(kana[2], SMALL + kana[2])
+        return small if kana[1] else HEPBURN.get(kana[2], kana[2])
+    if name.endswith("voiced sound mark"):
+        return PLOSIVE if "semi-voiced" in name else VOICED
     if syllable := re.search(r" (?:syllable|vowel sign) (?:\w+ )*(\w+)$", name):
         return syllable[1]
     if (parts := unicodedata.normalize("NFKD", char).lower()) != char:
@@ -52,16 +85,49 @@ def spell_character(char: str) -> str:
     return f" u{ord(char):x} "
 
 
-def spell_name(name: str) -> str:
-    return "".join(map(spell_character, unicodedata.normalize("NFC", name).lower()))
+def _hangul_letters() -> dict[int, str]:
+    """Read the letters' spellings off the names of syllables; ``a`` is the first vowel, and ``g`` the first initial."""
+
+    def named(*letters: int) -> str:
+        return spell_character(unicodedata.normalize("NFC", "".join(map(chr, letters))))
+
+    initials = {point: named(point, VOWELS[0])[:-1] for point in INITIALS}
+    vowels = {point: named(INITIALS[0], point)[1:] for point in VOWELS}
+    finals = {point: named(INITIALS[0], VOWELS[0], point)[2:] for point in FINALS[1:]}
+    return initials | vowels | finals | {FINALS[0]: ""}
+
+
+@cache
+def _table() -> str:
+    """Return the spellings of all tabulated code points, separated by tabs."""
+    letters = _hangul_letters()
+    points = (point for block in TABULATED for point in block)
+    return "\t".join(letters.get(point, "".join(map(spell_character, chr(point).lower()))) for point in points)
 
 
-def _spell_names(names: pa.Array) -> pa.Array:
-    foreign = pc.invert(pc.string_is_ascii(names)).fill_null(False)
-    spelled = pa.array(map(spell_name, names.filter(foreign).to_pylist()), names.type)
-    return pc.replace_with_mask(names, foreign, spelled)
+def _spelled(char: Column, table: Column) -> Column:
+    point, offset = F.ascii(char), 0
+    number = point - SYLLABLES.start
+    letters = (
+        INITIALS.start + F.floor(number / (len(VOWELS) * len(FINALS))),
+        VOWELS.start + F.floor(number / len(FINALS)) % len(VOWELS),
+        FINALS.start + number % len(FINALS),
+    )
+    spelled = F.when(point.between(SYLLABLES[0], SYLLABLES[-1]), F.concat(*(table[letter] for letter in letters)))
+    for block in TABULATED:
+        spelled = spelled.when(point.between(block[0], block[-1]), table[point - (block.start - offset)])
+        offset += len(block)
+    return spelled.when(char.rlike(r"\p{L}"), F.format_string(" u%x ", point)).otherwise(" ")
 
 
 def to_ascii(name: Column | str) -> Column:
     """Spell a name in ASCII; null stays null."""
-    return F.arrow_udf(_spell_names, "string")(name)
+    # The short i is the one letter whose spelling depends on its accent.
+    characters = F.regexp_extract_all(F.regexp_replace(name, "[иИ]\u0306", "й"), F.lit("(?s)."), 0)
+    # Bound to a variable, the table stands in the plan once.
+    table = F.array(F.split(F.lit(_table()), "\t"))
+    pieces = F.transform(table, lambda bound: F.transform(characters, lambda char: _spelled(char, bound)))[0]
+    spelled = F.concat_ws("", pieces)
+    for pattern, replacement in KANA_RULES:
+        spelled = F.regexp_replace(spelled, pattern, replacement)
+    return F.coalesce(F.when(F.octet_length(name) > F.length(name), spelled), name)

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from namebridge.functions.cleaning import Cleaning, normalize, with_clean_name
-from namebridge.functions.transliteration import spell_name
+from namebridge.functions.transliteration import to_ascii
 from namebridge.operators.decisions import SimilarityLinker
 from namebridge.operators.index import BlockingIndex
 from namebridge.operators.register import company_status
@@ -105,12 +105,19 @@ def test_transliteration_spells_scripts_and_signs(spark):
         "Tarvik™ № ²": "tarvik tm no 2",
         "Tarvik € Straße": "tarvik eur strasse",
         "한국": "hangug",
+        "ジャパン キャノン ファナック": "japan kyanon fanakku",
+        "マッチ ウィン ティー ｼﾞｬﾊﾟﾝ": "matchi win ti japan",
+        "中国": "u4e2d u56fd",
+        unicodedata.normalize("NFD", "Йод ジャパン ヴァ 한국"): "jod japan va hangug",
     }
     assert_rows(cleaned(spark, expected, Cleaning(transliterate=True)), expected.items())
 
 
-def test_every_character_has_an_ascii_spelling():
-    assert all(spell_name(chr(point)).isascii() for point in range(0x20100) if not 0xD800 <= point < 0xE000)
+def test_every_character_has_an_ascii_spelling_without_python(spark):
+    blocks = ("".join(map(chr, range(first, first + 256))) for first in range(0, 0x20100, 256))
+    names = frame(spark, [(block,) for block in blocks if not "\ud800" <= block < "\ue000"], "name string")
+    spelled = names.checkpoint().select(to_ascii("name"))
+    assert all(text.isascii() for (text,) in rows_of(spelled)) and "Python" not in physical_plan(spelled)
 
 
 def test_transliteration_leaves_ascii_names_alone(spark, data_dir):
