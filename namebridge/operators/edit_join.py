@@ -27,38 +27,75 @@ def names_within_edits(
     The columns are ``name_clean``, ``target`` and ``edits``. A block with more than ``crowded`` targets is cut
     again; that affects the work, never the result.
     """
+    probes, pieces = _blocks(names, targets, max_edits, crowded)
+    met = salted_join(probes.select("name_clean", "block"), pieces.select("target", "block"), "block")
+    return _verified(met, max_edits)
+
+
+def closest_by_edits(records: DataFrame, companies: DataFrame, k: int, max_edits: int = 2) -> DataFrame:
+    """Return for each non-empty clean name the ``k`` companies with the fewest ``edits``, ties to the lower id."""
+    rank = F.row_number().over(Window.partitionBy("name_clean").orderBy("edits", "candidate_company_id"))
+    return (
+        _verified(contenders(records, companies, k, max_edits), max_edits)
+        .select("name_clean", "candidate_company_id", rank.alias("candidate_rank"), "edits")
+        .where(f"candidate_rank <= {k}")
+    )
+
+
+def contenders(
+    records: DataFrame, companies: DataFrame, k: int, max_edits: int, crowded: int = CROWDED_BLOCK
+) -> DataFrame:
+    """Pair each non-empty clean name with a bounded number of companies, among which its ``k`` closest are.
+
+    In a block that cannot be cut further, companies differ only in the few characters of their ``rest``, and may all
+    be close. Each is filed under every choice of these characters. A name that matches just the chosen ones of some
+    company is at least as close to all others in that file, so only a file's ``k`` lowest ids can rank.
+    """
+    names = records.select("name_clean").where("name_clean != ''").distinct()
+    probes, pieces = _blocks(names, companies, max_edits, crowded)
+    ids = companies.selectExpr("name_clean AS target", "company_id AS candidate_company_id")
+    filed = _by_characters(pieces.join(ids, "target"), max_edits, "array(slots)")
+    lowest = F.row_number().over(Window.partitionBy("block").orderBy("candidate_company_id"))
+    short = filed.where("is_short").select(*ids.columns, "block").distinct().withColumn("place", lowest)
+    kept = filed.where("NOT is_short").select(*ids.columns, "block").union(short.where(f"place <= {k}").drop("place"))
+    subsets = "sequence(0, if(is_short, shiftleft(1, length(rest)) - 1, 0))"
+    as_many = f"filter({subsets}, subset -> bit_count(subset) = bit_count(slots))"
+    return salted_join(_by_characters(probes, max_edits, as_many).select("name_clean", "block"), kept, "block")
+
+
+def _by_characters(rows: DataFrame, max_edits: int, choices: str) -> DataFrame:
+    """Divide short blocks by a set of ``slots`` in the companies' rest, and the characters ``chosen`` to fill them."""
+    characters = "concat_ws('', filter(split(rest, ''), (character, at) -> getbit(chosen, at) = 1))"
+    return (
+        rows.selectExpr("*", f"length(rest) - growth <= {max_edits} AS is_short")
+        .selectExpr("*", "explode(sequence(0, if(is_short, shiftleft(1, length(rest) - growth) - 1, 0))) AS slots")
+        .selectExpr("*", f"explode({choices}) AS chosen")
+        .withColumn("block", F.expr(f"if(is_short, xxhash64(block, slots, {characters}), block)"))
+    )
+
+
+def _verified(met: DataFrame, max_edits: int) -> DataFrame:
+    edits = F.expr(f"levenshtein(name_clean, target, {max_edits})")
+    return met.drop("block").withColumn("edits", edits).where("edits >= 0").distinct()
+
+
+def _blocks(names: DataFrame, targets: DataFrame, max_edits: int, crowded: int) -> tuple[DataFrame, DataFrame]:
+    """Return the blocks that each ``name_clean`` visits, and those in which each ``target`` has settled."""
     probes = _uncut(names, f"explode(sequence({-max_edits}, {max_edits}))", max_edits)
     pieces = _uncut(targets, "0", max_edits)
-    probed, settled = [], []
+    columns, probed, settled = ("name_clean", "block", "rest", "growth"), [], []
     while True:
         pieces, probes = materialize(_cut(pieces, max_edits, reach=0)), _cut(probes, max_edits, reach=max_edits)
         sizes = pieces.where(f"length(rest) > {max_edits}").groupBy("block").count()
         crowds = measure(sizes.where(f"count > {crowded}"))
         pieces = crowds.join_to(pieces, "block", "left")
-        probed.append(probes.select("name_clean", "block"))
-        settled.append(pieces.where("count IS NULL").selectExpr("name_clean AS target", "block"))
+        probed.append(probes.select(*columns))
+        settled.append(pieces.where("count IS NULL").select(*columns).withColumnRenamed("name_clean", "target"))
         if not crowds.rows:
-            break
+            return reduce(DataFrame.union, probed), reduce(DataFrame.union, settled)
         cuts = measure(_telling_cuts(pieces.where("count IS NOT NULL"), max_edits))
         pieces, probes = cuts.join_to(pieces, "block"), materialize(cuts.join_to(probes, "block").distinct())
 
-    met = salted_join(reduce(DataFrame.union, probed), reduce(DataFrame.union, settled), "block")
-    edits = f"levenshtein(name_clean, target, {max_edits}) AS edits"
-    return met.selectExpr("name_clean", "target", edits).where("edits >= 0").distinct()
-
-
-def closest_by_edits(records: DataFrame, companies: DataFrame, k: int, max_edits: int = 2) -> DataFrame:
-    """Return for each non-empty clean name the ``k`` companies with the fewest ``edits``, ties to the lower id."""
-    names = records.select("name_clean").where("name_clean != ''").distinct()
-    ids = companies.selectExpr("name_clean AS target", "company_id AS candidate_company_id")
-    rank = F.row_number().over(Window.partitionBy("name_clean").orderBy("edits", "candidate_company_id"))
-    return (
-        names_within_edits(names, companies, max_edits)
-        .join(ids, "target")
-        .select("name_clean", "candidate_company_id", rank.alias("candidate_rank"), "edits")
-        .where(f"candidate_rank <= {k}")
-    )
-
 
 def _uncut(names: DataFrame, growth: str, max_edits: int) -> DataFrame:
     """Put names into one first block, to be cut evenly. ``growth`` is how much longer they are than a target."""

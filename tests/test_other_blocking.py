@@ -3,15 +3,16 @@
 import pytest
 
 from namebridge.operators import edit_join
-from namebridge.operators.edit_join import names_within_edits
+from namebridge.operators.edit_join import closest_by_edits, contenders, names_within_edits
 from namebridge.operators.evaluation import sampled_recall
 from namebridge.operators.index import BlockingIndex
 from namebridge.operators.overlap_join import closest_by_words
+from namebridge.plans.staging import materialize
 from namebridge.queries import blocking, recall
 from namebridge.sources.tables import read_table
 from namebridge.sources.versions import Versions
 from tests import brute_force
-from tests.helpers import assert_rows, frame, random_texts, read_rows
+from tests.helpers import assert_rows, frame, random_texts, read_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -110,3 +111,34 @@ def test_a_smaller_sample_is_close_and_repeatable(spark, data_root):
     assert estimate.sampled == 400
     assert estimate.recall == pytest.approx(recall.blocking_recall(spark, folder).first().recall, abs=0.04)
     assert sampled_recall(labelled.repartition(3), index, size=400).first() == estimate
+
+
+def closest(names, companies, k):
+    ranked = {name: sorted((brute_force.edits(name, other), key) for key, other in companies) for name in names}
+    best = [(name, key, rank, edits) for name in names for rank, (edits, key) in enumerate(ranked[name][:k], 1)]
+    return [row for row in best if row[-1] <= 2]
+
+
+def both_sides(spark, names, companies):
+    register = frame(spark, companies, "company_id bigint, name_clean string")
+    return materialize(frame(spark, zip(names), "name_clean string")), materialize(register)
+
+
+@pytest.mark.parametrize("ending", ["", " holding"])
+def test_the_closest_are_among_the_contenders_of_short_blocks(spark, ending):
+    names, others = (sorted({text + ending for text in random_texts("abcdef", 150, 4, n) if text}) for n in (1, 2))
+    companies = [(number * 37 % 151, name) for number, name in enumerate(others)]
+    sides = both_sides(spark, names, companies)
+    found = contenders(*sides, k=2, max_edits=2, crowded=3).select("name_clean", "candidate_company_id")
+    assert {row[:2] for row in closest(names, companies, 2)} <= set(rows_of(found))
+
+
+def test_many_names_of_two_characters_are_not_all_paired(spark):
+    def spelled(number):
+        return chr(0x4E00 + number % 5003) + chr(0x4E00 + number * number % 4999)
+
+    names, companies = [spelled(n) for n in range(15_000, 45_000)], [(n, spelled(n)) for n in range(30_000)]
+    sides = both_sides(spark, names, companies)
+    assert contenders(*sides, k=25, max_edits=2).count() < 100 * len(names)
+    found = closest_by_edits(*sides, k=25)
+    assert_rows(found.where(found.name_clean.isin(names[::5000])), closest(names[::5000], companies, 25))
