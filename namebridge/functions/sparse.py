@@ -100,7 +100,7 @@ class FullSearch:
                 best = scores.reshape(high - low, -1, strata).max(axis=1)
                 needed = np.maximum(needed, np.partition(best, -k)[:, -k])
             found = np.flatnonzero(scores > np.maximum(needed - MARGIN, 0)[:, None])
-            yield _ranked(low + found // width, found % width, scores.ravel()[found], floors, k)
+            yield ranked(low + found // width, found % width, scores.ravel()[found], floors, k)
 
 
 @dataclass
@@ -166,7 +166,7 @@ class PrefixSearch(FullSearch):
             rows, companies = _unpack(pairs)
             hopeful = gathered >= (1 - self.LEFT_OUT) * floors[rows] - MARGIN
             rows, companies = rows[hopeful], companies[hopeful]
-            yield _ranked(rows, companies, self._dot(names.take(own), rows, companies), floors, k)
+            yield ranked(rows, companies, self._dot(names.take(own), rows, companies), floors, k)
 
     def _dot(self, names: Vectors, rows: np.ndarray, companies: np.ndarray) -> np.ndarray:
         """Score pairs in full, by looking up each of the company's grams among the name's."""
@@ -178,6 +178,11 @@ class PrefixSearch(FullSearch):
         return np.bincount(np.repeat(np.arange(len(rows)), sizes), products, len(rows))
 
 
+def search_method(k: int | None, floor: float) -> type[FullSearch]:
+    """Return the faster search for a request. Both give the same hits."""
+    return PrefixSearch if floor >= HIGH_FLOOR or k == 1 else FullSearch
+
+
 def in_batches(found: Iterator[Hits], rows: int = 10_000) -> Iterator[Hits]:
     """Join small runs of hits into batches that are worth sending back to Spark."""
     waiting, count = [], 0
@@ -191,9 +196,7 @@ def in_batches(found: Iterator[Hits], rows: int = 10_000) -> Iterator[Hits]:
         yield Hits(*map(np.concatenate, zip(*waiting)))
 
 
-def _ranked(
-    names: np.ndarray, companies: np.ndarray, scores: np.ndarray, floors: np.ndarray, k: int | None
-) -> Hits:
+def ranked(names: np.ndarray, companies: np.ndarray, scores: np.ndarray, floors: np.ndarray, k: int | None) -> Hits:
     """Rank pairs per name by rounded score, ties to the earlier company."""
     scores = np.round(scores, DECIMALS)
     order = np.lexsort((companies, -scores, names))

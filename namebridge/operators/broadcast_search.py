@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from namebridge.functions.sparse import HIGH_FLOOR, FullSearch, PrefixSearch, Vectors, in_batches
+from namebridge.functions.sparse import FullSearch, Vectors, in_batches, search_method
 from namebridge.operators.tfidf import GramSettings
 from namebridge.plans.joins import Measured, broadcast_limit
 from namebridge.plans.parallel import task_count, together
@@ -36,7 +36,7 @@ class BroadcastSearch:
 
     def nearest(self, names: DataFrame, key: str, k: int | None, floor: float) -> DataFrame:
         """Return the ``key`` of each row of ``names`` with the companies that are nearest to its ``name_clean``."""
-        method = PrefixSearch if floor >= HIGH_FLOOR or k == 1 else FullSearch
+        method = search_method(k, floor)
         if method not in self._sent:
             self._sent[method] = self._send(method)
         sent = self._sent[method]

@@ -1,4 +1,7 @@
-"""The similarity join for an index of any size: names and companies meet through the grams they share.
+"""The similarity join for an index of any size: it stays distributed, and only the best pairs leave a task.
+
+Up to a few million companies it is cheapest to let all shards of the index stream past the names, as ``sweep`` does.
+Of a larger register only that many are swept, and names meet the others through the grams they share.
 
 Order all grams from rare to common, and call the length of a vector from some gram on its *tail* there. A
 pair's similarity is at most the product of its two tails at the first gram that it shares (Bayardo, Ma and
@@ -7,7 +10,7 @@ of a gram are cut into *cells* by their tail, and a name visits only the cells t
 needs. Most companies of a common gram such as 'hold' have a short tail there, and are never looked at.
 
 What a name needs is learned in passes. Its k-th best similarity among any companies is a floor for its k-th
-best among all. A few thousand companies give a first floor, and the most promising cells a better one, which
+best among all. The sweep gives a first floor, and the most promising cells a better one, which
 rules out most of the others. The last pass visits every cell that is not ruled out, so the result is exact.
 
 Cells are split and packed into blocks of even size, and each block is searched in one task that returns
@@ -16,7 +19,6 @@ apart from those results.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -27,18 +29,14 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from namebridge.functions.sparse import HIGH_FLOOR, MARGIN, PROMISING, FullSearch, Vectors, in_batches
-from namebridge.operators.tfidf import GramSettings, unit_vectors
+from namebridge.operators.sweep import HITS, HITS_SCHEMA, build_shards, sweep
+from namebridge.operators.tfidf import GramSettings, gram_counts, unit_vectors
 from namebridge.plans.joins import Measured, measure
 from namebridge.plans.parallel import task_count
-from namebridge.plans.staging import materialize, write_and_read
-
-# Only companies with at most this many grams are scouted, which bounds their broadcast to 32 MB.
-SCOUTED_GRAMS = 200
+from namebridge.plans.staging import write_and_read
 
-HITS_SCHEMA = "id bigint, candidate_company_id bigint, candidate_rank int, tfidf_similarity double"
-HITS = pa.schema(
-    {"id": "int64", "candidate_company_id": "int64", "candidate_rank": "int32", "tfidf_similarity": "double"}
-)
+# Fewer names than this are not worth a copy of the shards.
+MIN_BLOCK = 1_000
 
 
 @dataclass
@@ -46,7 +44,9 @@ class ShuffleSearch:
     """Searches company vectors that stay distributed. The sizes affect the work, never the result.
 
     Attributes:
-        scouted: Companies that give the names their first floor.
+        shard_postings: Postings in one shard, on average.
+        swept_shards: The most shards that every name is compared with.
+        sweep_names: Names that one task holds while shards stream past, on average.
         cell_size: A gram gets one cell per this many companies, up to ``max_cells``.
         block_companies: Companies that one task searches at a time, on average.
         block_names: Names that one task searches for at a time, on average.
@@ -55,7 +55,9 @@ class ShuffleSearch:
     vocabulary: Measured
     vectors: Measured
     grams: GramSettings
-    scouted: int = 10_000
+    shard_postings: int = 1_500_000
+    swept_shards: int = 200
+    sweep_names: int = 50_000
     cell_size: int = 64
     max_cells: int = 64
     block_companies: int = 1_000
@@ -63,13 +65,16 @@ class ShuffleSearch:
 
     def nearest(self, names: DataFrame, key: str, k: int | None, floor: float) -> DataFrame:
         """Return the ``key`` of each row of ``names`` with the companies that are nearest to its ``name_clean``."""
-        names = materialize(names.withColumn("id", F.monotonically_increasing_id()))
+        numbered = measure(names.withColumn("id", F.monotonically_increasing_id()))
+        names = numbered.frame
+        if self._shard_count <= self.swept_shards:
+            return names.select(key, "id").join(self._sweep(numbered, k, floor), "id").drop("id")
         vectors = self._pack(unit_vectors(names, "id", self.vocabulary, self.grams))
         vectors = vectors.withColumn("floor", F.lit(float(floor)))
         if k is None or floor >= HIGH_FLOOR:
             best = _rank(self._search(vectors, floor, math.inf, k), k)
         else:
-            best = self._scout(vectors, k)
+            best = self._sweep(numbered, k, floor)
             for level, ceiling in ((PROMISING, math.inf), (floor, PROMISING)):
                 best = write_and_read(best)
                 kth = best.where(f"candidate_rank = {k}").select("id", "tfidf_similarity")
@@ -79,8 +84,21 @@ class ShuffleSearch:
 
     @cached_property
     def _codes(self) -> Measured:
-        """The vocabulary, with a number for each gram."""
-        return measure(self.vocabulary.frame.selectExpr("gram", "df", "monotonically_increasing_id() AS code"))
+        """The vocabulary, with a number for each gram that rises from rare to common."""
+        code = "shiftleft(bigint(8 * log2(df)), 54) + monotonically_increasing_id() AS code"
+        return measure(self.vocabulary.frame.selectExpr("*", code))
+
+    @property
+    def _shard_count(self) -> int:
+        return 1 + self.vectors.rows // self.shard_postings
+
+    @cached_property
+    def _shards(self) -> DataFrame:
+        """The shards that are swept, stored once for all searches and batches."""
+        count = min(self._shard_count, self.swept_shards)
+        entries = self.vectors.frame.selectExpr("*", f"int(pmod(xxhash64(company_id), {self._shard_count})) AS shard")
+        coded = self._codes.join_to(entries.where(f"shard < {count}"), "gram")
+        return write_and_read(build_shards(coded.select("shard", "company_id", "code", "weight"), count))
 
     @cached_property
     def _companies(self) -> DataFrame:
@@ -109,17 +127,17 @@ class ShuffleSearch:
             .select("id", "entries.code", "entries.df", "entries.weight", "entries.tail")
         )
 
-    def _scout(self, names: DataFrame, k: int) -> DataFrame:
-        """Search a fixed number of companies of bounded size; any will do."""
-        few = self._companies.where(f"size(code) <= {SCOUTED_GRAMS}").limit(self.scouted)
-        sent = names.sparkSession.sparkContext.broadcast(few.select("id", "code", "weight").toArrow())
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _search_block(pa.table(batch), sent.value, k).to_batches()
-
-        tasks = task_count(names)
-        return names.select("id", "floor", "code", "weight").repartition(tasks, "id").mapInArrow(search, HITS_SCHEMA)
+    def _sweep(self, names: Measured, k: int | None, floor: float) -> DataFrame:
+        vectors = (
+            self._codes.join_to(gram_counts(names.frame, "id", self.grams), "gram")
+            .withColumn("weight", F.expr("tf * idf"))
+            .groupBy("id")
+            .agg(F.expr("collect_list(struct(code, weight)) AS entries"), F.expr("sqrt(sum(weight * weight)) AS norm"))
+            .selectExpr("id", "entries.code", "transform(entries.weight, weight -> weight / norm) AS weight")
+        )
+        busy_tasks = min(task_count(names.frame), 1 + names.rows // MIN_BLOCK)
+        blocks = max(math.ceil(names.rows / self.sweep_names), busy_tasks)
+        return sweep(vectors, blocks, self._shards, k, floor)
 
     def _search(self, names: DataFrame, level: float, ceiling: float, k: int | None) -> DataFrame:
         """Search the cells whose bound for a name lies from ``level`` up to ``ceiling``, and reaches its floor."""

@@ -1,0 +1,79 @@
+"""Search an index that is too large to broadcast, by letting its shards stream past blocks of names.
+
+A shard is the postings of some thirty thousand companies, stored once as one row of flat arrays. A task holds one block
+of names with their best companies so far, and one shard at a time. What the earlier shards gave is the floor for the
+next, and only the final candidates leave the task. Each name is shuffled once, and nothing passes the driver.
+"""
+
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from namebridge.functions.sparse import Hits, Vectors, ranked, search_method
+
+SHARD_ARRAYS = {"company_ids": np.int64, "codes": np.int64, "rows": np.int32, "grams": np.int32, "weights": np.float64}
+HITS_SCHEMA = "id bigint, candidate_company_id bigint, candidate_rank int, tfidf_similarity double"
+HITS = pa.schema(
+    {"id": "int64", "candidate_company_id": "int64", "candidate_rank": "int32", "tfidf_similarity": "double"}
+)
+
+
+def build_shards(entries: DataFrame, shards: int) -> DataFrame:
+    """Pack the ``company_id``, ``code`` and ``weight`` entries of each ``shard`` into one row."""
+    schema = ", ".join(f"{name} binary" for name in SHARD_ARRAYS)
+    return entries.repartitionById(shards, "shard").groupBy("shard").applyInArrow(_shard, schema)
+
+
+def sweep(names: DataFrame, blocks: int, shards: DataFrame, k: int | None, floor: float) -> DataFrame:
+    """Return the ranked best companies of all shards for each vector, given as ``id``, ``code`` and ``weight``."""
+    dealt = names.selectExpr("id", "code", "weight", f"int(pmod(xxhash64(id), {blocks})) AS block")
+    copies = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return (
+        dealt.unionByName(copies, allowMissingColumns=True)
+        .repartitionById(blocks, "block")
+        .sortWithinPartitions(F.isnull("id"))
+        .mapInArrow(partial(_search_block, k, floor), HITS_SCHEMA)
+    )
+
+
+def _shard(entries: pa.Table) -> pa.Table:
+    company_ids, codes = entries["company_id"].unique().sort(), entries["code"].unique().sort()
+    rows, grams = pc.index_in(entries["company_id"], company_ids), pc.index_in(entries["code"], codes)
+    postings = Vectors(rows.to_numpy(), grams.to_numpy(), entries["weight"].to_numpy()).ordered_by(grams.to_numpy())
+    arrays = company_ids.to_numpy(), codes.to_numpy(), *postings
+    return pa.table({name: [values.tobytes()] for name, values in zip(SHARD_ARRAYS, arrays)})
+
+
+def _search_block(k: int | None, floor: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, best = [], None
+    for batch in batches:
+        # Taking the names copies them, so that they do not keep the batch's shards in memory.
+        held.append(batch.select(["id", "code", "weight"]).take(pc.indices_nonzero(batch["id"].is_valid())))
+        for shard in batch.select(list(SHARD_ARRAYS)).drop_null().to_struct_array():
+            arrays = {name: np.frombuffer(shard[name].as_buffer(), kind) for name, kind in SHARD_ARRAYS.items()}
+            best = _improved(best, pa.Table.from_batches(held), arrays, k, floor)
+    if best:
+        ids = pa.Table.from_batches(held)["id"].take(best.names)
+        yield from pa.table([ids, *best[1:]], schema=HITS).to_batches(100_000)
+
+
+def _improved(best: Hits | None, names: pa.Table, shard: dict, k: int | None, floor: float) -> Hits | None:
+    """Merge one shard's companies into the best so far."""
+    floors = np.full(len(names), float(floor))
+    if best:
+        floors[best.names[best.ranks == k]] = best.similarities[best.ranks == k]
+    grams = pc.index_in(pc.list_flatten(names["code"]), pa.array(shard["codes"])).fill_null(-1).to_numpy()
+    rows = np.repeat(np.arange(len(names)), pc.list_value_length(names["code"]).to_numpy())
+    vectors = Vectors(rows, grams, pc.list_flatten(names["weight"]).to_numpy()).take(grams >= 0)
+    search = search_method(k, floor).over(Vectors(shard["rows"], shard["grams"], shard["weights"]))
+    ids = shard["company_ids"]
+    found = [hits._replace(companies=ids[hits.companies]) for hits in search.search(vectors, floors, k)]
+    if not found:
+        return best
+    rows, companies, _, similarities = map(np.concatenate, zip(*found, *filter(None, [best])))
+    return ranked(rows, companies, similarities, floors, k)

@@ -58,11 +58,17 @@ def test_broadcast_search(spark, index, register, k, floor):
 
 @pytest.mark.parametrize("k, floor", REQUESTS)
 def test_shuffle_search_with_cells_split_on_both_sides(spark, index, register, k, floor):
-    small_blocks = {"scouted": 30, "cell_size": 8, "block_companies": 20, "block_names": 40}
+    small_blocks = {"shard_postings": 500, "swept_shards": 1, "cell_size": 8, "block_companies": 20, "block_names": 40}
     search = ShuffleSearch(index.vocabulary, index.vectors, index.grams, **small_blocks)
     assert_rows(search.nearest(names_frame(spark, NAMES), "name_clean", k, floor), expected(register, k, floor))
 
 
+@pytest.mark.parametrize("k, floor", REQUESTS)
+def test_sweep_over_several_shards_and_blocks(spark, index, register, k, floor):
+    search = ShuffleSearch(index.vocabulary, index.vectors, index.grams, shard_postings=1500, sweep_names=50)
+    assert_rows(search.nearest(names_frame(spark, NAMES), "name_clean", k, floor), expected(register, k, floor))
+
+
 def test_an_index_beyond_the_limit_is_not_broadcast(index, without_broadcasts):
     assert not BroadcastSearch.can_hold(index.vocabulary, index.vectors)
 
