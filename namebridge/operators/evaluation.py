@@ -9,7 +9,7 @@ from namebridge.operators.candidates import LABELLED_COLUMNS, candidate_lists, r
 from namebridge.operators.index import CANDIDATES, BlockingIndex
 from namebridge.operators.register import NO_MATCH
 from namebridge.plans.joins import salted_join
-from namebridge.plans.parallel import task_count
+from namebridge.plans.parallel import merge_group
 from namebridge.plans.staging import materialize
 
 # Scores are compared at nine decimals, and sorted in buckets of at most 2 ** 16 such values.
@@ -75,8 +75,10 @@ def sampled_recall(
 ) -> DataFrame:
     """Estimate recall from ``size`` matchable records, drawn uniformly by a seeded hash of their ids."""
     matchable = with_true_company(labelled.selectExpr(*LABELLED_COLUMNS), index).where("matchable")
-    shuffled = matchable.coalesce(task_count(labelled)).orderBy(F.xxhash64("train_index", F.lit(seed)), "train_index")
-    sample = index.clean(shuffled.limit(size))
+    order = F.xxhash64("train_index", F.lit(seed)), "train_index"
+    place = F.row_number().over(Window.partitionBy("_group").orderBy(*order))
+    leaders = matchable.select("*", merge_group()).withColumn("_place", place).where(F.col("_place") <= size)
+    sample = index.clean(leaders.orderBy(*order).limit(size).select(matchable.columns))
     population = matchable.count()
     return (
         record_candidates(sample, index, k)
@@ -90,12 +92,13 @@ def blocking_misses(outcomes: DataFrame, index: BlockingIndex) -> DataFrame:
     """Return the matchable records whose true company is no candidate, with their similarity and the cause."""
     missed = outcomes.where("matchable AND true_rank IS NULL")
     missed = materialize(missed.withColumn("pair", F.concat_ws(" ", "true_company_id", "name_clean")))
-    pairs = materialize(missed.select("pair", "name_clean", "true_company_id").distinct())
-    true_weights = index.vectors.frame.selectExpr("company_id AS true_company_id", "gram", "weight AS true_weight")
+    pairs = materialize(missed.select("pair", "name_clean", "g_name_clean").distinct())
+    # Weighing the company's name anew for each pair avoids a join on a company that is misspelt in very many ways.
+    true_names = pairs.selectExpr("pair", "g_name_clean AS name_clean")
+    true_weights = index.vectorize(true_names, "pair").withColumnRenamed("weight", "true_weight")
     similarities = (
         index.vectorize(pairs, "pair")
-        .join(pairs, "pair")
-        .join(true_weights.hint("merge"), ["true_company_id", "gram"], "left")
+        .join(true_weights.hint("merge"), ["pair", "gram"], "left")
         .groupBy("pair")
         .agg(F.expr("round(coalesce(sum(weight * true_weight), 0D), 9) AS similarity"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from namebridge.functions.cleaning import LEGAL_FORMS, normalize, words
 from namebridge.plans.ordering import first_rows
-from namebridge.plans.parallel import task_count
+from namebridge.plans.parallel import merge_group
 from namebridge.plans.staging import materialize
 
 FORMS = ("raw", "clean")
@@ -184,8 +184,7 @@ def sketch_profile(rows: DataFrame, by: str) -> DataFrame:
         return f"hll_sketch_estimate(hll_sketch_agg(if({column} {condition}, xxhash64({column}), NULL), 14))"
 
     return (
-        rows.coalesce(task_count(rows))
-        .groupBy(by)
+        rows.groupBy(by)
         .agg(
             F.expr("count(*) AS row_count"),
             F.expr(distinct("name", "IS NOT NULL")).alias("distinct_raw"),
@@ -202,11 +201,16 @@ def dominant_names(rows: DataFrame, share: float = 0.002) -> DataFrame:
 
     All of them are reported, and none that holds less than half that share.
     """
-    # The sketch miscounts by at most 3.5 / tracked of the rows, which is under a quarter of the share.
-    most, tracked = math.ceil(2 / share), math.ceil(16 / share)
+    # A sketch miscounts by at most 3.5 / tracked of its rows, and leaves out only names with under 1 / most of them.
+    # Together that is less than a quarter of the share, so the groups' estimates can simply be added.
+    most, tracked = math.ceil(8 / share), math.ceil(32 / share)
+    sketches = F.expr(f"approx_top_k(name_clean, {most}, {tracked}) AS top"), F.expr("count(*) AS rows")
     return (
-        rows.coalesce(task_count(rows))
-        .selectExpr(f"approx_top_k(name_clean, {most}, {tracked}) AS top", "count(*) AS total_rows")
+        rows.groupBy(merge_group())
+        .agg(*sketches)
+        .selectExpr("top", "sum(rows) OVER () AS total_rows")
         .selectExpr("inline(top) AS (name_clean, estimated_rows)", "total_rows")
+        .groupBy("name_clean")
+        .agg(F.expr("sum(estimated_rows) AS estimated_rows"), F.expr("max(total_rows) AS total_rows"))
         .where(f"name_clean != '' AND estimated_rows >= {0.75 * share} * total_rows")
     )

@@ -120,10 +120,7 @@ def _index_and_outcomes(inputs: Inputs, cleaning: Cleaning = Cleaning()) -> tupl
 def _recall_by_cleaning(inputs: Inputs, variants: dict[str, Cleaning]) -> DataFrame:
     def recall(variant: str) -> DataFrame:
         index, outcomes = _index_and_outcomes(inputs, variants[variant])
-        return evaluation.blocking_recall(outcomes).selectExpr(
-            f"'{variant}' AS variant", f"{
-                index.companies.rows
-            }L AS valid_companies", "matchable", "pairs", "found", "recall"
-        )
+        labels = f"'{variant}' AS variant", f"{index.companies.rows}L AS valid_companies"
+        return evaluation.blocking_recall(outcomes).selectExpr(*labels, "matchable", "pairs", "found", "recall")
 
     return reduce(DataFrame.union, map_together(inputs.spark, recall, variants))
