@@ -79,8 +79,19 @@ class BlockingIndex:
     ) -> "BlockingIndex":
         """Fit an index straight into storage. Its three tables replace those under ``path`` together."""
         with Versions(register.sparkSession, path).publish() as version:
-            index = cls.fit(register, cleaning, grams, lambda name, build: version.write_table(name, build()))
-            version.manifest.update(index._settings())
+            return cls.build_in(version, register, cleaning, grams)
+
+    @classmethod
+    def build_in(
+        cls,
+        version: Version,
+        register: DataFrame,
+        cleaning: Cleaning = Cleaning(),
+        grams: GramSettings = GramSettings(),
+    ) -> "BlockingIndex":
+        """Fit an index straight into a version that is being published."""
+        index = cls.fit(register, cleaning, grams, lambda name, build: version.write_table(name, build()))
+        version.manifest.update(index._settings())
         return index
 
     @classmethod

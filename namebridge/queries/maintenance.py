@@ -21,7 +21,7 @@ def apply_company_changes(spark: SparkSession, data_dir: str, work_dir: str | No
     inputs = Inputs(spark, data_dir)
     register = MergedTable(spark, f"{work_folder(spark, work_dir)}/company_states", changes.latest_state)
     register.create(lambda: changes.initial_states(inputs.table("companies")))
-    register.merge(changes.changed_states(inputs.table("company_changes")), compact=True)
+    register.merge(changes.changed_states(inputs.table("company_changes")))
     return changes.living(register.read())
 
 

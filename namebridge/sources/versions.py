@@ -10,14 +10,17 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import chain
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from namebridge.plans.joins import Measured, measure
 from namebridge.plans.staging import write_and_read
 
 MANIFEST = "_manifest.json"
+POINTER = "_newest"
 VERSION_NAME = re.compile(r"v(\d{10})-[0-9a-f]{8}")
 
 
@@ -56,8 +59,8 @@ class Versions:
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def latest(self) -> Version | None:
-        """Return the newest complete version, if there is one."""
-        for name in self._newest_first():
+        """Return the newest complete version, if there is one. Versions are only listed if the pointer is of no use."""
+        for name in chain(self._pointed_at(), self._newest_first()):
             manifest = self._hadoop_path(f"{self.path}/{name}/{MANIFEST}")
             if self._files.exists(manifest):
                 return Version(self.spark, f"{self.path}/{name}", json.loads(self._read(manifest)))
@@ -72,15 +75,26 @@ class Versions:
     @contextmanager
     def publish(self) -> Iterator[Version]:
         """Hand out a new version to fill. It becomes the current one when the block ends without error."""
-        newest = next(self._newest_first(), None)
-        number = int(VERSION_NAME.fullmatch(newest)[1]) + 1 if newest else 1
+        newest = self.latest()
+        number = int(VERSION_NAME.fullmatch(newest.name)[1]) + 1 if newest else 1
         version = Version(self.spark, f"{self.path}/v{number:010d}-{uuid4().hex[:8]}")
         yield version
         draft = self._hadoop_path(f"{version.path}/{MANIFEST}.draft")
         self._write(draft, json.dumps(version.manifest, indent=2).encode())
+        # The pointer moves first, so it never names a complete version that is not the newest.
+        self._write(self._hadoop_path(f"{self.path}/{POINTER}"), version.name.encode())
         if not self._files.rename(draft, self._hadoop_path(f"{version.path}/{MANIFEST}")):
             raise OSError(f"Could not publish {version.path}.")
 
+    def _pointed_at(self) -> list[str]:
+        """Return the name in the pointer file, unless that is missing or being written."""
+        pointer = self._hadoop_path(f"{self.path}/{POINTER}")
+        try:
+            name = self._read(pointer).decode() if self._files.exists(pointer) else ""
+        except Py4JJavaError:
+            return []
+        return [name] if VERSION_NAME.fullmatch(name) else []
+
     def _newest_first(self) -> Iterator[str]:
         """Yield the names of all versions, complete or not. Hadoop sorts the matches of a pattern by name."""
         entries = self._files.globStatus(self._hadoop_path(f"{self.path}/v*")) or ()
@@ -97,7 +111,7 @@ class Versions:
             stream.close()
 
     def _write(self, path, content: bytes) -> None:
-        stream = self._files.create(path, False)
+        stream = self._files.create(path)
         try:
             stream.write(content)
         finally:

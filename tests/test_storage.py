@@ -8,7 +8,8 @@ from namebridge.sources import merged_table
 from namebridge.sources.merged_table import MergedTable, keep_latest
 from namebridge.sources.stages import Stages, fingerprint
 from namebridge.sources.versions import Version, Versions
-from tests.helpers import assert_equals_sql, assert_rows, frame, rows_of
+from tests.helpers import assert_equals_sql, assert_rows, frame, rows_of, write_tables
+from tests.odd_rows import NOON
 
 REGISTER = "company_id bigint, name string"
 STATES = "key bigint, time bigint, value string"
@@ -43,6 +44,22 @@ def test_a_stop_midway_leaves_the_earlier_index_and_a_rerun_replaces_it(spark, t
     assert_rows(first.vectors.frame, [(1, " a ", 1.0), (2, " a ", 1.0)])
 
 
+def test_the_newest_version_is_found_without_a_listing_and_despite_a_bad_pointer(spark, tmp_path, monkeypatch):
+    versions = Versions(spark, str(tmp_path))
+
+    def never_listed(self):
+        yield pytest.fail("The versions were listed.")
+
+    for number in range(50):
+        with versions.publish() as version:
+            version.manifest["number"] = number
+        monkeypatch.setattr(Versions, "_newest_first", never_listed)
+    assert versions.current().manifest == {"number": 49}
+    monkeypatch.undo()
+    (tmp_path / "_newest").write_text("v0000000051-0123abcd")
+    assert versions.current().manifest == {"number": 49}
+
+
 def test_a_half_written_stage_counts_as_missing(spark, tmp_path):
     stages = Stages(spark, str(tmp_path)).given("inputs")
 
@@ -97,6 +114,14 @@ def test_running_an_update_again_changes_nothing(spark, data_dir, tmp_path, job,
     assert_equals_sql(job(spark, data_dir, str(tmp_path)), sql, data_dir)
 
 
+def test_a_small_merge_leaves_the_stored_register_untouched(spark, tmp_path):
+    companies = [(number, "Zelmor") for number in range(100)]
+    folder = write_tables(tmp_path, companies=companies, company_changes=[(1, 5, "delete", None, NOON)])
+    assert maintenance.apply_company_changes(spark, folder, folder).count() == 99
+    parts = Versions(spark, f"{folder}/company_states").current().manifest["parts"]
+    assert [part["rows"] for part in parts] == [100, 1]
+
+
 def test_the_best_threshold_is_saved_in_the_configured_folder(spark, data_dir, tmp_path):
     configured = spark.newSession()
     configured.conf.set("spark.namebridge.workDir", str(tmp_path))
