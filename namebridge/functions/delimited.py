@@ -16,14 +16,18 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^|\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:\|{_FIELD})*+"
 
 
+def without_byte_order_mark(text: Column | str) -> Column:
+    return F.regexp_replace(text, r"\A\ufeff", "")
+
+
 def split_records(text: Column | str) -> Column:
-    """Split a file at line ends outside quotes, without its byte order mark and its empty lines."""
-    return F.regexp_extract_all(F.regexp_replace(text, r"\A\ufeff", ""), F.lit(_RECORD), 0)
+    """Split text at line ends outside quotes, leaving out its empty lines."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def ends_inside_quotes(line: Column | str) -> Column:
     """Tell whether a line that starts a record leaves a quoted field open, so that the record goes on."""
-    return F.rlike(line, F.lit(rf'\A(?:{_FIELD}\|)*+"{_QUOTED_TEXT}\z'))
+    return F.contains(line, F.lit('"')) & F.rlike(line, F.lit(rf'\A(?:{_FIELD}[|\r])*+"{_QUOTED_TEXT}\z'))
 
 
 def split_fields(record: Column | str) -> Column:
@@ -35,7 +39,7 @@ def unquote(field: Column) -> Column:
     """Return the text of a field. Anything after its closing quote is kept as it stands."""
     quoted = rf'\A"({_QUOTED_TEXT})"?'
     inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
-    return F.concat(inside, F.regexp_replace(field, quoted, ""))
+    return F.when(field.startswith('"'), F.concat(inside, F.regexp_replace(field, quoted, ""))).otherwise(field)
 
 
 def to_key(text: Column | str) -> Column:

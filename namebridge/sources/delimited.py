@@ -1,10 +1,15 @@
 """Pipe-delimited UTF-8 files with a header."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namebridge.functions.delimited import MISSING_NAMES, ends_inside_quotes, to_key, to_name
-from namebridge.sources.tables import read_parquet, require_columns
+from namebridge.functions.delimited import MISSING_NAMES, split_fields, to_key, to_name, unquote
+from namebridge.plans.joins import Measured, measure
+from namebridge.plans.staging import write_and_read
+from namebridge.sources.records import read_records
+from namebridge.sources.tables import read_parquet, small_table
 
 # Quotes are doubled, backslashes and white space are data, and null is an empty field.
 DIALECT = {
@@ -16,27 +21,88 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+FAULTS = {
+    "empty": "is empty, and so lacks the column(s) {columns}",
+    "unclosed_quote": "opens a quote in record {record} that is never closed",
+    "missing_column": "lacks the column(s) {columns}, or one of them, in its header",
+    "too_many_fields": "has more fields in record {record} than in its header",
+    "bad_key": "has no key in record {record}, or an id that is not an integer",
+}
+
 
-def write_delimited(frame: DataFrame, path: str, *partition_by: str) -> None:
+def write_delimited(frame: DataFrame, path: str) -> None:
     """Write a table to a new folder, as files that each have the header."""
-    frame.write.options(**DIALECT).partitionBy(*partition_by).csv(path)
+    frame.write.options(**DIALECT).csv(path)
+
+
+@dataclass(frozen=True)
+class DelimitedFiles:
+    """Files that were parsed once, by all tasks. Each is loaded whole or not at all.
+
+    Attributes:
+        paths: Every ``file``.
+        parsed: Every record with its ``file``, ``place``, ``fault`` and ``typed`` values; a header has no values.
+        faults: The decisive ``fault`` of each file that has one, and its ``fault_place``.
+    """
+
+    paths: DataFrame
+    parsed: DataFrame
+    faults: Measured
+
+    @classmethod
+    def parse(
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: dict[str, str],
+        missing: tuple[str, ...] = MISSING_NAMES,
+        decimal_ids: bool = False,
+    ) -> "DelimitedFiles":
+        """Parse a file, or all files under a folder, finding the columns of ``schema`` by each file's own header.
+
+        The first column is the key, which every record must have. The texts in ``missing`` load as null. With
+        ``decimal_ids``, 12.0 is read as 12, which is what some tools write in a column that has missing values.
+        """
+        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        records = write_and_read(read_records(text))
+        headers = measure(_headers(records, schema))
+        parsed = write_and_read(_parsed(headers.join_to(records, "file"), schema, missing, decimal_ids))
+        # After an unclosed quote it is unknown where records end, so that fault goes before all others.
+        decisive = F.expr("min(struct(fault != 'unclosed_quote', place, fault)) AS first")
+        faults = parsed.where("fault IS NOT NULL").groupBy("file").agg(decisive)
+        paths = small_table(spark, [{"file": file} for file in text.inputFiles()], "file string")
+        return cls(paths, parsed, measure(faults.selectExpr("file", "first.fault", "first.place AS fault_place")))
+
+    def records(self) -> DataFrame:
+        """Return all records of the sound files, with their ``file``."""
+        records = self.parsed.where("typed IS NOT NULL").select("file", "typed")
+        if self.faults.rows:
+            records = self.faults.join_to(records, "file", "left").where("fault IS NULL")
+        return records.select("file", "typed.*")
+
+    def report(self) -> DataFrame:
+        """Give each ``file`` its ``status``, 'loaded' or a fault, and its ``fault_record_no``, 0 for the header."""
+        counted = (
+            self.faults.join_to(self.parsed.select("file", "place"), "file", "left")
+            .groupBy("file", "fault")
+            .agg(F.expr("count_if(place < fault_place) AS earlier"))
+        )
+        return self.paths.join(counted, "file", "left").selectExpr(
+            "file",
+            "coalesce(fault, if(earlier IS NULL, 'empty', 'loaded')) AS status",
+            "if(fault IS NULL, NULL, earlier) AS fault_record_no",
+        )
 
 
 def read_delimited(
     spark: SparkSession, path: str, schema: dict[str, str], missing: tuple[str, ...] = MISSING_NAMES
 ) -> DataFrame:
-    """Read the columns of ``schema`` by their header names, from a file or a folder of like files.
-
-    The texts in ``missing`` load as null. A missing column is refused at once. Files whose headers differ, and
-    ids that are no integers, fail the job that reads them rather than turning into wrong or null values.
-
-    Spark cannot split a file that has line ends inside quotes, so a first scan looks for one. Without any, even a
-    single huge file is read by all tasks; with one, each file goes to one task.
-    """
-    multi_line = not spark.read.text(path).where(ends_inside_quotes("value")).isEmpty()
-    fields = spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
-    require_columns(fields.columns, schema, path)
-    return fields.select(*(_typed(column, kind, missing).alias(column) for column, kind in schema.items()))
+    """Read the columns of ``schema`` from a file or a folder of files, refusing all if any is malformed."""
+    files = DelimitedFiles.parse(spark, path, schema, missing, decimal_ids=True)
+    if refused := files.report().where("status != 'loaded'").orderBy("file").first():
+        fault = FAULTS[refused.status].format(columns=", ".join(schema), record=refused.fault_record_no)
+        raise ValueError(f"{refused.file} {fault}.")
+    return files.records().select(*schema)
 
 
 def read_input(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFrame:
@@ -45,11 +111,32 @@ def read_input(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFr
     return read(spark, path, schema)
 
 
-def _typed(column: str, kind: str, missing: tuple[str, ...]) -> Column:
-    text = to_name(F.col(column), missing)
-    if kind != "bigint":
-        return text.cast(kind)
-    refusal = F.raise_error(F.concat(F.lit(f"{column} is not an integer: "), text))
-    # Tools such as pandas write 12.0 for 12 in a column that has missing values.
-    whole = F.regexp_replace(text, r"\.0+\z", "")
-    return F.when(text.isNotNull(), F.coalesce(to_key(whole), refusal))
+def _headers(records: DataFrame, schema: dict[str, str]) -> DataFrame:
+    """Return where each file's header is, its ``width``, and each column's position from 1, or 0 if it lacks it."""
+    firsts = records.groupBy("file").agg(F.min(F.struct("place", "record")).alias("first"))
+    names = F.transform(split_fields("first.record"), unquote)
+    positions = F.array(*(F.array_position(names, column).cast("int") for column in schema)).alias("positions")
+    return firsts.select("file", F.expr("first.place AS header"), F.size(names).alias("width"), positions)
+
+
+def _parsed(records: DataFrame, schema: dict[str, str], missing: tuple[str, ...], decimal_ids: bool) -> DataFrame:
+    def typed(text: Column, kind: str) -> Column:
+        if kind != "bigint":
+            return text.cast(kind)
+        return to_key(F.regexp_replace(text, r"\.0+\z", "") if decimal_ids else text)
+
+    fields = (F.get("fields", F.col("positions")[number] - 1) for number in range(len(schema)))
+    texts = (to_name(unquote(field), missing).alias(column) for field, column in zip(fields, schema))
+    values = (typed(F.col("texts")[column], kind).alias(column) for column, kind in schema.items())
+    unreadable = " OR ".join(f"texts.{column} IS NOT NULL AND typed.{column} IS NULL" for column in schema)
+    fault = f"""
+        CASE WHEN unclosed THEN 'unclosed_quote'
+             WHEN place = header THEN if(array_contains(positions, 0), 'missing_column', NULL)
+             WHEN size(fields) > width THEN 'too_many_fields'
+             WHEN typed.{next(iter(schema))} IS NULL OR {unreadable} THEN 'bad_key' END AS fault"""
+    return (
+        records.withColumn("fields", split_fields("record"))
+        .withColumn("texts", F.struct(*texts))
+        .withColumn("typed", F.struct(*values))
+        .selectExpr("file", "place", fault, "if(place = header, NULL, typed) AS typed")
+    )

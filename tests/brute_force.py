@@ -201,3 +201,13 @@ def parse_file(text: str | None) -> list[tuple]:
         else:
             parsed.append((number, key, None if name in MISSING_NAMES else name, "bad_key" if key is None else "ok"))
     return parsed
+
+
+def load_file(text: str) -> tuple:
+    """Return a file's status, the number of its faulty record, its loaded records and the length of their names."""
+    records, parsed = split_file(text), parse_file(text)
+    # Only inside quotes does a further line not make a further record.
+    faults = [("unclosed_quote", len(records) - 1)] * (len(split_file(text + "\nx")) == len(records))
+    faults += {"empty": [("empty", None)], "rejected": [("missing_column", 0)], "accepted": []}[check_header(text)[0]]
+    faults += [(status, number) for number, _, _, status in parsed if status != "ok"]
+    return (*faults[0], 0, 0) if faults else ("loaded", None, len(parsed), sum(len(row[2] or "") for row in parsed))

@@ -9,7 +9,7 @@ from namebridge.functions.delimited import MISSING_NAMES
 from namebridge.operators.deliveries import check_headers, parse_records
 from namebridge.queries import files, linking, profiling
 from namebridge.sources import link_files
-from namebridge.sources.delimited import read_delimited, write_delimited
+from namebridge.sources.delimited import DelimitedFiles, read_delimited, write_delimited
 from namebridge.sources.tables import read_table
 from namebridge.sources.versions import Versions
 from tests import brute_force
@@ -49,13 +49,40 @@ def test_a_source_table_without_a_required_column_is_refused(spark, tmp_path):
 
 
 def test_whole_ids_may_be_written_as_decimals(spark, tmp_path):
-    path = text_file(tmp_path / "source.csv", "test_index|name\n9007199254740993.0|x\n-1.0|y\n|z\n")
-    assert_rows(read_delimited(spark, path, SOURCE), [(2**53 + 1, "x"), (-1, "y"), (None, "z")])
-
-
-def test_an_id_that_is_no_integer_is_refused(spark, tmp_path):
-    with pytest.raises(Exception, match="test_index is not an integer: 1.5"):
-        read_delimited(spark, text_file(tmp_path / "source.csv", "test_index|name\n1.5|x\n"), SOURCE).collect()
+    path = text_file(tmp_path / "source.csv", "test_index|name\n9007199254740993.0|x\n-1.0|y\n")
+    assert_rows(read_delimited(spark, path, SOURCE), [(2**53 + 1, "x"), (-1, "y")])
+
+
+@pytest.mark.parametrize(
+    "record, reason",
+    [
+        ("1.5|x", "record 2, or an id that is not an integer"),
+        ("|x", "no key in record 2"),
+        ("2|Alpha|Beta Holding", "more fields in record 2"),
+        ('2|"Alpha', "quote in record 2 that is never closed"),
+    ],
+)
+def test_a_malformed_record_refuses_its_file(spark, tmp_path, record, reason):
+    with pytest.raises(ValueError, match=reason):
+        read_delimited(spark, text_file(tmp_path / "source.csv", f"test_index|name\n1|a\n{record}\n3|b\n"), SOURCE)
+
+
+def test_files_on_disk_load_whole_or_not_at_all_wherever_they_are_split(spark, tmp_path):
+    tiny_splits = spark.newSession()
+    tiny_splits.conf.set("spark.sql.files.maxPartitionBytes", "9")
+    tiny_splits.conf.set("spark.sql.files.maxPartitionNum", "8")
+    pieces = [*'"|\n\ra', '""', '\n7|"', '"\r\n8|', '\n9|"b\n\nc"', "\r1|x"]
+    headers = ["", "test_index|name\n", '\ufeff"test_index"|name|"x\ny"']
+    texts = [header + body for header in headers for body in random_texts(pieces, 100, longest=5)]
+    (tmp_path / "in box").mkdir()
+    for number, text in enumerate(texts):
+        text_file(tmp_path / "in box" / str(number), text)
+    report = rows_of(files.load_source_files(tiny_splits, f"{tmp_path}/in box", f"{tmp_path}/work"))
+    expected = [(number, *brute_force.load_file(text)) for number, text in enumerate(texts)]
+    assert_rows([(int(Path(file).name), *rest) for file, *rest in report], expected)
+    assert len({row[1] for row in expected}) == 6
+    stored = Versions(spark, f"{tmp_path}/work/source_files").current()
+    assert stored.table("quarantine").rows == sum(row[1] != "loaded" for row in expected)
 
 
 @pytest.mark.parametrize("line_ends", ["\r\n", "\r", ""])
@@ -66,20 +93,21 @@ def test_any_name_survives_writing_and_reading(spark, tmp_path, line_ends):
     assert_rows(read_delimited(spark, f"{tmp_path}/out", SOURCE), expected)
 
 
-def test_a_large_file_without_quoted_line_ends_is_split(spark, tmp_path):
+@pytest.mark.parametrize("name", ['a|"b"', 'a\r\n"b"\n'])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, name):
     small_splits = spark.newSession()
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    path = text_file(tmp_path / "source.csv", "test_index|name\n" + "".join(f'{n}|"a|""b"""\n' for n in range(500)))
-    records = read_delimited(small_splits, path, SOURCE)
-    assert records.rdd.getNumPartitions() > 1
-    assert_rows(records, [(n, 'a|"b"') for n in range(500)])
+    quoted = name.replace('"', '""')
+    path = text_file(tmp_path / "source.csv", "test_index|name\n" + "".join(f'{n}|"{quoted}"\n' for n in range(500)))
+    read = DelimitedFiles.parse(small_splits, path, SOURCE)
+    assert read.parsed.select("place.split").distinct().count() > 2
+    assert_rows(read.records().drop("file"), [(n, name) for n in range(500)])
 
 
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     text_file(tmp_path / "a.csv", "test_index|name\n1|2\n")
     text_file(tmp_path / "b.csv", "name|test_index\n3|4\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_delimited(spark, str(tmp_path), SOURCE).collect()
+    assert_rows(read_delimited(spark, str(tmp_path), SOURCE), [(1, "2"), (4, "3")])
 
 
 def test_the_register_can_be_profiled_from_a_file(spark, data_dir, tmp_path):
@@ -141,11 +169,27 @@ def test_ordered_links_make_one_text_across_files_and_splits(spark, tmp_path):
 def test_a_rerun_replaces_the_link_file(spark, tmp_path):
     for company_id in (7, -1):
         link_files.write_links(frame(spark, [(1, company_id)], LINKS), str(tmp_path))
-    assert joined_files(link_files.current_links(spark, str(tmp_path))) == "test_index|company_id\n1|-1\n"
+    assert joined_files(link_files.current_links(str(tmp_path))) == "test_index|company_id\n1|-1\n"
 
 
 def test_each_delivery_gets_its_own_link_file(spark, tmp_path):
     links = frame(spark, [(1, 6, -1), (1, 5, 70), (2, 5, 80)], f"file_id bigint, {LINKS}")
-    folder = link_files.write_links_per_delivery(links, str(tmp_path))
+    folder = link_files.write_links_per_delivery(links, spark.range(1, 4).toDF("file_id"), str(tmp_path))
     assert joined_files(f"{folder}/file_id=1") == "test_index|company_id\n5|70\n6|-1\n"
     assert joined_files(f"{folder}/file_id=2") == "test_index|company_id\n5|80\n"
+    assert joined_files(f"{folder}/file_id=3") == "test_index|company_id\n"
+
+
+def test_every_file_of_a_large_delivery_has_the_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(link_files, "LINKS_PER_FILE", 10)
+    links = frame(spark, [(0, key, -1) for key in range(100)], f"file_id bigint, {LINKS}")
+    folder = link_files.write_links_per_delivery(links, spark.range(1).toDF("file_id"), str(tmp_path))
+    texts = [path.read_text().splitlines() for path in Path(folder).glob("*/part-*")]
+    assert [lines[0] for lines in texts] == ["test_index|company_id"] * 10
+    assert sorted(line for lines in texts for line in lines[1:]) == sorted(f"{key}|-1" for key in range(100))
+
+
+def test_a_link_without_a_key_is_never_written(spark, tmp_path):
+    with pytest.raises(Exception, match="lacks its test_index"):
+        link_files.write_ordered_links(frame(spark, [(1, 11), (None, 22)], LINKS), str(tmp_path))
+    assert not Path(link_files.current_links(str(tmp_path))).exists()
