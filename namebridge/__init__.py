@@ -12,9 +12,10 @@ from namebridge.operators.decisions import SimilarityLinker
 from namebridge.operators.index import BlockingIndex
 from namebridge.operators.register import NO_MATCH
 from namebridge.operators.tfidf import GramSettings
-from namebridge.operators.tuning import QUICK_SEARCH, RandomSearch
+from namebridge.operators.tuning import FULL_SEARCH, QUICK_SEARCH, RandomSearch
 
 __all__ = [
+    "FULL_SEARCH",
     "NO_MATCH",
     "QUICK_SEARCH",
     "BlockingIndex",

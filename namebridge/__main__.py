@@ -5,6 +5,7 @@ import json
 from collections.abc import Callable
 from dataclasses import asdict, replace
 from importlib import import_module
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from namebridge.linker import Linker, LinkerModel
 from namebridge.operators.costs import Costs
 from namebridge.operators.index import CANDIDATES
 from namebridge.operators.profiling import profile_register
-from namebridge.operators.tuning import QUICK_SEARCH, RandomSearch
+from namebridge.operators.tuning import FULL_SEARCH, QUICK_SEARCH
 from namebridge.plans.parallel import spread
 from namebridge.session import get_session
 from namebridge.sources.delimited import read_input
@@ -21,7 +22,7 @@ from namebridge.sources.link_files import write_ordered_links
 from namebridge.sources.tables import schema_of
 from namebridge.sources.versions import Versions
 
-SEARCHES = {"quick": QUICK_SEARCH, "full": RandomSearch()}
+SEARCHES = {"full": FULL_SEARCH, "quick": QUICK_SEARCH}
 
 
 def train(spark: SparkSession, options: argparse.Namespace) -> dict:
@@ -52,9 +53,11 @@ def profile(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Run one of the ready-made jobs, and publish its result as a Parquet table."""
+    saves = "work_dir" in signature(options.job).parameters
+    kept = {"work_dir": options.work_dir or f"{options.output}/work"} if saves else {}
     with Versions(spark, options.output).publish() as version:
-        result = version.write_table("result", options.job(spark, options.data))
-    return {"result": f"{version.path}/result", "rows": result.rows}
+        result = version.write_table("result", options.job(spark, options.data, **kept))
+    return {"result": f"{version.path}/result", "rows": result.rows, **kept}
 
 
 def find_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -85,14 +88,16 @@ def parse(arguments: list[str] | None) -> argparse.Namespace:
         return added
 
     training = add(train, "companies", "labelled", "model")
-    training.add_argument("--search", choices=SEARCHES, default="quick", help="grid of tree settings")
-    training.add_argument("--settings", type=int, help="settings to try (default: 2 quick, 100 full)")
+    training.add_argument("--search", choices=SEARCHES, default="full", help="grid of tree settings")
+    training.add_argument("--settings", type=int, help="settings to try (default: 100 full, 2 quick)")
     training.add_argument("--candidates", type=int, default=CANDIDATES, help="companies to score per name")
     training.add_argument("--wrong-link-cost", type=int, default=Costs.wrong_link, help="in missed links")
     training.add_argument("--transliterate", action="store_true", help="match names across scripts")
     add(link, "source", "model", "output")
     add(profile, "companies")
-    add(run, "data", "output").add_argument("job", type=find_job, help="module and name, as in recall.blocking_misses")
+    running = add(run, "data", "output")
+    running.add_argument("job", type=find_job, help="module and name, as in recall.blocking_misses")
+    running.add_argument("--work-dir", help="folder for what the job saves and loads (default: OUTPUT/work)")
     return parser.parse_args(arguments)
 
 

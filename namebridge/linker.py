@@ -109,7 +109,11 @@ class Linker:
 
 
 class TrainingRun:
-    """One run of training. It makes each stage only if no complete one from the same inputs is saved already."""
+    """One run of training. It makes each stage only if no complete one from the same inputs is saved already.
+
+    Attributes:
+        pairing: The place for what follows from the training pairs, such as the trials of a search.
+    """
 
     def __init__(self, linker: Linker, register: DataFrame, labelled: DataFrame, path: str):
         require_columns(register.columns, SCHEMAS["companies"], "The register")
@@ -123,14 +127,14 @@ class TrainingRun:
 
         register_print, labelled_print = map_together(self.spark, fingerprint, [self.register, self.labelled])
         self._indexing = self.stages.given(register_print, linker.cleaning, linker.grams)
-        self._pairing = self._indexing.given(labelled_print, linker.candidates)
-        self._fitting = self._pairing.given(linker.trees, linker.seed)
+        self.pairing = self._indexing.given(labelled_print, linker.candidates)
+        self._fitting = self.pairing.given(linker.trees, linker.seed)
 
     def prepare(self) -> tuple[BlockingIndex, Measured]:
         """Run the stages up to the features, and return the index and the training matrix."""
         linker = self.linker
         index = BlockingIndex.fit(self.register, linker.cleaning, linker.grams, self._indexing.table)
-        return index, self._pairing.table(
+        return index, self.pairing.table(
             "features", lambda: training_matrix(labelled_records(self.labelled, index), index, linker.candidates)
         )
 
@@ -149,7 +153,7 @@ class TrainingRun:
         """Save the classifier together with the probabilities that it gives the training pairs."""
         examples, settings = Examples.of(matrix), self.linker.trees
         if isinstance(settings, RandomSearch):
-            trials = settings.by_auc(examples)
+            trials = settings.by_auc(examples, self.pairing)
             settings, stage.manifest["trials"] = trials.best, trials.rows()
         classifier = PairClassifier.fit(examples, settings, seed=self.linker.seed)
         scored = classifier.score(matrix.frame).select(*PAIR_KEY, *BY_PROBABILITY, "match")

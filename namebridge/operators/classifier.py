@@ -1,16 +1,15 @@
 """The boosted-tree classifier that gives a candidate pair its match probability."""
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namebridge.operators.features import FEATURES
 from namebridge.plans.joins import Measured
-from namebridge.plans.parallel import most_tasks
 from namebridge.plans.staging import materialize
 from namebridge.sources.versions import Version
 
@@ -59,7 +58,7 @@ class Examples:
 
     @classmethod
     def of(cls, matrix: Measured) -> "Examples":
-        tasks = min(most_tasks(matrix.frame.sparkSession), 1 + matrix.rows // PAIRS_PER_TASK)
+        tasks = 1 + matrix.rows // PAIRS_PER_TASK
         arranged = matrix.frame.repartition(tasks, "train_index").sortWithinPartitions(*PAIR_KEY)
         return cls(materialize(arranged), matrix.rows)
 
@@ -104,8 +103,15 @@ class PairClassifier:
             seed=seed,
         )
         model = trees.fit(pairs.select(_assemble(features).alias("_features"), "match", weight))
-        model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol("_probability")
-        return cls(model, settings, features)
+        return cls(_for_scoring(model), settings, features)
+
+    def first_trees(self, count: int) -> "PairClassifier":
+        """Return the classifier that a fit would have given had it stopped after ``count`` trees."""
+        jvm, whole, count = SparkSession.active()._jvm, self.model._java_obj, min(count, self.settings.trees)
+        trees, weights = (jvm.java.util.Arrays.copyOf(part, count) for part in (whole.trees(), whole.treeWeights()))
+        shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(whole.uid(), trees, weights)
+        model = _for_scoring(GBTClassificationModel(shorter))
+        return PairClassifier(model, replace(self.settings, trees=count), self.features)
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``match_prob`` to pairs that have the features."""
@@ -126,5 +132,10 @@ class PairClassifier:
         return cls(model, TreeSettings(**version.manifest["trees"]), tuple(version.manifest["features"]))
 
 
+def _for_scoring(model: GBTClassificationModel) -> GBTClassificationModel:
+    model.setRawPredictionCol("").setPredictionCol("")
+    return model.setFeaturesCol("_features").setProbabilityCol("_probability")
+
+
 def _assemble(features: tuple[str, ...]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(features)})"))

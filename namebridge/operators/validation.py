@@ -4,15 +4,17 @@ Records are split by a seeded hash of their id. That is repeatable, blind to lab
 keeps the pairs of a record together.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namebridge.operators.classifier import SEED, Examples, PairClassifier, TreeSettings
+from namebridge.operators.classifier import PAIR_KEY, SEED, Examples, PairClassifier, TreeSettings
+from namebridge.operators.costs import cheapest, cost_at, cost_curve
 from namebridge.operators.decisions import BY_PROBABILITY, best_candidate
 from namebridge.operators.evaluation import roc_auc
 from namebridge.plans.parallel import map_together
+from namebridge.plans.staging import materialize
 
 FOLDS = 3
 
@@ -28,18 +30,31 @@ def in_validation(share: float, seed: int = SEED) -> Column:
     return fold_of_record(resolution, seed) < share * resolution
 
 
-def score_out_of_fold(
-    examples: Examples, settings: TreeSettings = TreeSettings(), folds: int = FOLDS, seed: int = SEED
-) -> DataFrame:
-    """Give the training pairs their ``fold``, and their ``match_prob`` from trees fitted on the other folds."""
+def score_fold(examples: Examples, settings: TreeSettings, fold: int, folds: int, seed: int) -> DataFrame:
+    """Give the pairs of one fold their ``match_prob`` from trees fitted on the other folds."""
     own_fold = fold_of_record(folds, seed)
+    classifier = PairClassifier.fit(examples.where(own_fold != fold), settings, seed=seed)
+    return classifier.score(examples.pairs.where(own_fold == fold))
 
-    def score(fold: int) -> DataFrame:
-        classifier = PairClassifier.fit(examples.where(own_fold != fold), settings, seed=seed)
-        return classifier.score(examples.pairs.where(own_fold == fold))
 
+def score_out_of_fold(
+    examples: Examples, settings: TreeSettings = TreeSettings(), folds: int = FOLDS, seed: int = SEED
+) -> DataFrame:
+    """Give all training pairs their ``fold``, and their ``match_prob`` from trees fitted on the other folds."""
+    score = partial(score_fold, examples, settings, folds=folds, seed=seed)
     scored = map_together(examples.pairs.sparkSession, score, range(folds))
-    return reduce(DataFrame.union, scored).withColumn("fold", own_fold)
+    return reduce(DataFrame.union, scored).withColumn("fold", fold_of_record(folds, seed))
+
+
+def assess_held_out(classifier: PairClassifier, pairs: DataFrame, records: DataFrame, held_out: Column) -> dict:
+    """Return the ROC-AUC on both sides of a split, and the errors on held-out records at their cheapest threshold."""
+    columns = *PAIR_KEY, *BY_PROBABILITY, "match", held_out.alias("held_out")
+    scored = materialize(classifier.score(pairs).select(*columns))
+    aucs = dict(roc_auc(scored, "match_prob", ["held_out"]).select("held_out", "roc_auc").collect())
+    best = materialize(most_probable(records.where(held_out), scored.where("held_out")))
+    errors = cost_at(best, "match_prob", cheapest(cost_curve(best, "match_prob")).first().threshold).first()
+    total = errors.fp + errors.fn + errors.tp + errors.tn
+    return {"train_auc": aucs.get(False), "validation_auc": aucs.get(True), "records": total, **errors.asDict()}
 
 
 def auc_without_each(classifier: PairClassifier, pairs: DataFrame) -> dict[str | None, float | None]:

@@ -1,9 +1,10 @@
 """Train, tune and assess the classifier.
 
-The jobs default to few small trees and a search of two settings, so that they finish in moments. Pass
-``RandomSearch()`` for the full search of 100 settings, or larger ``TreeSettings``.
+Jobs that search try 100 large settings unless they are given another ``search``. That takes many hours, so every trial
+is saved in the ``work_dir``, and a job that is started again goes on from there.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,9 @@ from namebridge.operators.decisions import BY_SIMILARITY, best_candidate, decide
 from namebridge.operators.evaluation import calibration
 from namebridge.operators.features import COSTLY_FEATURES
 from namebridge.operators.index import BlockingIndex
-from namebridge.operators.tuning import QUICK_SEARCH, RandomSearch
+from namebridge.operators.tuning import FULL_SEARCH, RandomSearch, Trials
 from namebridge.operators.validation import (
+    assess_held_out,
     auc_without_each,
     fold_of_record,
     in_validation,
@@ -26,24 +28,31 @@ from namebridge.operators.validation import (
     score_out_of_fold,
 )
 from namebridge.plans.joins import measure
+from namebridge.plans.parallel import map_together
 from namebridge.plans.staging import materialize
 from namebridge.queries.inputs import Inputs, work_folder
+from namebridge.sources.stages import Stages
 from namebridge.sources.tables import small_table
 from namebridge.sources.versions import Versions
 
 VALIDATION_SHARE = 0.2
 SETTING_COLUMNS = (
-    "setting_no int, match_weight double, max_depth int, learning_rate double, trees int, "
+    "match_weight double, max_depth int, learning_rate double, trees int, "
     "min_leaf_weight double, row_share double, feature_share double, min_split_gain double"
 )
 COST_COLUMNS = "threshold double, cost bigint, fp bigint, fn bigint, tp bigint"
 
+LARGE_TREES = TreeSettings(
+    max_depth=8, learning_rate=0.1, trees=200, min_leaf_weight=1.0, row_share=0.8, feature_share=0.8
+)
+TREE_COUNTS = (5, 10, 25, 50, 100, 200)
+
 
 def train_linker(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    search: RandomSearch = QUICK_SEARCH,
+    search: RandomSearch = FULL_SEARCH,
     companies_file: str | None = None,
     labelled_file: str | None = None,
 ) -> DataFrame:
@@ -58,22 +67,24 @@ def train_linker(
     return small_table(spark, [asdict(model.report)], schema)
 
 
-def saved_linker(inputs: Inputs, folder: str) -> LinkerModel:
+def saved_linker(inputs: Inputs, folder: str, search: RandomSearch) -> LinkerModel:
     """Load the linker that ``train_linker`` saved in a folder, training one first if there is none."""
     path = f"{folder}/linker"
     if Versions(inputs.spark, path).latest() is None:
-        _training_run(inputs, path).finish()
+        _training_run(inputs, path, search).finish()
     return LinkerModel.load(inputs.spark, path)
 
 
-def resume_training(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def resume_training(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, search: RandomSearch = FULL_SEARCH
+) -> DataFrame:
     """Stop a training run once its features are saved, start it again, and report which stages were reused.
 
     One row per saved stage. A stage is reused only if it is complete and its inputs and settings are the same.
     """
     inputs, path = Inputs(spark, data_dir), f"{work_folder(spark, work_dir)}/linker"
-    _training_run(inputs, path).prepare()
-    restarted = _training_run(inputs, path)
+    _training_run(inputs, path, search).prepare()
+    restarted = _training_run(inputs, path, search)
     restarted.finish()
     return small_table(spark, restarted.stages.log, "stage string, row_count bigint, reused boolean")
 
@@ -86,7 +97,7 @@ def score_pairs(
     One row per pair, with ``match`` and ``match_prob``. The trees have seen these pairs.
     """
     _, _, examples = _training_data(spark, data_dir)
-    versions = _save(spark, PairClassifier.fit(examples, settings), work_dir)
+    versions = _save(spark, PairClassifier.fit(examples, settings), f"{work_folder(spark, work_dir)}/classifier")
     return PairClassifier.read_from(versions.current()).score(examples.pairs).select(*PAIR_KEY, "match", "match_prob")
 
 
@@ -114,27 +125,64 @@ def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSetting
 
 
 def search_hyperparameters(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, search: RandomSearch = QUICK_SEARCH
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, search: RandomSearch = FULL_SEARCH
 ) -> DataFrame:
     """Compare random tree settings by cross-validated ROC-AUC, then refit and save the best on all pairs.
 
     One row per setting, with its ``mean_auc`` over three folds; ``is_best`` marks the winner.
     """
-    _, _, examples = _training_data(spark, data_dir)
-    trials = search.by_auc(examples)
-    _save(spark, PairClassifier.fit(examples, trials.best), work_dir)
-    return small_table(spark, trials.rows(), f"{SETTING_COLUMNS}, mean_auc double, is_best boolean")
+    trials = _search_and_refit(Inputs(spark, data_dir), work_folder(spark, work_dir), search)
+    return small_table(spark, trials.rows(), f"setting_no int, {SETTING_COLUMNS}, mean_auc double, is_best boolean")
+
+
+def resume_search(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, search: RandomSearch = FULL_SEARCH
+) -> DataFrame:
+    """Stop a search after half of its trials, start it again, and report every trial as it is stored.
+
+    One row per setting and ``fold``, with that fold's ``roc_auc``. A trial is ``reused`` if the restart found it saved.
+    """
+    inputs, folder, planned = Inputs(spark, data_dir), work_folder(spark, work_dir), search.trials()
+    search.run_trials(*_saved_examples(inputs, folder, search), planned[: len(planned) // 2])
+    rows = [setting | fold for setting in _search_and_refit(inputs, folder, search).rows() for fold in setting["folds"]]
+    results = "pairs bigint, matches bigint, roc_auc double, reused boolean, is_best boolean"
+    return small_table(spark, rows, f"setting_no int, fold int, {SETTING_COLUMNS}, {results}")
 
 
-def cost_driven_search(spark: SparkSession, data_dir: str, search: RandomSearch = QUICK_SEARCH) -> DataFrame:
+def cost_driven_search(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, search: RandomSearch = FULL_SEARCH
+) -> DataFrame:
     """Compare random tree settings by what counts in the end: the cost of linking unseen records.
 
     One row per setting, with its cheapest threshold and the errors there; ``is_best`` marks the winner.
     """
+    inputs = Inputs(spark, data_dir)
+    examples, saved = _saved_examples(inputs, work_folder(spark, work_dir), search)
+    count = inputs.labelled().count()
+    rows = [row | {"records": count} for row in search.by_cost(examples, inputs.labelled(), saved).rows()]
+    schema = f"setting_no int, {SETTING_COLUMNS}, records bigint, {COST_COLUMNS}, is_best boolean"
+    return small_table(spark, rows, schema)
+
+
+def tree_count_curve(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = LARGE_TREES, counts: Sequence[int] = TREE_COUNTS
+) -> DataFrame:
+    """Fit one large classifier on four fifths of the records, and show what its later trees still add.
+
+    One row per number of first ``trees``, with the ROC-AUC on both sides of the split, and the errors on the
+    held-out records at their cheapest threshold.
+    """
     _, records, examples = _training_data(spark, data_dir)
-    count = records.count()
-    rows = [row | {"records": count} for row in search.by_cost(examples, records).rows()]
-    return small_table(spark, rows, f"{SETTING_COLUMNS}, records bigint, {COST_COLUMNS}, is_best boolean")
+    held_out = in_validation(VALIDATION_SHARE)
+    classifier = PairClassifier.fit(examples.where(~held_out), settings)
+
+    def assess(shortened: PairClassifier) -> dict:
+        return {"trees": shortened.settings.trees, **assess_held_out(shortened, examples.pairs, records, held_out)}
+
+    sizes = sorted({min(count, settings.trees) for count in counts})
+    rows = map_together(spark, assess, map(classifier.first_trees, sizes))
+    schema = f"trees int, train_auc double, validation_auc double, records bigint, {COST_COLUMNS}, tn bigint"
+    return small_table(spark, rows, schema)
 
 
 def model_cost_curve(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
@@ -155,14 +203,15 @@ def holdout_threshold_links(
 ) -> DataFrame:
     """Tune the threshold on a fifth of the records that the trees never saw, save that linker, and link all.
 
-    One row per labelled record. Those with ``split`` 'validation' show what to expect of new records.
+    One row per labelled record. Those with ``split`` 'validation' show what to expect of new records. The linker
+    goes to ``work_dir``/holdout_linker, where it does not replace one that was trained on all records.
     """
     index, records, examples = _training_data(spark, data_dir)
     held_out = in_validation(VALIDATION_SHARE)
     classifier = PairClassifier.fit(examples.where(~held_out), settings)
     best = materialize(most_probable(records, classifier.score(examples.pairs)))
     threshold = cheapest(cost_curve(best.where(held_out), "match_prob")).first().threshold
-    LinkerModel(index, classifier, threshold).save(f"{work_folder(spark, work_dir)}/linker")
+    LinkerModel(index, classifier, threshold).save(f"{work_folder(spark, work_dir)}/holdout_linker")
     return decide(best, "match_prob", threshold).select(
         "train_index",
         "true_company_id",
@@ -208,12 +257,25 @@ def _training_data(spark: SparkSession, data_dir: str) -> tuple[BlockingIndex, D
     return index, records, Examples.of(measure(training_matrix(records, index)))
 
 
-def _training_run(inputs: Inputs, path: str) -> TrainingRun:
-    return TrainingRun(Linker(trees=QUICK_SEARCH), inputs.companies(), inputs.table("labelled_names"), path)
+def _training_run(inputs: Inputs, path: str, search: RandomSearch) -> TrainingRun:
+    return TrainingRun(Linker(trees=search), inputs.companies(), inputs.table("labelled_names"), path)
+
+
+def _saved_examples(inputs: Inputs, folder: str, search: RandomSearch) -> tuple[Examples, Stages]:
+    """Return the training pairs and the place of their trials, both shared with ``train_linker`` in that folder."""
+    run = _training_run(inputs, f"{folder}/linker", search)
+    return Examples.of(run.prepare()[1]), run.pairing
+
+
+def _search_and_refit(inputs: Inputs, folder: str, search: RandomSearch) -> Trials:
+    examples, saved = _saved_examples(inputs, folder, search)
+    trials = search.by_auc(examples, saved)
+    _save(inputs.spark, PairClassifier.fit(examples, trials.best), f"{folder}/tuned_classifier")
+    return trials
 
 
-def _save(spark: SparkSession, classifier: PairClassifier, work_dir: str | None) -> Versions:
-    versions = Versions(spark, f"{work_folder(spark, work_dir)}/classifier")
+def _save(spark: SparkSession, classifier: PairClassifier, path: str) -> Versions:
+    versions = Versions(spark, path)
     with versions.publish() as version:
         classifier.write_to(version)
     return versions

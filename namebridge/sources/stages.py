@@ -36,15 +36,24 @@ class Stages:
 
     def run(self, name: str, produce: Callable[[Version], object]) -> Version:
         """Return a saved stage, or have ``produce`` write it. It must hold a table of the same name."""
-        key = hashlib.sha256(repr(self.dependencies).encode()).hexdigest()[:24]
-        versions = Versions(self.spark, f"{self.path}/{name}/{key}")
-        version = saved = versions.latest()
-        if saved is None:
-            with versions.publish() as version:
-                produce(version)
-        self.log.append({"stage": name, "row_count": version.manifest["tables"][name]["rows"], "reused": bool(saved)})
+        version, reused = self._version(name, produce)
+        self.log.append({"stage": name, "row_count": version.manifest["tables"][name]["rows"], "reused": reused})
         return version
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> Measured:
         """Return the saved table of a stage, building it only if there is none."""
         return self.run(name, lambda version: version.write_table(name, build())).table(name)
+
+    def row(self, name: str, build: Callable[[], DataFrame]) -> dict:
+        """Return a saved row of figures and whether it was ``reused``, building it only if there is none."""
+        version, reused = self._version(name, lambda new: new.manifest.update(build().first().asDict()))
+        return version.manifest | {"reused": reused}
+
+    def _version(self, name: str, produce: Callable[[Version], object]) -> tuple[Version, bool]:
+        key = hashlib.sha256(repr(self.dependencies).encode()).hexdigest()[:24]
+        versions = Versions(self.spark, f"{self.path}/{name}/{key}")
+        if saved := versions.latest():
+            return saved, True
+        with versions.publish() as version:
+            produce(version)
+        return version, False

@@ -1,20 +1,27 @@
 """The classifier and its validation, assessed on records that it never saw."""
 
+from dataclasses import replace
+from inspect import signature
+from statistics import fmean
+
 import pytest
 
+from namebridge.__main__ import parse
 from namebridge.linker import LinkerModel
 from namebridge.operators.classifier import Examples, PairClassifier, TreeSettings
 from namebridge.operators.features import FEATURES
-from namebridge.operators.tuning import FULL_GRID, RandomSearch
+from namebridge.operators.tuning import FULL_GRID, QUICK_SEARCH, RandomSearch
 from namebridge.operators.validation import score_out_of_fold
 from namebridge.plans.joins import measure
 from namebridge.plans.staging import materialize
-from namebridge.queries import features, thresholds_sql, training
+from namebridge.queries import features, linking, streams, thresholds_sql, training
+from namebridge.sources.stages import Stages
 from namebridge.sources.versions import Versions
 from tests import brute_force
 from tests.helpers import assert_rows, read_rows, rows_of, run_sql, write_tables
 
 STUMPS = TreeSettings(trees=2, max_depth=2, row_share=0.8)
+SMALL = TreeSettings(trees=6, max_depth=5, learning_rate=0.4)
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +56,33 @@ def test_the_layout_of_the_pairs_does_not_matter(pairs):
     assert_rows(one.score(pairs), rows_of(other.score(pairs)), tolerance=0)
 
 
+def test_the_settings_of_the_cluster_do_not_change_the_model(spark):
+    def probabilities(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        values = (f"pmod(xxhash64(id, {seed}), 9973) / 9973 AS {name}" for seed, name in enumerate(FEATURES))
+        numbers = session.range(0, 330_000, 1, partitions)
+        made_up = numbers.selectExpr("id AS train_index", "0 AS candidate_company_id", *values)
+        classifier = PairClassifier.fit(examples(made_up.selectExpr("*", "int(jaccard > len_ratio) AS match")), STUMPS)
+        return rows_of(classifier.score(made_up.where("train_index < 500")).select("train_index", "match_prob"))
+
+    assert_rows(probabilities(2), probabilities(8), tolerance=0)
+
+
+def test_the_first_trees_equal_a_shorter_fit(pairs):
+    longer, shorter = (PairClassifier.fit(examples(pairs), replace(STUMPS, trees=trees)) for trees in (4, 2))
+    assert_rows(longer.first_trees(2).score(pairs), rows_of(shorter.score(pairs)), tolerance=0)
+
+
+def test_a_setting_of_the_full_grid_keeps_learning(spark, data_dir):
+    assert all(getattr(training.LARGE_TREES, name) in values for name, values in FULL_GRID.items())
+    curve = sorted(training.tree_count_curve(spark, data_dir).collect())
+    assert [row.trees for row in curve] == [5, 10, 25, 50, 100, 200]
+    assert all(row.fp + row.fn + row.tp + row.tn == curve[0].records for row in curve)
+    assert all(row.cost == 5 * row.fp + row.fn for row in curve)
+    assert curve[-1].train_auc >= curve[0].train_auc and curve[-1].validation_auc > 0.9
+
+
 def test_a_higher_match_weight_raises_probabilities(pairs):
     classifiers = (
         PairClassifier.fit(examples(pairs), TreeSettings(weight, max_depth=1, trees=1)) for weight in (0.2, 5)
@@ -65,7 +99,7 @@ def test_the_labels_of_a_fold_do_not_affect_its_probabilities(pairs):
 
 
 def test_out_of_fold_links(spark, tables):
-    links = training.out_of_fold_links(spark, tables).collect()
+    links = training.out_of_fold_links(spark, tables, SMALL).collect()
     by_similarity = rows_of(run_sql(thresholds_sql.BEST_CANDIDATES, tables))
     assert sorted(link[:2] for link in links) == sorted(row[:2] for row in by_similarity)
     assert all(0.25 <= sum(link.fold == fold for link in links) / len(links) <= 0.42 for fold in range(3))
@@ -76,7 +110,7 @@ def test_out_of_fold_links(spark, tables):
 
 
 def test_probabilities_mean_something_on_unseen_records(spark, tables, similarity):
-    bins = sorted(training.probability_calibration(spark, tables).collect())
+    bins = sorted(training.probability_calibration(spark, tables, SMALL).collect())
     assert [row.bin for row in bins] == list(range(10))
     assert sum(row.pairs for row in bins) == similarity["positives"] + similarity["negatives"]
     assert sum(row.matches for row in bins) == similarity["positives"]
@@ -85,25 +119,25 @@ def test_probabilities_mean_something_on_unseen_records(spark, tables, similarit
 
 
 def test_the_threshold_is_tuned_on_held_out_records_alone(spark, tables, tmp_path):
-    links = training.holdout_threshold_links(spark, tables, str(tmp_path)).collect()
+    links = training.holdout_threshold_links(spark, tables, str(tmp_path), SMALL).collect()
     held_out = {link.train_index: link for link in links if link.split == "validation"}
     best = [(link.match_prob, link.candidate_company_id, link.true_company_id) for link in held_out.values()]
     threshold = brute_force.cheapest_threshold(best)
     assert 0.15 <= len(held_out) / len(links) <= 0.25
     assert {link.threshold for link in links} == {threshold}
-    assert LinkerModel.load(spark, f"{tmp_path}/linker").threshold == threshold
+    assert LinkerModel.load(spark, f"{tmp_path}/holdout_linker").threshold == threshold
     assert brute_force.cost(best, threshold)[0] <= 0.9 * brute_force.cost(best, 2)[0]
 
     relabelled = [
         (key, name, -1 if key in held_out else label) for key, name, label in read_rows(tables, "labelled_names")
     ]
     folder = write_tables(tmp_path / "relabelled", companies=read_rows(tables, "companies"), labelled_names=relabelled)
-    again = training.holdout_threshold_links(spark, folder).select("train_index", "match_prob")
+    again = training.holdout_threshold_links(spark, folder, settings=SMALL).select("train_index", "match_prob")
     assert_rows(again, [(link.train_index, link.match_prob) for link in links], tolerance=0)
 
 
 def test_the_classifier_is_cheaper_than_similarity(spark, tables):
-    curve = sorted(training.model_cost_curve(spark, tables).collect())
+    curve = sorted(training.model_cost_curve(spark, tables, SMALL).collect())
     baseline = sorted(rows_of(run_sql(thresholds_sql.COST_CURVE, tables)))
     assert [(row.step, row.threshold, row.similarity_cost) for row in curve] == [row[:3] for row in baseline]
     assert all(a.fp >= b.fp and a.tp >= b.tp and a.fn <= b.fn for a, b in zip(curve, curve[1:]))
@@ -128,21 +162,59 @@ def test_the_full_search_draws_100_distinct_settings_repeatably():
         RandomSearch(n=1).draw()
 
 
-def test_search_by_auc_refits_its_winner(spark, tables, tmp_path):
-    trials = training.search_hyperparameters(spark, tables, str(tmp_path)).collect()
-    [best] = [trial for trial in trials if trial.is_best]
-    assert best.mean_auc == max(trial.mean_auc for trial in trials) > 0.95
-    assert Versions(spark, f"{tmp_path}/classifier").current().manifest["trees"].items() <= best.asDict().items()
+def test_every_job_that_searches_defaults_to_the_full_search():
+    jobs = [training.train_linker, training.resume_training, training.search_hyperparameters, training.resume_search]
+    jobs += [training.cost_driven_search, linking.link_records, linking.link_delivered_files]
+    jobs += [streams.stream_link_with_model]
+    assert all(signature(job).parameters["search"].default == RandomSearch(FULL_GRID, n=100) for job in jobs)
+    assert parse(["train", "--companies=a", "--labelled=b", "--model=c"]).search == "full"
 
 
-def test_search_by_cost(spark, tables):
-    labels = [label for _, _, label in read_rows(tables, "labelled_names")]
-    trials = training.cost_driven_search(spark, tables).collect()
+@pytest.fixture(scope="module")
+def search_folder(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("search"))
+
+
+@pytest.fixture(scope="module")
+def first_setting(spark, tables):
+    """The pairs, each scored by the quick search's first setting without its fold."""
+    return score_out_of_fold(examples(features.pair_features(spark, tables)), QUICK_SEARCH.draw()[0]).collect()
+
+
+def test_a_stopped_search_runs_only_its_missing_trials(spark, tables, search_folder, first_setting, monkeypatch):
+    fit, fits = PairClassifier.fit, []
+    monkeypatch.setattr(PairClassifier, "fit", lambda *given, **named: fits.append(1) or fit(*given, **named))
+    trials = sorted(training.resume_search(spark, tables, search_folder, QUICK_SEARCH).collect())
+    assert [trial.reused for trial in trials] == [True] * 3 + [False] * 3 and len(fits) == 6 + 1
+    for trial in trials[:3]:
+        scored = [(pair.match_prob, pair.match) for pair in first_setting if pair.fold == trial.fold]
+        assert (trial.pairs, trial.matches) == (len(scored), sum(match for _, match in scored))
+        assert trial.roc_auc == pytest.approx(brute_force.roc_auc(scored))
+
+    settings = sorted(training.search_hyperparameters(spark, tables, search_folder, QUICK_SEARCH).collect())
+    means = [fmean(trial.roc_auc for trial in folds) for folds in (trials[:3], trials[3:])]
+    [best] = [setting for setting in settings if setting.is_best]
+    assert [setting.mean_auc for setting in settings] == means and best.mean_auc == max(means) > 0.95
+    assert [trial.setting_no for trial in trials if trial.is_best] == [best.setting_no] * 3 and len(fits) == 6 + 2
+    saved = Versions(spark, f"{search_folder}/tuned_classifier").current()
+    assert saved.manifest["trees"].items() <= best.asDict().items()
+
+
+def test_search_by_cost(spark, tables, search_folder, first_setting):
+    labels = {key: label for key, _, label in read_rows(tables, "labelled_names")}
+    trials = sorted(training.cost_driven_search(spark, tables, search_folder, QUICK_SEARCH).collect())
     [best] = [trial for trial in trials if trial.is_best]
     assert all(trial.records == len(labels) and trial.cost == 5 * trial.fp + trial.fn for trial in trials)
-    assert best.cost == min(trial.cost for trial in trials) <= 0.85 * sum(label != -1 for label in labels)
+    assert best.cost == min(trial.cost for trial in trials) <= 0.85 * sum(label != -1 for label in labels.values())
+
+    worst_first = sorted(first_setting, key=lambda pair: (pair.match_prob, pair.tfidf_similarity, -pair[1]))
+    chosen = {pair.train_index: (pair.match_prob, pair.candidate_company_id) for pair in worst_first}
+    links = [(*chosen.get(key, (None, None)), label) for key, label in labels.items()]
+    assert trials[0].threshold == brute_force.cheapest_threshold(links)
+    assert (trials[0].cost, trials[0].fp, trials[0].fn, trials[0].tp) == brute_force.cost(links, trials[0].threshold)
 
 
-def test_without_matches_the_first_setting_wins(pairs):
-    trials = RandomSearch({"max_depth": (1, 2), "trees": (1,)}, n=2).by_auc(examples(pairs.where("match = 0")))
+def test_without_matches_the_first_setting_wins(spark, pairs, tmp_path):
+    search = RandomSearch({"max_depth": (1, 2), "trees": (1,)}, n=2)
+    trials = search.by_auc(examples(pairs.where("match = 0")), Stages(spark, str(tmp_path)))
     assert [(row["mean_auc"], row["is_best"]) for row in trials.rows()] == [(None, True), (None, False)]
