@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namebridge.functions.cleaning import Cleaning, normalize, with_clean_name, without_single_characters, words
-from namebridge.operators import profiling, register
+from namebridge.operators import profiling, register, rewrites
 from namebridge.plans.parallel import spread, together
 from namebridge.plans.staging import materialize
 from namebridge.queries.inputs import Inputs, work_folder
@@ -95,3 +95,13 @@ def conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per name, with its commonest label ``top_company_id``. -1 counts as a label; null does not.
     """
     return register.conflicting_labels(with_clean_name(spread(Inputs(spark, data_dir).table("labelled_names"))))
+
+
+def word_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the abbreviations and misspellings that labelled names use for registered words, to improve cleaning.
+
+    One row per ``written_word`` and ``registered_word``. A rewrite with a high ``confidence``, whose written word is
+    hardly ever ``in_register``, is safe to apply.
+    """
+    inputs = Inputs(spark, data_dir)
+    return rewrites.word_rewrites(with_clean_name(spread(inputs.table("labelled_names"))), inputs.clean_companies())
