@@ -3,9 +3,10 @@
 import math
 from dataclasses import asdict, dataclass, replace
 
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namebridge.operators.features import FEATURES
@@ -107,9 +108,13 @@ class PairClassifier:
 
     def first_trees(self, count: int) -> "PairClassifier":
         """Return the classifier that a fit would have given had it stopped after ``count`` trees."""
-        jvm, whole, count = SparkSession.active()._jvm, self.model._java_obj, min(count, self.settings.trees)
-        trees, weights = (jvm.java.util.Arrays.copyOf(part, count) for part in (whole.trees(), whole.treeWeights()))
-        shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(whole.uid(), trees, weights)
+        gateway, whole, count = SparkContext._gateway, self.model._java_obj, min(count, self.settings.trees)
+        ml = gateway.jvm.org.apache.spark.ml
+        trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
+        weights = gateway.new_array(gateway.jvm.double, count)
+        for source, target in ((whole.trees(), trees), (whole.treeWeights(), weights)):
+            gateway.jvm.System.arraycopy(source, 0, target, 0, count)
+        shorter = ml.classification.GBTClassificationModel(whole.uid(), trees, weights)
         model = _for_scoring(GBTClassificationModel(shorter))
         return PairClassifier(model, replace(self.settings, trees=count), self.features)
 

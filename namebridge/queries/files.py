@@ -68,4 +68,5 @@ def load_source_files(spark: SparkSession, data_dir: str, work_dir: str | None =
         report = version.write_table("files", files.report()).frame
         version.write_table("quarantine", report.where("status != 'loaded'"))
     totals = F.expr("count(*) AS loaded_records"), F.expr("sum(length(name)) AS name_length")
-    return report.join(records.groupBy("file").agg(*totals), "file", "left").fillna(0, ["loaded_records", "name_length"])
+    loaded = records.groupBy("file").agg(*totals)
+    return report.join(loaded, "file", "left").fillna(0, ["loaded_records", "name_length"])
