@@ -33,7 +33,7 @@ from namebridge.operators.sweep import HITS, HITS_SCHEMA, build_shards, sweep
 from namebridge.operators.tfidf import GramSettings, gram_counts, unit_vectors
 from namebridge.plans.joins import Measured, measure
 from namebridge.plans.parallel import task_count
-from namebridge.plans.staging import write_and_read
+from namebridge.plans.staging import new_folder, write_and_read
 
 # Fewer names than this are not worth a copy of the shards.
 MIN_BLOCK = 1_000
@@ -69,7 +69,7 @@ class ShuffleSearch:
         names = numbered.frame
         if self._shard_count <= self.swept_shards:
             return names.select(key, "id").join(self._sweep(numbered, k, floor), "id").drop("id")
-        vectors = self._pack(unit_vectors(names, "id", self.vocabulary, self.grams))
+        vectors = write_and_read(self._packed(unit_vectors(names, "id", self.vocabulary, self.grams)))
         vectors = vectors.withColumn("floor", F.lit(float(floor)))
         if k is None or floor >= HIGH_FLOOR:
             best = _rank(self._search(vectors, floor, math.inf, k), k)
@@ -98,11 +98,12 @@ class ShuffleSearch:
         count = min(self._shard_count, self.swept_shards)
         entries = self.vectors.frame.selectExpr("*", f"int(pmod(xxhash64(company_id), {self._shard_count})) AS shard")
         coded = self._codes.join_to(entries.where(f"shard < {count}"), "gram")
-        return write_and_read(build_shards(coded.select("shard", "company_id", "code", "weight"), count))
+        shards = build_shards(coded.select("shard", "company_id", "code", "weight"), count)
+        return write_and_read(shards, self._lasting())
 
     @cached_property
     def _companies(self) -> DataFrame:
-        return self._pack(self.vectors.frame.withColumnRenamed("company_id", "id"))
+        return write_and_read(self._packed(self.vectors.frame.withColumnRenamed("company_id", "id")), self._lasting())
 
     @cached_property
     def _postings(self) -> DataFrame:
@@ -116,10 +117,14 @@ class ShuffleSearch:
         cells = self._postings.groupBy("code", "cell")
         return measure(cells.agg(F.expr("max(tail) AS longest_tail"), F.expr("count(*) AS companies")))
 
-    def _pack(self, weights: DataFrame) -> DataFrame:
-        """Store one row per vector ``id``, with parallel arrays ``code``, ``df``, ``weight`` and ``tail``."""
+    def _lasting(self) -> str:
+        """Return a path for a table that later searches use too."""
+        return new_folder(self.vectors.frame.sparkSession, "search")
+
+    def _packed(self, weights: DataFrame) -> DataFrame:
+        """Return one row per vector ``id``, with parallel arrays ``code``, ``df``, ``weight`` and ``tail``."""
         commoner = "PARTITION BY id ORDER BY df DESC, code ROWS UNBOUNDED PRECEDING"
-        return write_and_read(
+        return (
             self._codes.join_to(weights, "gram")
             .selectExpr("*", f"sqrt(sum(weight * weight) OVER ({commoner})) AS tail")
             .groupBy("id")

@@ -5,11 +5,14 @@ import re
 import shutil
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SCRATCH_PROPERTY = "namebridge.scratch"
 
 _folder_lock = threading.Lock()
 
@@ -41,6 +44,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the tables that a block writes without naming a path into a new folder, and remove that after the block.
+
+    The threads that the block starts through ``together`` take part. Other threads do not.
+    """
+    context, folder = spark.sparkContext, new_folder(spark, "scratch")
+    outer = context.getLocalProperty(SCRATCH_PROPERTY)
+    context.setLocalProperty(SCRATCH_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(SCRATCH_PROPERTY, outer)
+        location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
+def table_folder(spark: SparkSession) -> str:
+    """Return an unused path for an intermediate table, which lasts as long as the enclosing ``scratch`` block."""
+    return f"{spark.sparkContext.getLocalProperty(SCRATCH_PROPERTY) or shared_folder(spark)}/table-{uuid4().hex}"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, as a reliable checkpoint that keeps its partitions and row order."""
     shared_folder(frame.sparkSession)
@@ -53,6 +78,6 @@ def write_and_read(frame: DataFrame, path: str | None = None) -> DataFrame:
     Unlike a checkpoint, this also resets the size estimates, which explode in loops of self-joins.
     """
     spark = frame.sparkSession
-    path = path or new_folder(spark, "table")
+    path = path or table_folder(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from namebridge.plans.staging import scratch
 from namebridge.sources.merged_table import Fold, MergedTable
 
 
@@ -22,7 +23,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as '1 minute'; without one, stop once all input is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.foreachBatch(self._process_and_tidy).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -44,3 +45,7 @@ class StreamJob(ABC):
 
     def table(self, name: str, fold: Fold | None = None) -> MergedTable:
         return MergedTable(self.spark, f"{self.folder}/{name}", fold)
+
+    def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch(self.spark):
+            self.process(batch, batch_id)

@@ -1,4 +1,5 @@
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -6,8 +7,8 @@ from pyspark.sql import functions as F
 
 from namebridge.plans.joins import measure, salted_join
 from namebridge.plans.ordering import running_total
-from namebridge.plans.parallel import task_count
-from namebridge.plans.staging import materialize, shared_folder
+from namebridge.plans.parallel import task_count, together
+from namebridge.plans.staging import materialize, scratch, shared_folder, write_and_read
 from namebridge.queries import profiling
 from tests.helpers import assert_rows, frame, physical_plan
 
@@ -62,6 +63,16 @@ def test_checkpoints_go_to_the_configured_folder(spark):
     assert "ReliableCheckpointRDD" in stored.rdd.toDebugString().decode()
 
 
+def test_a_scratch_block_removes_its_own_tables_and_no_others(spark, tmp_path):
+    earlier = write_and_read(spark.range(1))
+    with scratch(spark):
+        [passing] = together(spark, lambda: write_and_read(spark.range(2)))
+        named = write_and_read(passing, f"{tmp_path}/named")
+    later = write_and_read(spark.range(3))
+    assert [table.count() for table in (earlier, named, later)] == [1, 2, 3]
+    assert "/scratch-" in passing.inputFiles()[0] and not list(Path(shared_folder(spark)).glob("scratch-*"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_local_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
