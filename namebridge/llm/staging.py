@@ -5,7 +5,7 @@ import pickle
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from namebridge.plans.staging import new_folder
+from namebridge.plans.staging import table_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -17,7 +17,7 @@ def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
     several copies of the corpus. Once the table is written nothing can need them again.
     """
     spark = frame.sparkSession
-    path = path or new_folder(spark, "corpus")
+    path = path or table_folder(spark)
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:

@@ -1,10 +1,9 @@
-from collections import Counter
-
 import pytest
 
 from namebridge.llm import quality
 from tests.helpers import assert_rows, physical_plan, random_texts, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, words_of
+from tests.llm.plain import measurements
 
 CLEAN = words_of(prose(120, seed=1))
 FAILING = {
@@ -22,21 +21,11 @@ FAILING = {
 }
 
 
-def measure(text):
-    words = words_of(text)
-    lines = [line for line in (text or "").split("\n") if words_of(line)]
-    windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
-    seen = Counter(windows)
-    repeated = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
-    symbols = sum(character in "#*$%&|<>" for character in text or "")
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
-
-
 def test_measurements_equal_a_plain_count(spark):
     rows = [*enumerate(random_texts(["a ", "a ", "b ", "\n", "#", "🙂\t", "\r\n"], 300, 90)), *odd_rows()]
     ledger = quality.write_ledger(documents(spark, rows))
     found = ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    assert_rows(found, [(doc_id, *measure(text)) for doc_id, text in rows])
+    assert_rows(found, [(doc_id, *measurements(text)) for doc_id, text in rows])
 
 
 def test_each_rule_sets_its_own_bit(spark):

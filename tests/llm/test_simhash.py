@@ -3,28 +3,12 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from xxhash import xxh64_intdigest
 
 from namebridge.llm.simhash import SimHash, fingerprints
 from namebridge.llm.vantage import build_tree, hamming_links, leaves_near
 from tests.helpers import assert_rows, frame, random_texts, rows_of
-from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, odd_rows, prose, words_of
-
-
-def fingerprint(text):
-    words = words_of(ascii_lower(text))
-    shingles = [" ".join(words[start : start + 4]) for start in range(max(len(words) - 3, bool(words)))]
-    hashes = [xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
-
-def groups_of(nodes, edges):
-    groups = {node: {node} for node in nodes}
-    for one, other in edges:
-        if groups[one] is not groups[other]:
-            merged = groups[one] | groups[other]
-            groups.update(dict.fromkeys(merged, merged))
-    return groups
+from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
+from tests.llm.plain import fingerprint, groups_of
 
 
 def close_pairs(prints, radius):

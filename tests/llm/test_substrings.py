@@ -3,19 +3,7 @@ import pytest
 from namebridge.llm.substrings import SubstringDedup
 from tests.helpers import assert_rows, random_texts, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, words_of
-
-
-def kept_words(rows, length):
-    seen, kept = set(), {}
-    for row in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
-        words, removed = words_of(row[1]), set()
-        for start in range(len(words) - length + 1):
-            window = tuple(words[start : start + length])
-            if window in seen:
-                removed.update(range(start, start + length))
-            seen.add(window)
-        kept[row] = len(removed), " ".join(word for position, word in enumerate(words) if position not in removed)
-    return [(row[0], *kept[row]) for row in rows]
+from tests.llm.plain import kept_words
 
 
 def numbered(first, last):

@@ -21,24 +21,16 @@ from namebridge.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from namebridge.llm.token_files import TokenShard, read_token_files, write_token_files
 from tests.helpers import assert_rows, frame, random_texts, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
+from tests.llm.plain import encode
 
 PIECES = [*" \n\t\r.,'!1aZéΣ語🙂 \u0085 　́\x1f", "  ", "'s", "the", " and", "<|endoftext|>"]
 
 
-@cache
-def tokenizer(name):
-    return Tokenizer.from_file(tokenizer_path(name))
-
-
 @cache
 def encoder(name):
     return Encoder(tokenizer_path(name))
 
 
-def encode(name, text):
-    return tokenizer(name).encode(text or "", add_special_tokens=False)
-
-
 @pytest.mark.parametrize("name", [BYTE_VOCABULARY, WORD_VOCABULARY])
 def test_remembered_words_give_the_ids_and_spans_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(batches, "REMEMBERED_BYTES", 50_000)
