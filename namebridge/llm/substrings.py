@@ -5,8 +5,8 @@
    occurrence of an anchor make up its reach.
 2. Occurrences of an anchor that is found more than once are the seeds. Each is joined to the earliest one, so a
    passage in a million documents gives a million pairs.
-3. A pair is extended word by word in both directions over its reach. Matches that continue each other are chained
-   into maximal repeats.
+3. A pair is extended in both directions: over its whole reach at once if the reaches have the same hash, and else
+   word by word. Matches that continue each other are chained into maximal repeats.
 4. A window that differs from the earliest seed may still equal a later one. These few, at the edges of repeats, are
    compared among themselves by digest, which makes the result exact.
 """
@@ -22,15 +22,20 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from namebridge.llm.batches import Words, ranges, small_batches
-from namebridge.llm.columns import BLANK, IDENTITY, WORD, identity, let, phrase, text_or_empty, words
+from namebridge.llm.columns import BLANK, IDENTITY, WORD, identity, let, phrase, words
 from namebridge.llm.staging import stage
-from namebridge.plans.joins import salted_join
+from namebridge.plans.joins import hot_counted_keys, salted_join
+from namebridge.plans.staging import new_folder, scratch
 
 # The odd 64-bit number nearest to 2^64 over the golden ratio.
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LOW_HALF = np.uint64(0xFFFFFFFF)
 
-ANCHORS = "place bigint, variant bigint, anchor bigint, position int, n_before int, n_from int"
+ANCHORS = (
+    "place bigint, variant bigint, has_id boolean, position int, "
+    "anchor bigint, n_before int, n_from int, reach_hash bigint"
+)
+AT = "struct(place, variant, position, has_id) AS at"
 
 
 @dataclass(frozen=True)
@@ -72,31 +77,37 @@ class SubstringDedup:
         text, removed = F.col("row.text"), F.coalesce("cuts", F.array())
         kept = F.when(F.isnull("cuts"), text).otherwise(_without(text, F.col("cuts")))
         total = F.aggregate(removed, F.lit(0).cast("bigint"), lambda so_far, span: so_far + span["end"] - span["start"])
-        row = F.col("row").withField("text", kept)
+        parts = F.col("row").withField("text", kept).alias("row"), total.alias("n_removed"), removed.alias("removed")
         # As the output of a generator, the new text is computed once however often it is used.
-        return rows.select(F.inline(F.array(F.struct(row.alias("row"), total.alias("n_removed"), removed.alias("removed")))))
+        return rows.select(F.inline(F.array(F.struct(*parts))))
 
     def _repeats(self, docs: DataFrame) -> DataFrame:
-        texts = docs.select(*identity(), F.col("doc_id").cast("bigint"), "text")
-        extended = stage(_extend(_with_reach(texts, self._seeds(texts))))
-        matches = extended.where(F.col("left") + F.col("right") >= self.min_words).select("at", "source", "left", "right")
-        spans = matches.unionByName(self._remaining_matches(extended)).selectExpr(
+        texts = docs.select(*identity(), F.isnotnull("doc_id").alias("has_id"), "text")
+        with scratch(docs.sparkSession):
+            matches = self._matches(texts).repartition(*IDENTITY)
+            chained = _merged(matches, [*IDENTITY, "doc_id", "source_id", "source_variant", "shift"])
+            return stage(chained, new_folder(docs.sparkSession, "repeats"))
+
+    def _matches(self, texts: DataFrame) -> DataFrame:
+        pairs = _pair_with_earliest(self._seeds(texts))
+        whole = pairs.where("is_whole").selectExpr("at", "source", "n_before AS left", "n_from AS right")
+        extended = stage(_extend(pairs.where("NOT is_whole"), texts))
+        long_enough = extended.where(F.col("left") + F.col("right") >= self.min_words).select(whole.columns)
+        matches = whole.union(long_enough).union(self._remaining_matches(extended))
+        return matches.selectExpr(
             "at.place",
             "at.variant",
-            "at.doc_id",
-            "source.doc_id AS source_id",
+            "if(at.has_id, at.place, NULL) AS doc_id",
+            "if(source.has_id, source.place, NULL) AS source_id",
             "source.variant AS source_variant",
             "at.position - source.position AS shift",
             "at.position - left AS start",
             "at.position + right AS end",
         )
-        return _merged(spans.repartition(*IDENTITY), [*IDENTITY, "doc_id", "source_id", "source_variant", "shift"])
 
     def _seeds(self, texts: DataFrame) -> DataFrame:
-        winnow = partial(_winnow, self.min_words, self.anchor_words)
-        anchors = stage(texts.drop("doc_id").mapInArrow(winnow, ANCHORS))
-        shared = stage(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
-        return stage(salted_join(anchors, shared, "anchor"))
+        anchors = stage(texts.mapInArrow(partial(_winnow, self.min_words, self.anchor_words), ANCHORS))
+        return stage(_join_groups(anchors, anchors.groupBy("anchor").count().where("count > 1"), "anchor"))
 
     def _remaining_matches(self, extended: DataFrame) -> DataFrame:
         """Match the windows that stick out of their seed's match. Any window equal to one of them sticks out too."""
@@ -113,10 +124,9 @@ class SubstringDedup:
             steps = F.sequence(-F.col("n_before"), F.col("n_from") - self.min_words)
             return F.transform(F.filter(steps, sticks_out), window)
 
-        unsettled = extended.where("reach IS NOT NULL")
-        windows = stage(unsettled.select(F.inline(let(words(F.col("reach")), windows_of))))
+        windows = stage(extended.select(F.inline(let(words(F.col("reach")), windows_of))))
         counted = windows.groupBy("digest").agg(F.min("at").alias("source"), F.count("*").alias("count"))
-        pairs = salted_join(windows, stage(counted.where("count > 1")), "digest").where("source < at")
+        pairs = _join_groups(windows, counted.where("count > 1"), "digest").where("source < at")
         return pairs.selectExpr("at", "source", "0 AS left", f"{self.min_words} AS right")
 
 
@@ -128,28 +138,36 @@ def _winnow(min_words: int, anchor_words: int, batches: Iterable[pa.RecordBatch]
         if not counts.any():
             continue
         windows = ranges(found.bounds[:-1], counts)
-        hashes = _gram_hashes(found.values, anchor_words)
+        word_hashes = _word_hashes(found.values)
+        hashes, window_hashes = _gram_hashes(word_hashes, anchor_words), _gram_hashes(word_hashes, min_words)
         picked = _first_minima(hashes, min_words - anchor_words + 1)[windows]
         first = np.flatnonzero(np.diff(picked, prepend=-1))
         last, anchors = np.append(first[1:], len(picked)) - 1, picked[first]
         rows = np.repeat(np.arange(len(batch)), counts)[first]
+        # The first and the last window of a reach overlap, so they and their distance determine it.
+        first, last = windows[first], windows[last]
+        reach_hashes = (window_hashes[first] * HASH_MULTIPLIER ^ window_hashes[last]).view(np.int64) + last - first
         yield pa.record_batch(
             {
-                **{name: batch[name].take(rows) for name in IDENTITY},
-                "anchor": hashes[anchors].view(np.int64),
+                **{name: batch[name].take(rows) for name in (*IDENTITY, "has_id")},
                 "position": (anchors - found.bounds[rows]).astype(np.int32),
-                "n_before": (anchors - windows[first]).astype(np.int32),
-                "n_from": (windows[last] + min_words - anchors).astype(np.int32),
+                "anchor": hashes[anchors].view(np.int64),
+                "n_before": (anchors - first).astype(np.int32),
+                "n_from": (last + min_words - anchors).astype(np.int32),
+                "reach_hash": reach_hashes,
             }
         )
 
 
-def _gram_hashes(values: pa.Array, length: int) -> np.ndarray:
-    """Return the hash of the ``length`` words from each position."""
+def _word_hashes(values: pa.Array) -> np.ndarray:
     coded = values.cast(pa.binary()).dictionary_encode()
     distinct = np.fromiter(map(xxh64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    word_hashes = distinct[coded.indices.to_numpy()]
-    hashes = np.zeros(len(values) - length + 1, np.uint64)
+    return distinct[coded.indices.to_numpy()]
+
+
+def _gram_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
+    """Return the hash of the ``length`` words from each position."""
+    hashes = np.zeros(len(word_hashes) - length + 1, np.uint64)
     for step in range(length):
         hashes += word_hashes[step : step + len(hashes)]
         hashes *= HASH_MULTIPLIER
@@ -166,42 +184,60 @@ def _first_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return (keys & LOW_HALF).view(np.int64)
 
 
-def _with_reach(texts: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Store each seed with where it is ``at``, and the words of its reach ``before`` that place and ``onward``."""
-    listed = F.sort_array(F.collect_set(F.struct("position", "anchor", "n_before", "n_from")))
-    by_document = seeds.groupBy(*IDENTITY).agg(listed.alias("seeds"))
+def _join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Add to rows what is known of their key's group. A group with a large ``count`` is spread over all tasks."""
+    groups = stage(groups)
+    return salted_join(rows, groups.drop("count"), key, hot=hot_counted_keys(groups, key))
+
+
+def _pair_with_earliest(seeds: DataFrame) -> DataFrame:
+    """Store each later seed with where it is ``at``, its earliest ``source``, and whether their match ``is_whole``."""
+    seeds = seeds.selectExpr("anchor", AT, "n_before", "n_from", "reach_hash")
+    first = F.expr("min(struct(at.*, n_before, n_from, reach_hash)) AS first")
+    pairs = _join_groups(seeds, seeds.groupBy("anchor").agg(first, F.count("*").alias("count")), "anchor").selectExpr(
+        "at",
+        "n_before",
+        "n_from",
+        "struct(first.place, first.variant, first.position, first.has_id) AS source",
+        "first.n_before AS source_before",
+        "first.n_from AS source_from",
+        "reach_hash = first.reach_hash AS is_whole",
+    )
+    return stage(pairs.where("source < at"))
 
-    def described(all_words: Column, seed: Column) -> Column:
-        position, n_before, n_from = seed["position"], seed["n_before"], seed["n_from"]
-        return F.struct(
-            seed["anchor"].alias("anchor"),
-            F.struct(*IDENTITY, position.alias("position"), "doc_id").alias("at"),
-            n_before.alias("n_before"),
-            n_from.alias("n_from"),
-            phrase(all_words, position - n_before, n_before).alias("before"),
-            phrase(all_words, position, n_from).alias("onward"),
-        )
 
-    reaches = let(words(F.col("text")), lambda all_words: F.transform("seeds", lambda seed: described(all_words, seed)))
-    return stage(texts.dropDuplicates(IDENTITY).join(by_document, IDENTITY).select(F.inline(reaches)))
+def _extend(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Count the words that each seed shares with its source to the ``left`` and ``right``, and keep its ``reach``.
 
+    The anchor's own words are compared too, so colliding anchors do no harm.
+    """
+    own = pairs.selectExpr("at", "n_before", "n_from", "source", "bigint(NULL) AS count")
+    sources = pairs.groupBy("source", "source_before", "source_from").count()
+    reaches = _with_reach(own.union(sources.select("source", "source_before", "source_from", "source", "count")), texts)
+    keyed = reaches.withColumn("key", F.concat_ws(" ", "source.place", "source.variant", "source.position"))
+    theirs = keyed.where("count > 0").selectExpr("key", "before AS their_before", "onward AS their_onward", "count")
+    return _join_groups(keyed.where("count IS NULL"), theirs, "key").select(
+        "at",
+        "source",
+        _shared_start(F.reverse(words(F.col("before"))), F.reverse(words(F.col("their_before")))).alias("left"),
+        _shared_start(F.split("onward", " "), F.split("their_onward", " ")).alias("right"),
+        "n_before",
+        "n_from",
+        F.concat_ws(" ", "before", "onward").alias("reach"),
+    )
 
-def _extend(seeds: DataFrame) -> DataFrame:
-    """Count the words that each seed shares with the earliest one, its ``source``, to the ``left`` and ``right``.
 
-    The anchor's own words are compared too, so colliding hashes do no harm. A seed that the match does not cover
-    keeps its ``reach``.
-    """
-    earliest = seeds.groupBy("anchor").agg(F.min_by(F.struct("at", "before", "onward"), "at").alias("first"))
-    pairs = salted_join(seeds, stage(earliest), "anchor").where("first.at < at")
-    backward = _shared_start(F.reverse(words(F.col("before"))), F.reverse(words(F.col("first.before"))))
-    forward = _shared_start(words(F.col("onward")), words(F.col("first.onward")))
-    extents = {
-        "left": F.when(F.expr("before = first.before"), F.col("n_before")).otherwise(backward),
-        "right": F.when(F.expr("onward = first.onward"), F.col("n_from")).otherwise(forward),
-    }
-    reach = "if(left < n_before OR right < n_from, concat(before, ' ', onward), NULL) AS reach"
-    return pairs.withColumns(extents).selectExpr("at", "first.at AS source", "left", "right", "n_before", "n_from", reach)
+def _with_reach(seeds: DataFrame, texts: DataFrame) -> DataFrame:
+    """Store each seed with the words of its reach ``before`` its position and ``onward``."""
+    by_document = seeds.groupBy("at.place", "at.variant").agg(F.collect_set(F.struct("*")).alias("seeds"))
+
+    def described(all_words: Column, seed: Column) -> Column:
+        position, n_before = seed["at"]["position"], seed["n_before"]
+        with_before = seed.withField("before", phrase(all_words, position - n_before, n_before))
+        return with_before.withField("onward", phrase(all_words, position, seed["n_from"]))
+
+    reaches = let(words(F.col("text")), lambda all_words: F.transform("seeds", lambda seed: described(all_words, seed)))
+    return stage(texts.dropDuplicates(IDENTITY).join(by_document, IDENTITY).select(F.inline(reaches)))
 
 
 def _shared_start(mine: Column, theirs: Column) -> Column:
