@@ -37,16 +37,51 @@ MISTAKEN_SAVING = 2
 THRESHOLDS = (1, 2, 3, 4, 5, 6)
 MAX_COUNT_BITS = 4
 FEATURES = ["size_bits", *(f"saving_{threshold}_bits" for threshold in THRESHOLDS)]
+USUAL_SIZES = (0.02, 0.98)
 RIDGE = 0.1
 NEWTON_STEPS = 100
 
 
+@dataclass(frozen=True)
+class Calibration:
+    """The intercept and weights that turn ``FEATURES`` into a probability.
+
+    Longer texts have more chance matches, so size counts against toxicity. It counts only within the ``usual_sizes`` of
+    the labelled documents: carried further, it would make very short texts toxic and very long ones harmless.
+    """
+
+    coefficients: tuple[float, ...]
+    usual_sizes: tuple[int, int]
+
+    @classmethod
+    def fit(cls, histogram: pa.Table) -> "Calibration":
+        """Fit a logistic model to counts of documents. Features take few values, so there are some thousand at most."""
+        histogram = histogram.sort_by([(name, "ascending") for name in [*FEATURES, "toxic"]])
+        sizes, *savings, labels, counts = (histogram[name].to_numpy() for name in [*FEATURES, "toxic", "count"])
+        usual = np.quantile(sizes, USUAL_SIZES, weights=counts, method="inverted_cdf") if len(sizes) else (0, 0)
+        inputs = np.column_stack([np.ones(len(sizes)), np.clip(sizes, *usual), *savings])
+        weights = np.zeros(inputs.shape[1])
+        for _ in range(NEWTON_STEPS):
+            predicted = 0.5 + 0.5 * np.tanh(inputs @ weights / 2)
+            slope = inputs.T @ (counts * (labels - predicted)) - RIDGE * weights
+            curvature = (inputs.T * counts * predicted * (1 - predicted)) @ inputs + RIDGE * np.eye(len(weights))
+            step = np.linalg.solve(curvature, slope)
+            weights += step / max(1, np.abs(step).max())
+        return cls(tuple(weights.tolist()), tuple(map(int, usual)))
+
+    def probability(self) -> Column:
+        (intercept, *weights), (smallest, largest) = self.coefficients, map(F.lit, self.usual_sizes)
+        size, *savings = map(F.col, FEATURES)
+        inputs = F.least(F.greatest(size, smallest), largest), *savings
+        return 1 / (1 + F.exp(-intercept - sum(weight * value for weight, value in zip(weights, inputs))))
+
+
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """Two dictionaries, and the intercept and weights that turn a document's ``FEATURES`` into a probability."""
+    """A trained classifier. It is small, and can be pickled."""
 
     dictionaries: DictionaryPair
-    coefficients: tuple[float, ...]
+    calibration: Calibration
 
     @classmethod
     def fit(cls, labelled: DataFrame, max_windows: int = MAX_WINDOWS) -> "ToxicityClassifier":
@@ -61,7 +96,7 @@ class ToxicityClassifier:
         examples = stage(distinct.withColumn("fold", F.pmod(F.hash("text"), F.lit(FOLDS))))
         *held_out, final = _dictionaries(examples, max_windows)
         described = _described(examples.select("toxic", "fold", "text"), broadcast(spark, held_out))
-        return cls(final, _calibrate(described.groupBy("toxic", *FEATURES).count().toArrow()))
+        return cls(final, Calibration.fit(described.groupBy("toxic", *FEATURES).count().toArrow()))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id``, the probability ``score``, and the most bytes that a window saves, ``best_saving``.
@@ -69,10 +104,8 @@ class ToxicityClassifier:
         There is one row for each input row, whatever its id. A null text is scored as an empty one.
         """
         rows = docs.select("doc_id", F.lit(0).alias("fold"), "text")
-        intercept, *weights = self.coefficients
-        logit = intercept + sum(weight * F.col(feature) for weight, feature in zip(weights, FEATURES))
         described = _described(rows, broadcast(docs.sparkSession, [self.dictionaries]))
-        return described.select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"), "best_saving")
+        return described.select("doc_id", self.calibration.probability().alias("score"), "best_saving")
 
 
 def _dictionaries(examples: DataFrame, max_windows: int) -> list[DictionaryPair]:
@@ -147,18 +180,3 @@ def _describe(pairs: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[p
                 kept = batch.drop_columns("text")
                 columns = [*kept.columns, size_bits, *np.minimum(bits, MAX_COUNT_BITS), best]
                 yield pa.record_batch(columns, [*kept.column_names, *FEATURES, "best_saving"])
-
-
-def _calibrate(histogram: pa.Table) -> tuple[float, ...]:
-    """Fit a logistic model to counts of documents. Features take few values, so there are some thousand at most."""
-    histogram = histogram.sort_by([(name, "ascending") for name in ["toxic", *FEATURES]])
-    inputs = np.column_stack([np.ones(len(histogram)), *(histogram[name].to_numpy() for name in FEATURES)])
-    labels, counts = histogram["toxic"].to_numpy(), histogram["count"].to_numpy()
-    weights = np.zeros(inputs.shape[1])
-    for _ in range(NEWTON_STEPS):
-        predicted = 0.5 + 0.5 * np.tanh(inputs @ weights / 2)
-        slope = inputs.T @ (counts * (labels - predicted)) - RIDGE * weights
-        curvature = (inputs.T * counts * predicted * (1 - predicted)) @ inputs + RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, slope)
-        weights += step / max(1, np.abs(step).max())
-    return tuple(weights.tolist())

@@ -4,8 +4,8 @@ import pyarrow as pa
 import pytest
 
 from namebridge.llm.compression import windows_of
-from namebridge.llm.toxicity import ToxicityClassifier
-from tests.helpers import assert_rows, rows_of
+from namebridge.llm.toxicity import FEATURES, Calibration, ToxicityClassifier
+from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 
 # Made up for the test: insults, and a harmless word that contains one.
@@ -41,6 +41,15 @@ def test_whole_texts_are_scored_and_odd_rows_are_harmless(spark, classifier):
     assert_rows([(doc_id, score >= 0.7) for doc_id, score in scores], [(doc_id, doc_id == 1) for doc_id, _ in rows])
 
 
+def test_shortness_alone_does_not_make_a_text_toxic(spark):
+    def row(size_bits, toxic):
+        return dict.fromkeys(FEATURES, toxic) | {"size_bits": size_bits, "toxic": toxic, "count": 1000}
+
+    calibration = Calibration.fit(pa.Table.from_pylist([row(6, 1), row(6, 0), row(7, 1) | {"toxic": 0}]))
+    empty = frame(spark, [[0] * len(FEATURES)], ", ".join(f"{name} int" for name in FEATURES))
+    assert empty.select(calibration.probability()).first()[0] < 0.1
+
+
 def test_a_long_run_gives_overlapping_windows():
     windows, rows, indices = windows_of(pa.array([None, "Ab, ab-É " + "x" * 20 + "y" * 20]))
     assert set(rows) == {1}
