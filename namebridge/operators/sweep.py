@@ -69,7 +69,7 @@ def _improved(best: Hits | None, names: pa.Table, shard: dict, k: int | None, fl
         floors[best.names[best.ranks == k]] = best.similarities[best.ranks == k]
     grams = pc.index_in(pc.list_flatten(names["code"]), pa.array(shard["codes"])).fill_null(-1).to_numpy()
     rows = np.repeat(np.arange(len(names)), pc.list_value_length(names["code"]).to_numpy())
-    vectors = Vectors(rows, grams, pc.list_flatten(names["weight"]).to_numpy()).take(grams >= 0)
+    vectors = Vectors(rows, grams, pc.list_flatten(names["weight"]).to_numpy()).take(grams >= 0).ordered()
     search = search_method(k, floor).over(Vectors(shard["rows"], shard["grams"], shard["weights"]))
     ids = shard["company_ids"]
     found = [hits._replace(companies=ids[hits.companies]) for hits in search.search(vectors, floors, k)]

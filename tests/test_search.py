@@ -64,7 +64,9 @@ def test_shuffle_search_with_cells_split_on_both_sides(spark, index, register, k
 
 
 @pytest.mark.parametrize("k, floor", REQUESTS)
-def test_sweep_over_several_shards_and_blocks(spark, index, register, k, floor):
+def test_sweep_over_several_shards_and_blocks(spark, index, register, k, floor, monkeypatch):
+    # In shards this small, every name would otherwise get the full search.
+    monkeypatch.setattr(sparse.PrefixSearch, "RELATIVE_COST", 0)
     search = ShuffleSearch(index.vocabulary, index.vectors, index.grams, shard_postings=1500, sweep_names=50)
     assert_rows(search.nearest(names_frame(spark, NAMES), "name_clean", k, floor), expected(register, k, floor))
 
