@@ -55,8 +55,8 @@ class ShuffleSearch:
     vocabulary: Measured
     vectors: Measured
     grams: GramSettings
-    shard_postings: int = 1_500_000
-    swept_shards: int = 200
+    shard_postings: int = 3_000_000
+    swept_shards: int = 100
     sweep_names: int = 50_000
     cell_size: int = 64
     max_cells: int = 64
