@@ -5,7 +5,7 @@ words are units of their own, and all others share one with the words of a simil
 word's probability follows its count in the corpus plus one, with one more share for all unknown words. So the network
 stays small, while the model's vocabulary is the corpus's and grows with it.
 
-Training is data parallel. Each round takes other shards of the documents, trains a copy of the network on each, and
+Training is data parallel. Each phase takes other shards of the documents, trains a copy of the network on each, and
 averages the copies. Shards follow from the data alone, so the size of the cluster does not change the model.
 """
 
@@ -54,7 +54,7 @@ class RecurrentScorer:
     window: int = 12
     learning_rate: float = 0.04
     shard_tokens: int = 2_000_000
-    rounds: int = 3
+    phases: int = 3
     seed: int = 0
 
     def score(self, docs: DataFrame, held_out: Column) -> DataFrame:
@@ -99,11 +99,11 @@ class RecurrentScorer:
         )
 
     def _train(self, training: DataFrame, vocabulary: "_Vocabulary") -> gru.Weights:
-        """Pass over all documents once. Rounds grow, since copies average well only from a start that is trained."""
+        """Pass over all documents once. Phases grow, since copies average well only from a start that is trained."""
         weights = gru.initial_weights(vocabulary.unit_totals, self.hidden, self.seed)
-        shards = max(self.rounds, math.ceil(vocabulary.tokens / self.shard_tokens))
+        shards = max(self.phases, math.ceil(vocabulary.tokens / self.shard_tokens))
         dealt = training.select(F.pmod("draw", F.lit(shards)).alias("shard"), "draw", "units")
-        ends = {round(shards ** (done / max(self.rounds - 1, 1))) for done in range(self.rounds)}
+        ends = {round(shards ** (done / max(self.phases - 1, 1))) for done in range(self.phases)}
         for done, (first, last) in enumerate(pairwise(sorted({0, *ends, shards}))):
             train = partial(_train_shard, weights, self.window, self.learning_rate / (done + 1))
             chosen = dealt.where(F.col("shard").between(first, last - 1)).withColumn("shard", F.col("shard") - first)
