@@ -2,7 +2,7 @@
 
 A shard is the postings of some sixty thousand companies, stored once as one row of flat arrays. A task holds one block
 of names with their best companies so far, and one shard at a time. What the earlier shards gave is the floor for the
-next, and only the final candidates leave the task. Each name is shuffled once, and nothing passes the driver.
+next, and only the final candidates leave the task. Each name is shuffled once, and nothing is collected.
 """
 
 from collections.abc import Iterable, Iterator

@@ -35,7 +35,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     """Return the keys, null among them, that by themselves exceed half a task's share of the rows."""
     tasks = task_count(rows)
     most = min(2 * tasks, MAX_HOT_KEYS)
-    # Each task keeps a sketch of fixed size. They are merged in a few groups, and only those reach the driver.
+    # Each task keeps a sketch of fixed size. They are merged in a few groups, and only those are collected.
     groups = rows.select(key, merge_group()).groupBy("_group")
     counts, total = Counter(), 0
     for _, commonest, size in groups.agg(F.expr(f"approx_top_k({key}, {most}, {8 * most})"), F.count("*")).collect():
