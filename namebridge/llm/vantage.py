@@ -1,15 +1,20 @@
-"""Link 64-bit fingerprints within a Hamming radius, exactly, with a vantage-point tree (Yianilos, 1993).
+"""Link 64-bit fingerprints within a Hamming radius, exactly, with vantage-point trees (Yianilos, 1993).
 
 A node splits fingerprints by whether they lie within ``cut`` bits of its vantage point. By the triangle inequality, a
 query at distance ``d`` from that point has no partner inside if ``d > cut + radius``, and none outside if
-``d <= cut - radius``. The top of the tree divides the fingerprints into shards of bounded size, and each task grows
+``d <= cut - radius``. The top of a tree divides the fingerprints into shards of bounded size, and each task grows
 the rest of the tree for its shard. A fingerprint near a boundary also visits the shards beyond it.
+
+Over all 64 bits, distances crowd around 32, and two queries in three lie within four bits of a cut. So there are a few
+trees, each measuring distance on its own band of bits. A close pair is closer still in one of the bands, and that
+band's tree finds it with a radius small enough for the bounds to prune.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import accumulate, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +32,21 @@ QUERIES_AT_ONCE = 65_536
 SAMPLE_PER_SHARD = 64
 MAX_SHARDS = 32_768
 VANTAGE_TRIALS = 4
+# A split that leaves a smaller share on one side is too uneven.
+MIN_SIDE = 1 / 8
 
-ROUTED = "shard int, visiting boolean, fingerprints binary"
+ROUTED = "tree int, shard int, visiting boolean, fingerprints binary"
+
+
+@dataclass(frozen=True)
+class Band:
+    """Some bits of a fingerprint, and in how many of them the pairs that are looked for may differ."""
+
+    mask: np.uint64
+    radius: int
+
+    def distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.bitwise_count((left ^ right) & self.mask)
 
 
 @dataclass(frozen=True)
@@ -41,38 +59,56 @@ class Leaf:
 
 @dataclass(frozen=True)
 class Split:
+    band: Band
     vantage: np.uint64
     cut: int
     inside: "Split | Leaf"
     outside: "Split | Leaf"
 
 
-def build_tree(points: np.ndarray, leaf_size: int, first: int = 0) -> Split | Leaf:
-    """Build a tree over distinct fingerprints, and reorder them in place so that each leaf is one stretch."""
+def forest_bands(radius: int) -> list[tuple[Band, Band]]:
+    """Return for each tree its own band and that of all bits.
+
+    The own bands are disjoint, so a pair that exceeds the radius of every one differs in more than ``radius`` bits.
+    """
+    radii = [1] * ((radius + 1) // 2) + [0] * ((radius + 1) % 2)
+    shares = list(accumulate((own + 2 for own in radii), initial=0))
+    masks = [2**end - 2**start for start, end in pairwise(64 * share // shares[-1] for share in shares)]
+    return [(Band(np.uint64(mask), own), Band(np.uint64(2**64 - 1), radius)) for mask, own in zip(masks, radii)]
+
+
+def build_tree(points: np.ndarray, bands: tuple[Band, Band], leaf_size: int, first: int = 0) -> Split | Leaf:
+    """Build a tree over distinct fingerprints, and reorder them in place so that each leaf is one stretch.
+
+    Fingerprints that are too alike in the tree's own band, as near copies are, are split on all bits.
+    """
     if len(points) <= leaf_size:
         return Leaf(first, first + len(points))
-    # The wider the distances spread, the fewer queries lie near the cut.
     trials = points[np.linspace(0, len(points) - 1, VANTAGE_TRIALS, dtype=int)]
-    tried = np.bitwise_count(trials[:, None] ^ points)
-    best = tried.var(axis=1).argmax()
-    within = np.bincount(tried[best]).cumsum()[:-1]
-    cut = int(np.abs(2 * within - len(points)).argmin())
+    for band in bands:
+        tried = band.distances(trials[:, None], points)
+        # The wider the distances spread, the fewer queries lie near the cut.
+        best = tried.var(axis=1).argmax()
+        within = np.bincount(tried[best]).cumsum()
+        cut = int(np.abs(2 * within - len(points)).argmin())
+        size = int(within[cut])
+        if min(size, len(points) - size) >= MIN_SIDE * len(points):
+            break
     points[:] = points[np.argsort(tried[best] > cut, kind="stable")]
-    size = int(within[cut])
-    inside, outside = build_tree(points[:size], leaf_size, first), build_tree(points[size:], leaf_size, first + size)
-    return Split(trials[best], cut, inside, outside)
+    inside = build_tree(points[:size], bands, leaf_size, first)
+    return Split(band, trials[best], cut, inside, build_tree(points[size:], bands, leaf_size, first + size))
 
 
-def leaves_near(node: Split | Leaf, queries: np.ndarray, radius: int) -> Iterator[tuple[Leaf, np.ndarray]]:
+def leaves_near(node: Split | Leaf, queries: np.ndarray) -> Iterator[tuple[Leaf, np.ndarray]]:
     """Yield each leaf with the queries that the triangle bounds do not rule out for it."""
     if not len(queries):
         return
     if isinstance(node, Leaf):
         yield node, queries
         return
-    distances = np.bitwise_count(queries ^ node.vantage)
-    yield from leaves_near(node.inside, queries.compress(distances <= node.cut + radius), radius)
-    yield from leaves_near(node.outside, queries.compress(distances > node.cut - radius), radius)
+    distances = node.band.distances(queries, node.vantage)
+    yield from leaves_near(node.inside, queries.compress(distances <= node.cut + node.band.radius))
+    yield from leaves_near(node.outside, queries.compress(distances > node.cut - node.band.radius))
 
 
 def hamming_links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_SIZE) -> DataFrame:
@@ -85,49 +121,58 @@ def hamming_links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_
     points = fingerprints.select("fingerprint")
     every = max(shard_size, points.count() // MAX_SHARDS) // SAMPLE_PER_SHARD or 1
     sample = points.where(F.xxhash64("fingerprint") % every == 0).toArrow()["fingerprint"].to_numpy()
-    top = broadcast(spark, build_tree(np.sort(sample).view(np.uint64), SAMPLE_PER_SHARD))
+    sample = np.sort(sample).view(np.uint64)
+    tops = broadcast(spark, [build_tree(sample.copy(), bands, SAMPLE_PER_SHARD) for bands in forest_bands(radius)])
     return (
-        points.mapInArrow(partial(_route, top, radius), ROUTED)
-        .repartition(max(most_tasks(spark), 4 * len(sample) // SAMPLE_PER_SHARD), "shard")
-        .sortWithinPartitions("shard", "visiting")
+        points.mapInArrow(partial(_route, tops), ROUTED)
+        .repartition(max(most_tasks(spark), 4 * len(sample) // SAMPLE_PER_SHARD), "tree", "shard")
+        .sortWithinPartitions("tree", "shard", "visiting")
         .mapInArrow(partial(_link_shards, radius), "node bigint, root bigint")
     )
 
 
-def _route(top: Broadcast, radius: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        shards, visiting, points = zip(*_shards_of(top.value, batch["fingerprint"].to_numpy().view(np.uint64), radius))
-        packed = [part.tobytes() for part in points]
-        yield pa.record_batch({"shard": pa.array(shards, pa.int32()), "visiting": visiting, "fingerprints": packed})
+def _route(tops: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for gathered in _gathered(batch["fingerprint"].to_numpy().view(np.uint64) for batch in filter(len, batches)):
+        for tree, top in enumerate(tops.value):
+            shards, visiting, points = zip(*_shards_of(top, gathered))
+            yield pa.record_batch(
+                {
+                    "tree": np.full(len(shards), tree, np.int32),
+                    "shard": pa.array(shards, pa.int32()),
+                    "visiting": visiting,
+                    "fingerprints": [part.tobytes() for part in points],
+                }
+            )
 
 
-def _shards_of(node: Split | Leaf, points: np.ndarray, radius: int) -> Iterator[tuple[int, bool, np.ndarray]]:
-    """Send points to their own shard and across boundaries. Only the inside visits, so a pair meets just once."""
+def _shards_of(node: Split | Leaf, points: np.ndarray) -> Iterator[tuple[int, bool, np.ndarray]]:
+    """Send points to their own shard and across boundaries. Only the inside visits, so a pair meets once in a tree."""
     if not len(points):
         return
     if isinstance(node, Leaf):
         yield node.first, False, points
         return
-    distances = np.bitwise_count(points ^ node.vantage)
+    distances = node.band.distances(points, node.vantage)
     inside = distances <= node.cut
-    yield from _shards_of(node.inside, points[inside], radius)
-    yield from _shards_of(node.outside, points[~inside], radius)
-    for leaf, visitors in leaves_near(node.outside, points[inside & (distances > node.cut - radius)], radius):
+    yield from _shards_of(node.inside, points[inside])
+    yield from _shards_of(node.outside, points[~inside])
+    for leaf, visitors in leaves_near(node.outside, points[inside & (distances > node.cut - node.band.radius)]):
         yield leaf.first, True, visitors
 
 
 def _link_shards(radius: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold one shard at a time, and let its own points and then its visitors stream past it."""
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    for _, shard_rows in groupby(rows, key=lambda row: row[0]):
-        for visiting, part_rows in groupby(shard_rows, key=lambda row: row[1]):
-            parts = (np.frombuffer(row[2], np.uint64) for row in part_rows)
+    bands = forest_bands(radius)
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (number, _), shard_rows in groupby(rows, key=itemgetter("tree", "shard")):
+        for visiting, part_rows in groupby(shard_rows, key=itemgetter("visiting")):
+            parts = (np.frombuffer(row["fingerprints"], np.uint64) for row in part_rows)
             if not visiting:
                 points = np.sort(np.concatenate(list(parts)))
-                tree = build_tree(points, LEAF_SIZE)
+                tree = build_tree(points, bands[number], LEAF_SIZE)
                 parts = np.split(points, range(QUERIES_AT_ONCE, len(points), QUERIES_AT_ONCE))
             for queries in _gathered(parts):
-                yield _spanning_edges(tree, points, np.sort(queries), radius)
+                yield _spanning_edges(tree, points, np.sort(queries), bands[: number + 1])
 
 
 def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -142,20 +187,36 @@ def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def _spanning_edges(tree: Split | Leaf, points: np.ndarray, queries: np.ndarray, radius: int) -> pa.RecordBatch:
-    """Find all pairs of a sorted query and a point, merge them as they come, and return the resulting stars."""
+def _spanning_edges(
+    tree: Split | Leaf, points: np.ndarray, queries: np.ndarray, bands_so_far: list[tuple[Band, Band]]
+) -> pa.RecordBatch:
+    """Find the tree's pairs of a sorted query and a point, merge them as they come, and return the resulting stars."""
     nodes = np.concatenate([points, queries]).view(np.int64)
     parents = np.arange(len(nodes))
-    for leaf, near in leaves_near(tree, queries, radius):
-        # Taking 1 away wraps the distance of a fingerprint to itself around to 255.
-        pairs = np.flatnonzero(np.bitwise_count(points[leaf.first : leaf.last, None] ^ near) - 1 < radius)
-        if len(pairs):
-            point, query = np.divmod(pairs, len(near))
-            _unite(parents, leaf.first + point, len(points) + np.searchsorted(queries, near[query]))
+    for leaf, near in leaves_near(tree, queries):
+        point, query = _own_pairs(points[leaf.first : leaf.last], near, bands_so_far)
+        _unite(parents, leaf.first + point, len(points) + np.searchsorted(queries, near[query]))
     roots = nodes[_roots(parents, np.arange(len(nodes)))]
     return pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
 
+def _own_pairs(
+    points: np.ndarray, queries: np.ndarray, bands_so_far: list[tuple[Band, Band]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the positions of the close pairs that the last of these trees is the first to be sure to find."""
+    *earlier, (own, whole) = bands_so_far
+    # Taking 1 away wraps the distance of a fingerprint to itself around to 255.
+    close = np.flatnonzero(np.bitwise_count(points[:, None] ^ queries) - 1 < whole.radius)
+    if not len(close):
+        return close, close
+    point, query = np.divmod(close, len(queries))
+    left, right = points[point], queries[query]
+    is_own = own.distances(left, right) <= own.radius
+    for band, _ in earlier:
+        is_own &= band.distances(left, right) > band.radius
+    return point[is_own], query[is_own]
+
+
 def _unite(parents: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     while len(left):
         left, right = _roots(parents, left), _roots(parents, right)

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from namebridge.llm.simhash import SimHash, fingerprints
-from namebridge.llm.vantage import build_tree, hamming_links, leaves_near
+from namebridge.llm.vantage import build_tree, forest_bands, hamming_links, leaves_near
 from tests.helpers import assert_rows, frame, random_texts, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
 from tests.llm.plain import fingerprint, groups_of
@@ -38,10 +38,30 @@ def test_links_connect_what_all_pairs_connect(spark, radius, shard_size):
     assert len(links) <= len(close_pairs(prints, radius)) / 4
 
 
-def test_triangle_bounds_skip_most_of_a_large_tree():
-    points = np.unique(np.random.default_rng(1).integers(0, 2**64, 20_000, np.uint64))
-    visits = leaves_near(build_tree(points, 16), points[::100].copy(), 4)
-    assert sum((leaf.last - leaf.first) * len(queries) for leaf, queries in visits) < 0.25 * 200 * len(points)
+def compared_per_query(count):
+    points = np.unique(np.random.default_rng(1).integers(0, 2**64, count, np.uint64))
+    queries = points[:: count // 200].copy()
+    visits = (visit for bands in forest_bands(4) for visit in leaves_near(build_tree(points, bands, 16), queries))
+    return sum((leaf.last - leaf.first) * len(near) for leaf, near in visits) / len(queries)
+
+
+def test_triangle_bounds_skip_ever_more_of_larger_trees():
+    small, large = compared_per_query(20_000), compared_per_query(200_000)
+    assert small < 0.025 * 20_000 and large < 3.5 * small
+
+
+@pytest.mark.parametrize("radius", [1, 2, 3, 4, 5, 9])
+@pytest.mark.parametrize("varying", [2**64 - 1, 2**30 - 1])
+def test_every_pair_at_the_full_radius_meets_in_some_tree(radius, varying):
+    chance = random.Random(radius)
+    points = np.unique(np.array([chance.getrandbits(64) & varying for _ in range(8000)], np.uint64))
+    partners = {point ^ sum(1 << bit for bit in chance.sample(range(64), radius)): point for point in points.tolist()}
+    queries, met = np.array(list(partners), np.uint64), set()
+    for bands in forest_bands(radius):
+        for leaf, near in leaves_near(build_tree(points, bands, 8), queries):
+            held = set(points[leaf.first : leaf.last].tolist())
+            met.update(query for query in near.tolist() if partners[query] in held)
+    assert met == partners.keys()
 
 
 @pytest.fixture(scope="module")
