@@ -1,7 +1,8 @@
 """Pack documents into training sequences, shortest pack first (Krell et al., "Efficient Sequence Packing", 2021).
 
 The plan is made on the histogram of lengths, so its size depends on the sequence length alone and not on the corpus.
-Pieces then find their slot in the plan by their rank.
+Pieces then find their slot in the plan by their rank. Where too few short documents are left to fill the gaps, the
+emptiest packs are laid end to end without padding, at the price of one more cut for each sequence that they fill.
 """
 
 import heapq
@@ -25,21 +26,26 @@ from namebridge.sources.tables import small_table
 Pattern = tuple[tuple[int, int], ...]
 
 PIECES = "doc_id bigint, row_id bigint, doc_tokens bigint, start bigint, length bigint, ids binary"
-SLOTS = "length bigint, first_rank bigint, end_rank bigint, times bigint, first_sequence bigint, first_offset bigint"
+SLOTS = "length bigint, first_rank bigint, end_rank bigint, times bigint, first_position bigint, stride bigint"
 
 
-def pack(docs: DataFrame, encoder: Encoder, end_id: int, max_length: int = 4096) -> DataFrame:
+def pack(
+    docs: DataFrame, encoder: Encoder, end_id: int, max_length: int = 4096, max_padding: float = 0.01
+) -> DataFrame:
     """Encode all rows, each followed by ``end_id``, and place every id in exactly one sequence.
 
-    Only documents longer than ``max_length`` are cut. A piece has ``length`` of the ``doc_tokens`` ids of ``doc_id``,
-    from ``start`` on, and lies at ``offset`` in ``sequence_id``; its ``ids`` are packed as ``encoder.dtype``. A null
-    text is the end id alone. Rows with null or repeated ids are all packed, and ``row_id`` tells them apart.
+    A piece has ``length`` of the ``doc_tokens`` ids of ``doc_id``, from ``start`` on, and lies at ``offset`` in
+    ``sequence_id``; its ``ids`` are packed as ``encoder.dtype``. A null text is the end id alone. Rows with null or
+    repeated ids are all packed, and ``row_id`` tells them apart.
+
+    Padding outside the last sequence is at most the share ``max_padding`` of all positions. A document that fits into
+    a sequence is cut only to keep to that, so never with ``max_padding=1``.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("bigint"), F.monotonically_increasing_id().alias("row_id"), "text")
     pieces = stage(rows.mapInArrow(partial(_cut, broadcast(spark, encoder), end_id, max_length), PIECES))
     patterns = shortest_pack_first(dict(pieces.groupBy("length").count().collect()), max_length)
-    slots = small_table(spark, list(_slots(patterns)), SLOTS)
+    slots = small_table(spark, list(_slots(patterns, max_length, max_padding)), SLOTS)
 
     lengths = pieces.select("length", "doc_id", "start", "row_id", F.lit(1).alias("one"))
     ranked = running_total(lengths, "one", F.desc("length"), "doc_id", "start", "row_id")
@@ -47,15 +53,9 @@ def pack(docs: DataFrame, encoder: Encoder, end_id: int, max_length: int = 4096)
         ranked.join(F.broadcast(slots), "length")
         .where("running_total > first_rank AND running_total <= end_rank")
         .withColumn("turn", F.expr("running_total - 1 - first_rank"))
-        .selectExpr(
-            "row_id",
-            "start",
-            "first_sequence + turn DIV times AS sequence_id",
-            "first_offset + turn % times * length AS offset",
-        )
+        .selectExpr("row_id", "start", "first_position + turn DIV times * stride + turn % times * length AS position")
     )
-    placed = pieces.join(stage(places).hint("shuffle_hash"), ["row_id", "start"])
-    return placed.select("doc_id", "row_id", "doc_tokens", "start", "length", "sequence_id", "offset", "ids")
+    return _in_sequences(pieces.join(stage(places).hint("shuffle_hash"), ["row_id", "start"]), encoder, max_length)
 
 
 def sequences(pieces: DataFrame, encoder: Encoder, pad_id: int, max_length: int = 4096) -> DataFrame:
@@ -99,21 +99,53 @@ def _with_length(pattern: Pattern, length: int) -> Pattern:
     return (*pattern[:-1], (length, times + 1)) if shortest == length else (*pattern, (length, 1))
 
 
-def _slots(patterns: Counter[Pattern]) -> Iterator[dict]:
-    """Give each length of each pattern a range of ranks, counted through all pieces from the longest on."""
-    slots, sequence, rank = [], 0, 0
-    for pattern, count in sorted(patterns.items(), reverse=True):
+def _tokens(pattern: Pattern) -> int:
+    return sum(length * times for length, times in pattern)
+
+
+def _strides(patterns: Counter[Pattern], max_length: int, max_padding: float) -> Iterator[tuple[Pattern, int]]:
+    """Yield the patterns, fullest first, with the positions that a pack takes: a sequence while padding is allowed."""
+    tokens, padding = sum(_tokens(pattern) * count for pattern, count in patterns.items()), 0
+    for used, pattern in sorted(((_tokens(pattern), pattern) for pattern in patterns), reverse=True):
+        padding += (max_length - used) * patterns[pattern]
+        yield pattern, max_length if padding <= max_padding * (tokens + padding) else used
+
+
+def _slots(patterns: Counter[Pattern], max_length: int, max_padding: float) -> Iterator[dict]:
+    """Give each length of each pattern a range of ranks, counted through all pieces from the longest on.
+
+    Positions are counted through all sequences laid end to end.
+    """
+    slots, position, rank = [], 0, 0
+    for pattern, stride in _strides(patterns, max_length, max_padding):
         offset = 0
         for length, times in pattern:
-            slot = {"length": length, "times": times, "first_sequence": sequence, "first_offset": offset}
-            slots.append((slot, count))
+            slot = {"length": length, "times": times, "first_position": position + offset, "stride": stride}
+            slots.append((slot, patterns[pattern]))
             offset += length * times
-        sequence += count
+        position += stride * patterns[pattern]
     for slot, count in sorted(slots, key=lambda entry: -entry[0]["length"]):
         yield slot | {"first_rank": rank, "end_rank": rank + count * slot["times"]}
         rank += count * slot["times"]
 
 
+def _in_sequences(placed: DataFrame, encoder: Encoder, max_length: int) -> DataFrame:
+    """Turn each ``position`` into a sequence and an offset. A piece that runs over a sequence's end becomes two."""
+    head, width = f"least(length, {max_length} - position % {max_length})", encoder.dtype.itemsize
+    halves = f"array(struct(0L AS skipped, {head} AS taken), struct({head} AS skipped, length - {head} AS taken))"
+    parts = placed.selectExpr("*", f"inline({halves})").where("taken > 0")
+    return parts.selectExpr(
+        "doc_id",
+        "row_id",
+        "doc_tokens",
+        "start + skipped AS start",
+        "taken AS length",
+        f"(position + skipped) DIV {max_length} AS sequence_id",
+        f"(position + skipped) % {max_length} AS offset",
+        f"substring(ids, int(skipped * {width} + 1), int(taken * {width})) AS ids",
+    )
+
+
 def _cut(encoder: Broadcast, end_id: int, max_length: int, batches: Iterable[pa.RecordBatch]) -> Iterator:
     for batch in small_batches(batches, TEXT_BYTES_AT_ONCE):
         ids, bounds = encoder.value.ids(batch["text"], end_id)

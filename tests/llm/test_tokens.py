@@ -84,9 +84,20 @@ def test_the_plan_does_not_grow_with_the_corpus():
     assert len(shortest_pack_first({length: chance.randrange(10**12) for length in range(1, 513)}, 512)) <= 1024
 
 
-def test_packing_puts_every_id_in_one_place_with_little_padding(spark, without_broadcasts):
+def mixed_lengths():
     copies = [(500 + number, "the same short text") for number in range(150)]
-    rows = [*((doc_id, prose(doc_id % 90, doc_id)) for doc_id in range(300)), *copies, *odd_rows()]
+    return [*((doc_id, prose(doc_id % 90, doc_id)) for doc_id in range(300)), *copies, *odd_rows()]
+
+
+def just_over_half_a_sequence():
+    """Make up documents of which no two fit into 256 tokens; every word is one token."""
+    chance, words = random.Random(1), ["the", "and", "of", "to", "in"]
+    return [(doc_id, " ".join(chance.choices(words, k=130 + doc_id % 7))) for doc_id in range(400)]
+
+
+@pytest.mark.parametrize("corpus", [mixed_lengths, just_over_half_a_sequence])
+def test_packing_puts_every_id_in_one_place_with_little_padding(spark, without_broadcasts, corpus):
+    rows = corpus()
     pieces = pack(documents(spark, rows), encoder(WORD_VOCABULARY), end_id=2, max_length=256)
     packed = {row.sequence_id: row for row in sequences(pieces, encoder(WORD_VOCABULARY), 9, 256).collect()}
 
@@ -105,6 +116,16 @@ def test_packing_puts_every_id_in_one_place_with_little_padding(spark, without_b
     assert sum(sequence.length for sequence in packed.values()) > 0.99 * 256 * len(packed)
 
 
+@pytest.mark.parametrize("max_padding", [0, 0.2, 1])
+def test_less_padding_costs_at_most_one_cut_for_each_full_sequence(spark, max_padding):
+    rows = just_over_half_a_sequence()
+    pieces = pack(documents(spark, rows), encoder(WORD_VOCABULARY), 2, max_length=256, max_padding=max_padding)
+    fills = [fill for _, fill in sorted(rows_of(pieces.groupBy("sequence_id").sum("length")))]
+    assert sum(256 - fill for fill in fills[:-1]) <= max_padding * 256 * len(fills)
+    assert pieces.count() - len(rows) <= fills.count(256)
+    assert (pieces.count() == len(rows)) == (max_padding == 1)
+
+
 @pytest.mark.parametrize("rule", ["first", "last", "largest"])
 def test_tokens_go_to_the_section_that_the_rule_names(spark, rule):
     parts = random_texts([*PIECES, "inter", "nation", "al", "t", "h", "e"], 900, 3)
