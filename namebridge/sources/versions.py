@@ -57,6 +57,7 @@ class Versions:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._published: dict[str, str] = {}
 
     def latest(self) -> Version | None:
         """Return the newest complete version, if there is one. Versions are only listed if the pointer is of no use."""
@@ -85,6 +86,11 @@ class Versions:
         self._write(self._hadoop_path(f"{self.path}/{POINTER}"), version.name.encode())
         if not self._files.rename(draft, self._hadoop_path(f"{version.path}/{MANIFEST}")):
             raise OSError(f"Could not publish {version.path}.")
+        self._published[version.name] = version.path
+
+    def withdraw(self, name: str) -> None:
+        """Remove a superseded version that this object published. Any other name is a ``KeyError``."""
+        self._files.delete(self._hadoop_path(self._published.pop(name)), True)
 
     def _pointed_at(self) -> list[str]:
         """Return the name in the pointer file, unless that is missing or being written."""

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from namebridge.plans.staging import scratch
 from namebridge.sources.merged_table import Fold, MergedTable
 
+RETAIN_SETTING = "spark.sql.streaming.minBatchesToRetain"
+
 
 class StreamJob(ABC):
     """A streaming job. Starting it again on the same ``folder`` goes on where it stopped."""
@@ -43,8 +45,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """Return the job's stored result as of the last complete batch."""
 
-    def table(self, name: str, fold: Fold | None = None) -> MergedTable:
-        return MergedTable(self.spark, f"{self.folder}/{name}", fold)
+    def table(self, name: str, fold: Fold | None = None, order_by: str | None = None) -> MergedTable:
+        """Return a table of the job. It keeps superseded parts for as many batches as Spark keeps its own state."""
+        retain = int(self.spark.conf.get(RETAIN_SETTING))
+        return MergedTable(self.spark, f"{self.folder}/{name}", fold, order_by, retain)
 
     def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with scratch(self.spark):

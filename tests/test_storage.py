@@ -99,6 +99,29 @@ def test_upserts_hold_through_replays_and_compaction(spark, tmp_path, monkeypatc
     assert len(parts) <= 3 and parts[0]["version"] == first_part
 
 
+def test_retention_spares_recent_readers_and_the_parts_of_earlier_runs(spark, tmp_path):
+    earlier = MergedTable(spark, str(tmp_path))
+    earlier.create(lambda: spark.range(1))
+    inherited = earlier.versions.current().name
+
+    table, written, readers = MergedTable(spark, str(tmp_path), retain=2), [], []
+    for number in range(1, 6):
+        table.merge(spark.range(number, number + 1), compact=True)
+        written.append(table.versions.current().name)
+        readers.append(table.read())
+    assert sorted(path.name for path in tmp_path.glob("v*")) == [inherited, *written[-3:]]
+    assert [reader.count() for reader in readers[-3:]] == [4, 5, 6]
+    with pytest.raises(KeyError):
+        table.versions.withdraw(inherited)
+
+
+def test_retention_keeps_every_part_in_use(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), retain=0)
+    for number in range(3):
+        table.merge(spark.range(number, number + 1))
+    assert_rows(table.read(), zip(range(3)))
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [
