@@ -1,7 +1,8 @@
 """Each corpus operator as a job over a folder of Parquet tables, with the settings used in production.
 
-The tables are ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (``doc_id``, ``toxic``) and ``embeddings``
-(``vec_id``, ``embedding``). Where an operator makes texts or token ids, the job reports a digest of them.
+The tables are ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (``doc_id``, ``toxic``), ``embeddings``
+(``vec_id``, ``embedding``) and ``benchmark`` (``text``). Where an operator makes texts or token ids, the job reports a
+digest of them.
 """
 
 import zlib
@@ -14,10 +15,14 @@ from pyspark.sql import functions as F
 from namebridge.llm.attribution import attribute_tokens, line_sections
 from namebridge.llm.columns import in_fold, text_or_empty, words
 from namebridge.llm.encoding import Encoder, tokenizer_path
+from namebridge.llm.importance import ImportanceResampler
+from namebridge.llm.infill import FillInMiddle
 from namebridge.llm.language_model import RecurrentScorer
 from namebridge.llm.mixing import Mixture
 from namebridge.llm.neighbours import NeighbourIndex
 from namebridge.llm.packing import pack
+from namebridge.llm.personal_data import PATTERNS, PersonalDataTagger, span_list
+from namebridge.llm.planted_examples import planted_examples
 from namebridge.llm.quality import BASE_POLICY, CURRENT_POLICY, write_ledger
 from namebridge.llm.simhash import SimHash
 from namebridge.llm.staging import stage
@@ -120,6 +125,31 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def fill_in_middle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rearrange nine in ten documents for infilling, and report digests of each output and of its restored text."""
+    return FillInMiddle().digests(read_documents(spark, sf_dir))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find personal data in every document. The pattern matches are counted and digested, and all spans are listed."""
+    docs = read_documents(spark, sf_dir)
+    found = PersonalDataTagger.fit(planted_examples(docs)).find(docs)
+    counts = (F.expr(f"bigint(size(filter(matches, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in PATTERNS)
+    return found.withColumn("matches", F.filter("spans", lambda span: span.by_pattern)).select(
+        "doc_id",
+        *counts,
+        F.sha2(span_list(F.col("matches")), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark texts, and rank the five percent that are drawn."""
+    target = spark.read.parquet(table_path(sf_dir, "benchmark"))
+    drawn = ImportanceResampler().resample(read_documents(spark, sf_dir), target, percent=5)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
 def _crc32_as_uint32(ids: Column, dtype: np.dtype) -> Column:
     @F.arrow_udf("bigint")
     def checksums(packed: pa.Array) -> pa.Array:
