@@ -116,4 +116,4 @@ class Cleaning:
 
 def with_clean_name(rows: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """Add ``name_clean`` to rows that have a ``name``. It is never null."""
-    return rows.withColumn("name_clean", cleaning("name"))
+    return rows.withColumn("name_clean", F.coalesce(cleaning("name"), F.lit("")))

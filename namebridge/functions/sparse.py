@@ -1,10 +1,20 @@
-"""Dot products of sparse unit vectors, for the names and companies that Spark has put in one task.
-
-Names, companies and grams are all numbered from 0 here.
+"""The exact best dot products of sparse unit vectors, for the names and the shard that Spark has put in one task.
+
+Names, companies and grams are all numbered from 0 here, the grams from rare to common. Call the length of a vector from
+some gram on its *tail* there. From any shared gram on, a pair gains at most the product of its two tails (Bayardo, Ma
+and Srikant, "Scaling Up All Pairs Similarity Search", 2007; Anastasiu and Karypis, "L2AP", 2014). A gram's postings are
+ordered by falling tail, so that this bound tells where to stop reading them:
+
+1. A name without a floor gets one from the first few postings of its grams: its k-th best similarity among any
+   companies is no higher than that among all.
+2. Postings are added up only while their bound reaches a share of the floor. What a pair then lacks is less than that.
+3. Only pairs that could still reach the floor are scored in full, the most promising first, which raises the floor for
+   the others.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -12,27 +22,48 @@ import numpy as np
 DECIMALS = 9
 # Every bound is loosened by this much, so that rounding can never cut off a tie.
 MARGIN = 1e-6
-# Below this floor, too little can be skipped to pay for the bookkeeping.
-HIGH_FLOOR = 0.5
-# Most true companies are at least this similar, so a search with a lower floor looks there first.
-PROMISING = 0.7
+# The same for sums in single precision, per term.
+SINGLE_MARGIN = 3e-7
+# The share of the floor that unread postings may hold. More means fewer postings, but more pairs to score in full.
+LEFT_OUT = 0.6
 # Array elements handled at a time: few enough to stay in the processor's cache.
-CHUNK = 1 << 17
-# From this length on, copying whole runs of an array is faster than picking their elements.
-LONG_RUN = 48
+CHUNK = 1 << 15
+ACCUMULATOR_CELLS = 1 << 18
+NAMES_AT_ONCE = 128
 
 
 class Hits(NamedTuple):
-    """Pairs of a name and a company, ordered by name and rank."""
+    """Pairs of a name and a company, with their similarity or a part of it."""
 
     names: np.ndarray
     companies: np.ndarray
-    ranks: np.ndarray
     similarities: np.ndarray
 
+    @classmethod
+    def joined(cls, *parts: "Hits") -> "Hits":
+        return cls(*map(np.concatenate, zip((np.zeros(0, int), np.zeros(0, int), np.zeros(0)), *parts)))
+
+    def take(self, pairs: np.ndarray) -> "Hits":
+        return Hits(*(column[pairs] for column in self))
+
+    def ranks(self) -> np.ndarray:
+        """Number each name's pairs from 1. They must be ordered by name."""
+        return np.arange(1, len(self.names) + 1) - _starts(self.names)[self.names]
+
+    def best(self, k: int | None) -> np.ndarray:
+        """Return the positions of each name's best ``k`` pairs, in order, ties to the lower company."""
+        order = np.lexsort((self.companies, -self.similarities, self.names))
+        return order[self.take(order).ranks() <= k] if k else order
+
+    def raised(self, floors: np.ndarray, k: int | None) -> np.ndarray:
+        """Lift each name's floor to its k-th best similarity here. The pairs must be in the order of ``best``."""
+        kth, floors = self.take(self.ranks() == k), floors.copy()
+        floors[kth.names] = np.maximum(floors[kth.names], kth.similarities)
+        return floors
+
 
 class Vectors(NamedTuple):
-    """The non-zero entries of some vectors. Most uses need them ordered by row, and tails also by gram."""
+    """The non-zero entries of some vectors."""
 
     rows: np.ndarray
     grams: np.ndarray
@@ -41,177 +72,136 @@ class Vectors(NamedTuple):
     def take(self, entries: np.ndarray | slice) -> "Vectors":
         return Vectors(*(column[entries] for column in self))
 
-    def ordered_by(self, keys: np.ndarray) -> "Vectors":
-        return self.take(_stable_order(keys))
-
     def ordered(self) -> "Vectors":
+        """Order the entries by row and then by gram."""
         by_gram = _stable_order(self.grams)
         return self.take(by_gram[_stable_order(self.rows[by_gram])])
 
     def unit(self) -> "Vectors":
         """Order the entries, add up repeated ones, and scale each row to length 1."""
         rows, grams, weights = self.ordered()
-        firsts = np.flatnonzero(np.diff(_pack(rows, grams), prepend=-1))
+        firsts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(grams, prepend=-1))
         rows, grams, weights = rows[firsts], grams[firsts], np.add.reduceat(weights, firsts)
         return Vectors(rows, grams, weights / np.sqrt(np.bincount(rows, weights**2))[rows])
 
     def tails(self) -> np.ndarray:
-        """Return for each entry the length of its row from that entry on."""
-        rest = self.weights**2
-        totals = np.cumsum(rest)
-        rest -= totals
-        rest += totals[_starts(self.rows)[1:] - 1][self.rows]
-        return np.sqrt(np.maximum(rest, MARGIN**2, out=rest), out=rest)
-
+        """Return for each of the ordered entries the length of its row from that entry on."""
+        totals = np.cumsum(self.weights**2)
+        rest = totals[_starts(self.rows)[1:] - 1][self.rows] - totals + self.weights**2
+        return np.sqrt(rest + MARGIN)
 
-@dataclass
-class FullSearch:
-    """Scores a name against every company that shares a gram with it, by adding up the grams' postings."""
-
-    company_count: int
-    starts: np.ndarray
-    companies: np.ndarray
-    weights: np.ndarray
 
-    @classmethod
-    def over(cls, companies: Vectors) -> "FullSearch":
-        return cls.of_postings(companies.ordered_by(companies.grams))
+@dataclass(frozen=True)
+class Postings:
+    """The vectors of one shard's companies, once by gram and once by company, in arrays that are ready to search.
 
-    @classmethod
-    def of_postings(cls, postings: Vectors, *more) -> "FullSearch":
-        return cls(postings.rows.max(initial=0) + 1, _starts(postings.grams), postings.rows, postings.weights, *more)
-
-    def search(self, names: Vectors, floors: np.ndarray, k: int | None) -> Iterator[Hits]:
-        """Yield each name's best ``k`` companies among those that reach its floor."""
-        first = self.starts.take(names.grams, mode="clip")
-        sizes = self.starts.take(names.grams + 1, mode="clip") - first
-        strata = max(256, 4 * (k or 0))
-        width = int(np.ceil(self.company_count / strata)) * strata
-        for low, high, own in _chunks(names.rows, sizes, width):
-            cells, products = _runs(first[own], sizes[own], self.companies, self.weights)
-            if high - low > 1:
-                cells = cells + np.repeat((names.rows[own] - low) * np.intp(width), sizes[own])
-            products *= np.repeat(names.weights[own], sizes[own])
-            scores = np.bincount(cells, products, (high - low) * width).reshape(-1, width)
-
-            needed = floors[low:high]
-            if k:
-                # The best scores of k strata belong to k companies, so the k-th best overall is no lower.
-                best = scores.reshape(high - low, -1, strata).max(axis=1)
-                needed = np.maximum(needed, np.partition(best, -k)[:, -k])
-            found = np.flatnonzero(scores > np.maximum(needed - MARGIN, 0)[:, None])
-            yield ranked(low + found // width, found % width, scores.ravel()[found], floors, k)
-
-
-@dataclass
-class PrefixSearch(FullSearch):
-    """Finds the pairs above a high floor through their rare grams, and never reads most common postings.
-
-    Grams must be numbered from rare to common. From any shared gram on, a pair gains at most the product of
-    its two tails. Postings are added up only while that product reaches most of the floor. What is left out is
-    then less than that, so only the pairs that have already gathered the difference are scored in full.
+    Attributes:
+        starts: Where each gram's postings begin in ``keys``, ``companies`` and ``weights``.
+        row_starts: Where each company's entries begin in ``row_grams`` and ``row_weights``.
     """
 
+    starts: np.ndarray
     keys: np.ndarray
+    companies: np.ndarray
+    weights: np.ndarray
     row_starts: np.ndarray
     row_grams: np.ndarray
     row_weights: np.ndarray
 
-    LEFT_OUT = 0.8
-    # A posting costs about this many times as much here as in the full search.
-    RELATIVE_COST = 20
-
     @classmethod
-    def over(cls, companies: Vectors) -> "PrefixSearch":
+    def of(cls, companies: Vectors) -> "Postings":
         rows, grams, weights = companies = companies.ordered()
-        keys = cls._keys(grams, companies.tails())
-        postings = companies.ordered_by(keys)
-        keys.sort()
-        return cls.of_postings(postings, keys, _starts(rows), grams, weights)
-
-    @staticmethod
-    def _keys(grams: np.ndarray, tails: np.ndarray | float) -> np.ndarray:
-        """Order postings by gram, and then by falling tail in hundredths."""
-        return np.left_shift(grams, 7, dtype=np.int64) | 127 - np.ceil(100 * np.minimum(tails, 1.25)).astype(np.int8)
-
-    def search(self, names: Vectors, floors: np.ndarray, k: int | None) -> Iterator[Hits]:
-        """Yield each name's best ``k`` companies among those that reach its floor.
-
-        A name with a low floor first tries a high one, and gets the full search only if that finds too few.
+        keys = _keys(grams, companies.tails())
+        order = _stable_order(keys)
+        arrays = _starts(grams[order]), keys[order], rows[order], weights[order], _starts(rows), grams, weights
+        return cls(*(array.astype(kind) for array, kind in zip(arrays, POSTING_TYPES.values())))
+
+    def search(self, names: Vectors, floors: np.ndarray, k: int | None) -> Hits:
+        """Return pairs that reach their name's floor, and among them each name's best ``k``, in no order."""
+        names, found = names.ordered(), []
+        for low in range(0, len(floors), NAMES_AT_ONCE):
+            some = names.take(slice(*np.searchsorted(names.rows, [low, low + NAMES_AT_ONCE])))
+            hits = self._search(some._replace(rows=some.rows - low), floors[low : low + NAMES_AT_ONCE], k)
+            found.append(hits._replace(names=hits.names + low))
+        return Hits.joined(*found)
+
+    def _search(self, names: Vectors, floors: np.ndarray, k: int | None) -> Hits:
+        first = self.starts[names.grams]
+        if k:
+            heads = np.minimum(self.starts[names.grams + 1] - first, 10 + 3 * k // 2) * (floors[names.rows] <= 0)
+            _, _, floors = self._score_leaders(names, self._gather(names, heads, floors), floors, k)
+
+        unread = LEFT_OUT * (floors - MARGIN)
+        sizes = np.searchsorted(self.keys, _keys(names.grams, unread[names.rows] / names.tails()), "right") - first
+        unread += SINGLE_MARGIN * np.bincount(names.rows, minlength=len(floors))
+        leaders, others = Hits.joined(), self._gather(names, sizes, floors - unread)
+        if k:
+            leaders, others, floors = self._score_leaders(names, others, floors, k)
+        hopeful = others.take(others.similarities >= (floors - unread)[others.names])
+        scored = Hits.joined(leaders, self._score(names, hopeful))
+        return scored.take((scored.similarities >= floors[scored.names]) & (scored.similarities > 0))
+
+    def _score_leaders(self, names: Vectors, pairs: Hits, floors: np.ndarray, k: int) -> tuple[Hits, Hits, np.ndarray]:
+        """Score in full the pairs that gathered most. Return the best of them, the other pairs, and the new floors."""
+        pairs = pairs.take(_stable_order(pairs.names << 10 | 1023 - (1000 * pairs.similarities).astype(int)))
+        leading = pairs.ranks() <= 1 + 3 * k // 2
+        leaders = self._score(names, pairs.take(leading))
+        leaders = leaders.take(leaders.best(k))
+        return leaders, pairs.take(~leading), leaders.raised(floors, k)
+
+    def _gather(self, names: Vectors, sizes: np.ndarray, needed: np.ndarray) -> Hits:
+        """Add up the first ``sizes`` postings of each gram, and return the pairs that gather what their name needs.
+
+        Only the cells of the accumulator that a posting touches are read and cleared, so its size costs nothing.
         """
-        tried = np.where(floors >= HIGH_FLOOR, floors, PROMISING)
-        least_tails = self.LEFT_OUT * tried[names.rows] / names.tails() - MARGIN
-        first = np.searchsorted(self.keys, self._keys(names.grams, np.inf))
-        sizes = np.searchsorted(self.keys, self._keys(names.grams, least_tails), side="right") - first
-        # A name amid a large family of look-alikes can skip so little that the full search is faster.
-        crowded = np.bincount(names.rows, sizes, len(floors)) * self.RELATIVE_COST > self.company_count
-
-        done, quick = ~crowded & (tried == floors), ~crowded[names.rows]
-        for hits in self._search_prefixes(names.take(quick), first[quick], sizes[quick], tried, k):
-            done[hits.names[hits.ranks == k]] = True
-            yield Hits(*(column[done[hits.names]] for column in hits))
-
-        rest = names.take(~done[names.rows])
-        rows, renumbered = np.unique(rest.rows, return_inverse=True)
-        for hits in FullSearch.search(self, rest._replace(rows=renumbered), floors[rows], k):
-            yield hits._replace(names=rows[hits.names])
-
-    def _search_prefixes(
-        self, names: Vectors, first: np.ndarray, sizes: np.ndarray, floors: np.ndarray, k: int | None
-    ) -> Iterator[Hits]:
-        for _, _, own in _chunks(names.rows, sizes):
-            companies, products = _runs(first[own], sizes[own], self.companies, self.weights)
-            pairs, slots = np.unique(_pack(np.repeat(names.rows[own], sizes[own]), companies), return_inverse=True)
-            gathered = np.bincount(slots, products * np.repeat(names.weights[own], sizes[own]))
-            rows, companies = _unpack(pairs)
-            hopeful = gathered >= (1 - self.LEFT_OUT) * floors[rows] - MARGIN
-            rows, companies = rows[hopeful], companies[hopeful]
-            yield ranked(rows, companies, self._dot(names.take(own), rows, companies), floors, k)
-
-    def _dot(self, names: Vectors, rows: np.ndarray, companies: np.ndarray) -> np.ndarray:
-        """Score pairs in full, by looking up each of the company's grams among the name's."""
-        sizes = self.row_starts[companies + 1] - self.row_starts[companies]
-        grams, weights = _runs(self.row_starts[companies], sizes, self.row_grams, self.row_weights)
-        keys, wanted = _pack(names.rows, names.grams), _pack(np.repeat(rows, sizes), grams)
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        products = (keys[at] == wanted) * names.weights[at] * weights
-        return np.bincount(np.repeat(np.arange(len(rows)), sizes), products, len(rows))
-
-
-def search_method(k: int | None, floor: float) -> type[FullSearch]:
-    """Return the faster search for a request. Both give the same hits."""
-    return PrefixSearch if floor >= HIGH_FLOOR or k == 1 else FullSearch
-
-
-def in_batches(found: Iterator[Hits], rows: int = 10_000) -> Iterator[Hits]:
-    """Join small runs of hits into batches that are worth sending back to Spark."""
-    waiting, count = [], 0
-    for hits in found:
-        waiting.append(hits)
-        count += len(hits.names)
-        if count >= rows:
-            yield Hits(*map(np.concatenate, zip(*waiting)))
-            waiting, count = [], 0
-    if count:
-        yield Hits(*map(np.concatenate, zip(*waiting)))
-
-
-def ranked(names: np.ndarray, companies: np.ndarray, scores: np.ndarray, floors: np.ndarray, k: int | None) -> Hits:
-    """Rank pairs per name by rounded score, ties to the earlier company."""
-    scores = np.round(scores, DECIMALS)
-    order = np.lexsort((companies, -scores, names))
-    names, companies, scores = names[order], companies[order], scores[order]
-    ranks = np.arange(1, len(names) + 1) - np.searchsorted(names, names)
-    kept = (scores > 0) & (scores >= floors[names]) & (ranks <= (k or len(ranks)))
-    return Hits(names[kept], companies[kept], ranks[kept].astype(np.int32), scores[kept].astype(float))
-
-
-def _pack(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    return high.astype(np.int64) << 32 | low
-
-
-def _unpack(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return keys >> 32, keys.astype(np.int32)
+        width = len(self.row_starts)
+        sums, found = np.zeros(ACCUMULATOR_CELLS + width, np.float32), []
+        first, shares, needed = self.starts[names.grams], names.weights.astype(np.float32), needed.astype(np.float32)
+        for low, _, own in _chunks(names.rows, sizes, 1 + width * CHUNK // ACCUMULATOR_CELLS):
+            rows, counts, read = names.rows[own], sizes[own], _runs(first[own], sizes[own])
+            cells = ((rows - low) * width).repeat(counts) + self.companies.take(read)
+            np.add.at(sums, cells, self.weights.take(read) * shares[own].repeat(counts))
+            gathered = sums.take(cells)
+            enough = np.flatnonzero(gathered >= needed[rows].repeat(counts))
+            # Of the postings that share a cell, one is the last to write its number there.
+            marks, marked = sums.view(np.int32), cells[enough]
+            marks[marked] = enough
+            enough = enough[marks[marked] == enough]
+            sums[cells] = 0
+            found.append(Hits(low + cells[enough] // width, cells[enough] % width, gathered[enough]))
+        return Hits.joined(*found)
+
+    def _score(self, names: Vectors, pairs: Hits) -> Hits:
+        """Give pairs, ordered by name, their rounded similarity, by looking up each company gram among the name's."""
+        first, name_starts = self.row_starts[pairs.companies], _starts(names.rows)
+        sizes = self.row_starts[pairs.companies + 1] - first
+        slots, scores = np.zeros(len(self.starts), np.int32), np.empty(len(first))
+        for low, high, own in _chunks(pairs.names, sizes, CHUNK // 32):
+            rows, grams, weights = names.take(slice(name_starts[low], name_starts[high]))
+            slots[grams] = np.arange(1, len(grams) + 1)
+            table = np.zeros((high - low, len(grams) + 1))
+            table[rows - low, slots[grams]] = weights
+            counts, read = sizes[own], _runs(first[own], sizes[own])
+            cells = ((pairs.names[own] - low) * table.shape[1]).repeat(counts) + slots.take(self.row_grams.take(read))
+            scores[own] = np.add.reduceat(table.take(cells) * self.row_weights.take(read), counts.cumsum() - counts)
+            slots[grams] = 0
+        return pairs._replace(similarities=scores.round(DECIMALS))
+
+
+POSTING_TYPES = {
+    "starts": "<i8",
+    "keys": "<u4",
+    "companies": "<i4",
+    "weights": "<f4",
+    "row_starts": "<i8",
+    "row_grams": "<i4",
+    "row_weights": "<f8",
+}
+
+
+def _keys(grams: np.ndarray, tails: np.ndarray) -> np.ndarray:
+    """Order postings by gram, and then by falling tail in hundredths."""
+    return grams.astype(np.uint32) << 7 | 127 - np.ceil(100 * tails.clip(0, 1.25)).astype(np.uint32)
 
 
 def _stable_order(keys: np.ndarray) -> np.ndarray:
@@ -229,18 +219,16 @@ def _starts(ordered: np.ndarray) -> np.ndarray:
     return np.searchsorted(ordered, np.arange(ordered.max(initial=-1) + 2, dtype=ordered.dtype))
 
 
-def _runs(first: np.ndarray, sizes: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
-    """Take the same runs of elements out of each array."""
-    if sizes.sum() > LONG_RUN * len(sizes):
-        runs = list(map(slice, first.tolist(), (first + sizes).tolist()))
-        return [np.concatenate([array[run] for run in runs]) for array in arrays]
-    positions = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    return [array[positions] for array in arrays]
+def _runs(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Return the positions of several runs, end to end."""
+    positions = (first - sizes.cumsum() + sizes).repeat(sizes)
+    positions += np.arange(len(positions))
+    return positions
 
 
-def _chunks(rows: np.ndarray, costs: np.ndarray, row_cost: int = 0) -> Iterator[tuple[int, int, slice]]:
+def _chunks(rows: np.ndarray, costs: np.ndarray, row_cost: int) -> Iterator[tuple[int, int, slice]]:
     """Cut rows into ranges that cost about ``CHUNK`` each, and yield their bounds and their entries."""
-    totals, starts = np.bincount(rows, costs) + row_cost, _starts(rows)
+    totals, starts = np.maximum(np.bincount(rows, costs), row_cost), _starts(rows)
     edges = np.flatnonzero(np.diff((np.cumsum(totals) - totals) // CHUNK, prepend=-1, append=-1)).tolist()
-    for low, high in zip(edges, edges[1:]):
+    for low, high in pairwise(edges):
         yield low, high, slice(starts[low], starts[high])

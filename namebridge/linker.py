@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namebridge.functions.cleaning import Cleaning
+from namebridge.functions.cleaning import Cleaning, with_clean_name
 from namebridge.operators.candidates import LABELLED_COLUMNS, labelled_records, name_features, training_matrix
 from namebridge.operators.classifier import PAIR_KEY, SEED, Examples, PairClassifier, TreeSettings
 from namebridge.operators.costs import Costs, cheapest, cost_curve
@@ -17,7 +17,7 @@ from namebridge.operators.index import CANDIDATES, BlockingIndex
 from namebridge.operators.tfidf import GramSettings
 from namebridge.operators.tuning import RandomSearch
 from namebridge.operators.validation import most_probable
-from namebridge.plans.joins import Measured, salted_join
+from namebridge.plans.joins import Measured, join_per_key
 from namebridge.plans.parallel import map_together, together
 from namebridge.sources.stages import Stages, fingerprint
 from namebridge.sources.tables import SCHEMAS, require_columns
@@ -61,11 +61,16 @@ class LinkerModel:
         return self._decide(best)
 
     def link_each(self, rows: DataFrame) -> DataFrame:
-        """Replace the ``name`` of every row by its clean form and its link. Each clean name is scored once."""
-        records = self.index.clean(rows)
-        scored = self.classifier.score(name_features(records, self.index, self.candidates))
-        best = best_candidate(scored, ["name_clean"], BY_PROBABILITY, F.expr("int(count(*)) AS candidates"))
-        return self._decide(salted_join(records, best, "name_clean", "left").fillna({"candidates": 0}))
+        """Replace the ``name`` of every row by its clean form and its link. Each clean name is scored once.
+
+        Like ``link``, this only declares a plan. No job reads the rows before an action, which reads them once.
+        """
+        records = with_clean_name(rows, self.index.cleaning).drop("name")
+        return self._decide(join_per_key(records, "name_clean", self._most_probable).fillna({"candidates": 0}))
+
+    def _most_probable(self, names: DataFrame) -> DataFrame:
+        scored = self.classifier.score(name_features(names, self.index, self.candidates))
+        return best_candidate(scored, ["name_clean"], BY_PROBABILITY, F.expr("int(count(*)) AS candidates"))
 
     def _decide(self, best: DataFrame) -> DataFrame:
         return decide(best.withColumn("threshold", F.lit(self.threshold)), "match_prob", self.threshold)

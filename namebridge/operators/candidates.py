@@ -74,7 +74,7 @@ def training_pairs(records: DataFrame, index: BlockingIndex, k: int = CANDIDATES
 
 def name_features(records: DataFrame, index: BlockingIndex, k: int = CANDIDATES) -> DataFrame:
     """Return the features of every distinct ``name_clean`` against each of its candidates."""
-    pairs = with_features(with_both_names(index.nearest(records, k), index))
+    pairs = with_features(index.nearest(records, k, named=True).withColumnRenamed("name_clean", "s_name_clean"))
     return pairs.selectExpr("s_name_clean AS name_clean", "candidate_company_id", *FEATURES)
 
 

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namebridge.functions.cleaning import with_clean_name
 from namebridge.operators.index import BlockingIndex
 from namebridge.operators.register import NO_MATCH
-from namebridge.plans.joins import salted_join
+from namebridge.plans.joins import join_per_key
 from namebridge.sources.tables import require_columns
 
 SIMILARITY_THRESHOLD = 0.7
@@ -54,19 +55,24 @@ class SimilarityLinker:
     near_misses: bool = True
 
     def link_each(self, rows: DataFrame) -> DataFrame:
-        """Replace the ``name`` of every row by its clean form, best candidate, similarity and ``company_id``."""
-        return self.link_cleaned(self.index.clean(rows))
+        """Replace the ``name`` of every row by its clean form, best candidate, similarity and ``company_id``.
+
+        Like ``link``, this only declares a plan. No job reads the rows before an action, which reads them once.
+        """
+        return self.link_cleaned(with_clean_name(rows, self.index.cleaning).drop("name"))
 
     def link_cleaned(self, records: DataFrame) -> DataFrame:
-        """Like ``link_each``, for stored rows that have ``name_clean`` already."""
-        best = self.index.nearest(records, k=1, floor=0.0 if self.near_misses else self.threshold)
-        return self._decide(salted_join(records, best.drop("candidate_rank"), "name_clean", "left"))
+        """Like ``link_each``, for rows that have ``name_clean`` already."""
+        return self._decide(join_per_key(records, "name_clean", self._nearest))
 
     def link(self, source: DataFrame, keys: Sequence[str] = ("test_index",)) -> DataFrame:
         """Return one link per key. A key that comes with several names gets the best candidate of any."""
         linked = self.link_each(distinct_records(source, keys))
         return self._decide(best_candidate(linked, keys, BY_SIMILARITY))
 
+    def _nearest(self, names: DataFrame) -> DataFrame:
+        return self.index.nearest(names, k=1, floor=0.0 if self.near_misses else self.threshold).drop("candidate_rank")
+
     def _decide(self, best: DataFrame) -> DataFrame:
         return decide(best, "tfidf_similarity", self.threshold)
 

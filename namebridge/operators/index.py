@@ -7,13 +7,13 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from namebridge.functions.cleaning import Cleaning, with_clean_name
-from namebridge.operators.broadcast_search import BroadcastSearch
 from namebridge.operators.register import valid_companies
-from namebridge.operators.shuffle_search import ShuffleSearch
+from namebridge.operators.search import Search
+from namebridge.operators.shards import build_shards, most_bytes
 from namebridge.operators.tfidf import GramSettings, fit_vocabulary, unit_vectors
-from namebridge.plans.joins import Measured, measure
+from namebridge.plans.joins import Measured, broadcast_limit, measure
 from namebridge.plans.parallel import together
-from namebridge.plans.staging import materialize
+from namebridge.plans.staging import materialize, new_folder, write_and_read
 from namebridge.sources.versions import Version, Versions
 
 CANDIDATES = 25
@@ -39,6 +39,7 @@ class BlockingIndex:
         companies: ``company_id`` and ``name_clean``, both unique.
         vocabulary: ``gram``, ``df`` and ``idf``.
         vectors: ``company_id``, ``gram`` and ``weight``.
+        shards: The same vectors as a stored table that is ready to search. A saved index always has them.
     """
 
     companies: Measured
@@ -46,6 +47,7 @@ class BlockingIndex:
     vectors: Measured
     cleaning: Cleaning = Cleaning()
     grams: GramSettings = GramSettings()
+    shards: DataFrame | None = None
 
     @classmethod
     def fit(
@@ -77,7 +79,7 @@ class BlockingIndex:
     def build(
         cls, register: DataFrame, path: str, cleaning: Cleaning = Cleaning(), grams: GramSettings = GramSettings()
     ) -> "BlockingIndex":
-        """Fit an index straight into storage. Its three tables replace those under ``path`` together."""
+        """Fit an index straight into storage. Its tables replace those under ``path`` together."""
         with Versions(register.sparkSession, path).publish() as version:
             return cls.build_in(version, register, cleaning, grams)
 
@@ -91,7 +93,8 @@ class BlockingIndex:
     ) -> "BlockingIndex":
         """Fit an index straight into a version that is being published."""
         index = cls.fit(register, cleaning, grams, lambda name, build: version.write_table(name, build()))
-        version.manifest.update(index._settings())
+        index.shards = version.write_table("shards", index._shards()).frame
+        index._write_settings(version)
         return index
 
     @classmethod
@@ -107,8 +110,9 @@ class BlockingIndex:
 
     def write_to(self, version: Version) -> None:
         tables = {"companies": self.companies, "vocabulary": self.vocabulary, "index": self.vectors}
-        together(version.spark, *(partial(version.write_table, name, table.frame) for name, table in tables.items()))
-        version.manifest.update(self._settings())
+        frames = {name: table.frame for name, table in tables.items()} | {"shards": self._shards()}
+        together(version.spark, *(partial(version.write_table, name, frame) for name, frame in frames.items()))
+        self._write_settings(version)
 
     @classmethod
     def read_from(cls, version: Version) -> "BlockingIndex":
@@ -119,10 +123,11 @@ class BlockingIndex:
             version.table("index"),
             Cleaning(**cleaning | {"legal_forms": tuple(cleaning["legal_forms"])}),
             GramSettings(**version.manifest["grams"]),
+            version.table("shards").frame,
         )
 
-    def _settings(self) -> dict:
-        return {"cleaning": asdict(self.cleaning), "grams": asdict(self.grams)}
+    def _write_settings(self, version: Version) -> None:
+        version.manifest.update(cleaning=asdict(self.cleaning), grams=asdict(self.grams))
 
     def clean(self, records: DataFrame) -> DataFrame:
         """Clean records by the rule that the companies were cleaned with."""
@@ -133,20 +138,25 @@ class BlockingIndex:
         return unit_vectors(names, key, self.vocabulary, self.grams)
 
     def nearest(
-        self, records: DataFrame, k: int | None = CANDIDATES, floor: float = 0.0, key: str | None = None
+        self,
+        records: DataFrame,
+        k: int | None = CANDIDATES,
+        floor: float = 0.0,
+        key: str | None = None,
+        named: bool = False,
     ) -> DataFrame:
         """Return the ``k`` most similar companies for each distinct ``name_clean`` of ``records``.
 
         Similarities are rounded to nine decimals and must be positive and at least ``floor``; ties go to
-        the lower id. With ``k=None`` all companies that reach the floor are returned. A floor of 0.5 or more
-        makes the search much cheaper. The columns are ``name_clean``, ``candidate_company_id``,
-        ``candidate_rank`` and ``tfidf_similarity``. Rows whose names are distinct already can instead be
-        identified by a ``key`` column of theirs.
+        the lower id. With ``k=None`` all companies that reach the floor are returned. The higher the floor,
+        the cheaper the search. The columns are ``name_clean``, ``candidate_company_id``, ``candidate_rank`` and
+        ``tfidf_similarity``, and if ``named`` also the company's ``g_name_clean``. Rows whose names are distinct
+        already can instead be identified by a ``key`` column of theirs.
         """
         if (k is None and floor <= 0) or (k is not None and k < 1):
             raise ValueError("Ask for at least one candidate, or for all above a positive floor.")
         names = records if key else records.select("name_clean").distinct()
-        return self._search.nearest(names, key or "name_clean", k, floor)
+        return self._search.nearest(names, key or "name_clean", k, float(floor), named)
 
     def similar_pairs(self, floor: float) -> DataFrame:
         """Return every two indexed companies whose similarity reaches a positive ``floor``, the lower id first."""
@@ -156,7 +166,16 @@ class BlockingIndex:
             .selectExpr("company_id", "candidate_company_id AS other_company_id", "tfidf_similarity")
         )
 
+    def _shards(self) -> DataFrame:
+        return build_shards(self.companies, self.vectors) if self.shards is None else self.shards
+
     @cached_property
-    def _search(self) -> BroadcastSearch | ShuffleSearch:
-        method = BroadcastSearch if BroadcastSearch.can_hold(self.vocabulary, self.vectors) else ShuffleSearch
-        return method(self.vocabulary, self.vectors, self.grams)
+    def _search(self) -> Search:
+        vocabulary, spark = self.vocabulary.frame, self.vocabulary.frame.sparkSession
+        if most_bytes(self.companies, self.vocabulary, self.vectors) < broadcast_limit(spark):
+            return Search.by_broadcast(vocabulary, self._shards(), self.grams)
+        if self.shards is None:
+            self.shards = write_and_read(self._shards(), new_folder(spark, "search"))
+        if not vocabulary.inputFiles():
+            vocabulary = write_and_read(vocabulary, new_folder(spark, "search"))
+        return Search.from_files(vocabulary, self.shards, self.grams)

@@ -74,6 +74,21 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def join_per_key(rows: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Left-join to ``rows`` the one row that ``compute`` makes for each of their distinct keys, in one lazy plan.
+
+    Nothing has to be known about hot keys beforehand. Every row is salted by its content, and a key's result is copied
+    to just those salts under which the key occurs: once for a rare key, and a few times per task for a hot one. If the
+    key cannot be null, all branches share the first shuffle, so that ``rows`` is computed once.
+    """
+    salts = SALTS_PER_TASK * most_tasks(rows.sparkSession)
+    salt = F.coalesce(F.pmod(F.hash(*(f"`{column}`" for column in rows.columns)), F.lit(salts)), F.lit(0))
+    dealt = rows.repartition(F.col(key), salt).withColumn("_salt", salt)
+    places = dealt.select(key, "_salt").distinct()
+    copies = places.join(compute(places.select(key).distinct()).hint("merge"), key)
+    return dealt.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
+
+
 @dataclass(frozen=True)
 class Measured:
     """A stored frame with its exact number of rows and bytes of text."""

@@ -1,8 +1,10 @@
 """Small tables in and out, and comparisons of results."""
 
 import random
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -72,6 +74,19 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
+    """Yield a list that holds, after the block, the ids of the Spark jobs that it started."""
+    context, group, jobs = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def random_texts(pieces: Iterable[str], count: int, longest: int, seed: int = 1) -> list[str]:
     """Make up texts from few pieces, so that rare combinations of them come up often."""
     chance, pieces = random.Random(seed), list(pieces)

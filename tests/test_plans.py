@@ -5,12 +5,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from namebridge.plans.joins import measure, salted_join
+from namebridge.plans.joins import join_per_key, measure, salted_join
 from namebridge.plans.ordering import running_total
 from namebridge.plans.parallel import task_count, together
 from namebridge.plans.staging import materialize, scratch, shared_folder, write_and_read
 from namebridge.queries import profiling
-from tests.helpers import assert_rows, frame, physical_plan
+from tests.helpers import assert_rows, frame, jobs_started, physical_plan
 
 
 @pytest.fixture
@@ -37,6 +37,17 @@ def test_a_key_with_a_third_of_the_rows_is_spread(fixed_partitions, hot_key):
     assert max(size for _, size, _ in sizes.collect()) < 60_000 / 7
 
 
+@pytest.mark.parametrize("hot_key", ["-1", "NULL"])
+def test_a_lazy_join_spreads_a_hot_key_that_it_was_not_told_of(fixed_partitions, hot_key):
+    rows = fixed_partitions.range(60_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id % 5000) AS key")
+    with jobs_started(fixed_partitions) as jobs:
+        joined = join_per_key(rows, "key", lambda keys: keys.where("key != 7").selectExpr("key", "2 * key AS value"))
+    wrong = F.expr("count_if(NOT value <=> nullif(2 * key, 14))")
+    _, sizes, errors = zip(*joined.groupBy(F.spark_partition_id()).agg(F.count("id"), wrong).collect())
+    assert not jobs and not any(errors)
+    assert sum(sizes) == 60_000 > 7 * max(sizes)
+
+
 def test_sizes_are_exact_and_decide_on_broadcasting(spark, request):
     lookup = measure(frame(spark, [(1, "é"), (2, None)], "id bigint, text string"))
     assert (lookup.rows, lookup.text_bytes) == (2, 2)

@@ -1,4 +1,4 @@
-"""The similarity join equals a comparison of every name with every company, by either method."""
+"""The similarity join equals a comparison of every name with every company, however the index reaches the tasks."""
 
 import numpy as np
 import pytest
@@ -6,12 +6,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from namebridge.functions import sparse
-from namebridge.operators.broadcast_search import BroadcastSearch
+from namebridge.operators import search, shards
+from namebridge.operators.decisions import SimilarityLinker
 from namebridge.operators.index import BlockingIndex
-from namebridge.operators.shuffle_search import ShuffleSearch
+from namebridge.plans.joins import BROADCAST_SETTING
 from namebridge.queries import blocking
 from tests import brute_force
-from tests.helpers import assert_rows, frame, physical_plan, random_texts
+from tests.helpers import assert_rows, frame, jobs_started, physical_plan, random_texts, read_rows
 
 # Few syllables and a very common word make for hot grams and many ties.
 SYLLABLES = ["zel", "mor", "tar", "vik", "on", "dra", "u", " ", " ", " holding "]
@@ -56,23 +57,57 @@ def test_broadcast_search(spark, index, register, k, floor):
     assert_rows(index.nearest(names_frame(spark, NAMES), k, floor), expected(register, k, floor))
 
 
-@pytest.mark.parametrize("k, floor", REQUESTS)
-def test_shuffle_search_with_cells_split_on_both_sides(spark, index, register, k, floor):
-    small_blocks = {"shard_postings": 500, "swept_shards": 1, "cell_size": 8, "block_companies": 20, "block_names": 40}
-    search = ShuffleSearch(index.vocabulary, index.vectors, index.grams, **small_blocks)
-    assert_rows(search.nearest(names_frame(spark, NAMES), "name_clean", k, floor), expected(register, k, floor))
+@pytest.fixture(scope="module")
+def saved(spark, tmp_path_factory):
+    """The path of the index, saved in several shards."""
+    path = str(tmp_path_factory.mktemp("saved index"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(shards, "SHARD_POSTINGS", 1500)
+        assert BlockingIndex.build(frame(spark, COMPANIES, "company_id bigint, name string"), path).shards.count() > 3
+    return path
 
 
+@pytest.mark.parametrize("limit", ["0", "1g"])
 @pytest.mark.parametrize("k, floor", REQUESTS)
-def test_sweep_over_several_shards_and_blocks(spark, index, register, k, floor, monkeypatch):
-    # In shards this small, every name would otherwise get the full search.
-    monkeypatch.setattr(sparse.PrefixSearch, "RELATIVE_COST", 0)
-    search = ShuffleSearch(index.vocabulary, index.vectors, index.grams, shard_postings=1500, sweep_names=50)
-    assert_rows(search.nearest(names_frame(spark, NAMES), "name_clean", k, floor), expected(register, k, floor))
+def test_a_fresh_session_searches_saved_shards_as_they_are(spark, saved, register, k, floor, limit, monkeypatch):
+    monkeypatch.delattr(sparse.Postings, "of")
+    monkeypatch.setattr(search, "BLOCK_NAMES", 10)
+    monkeypatch.setattr(search, "VOCABULARY_PAGE", 50)
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, limit)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    found = BlockingIndex.load(session, saved).nearest(names_frame(session, NAMES), k, floor, named=True)
+    assert "parquet" not in physical_plan(found).lower()
+    assert_rows(found, [(*hit, register.valid[hit[1]]) for hit in expected(register, k, floor)])
+
+
+def test_an_index_beyond_the_limit_is_not_collected(spark, saved, without_broadcasts):
+    with jobs_started(spark) as jobs:
+        SimilarityLinker(BlockingIndex.load(spark, saved)).link(frame(spark, [], "test_index bigint, name string"))
+    assert not jobs
+
+
+def test_linking_is_one_lazy_plan_that_reads_the_source_once(spark, index, data_dir):
+    source, linker = spark.read.parquet(f"{data_dir}/source_names.parquet"), SimilarityLinker(index)
+    linker.link(source.selectExpr("test_index", "string(raise_error('read too early')) AS name"))
+    with jobs_started(spark) as jobs:
+        links = linker.link(source)
+    links.collect()
+    final_plan = physical_plan(links).split("== Initial Plan ==")[0]
+    assert not jobs and final_plan.count("FileScan") == final_plan.count("MapInArrow") == 1
+
+
+@pytest.mark.parametrize("companies", [COMPANIES, COMPANIES[:1], []])
+def test_an_unsaved_index_beyond_the_limit_is_stored_first(spark, companies, without_broadcasts):
+    unsaved = BlockingIndex.fit(frame(spark, companies, "company_id bigint, name string"))
+    assert_rows(unsaved.nearest(names_frame(spark, NAMES)), expected(brute_force.Register(companies), 25, 0.0))
 
 
-def test_an_index_beyond_the_limit_is_not_broadcast(index, without_broadcasts):
-    assert not BroadcastSearch.can_hold(index.vocabulary, index.vectors)
+def test_the_size_of_the_shards_stays_within_its_bound(spark, saved):
+    index = BlockingIndex.load(spark, saved)
+    tables = shards.build_shards(index.companies, index.vectors), index.vocabulary.frame
+    size = sum(table.toArrow().nbytes for table in tables)
+    assert size <= shards.most_bytes(index.companies, index.vocabulary, index.vectors) < 2 * size
 
 
 def test_unbounded_requests_are_refused(spark, index):
@@ -93,19 +128,34 @@ def as_vectors(matrix: np.ndarray) -> sparse.Vectors:
 COUNTS = st.lists(st.lists(st.sampled_from([0, 0, 0, 1, 2, 5]), min_size=6, max_size=6), min_size=1, max_size=20)
 
 
-@given(COUNTS, COUNTS, st.sampled_from([1, 3, None]), st.sampled_from([0.1, 0.5, 0.8, 1.0]))
-def test_task_searches_equal_a_dense_product(names, companies, k, floor):
+@given(COUNTS, COUNTS, st.sampled_from([1, 3, None]), st.sampled_from([0.0, 0.1, 0.5, 0.8, 1.0]))
+def test_the_search_of_a_shard_equals_a_dense_product(names, companies, k, floor):
     names, companies = np.array(names), np.array(companies)
     unit = [matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9) for matrix in (names, companies)]
     wanted = []
     for row, scores in enumerate(np.round(unit[0] @ unit[1].T, 9)):
-        ranked = [company for company in np.argsort(-scores, kind="stable") if scores[company] >= floor][:k]
-        wanted += [(row, company, rank, float(scores[company])) for rank, company in enumerate(ranked, start=1)]
-
-    vectors = as_vectors(companies)
-    searches = [sparse.FullSearch.over(vectors), sparse.PrefixSearch.over(vectors), sparse.PrefixSearch.over(vectors)]
-    # Among so few companies every name would count as crowded; let none, and then some.
-    searches[1].RELATIVE_COST, searches[2].RELATIVE_COST = 0, 1
-    for search in searches:
-        found = search.search(as_vectors(names), np.full(len(names), floor), k)
-        assert_rows([hit for hits in sparse.in_batches(found, rows=5) for hit in zip(*hits)], wanted)
+        ranked = [company for company in np.argsort(-scores, kind="stable") if scores[company] >= max(floor, 1e-9)]
+        wanted += [(row, company, float(scores[company])) for company in ranked[:k]]
+
+    vectors = as_vectors(names)
+    shared = vectors.take(companies.any(axis=0)[vectors.grams])
+    found = sparse.Postings.of(as_vectors(companies)).search(shared, np.full(len(names), floor), k)
+    assert_rows(zip(*found.take(found.best(k))), wanted)
+
+
+def test_work_per_name_grows_far_more_slowly_than_the_register(spark, data_root, monkeypatch):
+    runs, read = sparse._runs, []
+
+    def entries_per_name(tables):
+        index = BlockingIndex.fit(spark.read.parquet(f"{tables}/companies.parquet"))
+        register = brute_force.Register(read_rows(tables, "companies"))
+        names = [brute_force.clean(row[1]) for row in read_rows(tables, "source_names")[:150]]
+        grams = names_frame(spark, names).select(index.grams.of("name_clean")).toArrow()[0]
+        vectors = search._vectorize(grams, index._search.vocabulary)
+        read.clear()
+        best, _ = search._sweep(*vectors, index._search.shards, np.zeros(len(names)), 25)
+        assert_rows(zip(*best), [(row, *hit) for row, name in enumerate(names) for hit in register.nearest(name)])
+        return sum(read)
+
+    monkeypatch.setattr(sparse, "_runs", lambda first, sizes: read.append(sizes.sum()) or runs(first, sizes))
+    assert entries_per_name(data_root / "sf0.1") < 3 * entries_per_name(data_root / "sf0.01")
