@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from namebridge.operators.deliveries import Deliveries, check_headers
 from namebridge.plans.parallel import map_together, together
 from namebridge.queries.inputs import Inputs, union_by_origin, work_folder
-from namebridge.sources.delimited import DelimitedFiles, write_delimited
+from namebridge.sources.delimited import MAX_RECORD_BYTES, DelimitedFiles, is_refused, write_delimited
 from namebridge.sources.tables import schema_of
 from namebridge.sources.versions import Versions
 
@@ -56,17 +56,21 @@ def read_name_files(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return deliveries.records.drop("bad_text")
 
 
-def load_source_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def load_source_files(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """Load all source files under a folder, each whole or not at all, and quarantine the others with their fault.
 
-    One row per ``file``, with its ``status`` and ``fault_record_no``. ``loaded_records`` and ``name_length``, the sum
-    of their names' lengths, are taken from the stored table, so that senders can check that nothing was lost.
+    One row per ``file``, whatever its name or size, with its ``status``, ``fault_record_no``, ``byte_count`` and the
+    ``valid_bytes`` that are UTF-8. ``loaded_records`` and ``name_length``, the sum of their names' lengths, are taken
+    from the stored table, so that senders can check that nothing was lost.
     """
-    files = DelimitedFiles.parse(spark, data_dir, schema_of("source_names", "test_index", "name"))
+    schema = schema_of("source_names", "test_index", "name")
+    files = DelimitedFiles.parse(spark, data_dir, schema, max_record_bytes=max_record_bytes)
     with Versions(spark, f"{work_folder(spark, work_dir)}/source_files").publish() as version:
         records = version.write_table("records", files.records()).frame
         report = version.write_table("files", files.report()).frame
-        version.write_table("quarantine", report.where("status != 'loaded'"))
+        version.write_table("quarantine", report.where(is_refused()))
     totals = F.expr("count(*) AS loaded_records"), F.expr("sum(length(name)) AS name_length")
     loaded = records.groupBy("file").agg(*totals)
     return report.join(loaded, "file", "left").fillna(0, ["loaded_records", "name_length"])

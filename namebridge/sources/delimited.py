@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from namebridge.functions.delimited import MISSING_NAMES, split_fields, to_key, to_name, unquote
 from namebridge.plans.joins import Measured, measure
 from namebridge.plans.staging import write_and_read
+from namebridge.sources.folders import full_uri, list_files, read_lines
 from namebridge.sources.records import read_records
-from namebridge.sources.tables import read_parquet, small_table
+from namebridge.sources.tables import read_parquet
 
 # Quotes are doubled, backslashes and white space are data, and null is an empty field.
 DIALECT = {
@@ -21,7 +22,14 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+MAX_RECORD_BYTES = 64 << 20
+# What Spark and Hadoop put beside the files that they write.
+MARKERS = r"/(_SUCCESS|\.[^/]+\.crc)$"
+
 FAULTS = {
+    "unfinished": "was left behind by a write that did not finish",
+    "not_utf8": "is not UTF-8 after its first {valid_bytes} bytes",
+    "record_too_long": "has a line or record that is longer than the limit",
     "empty": "is empty, and so lacks the column(s) {columns}",
     "unclosed_quote": "opens a quote in record {record} that is never closed",
     "missing_column": "lacks the column(s) {columns}, or one of them, in its header",
@@ -40,9 +48,9 @@ class DelimitedFiles:
     """Files that were parsed once, by all tasks. Each is loaded whole or not at all.
 
     Attributes:
-        paths: Every ``file``.
+        paths: Every ``file``, with its ``byte_count``.
         parsed: Every record with its ``file``, ``place``, ``fault`` and ``typed`` values; a header has no values.
-        faults: The decisive ``fault`` of each file that has one, and its ``fault_place``.
+        faults: The decisive ``fault`` of each file that has one, and its ``fault_place`` or ``bad_byte``.
     """
 
     paths: DataFrame
@@ -57,58 +65,94 @@ class DelimitedFiles:
         schema: dict[str, str],
         missing: tuple[str, ...] = MISSING_NAMES,
         decimal_ids: bool = False,
+        max_record_bytes: int = MAX_RECORD_BYTES,
     ) -> "DelimitedFiles":
         """Parse a file, or all files under a folder, finding the columns of ``schema`` by each file's own header.
 
         The first column is the key, which every record must have. The texts in ``missing`` load as null. With
         ``decimal_ids``, 12.0 is read as 12, which is what some tools write in a column that has missing values.
+        Files are judged by their bytes, whatever their names. A record or line of more than ``max_record_bytes``
+        refuses its file, since a task has to hold it whole.
         """
-        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        records = write_and_read(read_records(text))
+        paths = list_files(spark, path)
+        lines = write_and_read(read_lines(paths, max_record_bytes))
+        unreadable = measure(_unreadable(lines, full_uri(spark, path)))
+        readable = _without_refused(lines.select("file", "at", "value"), unreadable)
+        records = write_and_read(read_records(readable, max_record_bytes))
         headers = measure(_headers(records, schema))
         parsed = write_and_read(_parsed(headers.join_to(records, "file"), schema, missing, decimal_ids))
         # After an unclosed quote it is unknown where records end, so that fault goes before all others.
         decisive = F.expr("min(struct(fault != 'unclosed_quote', place, fault)) AS first")
-        faults = parsed.where("fault IS NOT NULL").groupBy("file").agg(decisive)
-        paths = small_table(spark, [{"file": file} for file in text.inputFiles()], "file string")
-        return cls(paths, parsed, measure(faults.selectExpr("file", "first.fault", "first.place AS fault_place")))
+        firsts = parsed.where("fault IS NOT NULL").groupBy("file").agg(decisive)
+        faults = firsts.selectExpr("file", "first.fault", "first.place AS fault_place")
+        return cls(paths, parsed, measure(faults.unionByName(unreadable.frame, allowMissingColumns=True)))
 
     def records(self) -> DataFrame:
         """Return all records of the sound files, with their ``file``."""
         records = self.parsed.where("typed IS NOT NULL").select("file", "typed")
-        if self.faults.rows:
-            records = self.faults.join_to(records, "file", "left").where("fault IS NULL")
-        return records.select("file", "typed.*")
+        return _without_refused(records, self.faults).select("file", "typed.*")
 
     def report(self) -> DataFrame:
-        """Give each ``file`` its ``status``, 'loaded' or a fault, and its ``fault_record_no``, 0 for the header."""
+        """Give every ``file`` its ``status``: 'loaded', a fault, or 'marker' for one of Spark's own that holds no data.
+
+        ``fault_record_no`` is 0 for the header. Of its ``byte_count``, the first ``valid_bytes`` are UTF-8; that is
+        null if a file was not read to its end.
+        """
         counted = (
             self.faults.join_to(self.parsed.select("file", "place"), "file", "left")
-            .groupBy("file", "fault")
+            .groupBy("file")
             .agg(F.expr("count_if(place < fault_place) AS earlier"))
         )
-        return self.paths.join(counted, "file", "left").selectExpr(
+        status = F.expr("coalesce(fault, if(earlier IS NULL, 'empty', 'loaded'))")
+        read_through = "fault IS NULL OR fault_place IS NOT NULL"
+        return self.faults.join_to(self.paths, "file", "left").join(counted, "file", "left").select(
             "file",
-            "coalesce(fault, if(earlier IS NULL, 'empty', 'loaded')) AS status",
-            "if(fault IS NULL, NULL, earlier) AS fault_record_no",
+            F.when((status != "loaded") & F.col("file").rlike(MARKERS), "marker").otherwise(status).alias("status"),
+            F.expr("if(fault IS NULL, NULL, earlier) AS fault_record_no"),
+            "byte_count",
+            F.expr(f"if({read_through}, byte_count, bad_byte) AS valid_bytes"),
         )
 
 
+def is_refused() -> Column:
+    """Whether a file's ``status`` is a fault."""
+    return F.col("status").isin(*FAULTS)
+
+
 def read_delimited(
-    spark: SparkSession, path: str, schema: dict[str, str], missing: tuple[str, ...] = MISSING_NAMES
+    spark: SparkSession,
+    path: str,
+    schema: dict[str, str],
+    missing: tuple[str, ...] = MISSING_NAMES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
     """Read the columns of ``schema`` from a file or a folder of files, refusing all if any is malformed."""
-    files = DelimitedFiles.parse(spark, path, schema, missing, decimal_ids=True)
-    if refused := files.report().where("status != 'loaded'").orderBy("file").first():
-        fault = FAULTS[refused.status].format(columns=", ".join(schema), record=refused.fault_record_no)
-        raise ValueError(f"{refused.file} {fault}.")
+    files = DelimitedFiles.parse(spark, path, schema, missing, decimal_ids=True, max_record_bytes=max_record_bytes)
+    if refused := files.report().where(is_refused()).orderBy("file").first():
+        details = {"columns": ", ".join(schema), "record": refused.fault_record_no, "valid_bytes": refused.valid_bytes}
+        raise ValueError(f"{refused.file} {FAULTS[refused.status].format(**details)}.")
     return files.records().select(*schema)
 
 
-def read_input(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFrame:
+def read_input(
+    spark: SparkSession, path: str, schema: dict[str, str], missing: tuple[str, ...] = MISSING_NAMES
+) -> DataFrame:
     """Read a table as Parquet if its path ends in ``.parquet``, else as pipe-delimited text."""
-    read = read_parquet if path.rstrip("/").endswith(".parquet") else read_delimited
-    return read(spark, path, schema)
+    if path.rstrip("/").endswith(".parquet"):
+        return read_parquet(spark, path, schema)
+    return read_delimited(spark, path, schema, missing)
+
+
+def _unreadable(lines: DataFrame, root: str) -> DataFrame:
+    """Return the files that are refused before any record is looked at. The first unreadable line decides."""
+    unfinished = F.substr("file", F.lit(len(root))).contains("/_temporary/")
+    first = F.expr("min(struct(value IS NOT NULL, at, bad_byte)).bad_byte AS bad_byte")
+    fault = F.when(unfinished, "unfinished").when(F.isnull("bad_byte"), "record_too_long").otherwise("not_utf8")
+    return lines.where(F.isnull("value") | unfinished).groupBy("file").agg(first).withColumn("fault", fault)
+
+
+def _without_refused(rows: DataFrame, faults: Measured) -> DataFrame:
+    return faults.join_to(rows, "file", "left").where("fault IS NULL").select(rows.columns) if faults.rows else rows
 
 
 def _headers(records: DataFrame, schema: dict[str, str]) -> DataFrame:
@@ -130,7 +174,7 @@ def _parsed(records: DataFrame, schema: dict[str, str], missing: tuple[str, ...]
     values = (typed(F.col("texts")[column], kind).alias(column) for column, kind in schema.items())
     unreadable = " OR ".join(f"texts.{column} IS NOT NULL AND typed.{column} IS NULL" for column in schema)
     fault = f"""
-        CASE WHEN unclosed THEN 'unclosed_quote'
+        CASE WHEN flaw IS NOT NULL THEN flaw
              WHEN place = header THEN if(array_contains(positions, 0), 'missing_column', NULL)
              WHEN size(fields) > width THEN 'too_many_fields'
              WHEN typed.{next(iter(schema))} IS NULL OR {unreadable} THEN 'bad_key' END AS fault"""

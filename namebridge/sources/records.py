@@ -12,26 +12,21 @@ from namebridge.functions.delimited import ends_inside_quotes, split_records
 from namebridge.plans.ordering import running_total
 from namebridge.plans.staging import write_and_read
 
-# A quote that stays open for longer than this is taken never to close.
-MAX_RECORD_BYTES = 64 << 20
 
+def read_records(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Return the ``file``, sortable ``place`` and text of each ``record``, from stored lines as ``read_lines`` gives.
 
-def read_records(text: DataFrame) -> DataFrame:
-    """Return the ``file``, sortable ``place`` and text of each ``record``, from a scan of lines that end in LF.
-
-    A record is ``unclosed`` if its quote never closes; a very long one of that kind has only its first line.
+    A record's ``flaw`` is 'unclosed_quote', 'record_too_long' or null. One that is too long has only its first line.
     """
-    position = F.struct(F.input_file_block_start().alias("split"), F.monotonically_increasing_id().alias("line"))
-    lines = text.select(F.input_file_name().alias("file"), position.alias("at"), "value")
-    if text.where(ends_inside_quotes("value")).isEmpty():
-        chunks = lines.withColumn("unclosed", F.lit(False))
+    if lines.where(ends_inside_quotes("value")).isEmpty():
+        chunks = lines.selectExpr("*", "string(NULL) AS flaw")
     else:
-        chunks = _joined(write_and_read(_with_states(write_and_read(lines))))
+        chunks = _joined(write_and_read(_with_states(lines)), max_record_bytes)
     # A lone carriage return ends a record too.
     return (
         chunks.withColumn("records", split_records("value"))
         .selectExpr("*", "size(records) - 1 AS last", "posexplode(records) AS (part, record)")
-        .selectExpr("file", "struct(at.*, part) AS place", "record", "unclosed AND part = last AS unclosed")
+        .selectExpr("file", "struct(at.*, part) AS place", "record", "if(part = last, flaw, NULL) AS flaw")
     )
 
 
@@ -67,18 +62,18 @@ def _with_earlier_effect(steps: DataFrame, keys: list[str], order: str) -> DataF
     )
 
 
-def _joined(lines: DataFrame) -> DataFrame:
+def _joined(lines: DataFrame, max_record_bytes: int) -> DataFrame:
     """Join the lines that a quoted field runs through. Only those are shuffled for it."""
-    single = lines.where("NOT (starts_inside OR ends_inside)").selectExpr("file", "at", "value", "false AS unclosed")
+    single = lines.where("NOT (starts_inside OR ends_inside)").selectExpr("file", "at", "value", "NULL AS flaw")
     parts = lines.where("starts_inside OR ends_inside").withColumn("opens", F.expr("int(NOT starts_inside)"))
     parts = running_total(parts, "opens", "file", "at").withColumnRenamed("running_total", "chunk")
-    too_long = F.sum(F.octet_length("value") + 1) > MAX_RECORD_BYTES
-    unclosed = too_long | F.every("ends_inside")
-    chunks = parts.groupBy("chunk").agg(too_long.alias("too_long"), unclosed.alias("unclosed"))
+    too_long = F.sum(F.octet_length("value") + 1) > max_record_bytes
+    flaw = F.when(F.every("ends_inside"), "unclosed_quote").when(too_long, "record_too_long")
+    chunks = parts.groupBy("chunk").agg(too_long.alias("too_long"), flaw.alias("flaw"))
     joined = (
         parts.join(write_and_read(chunks), "chunk")
         .where("opens = 1 OR NOT too_long")
-        .groupBy("chunk", "file", "unclosed")
+        .groupBy("chunk", "file", "flaw")
         .agg(F.min("at").alias("at"), F.sort_array(F.collect_list(F.struct("at", "value"))).alias("lines"))
     )
-    return single.union(joined.select("file", "at", F.concat_ws("\n", "lines.value"), "unclosed"))
+    return single.union(joined.select("file", "at", F.concat_ws("\n", "lines.value"), "flaw"))
