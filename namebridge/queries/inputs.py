@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from namebridge.operators.register import valid_companies
 from namebridge.operators.tfidf import fit_vocabulary
 from namebridge.plans.joins import Measured, measure
 from namebridge.plans.parallel import spread, together
-from namebridge.plans.staging import new_folder
+from namebridge.plans.staging import shared_folder
 from namebridge.sources.delimited import read_delimited
 from namebridge.sources.tables import read_table, schema_of, stream_table, table_path
 
@@ -86,8 +87,12 @@ def union_by_origin(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (rows.selectExpr(f"'{origin}' AS origin", "*") for origin, rows in tables.items()))
 
 
-def work_folder(spark: SparkSession, work_dir: str | None) -> str:
-    """Return the folder that a job stores its results in: the given one, the configured one, or a new one."""
-    folder = work_dir or spark.conf.get(WORK_DIR_SETTING, None) or new_folder(spark, "job")
+def work_folder(spark: SparkSession, work_dir: str | None, same_for: str | None = None) -> str:
+    """Return where a job stores its results: the given folder, the configured one, or one in the shared folder.
+
+    That last is new, unless it should be the ``same_for`` all calls with some text.
+    """
+    default = f"job-{(uuid5(NAMESPACE_URL, same_for) if same_for else uuid4()).hex}"
+    folder = work_dir or spark.conf.get(WORK_DIR_SETTING, None) or f"{shared_folder(spark)}/{default}"
     logging.getLogger(__name__).info("Results are stored under %s", folder)
     return folder
