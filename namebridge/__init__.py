@@ -5,14 +5,16 @@ import sys
 from pyspark import cloudpickle
 
 from namebridge.functions.cleaning import Cleaning
+from namebridge.functions.trees import TreeSettings
 from namebridge.linker import Linker, LinkerModel
-from namebridge.operators.classifier import TreeSettings
 from namebridge.operators.costs import Costs
 from namebridge.operators.decisions import SimilarityLinker
 from namebridge.operators.index import BlockingIndex
+from namebridge.operators.readings import Readings
 from namebridge.operators.register import NO_MATCH
 from namebridge.operators.tfidf import GramSettings
 from namebridge.operators.tuning import FULL_SEARCH, QUICK_SEARCH, RandomSearch
+from namebridge.release import load_linker, release_if_cheaper
 
 __all__ = [
     "FULL_SEARCH",
@@ -25,8 +27,11 @@ __all__ = [
     "Linker",
     "LinkerModel",
     "RandomSearch",
+    "Readings",
     "SimilarityLinker",
     "TreeSettings",
+    "load_linker",
+    "release_if_cheaper",
 ]
 
 # The few functions that run inside tasks travel with the job, so executors need no copy of the package.

@@ -10,15 +10,17 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 
 from namebridge.functions.cleaning import Cleaning, with_clean_name
-from namebridge.linker import Linker, LinkerModel
+from namebridge.linker import Linker
 from namebridge.operators.costs import Costs
 from namebridge.operators.index import CANDIDATES
 from namebridge.operators.profiling import profile_register
+from namebridge.operators.readings import READING_COLUMNS, Readings
 from namebridge.operators.tuning import FULL_SEARCH, QUICK_SEARCH
 from namebridge.plans.parallel import spread
+from namebridge.release import load_linker
 from namebridge.session import get_session
 from namebridge.sources.delimited import read_input
-from namebridge.sources.link_files import write_ordered_links
+from namebridge.sources.link_files import recover_links, roll_back_links, write_ordered_links
 from namebridge.sources.tables import schema_of
 from namebridge.sources.versions import Versions
 
@@ -28,8 +30,9 @@ SEARCHES = {"full": FULL_SEARCH, "quick": QUICK_SEARCH}
 def train(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Train a linker and save it; a stopped run goes on from its saved stages."""
     search = SEARCHES[options.search]
+    readings = options.readings and Readings.of(read_input(spark, options.readings, READING_COLUMNS, missing=("",)))
     linker = Linker(
-        cleaning=Cleaning(transliterate=options.transliterate),
+        cleaning=Cleaning(transliterate=options.transliterate, readings=readings),
         candidates=options.candidates,
         trees=replace(search, n=options.settings or search.n),
         costs=Costs(wrong_link=options.wrong_link_cost),
@@ -42,7 +45,12 @@ def train(spark: SparkSession, options: argparse.Namespace) -> dict:
 def link(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Link records with a saved linker, and write test_index|company_id in id order."""
     source = read_input(spark, options.source, schema_of("source_names", "test_index", "name"))
-    return {"links": write_ordered_links(LinkerModel.load(spark, options.model).link(source), options.output)}
+    return {"links": write_ordered_links(load_linker(spark, options.model).link(source), options.output)}
+
+
+def recover(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Finish a delivery of links that was stopped midway, or go back to the one before."""
+    return {"links": (roll_back_links if options.roll_back else recover_links)(spark, options.output)}
 
 
 def profile(spark: SparkSession, options: argparse.Namespace) -> dict:
@@ -88,12 +96,14 @@ def parse(arguments: list[str] | None) -> argparse.Namespace:
         return added
 
     training = add(train, "companies", "labelled", "model")
-    training.add_argument("--search", choices=SEARCHES, default="full", help="grid of tree settings")
-    training.add_argument("--settings", type=int, help="settings to try (default: 100 full, 2 quick)")
+    training.add_argument("--search", choices=SEARCHES, default="full", help="100 tree settings, or two")
+    training.add_argument("--settings", type=int, help="any other number of settings to try")
     training.add_argument("--candidates", type=int, default=CANDIDATES, help="companies to score per name")
     training.add_argument("--wrong-link-cost", type=int, default=Costs.wrong_link, help="in missed links")
     training.add_argument("--transliterate", action="store_true", help="match names across scripts")
+    training.add_argument("--readings", help="table of text and spelling to read all names by")
     add(link, "source", "model", "output")
+    add(recover, "output").add_argument("--roll-back", action="store_true", help="make the earlier links current")
     add(profile, "companies")
     running = add(run, "data", "output")
     running.add_argument("job", type=find_job, help="module and name, as in recall.blocking_misses")

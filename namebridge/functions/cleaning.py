@@ -4,12 +4,16 @@ import re
 import unicodedata
 from dataclasses import dataclass
 from itertools import chain
+from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namebridge.functions.transliteration import to_ascii
 
+if TYPE_CHECKING:
+    from namebridge.operators.readings import Readings
+
 # Words that state a company's legal form rather than its identity.
 LEGAL_FORMS = tuple(
     "ab ag aps as bv corp cv eg ev fmba gmbh inc ivs kg kgaa ks limited llc llp lp ltd maatschap nv ohg oy "
@@ -101,11 +105,14 @@ class Cleaning:
         legal_forms: Words to remove.
         drop_single_characters: Also remove one-character words. This tends to lower recall.
         transliterate: First spell every script in ASCII, so that names can match across scripts.
+        readings: Before all that, spell names by a table. Since that takes a join, ``with_clean_name`` does it; the
+            rule as a column expression covers the other steps.
     """
 
     legal_forms: tuple[str, ...] = LEGAL_FORMS
     drop_single_characters: bool = False
     transliterate: bool = False
+    readings: "Readings | None" = None
 
     def __call__(self, name: Column | str) -> Column:
         cleaned = normalize(to_ascii(name) if self.transliterate else name)
@@ -116,4 +123,7 @@ class Cleaning:
 
 def with_clean_name(rows: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """Add ``name_clean`` to rows that have a ``name``. It is never null."""
-    return rows.withColumn("name_clean", F.coalesce(cleaning("name"), F.lit("")))
+    if cleaning.readings:
+        rows = cleaning.readings.spell(rows, fold_case_and_accents("name"), into="_name_read")
+    cleaned = cleaning("_name_read" if cleaning.readings else "name")
+    return rows.withColumn("name_clean", F.coalesce(cleaned, F.lit(""))).drop("_name_read")

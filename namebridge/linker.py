@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namebridge.functions.cleaning import Cleaning, with_clean_name
+from namebridge.functions.trees import TreeSettings
+from namebridge.operators.boosting import PAIR_KEY, SAMPLE_PAIRS, Examples
 from namebridge.operators.candidates import LABELLED_COLUMNS, labelled_records, name_features, training_matrix
-from namebridge.operators.classifier import PAIR_KEY, SEED, Examples, PairClassifier, TreeSettings
+from namebridge.operators.classifier import SEED, PairClassifier
 from namebridge.operators.costs import Costs, cheapest, cost_curve
 from namebridge.operators.decisions import BY_PROBABILITY, best_candidate, decide, distinct_records
 from namebridge.operators.evaluation import roc_auc, with_true_company
@@ -86,7 +88,10 @@ class LinkerModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinkerModel":
         """Load the newest complete linker under ``path``."""
-        version = Versions(spark, path).current()
+        return cls.read_from(Versions(spark, path).current())
+
+    @classmethod
+    def read_from(cls, version: Version) -> "LinkerModel":
         index, classifier = BlockingIndex.read_from(version), PairClassifier.read_from(version)
         threshold, candidates, report = (version.manifest[fact] for fact in ("threshold", "candidates", "report"))
         return cls(index, classifier, threshold, candidates, report and TrainingReport(**report))
@@ -99,6 +104,8 @@ class Linker:
     Attributes:
         candidates: Companies that the classifier scores for each name.
         trees: A search for the tree settings, or fixed settings.
+        sample_pairs: The most pairs that one task grows trees on. They are drawn anew from all pairs in each round of
+            boosting, the more likely the further off they are. Raise it with the memory of a task.
     """
 
     cleaning: Cleaning = Cleaning()
@@ -107,6 +114,7 @@ class Linker:
     trees: RandomSearch | TreeSettings = field(default_factory=RandomSearch)
     costs: Costs = Costs()
     seed: int = SEED
+    sample_pairs: int = SAMPLE_PAIRS
 
     def fit(self, register: DataFrame, labelled: DataFrame, path: str) -> LinkerModel:
         """Train a linker and save it under ``path``, going on from the stages that earlier runs left there."""
@@ -133,7 +141,7 @@ class TrainingRun:
         register_print, labelled_print = map_together(self.spark, fingerprint, [self.register, self.labelled])
         self._indexing = self.stages.given(register_print, linker.cleaning, linker.grams)
         self.pairing = self._indexing.given(labelled_print, linker.candidates)
-        self._fitting = self.pairing.given(linker.trees, linker.seed)
+        self._fitting = self.pairing.given(linker.trees, linker.seed, linker.sample_pairs)
 
     def prepare(self) -> tuple[BlockingIndex, Measured]:
         """Run the stages up to the features, and return the index and the training matrix."""
@@ -156,7 +164,7 @@ class TrainingRun:
 
     def _fit_and_score(self, matrix: Measured, stage: Version) -> None:
         """Save the classifier together with the probabilities that it gives the training pairs."""
-        examples, settings = Examples.of(matrix), self.linker.trees
+        examples, settings = Examples.of(matrix, self.linker.sample_pairs), self.linker.trees
         if isinstance(settings, RandomSearch):
             trials = settings.by_auc(examples, self.pairing)
             settings, stage.manifest["trials"] = trials.best, trials.rows()

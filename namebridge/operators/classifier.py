@@ -1,77 +1,30 @@
 """The boosted-tree classifier that gives a candidate pair its match probability."""
 
-import math
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 
-from pyspark import SparkContext
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from namebridge.functions.trees import Forest, TreeSettings
+from namebridge.operators.boosting import Examples, Fit, boost, feature_array, feature_rows
 from namebridge.operators.features import FEATURES
-from namebridge.plans.joins import Measured
-from namebridge.plans.staging import materialize
 from namebridge.sources.versions import Version
 
 SEED = 42
-PAIR_KEY = ("train_index", "candidate_company_id")
-PAIRS_PER_TASK = 80_000
-# Split points are quantiles of all pairs, and the matches crowd into the top few percent of each feature.
-SPLIT_POINTS = 128
 
 
 @dataclass(frozen=True)
-class TreeSettings:
-    """Settings of the boosted trees. Beyond the defaults, more or deeper trees did not lower the held-out cost.
-
-    Attributes:
-        match_weight: Weight of a matching pair; other pairs weigh 1.
-        min_leaf_weight: Fewest pairs in a leaf.
-        row_share: Share of the pairs drawn for each tree.
-        feature_share: Share of the features drawn for each split.
-        min_split_gain: Least gain of a split, in units of one pair's squared error out of all pairs.
-    """
-
-    match_weight: float = 1.0
-    max_depth: int = 5
-    learning_rate: float = 0.4
-    trees: int = 20
-    min_leaf_weight: float = 5.0
-    row_share: float = 1.0
-    feature_share: float = 1.0
-    min_split_gain: float = 0.0
-
-
-@dataclass(frozen=True)
-class Examples:
-    """Training pairs, stored once for any number of fits.
-
-    Trees sample rows by their position. The pairs' partitions and order follow from their ids alone, so the
-    same pairs always give the same trees, and the labels of pairs that are left out have no effect on them.
+class PairClassifier:
+    """Fitted trees as the table of their leaves, together with the order of the features that they expect.
 
-    Attributes:
-        total: The number of pairs before any were left out.
+    The size of that table is bounded by the settings. Without any leaf, every pair gets the probability 0.
     """
 
-    pairs: DataFrame
-    total: int
-
-    @classmethod
-    def of(cls, matrix: Measured) -> "Examples":
-        tasks = 1 + matrix.rows // PAIRS_PER_TASK
-        arranged = matrix.frame.repartition(tasks, "train_index").sortWithinPartitions(*PAIR_KEY)
-        return cls(materialize(arranged), matrix.rows)
-
-    def where(self, condition: Column) -> "Examples":
-        return Examples(self.pairs.where(condition), self.total)
-
-
-@dataclass(frozen=True)
-class PairClassifier:
-    """Fitted trees, together with the order of the features that they expect."""
-
-    model: GBTClassificationModel
+    leaves: pa.Table
     settings: TreeSettings
     features: tuple[str, ...] = FEATURES
 
@@ -84,63 +37,35 @@ class PairClassifier:
         seed: int = SEED,
     ) -> "PairClassifier":
         """Learn ``match`` from the features."""
-        pairs = examples.pairs
-        if pairs.isEmpty():
-            # Trees need a row. With no pair to learn from, one blank non-match makes them reject everything.
-            pairs = pairs.sparkSession.range(1).selectExpr(*(f"0D AS {name}" for name in (*features, "match")))
-        weight = F.expr(f"if(match = 1, {float(settings.match_weight)}D, 1D) AS _weight")
-        trees = GBTClassifier(
-            featuresCol="_features",
-            labelCol="match",
-            weightCol="_weight",
-            maxDepth=settings.max_depth,
-            stepSize=settings.learning_rate,
-            maxIter=settings.trees,
-            minInstancesPerNode=max(1, math.ceil(settings.min_leaf_weight)),
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            minInfoGain=settings.min_split_gain / max(examples.total, 1),
-            maxBins=SPLIT_POINTS,
-            seed=seed,
-        )
-        model = trees.fit(pairs.select(_assemble(features).alias("_features"), "match", weight))
-        return cls(_for_scoring(model), settings, features)
+        [leaves] = boost(examples, [Fit(settings)], features, F.lit(0), seed)
+        return cls(leaves, settings, features)
 
     def first_trees(self, count: int) -> "PairClassifier":
         """Return the classifier that a fit would have given had it stopped after ``count`` trees."""
-        gateway, whole, count = SparkContext._gateway, self.model._java_obj, min(count, self.settings.trees)
-        ml = gateway.jvm.org.apache.spark.ml
-        trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
-        weights = gateway.new_array(gateway.jvm.double, count)
-        for source, target in ((whole.trees(), trees), (whole.treeWeights(), weights)):
-            gateway.jvm.System.arraycopy(source, 0, target, 0, count)
-        shorter = ml.classification.GBTClassificationModel(whole.uid(), trees, weights)
-        model = _for_scoring(GBTClassificationModel(shorter))
-        return PairClassifier(model, replace(self.settings, trees=count), self.features)
+        settings = replace(self.settings, trees=min(count, self.settings.trees))
+        return PairClassifier(self.leaves.filter(pc.field("tree") < count), settings, self.features)
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``match_prob`` to pairs that have the features."""
-        scored = self.model.transform(pairs.withColumn("_features", _assemble(self.features)))
-        return scored.select(*pairs.columns, vector_to_array(F.col("_probability"))[1].alias("match_prob"))
+        leaves, width = self.leaves, len(self.features)
+
+        @F.arrow_udf("double")
+        def match_prob(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            forest = Forest(leaves, width)
+            return (pa.array(forest.probabilities(feature_rows(batch))) for batch in batches)
+
+        return pairs.withColumn("match_prob", match_prob(feature_array(self.features)))
 
     def importances(self) -> dict[str, float]:
         """Return each feature's share of the gain of all splits."""
-        return dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
+        gains = np.bincount(self.leaves["feature"].to_numpy(), self.leaves["gain"].to_numpy(), len(self.features))
+        return dict(zip(self.features, (gains / (gains.sum() or 1)).tolist()))
 
     def write_to(self, version: Version) -> None:
-        self.model.save(f"{version.path}/classifier")
+        version.write_table("classifier", version.spark.createDataFrame(self.leaves).coalesce(1))
         version.manifest.update(trees=asdict(self.settings), features=self.features)
 
     @classmethod
     def read_from(cls, version: Version) -> "PairClassifier":
-        model = GBTClassificationModel.load(f"{version.path}/classifier")
-        return cls(model, TreeSettings(**version.manifest["trees"]), tuple(version.manifest["features"]))
-
-
-def _for_scoring(model: GBTClassificationModel) -> GBTClassificationModel:
-    model.setRawPredictionCol("").setPredictionCol("")
-    return model.setFeaturesCol("_features").setProbabilityCol("_probability")
-
-
-def _assemble(features: tuple[str, ...]) -> Column:
-    return array_to_vector(F.expr(f"array({', '.join(features)})"))
+        leaves = version.table("classifier").frame.toArrow().sort_by([("tree", "ascending"), ("leaf", "ascending")])
+        return cls(leaves, TreeSettings(**version.manifest["trees"]), tuple(version.manifest["features"]))

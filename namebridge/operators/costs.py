@@ -50,8 +50,18 @@ def cost_at(best: DataFrame, score: str, threshold: float, costs: Costs = Costs(
     )
 
 
+def cost_of_links(links: DataFrame, costs: Costs = Costs()) -> int:
+    """Return the cost of records that have their ``company_id`` or -1 already, from any linker."""
+    return cost_at(links.selectExpr("*", f"int(company_id != {NO_MATCH}) AS _linked"), "_linked", 1, costs).first().cost
+
+
 def cost_curve(best: DataFrame, score: str, costs: Costs = Costs()) -> DataFrame:
-    """Return ``step``, ``threshold``, ``cost``, ``fp``, ``fn`` and ``tp`` for every threshold of the sweep.
+    """Return ``step``, ``threshold``, ``cost``, ``fp``, ``fn`` and ``tp`` for every threshold of the sweep."""
+    return cost_curves(best.withColumn("variant", F.lit(0)), 1, score, costs).drop("variant")
+
+
+def cost_curves(best: DataFrame, variants: int, score: str, costs: Costs = Costs()) -> DataFrame:
+    """Return the cost curve of each ``variant``, numbered from 0, when ``best`` has every record once per variant.
 
     One pass counts the records by the last step at which they still link. Running sums over those counts,
     one row per step, give the whole curve.
@@ -59,23 +69,24 @@ def cost_curve(best: DataFrame, score: str, costs: Costs = Costs()) -> DataFrame
     last = costs.steps - 1
     nearest = f"int(rint({score} * {last}))"
     last_linked = f"coalesce(if({nearest} / {last} <= {score}, {nearest}, {nearest} - 1), -1)"
-    records = best.selectExpr(
-        f"{last_linked} AS step", "1L AS links", f"bigint({IS_RIGHT}) AS right_links", f"bigint({NEEDS_LINK}) AS needed"
-    )
-    steps = best.sparkSession.range(0, costs.steps, numPartitions=1).selectExpr("int(id)", "0L", "0L", "0L")
-    from_here_up = "OVER (ORDER BY step DESC)"
+    counts = "1L AS links", f"bigint({IS_RIGHT}) AS right_links", f"bigint({NEEDS_LINK}) AS needed"
+    records = best.selectExpr("variant", f"{last_linked} AS step", *counts)
+    grid = best.sparkSession.range(0, variants * costs.steps, numPartitions=1)
+    steps = grid.selectExpr(f"id DIV {costs.steps}", f"int(id % {costs.steps})", "0L", "0L", "0L")
+    from_here_up = "OVER (PARTITION BY variant ORDER BY step DESC)"
     return (
         records.union(steps)
-        .groupBy("step")
+        .groupBy("variant", "step")
         .agg(*(F.sum(count).alias(count) for count in ("links", "right_links", "needed")))
         .selectExpr(
+            "variant",
             "step",
             f"sum(links - right_links) {from_here_up} AS fp",
-            f"sum(needed) OVER () - sum(needed) {from_here_up} AS fn",
+            f"sum(needed) OVER (PARTITION BY variant) - sum(needed) {from_here_up} AS fn",
             f"sum(right_links) {from_here_up} AS tp",
         )
         .where(f"step BETWEEN 0 AND {last}")
-        .selectExpr("step", f"step / {last} AS threshold", f"{costs.formula} AS cost", "fp", "fn", "tp")
+        .selectExpr("variant", "step", f"step / {last} AS threshold", f"{costs.formula} AS cost", "fp", "fn", "tp")
     )
 
 

@@ -11,6 +11,7 @@ from namebridge.operators.index import BlockingIndex
 from namebridge.operators.register import NO_MATCH
 from namebridge.plans.joins import join_per_key
 from namebridge.sources.tables import require_columns
+from namebridge.sources.versions import Version, Versions
 
 SIMILARITY_THRESHOLD = 0.7
 
@@ -70,6 +71,18 @@ class SimilarityLinker:
         linked = self.link_each(distinct_records(source, keys))
         return self._decide(best_candidate(linked, keys, BY_SIMILARITY))
 
+    def save(self, path: str) -> None:
+        """Publish the index and the threshold as one new version under ``path``."""
+        with Versions(self.index.companies.frame.sparkSession, path).publish() as version:
+            self.index.write_to(version)
+            version.manifest.update(threshold=self.threshold, near_misses=self.near_misses)
+
+    @classmethod
+    def read_from(cls, version: Version) -> "SimilarityLinker":
+        """Read a saved linker; a bare index gets the default threshold."""
+        settings = {name: version.manifest[name] for name in ("threshold", "near_misses") if name in version.manifest}
+        return cls(BlockingIndex.read_from(version), **settings)
+
     def _nearest(self, names: DataFrame) -> DataFrame:
         return self.index.nearest(names, k=1, floor=0.0 if self.near_misses else self.threshold).drop("candidate_rank")
 

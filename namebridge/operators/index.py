@@ -1,12 +1,13 @@
 """The blocking index: valid companies, their gram vocabulary and their vectors, keyed by company id."""
 
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from namebridge.functions.cleaning import Cleaning, with_clean_name
+from namebridge.operators.readings import Readings
 from namebridge.operators.register import valid_companies
 from namebridge.operators.search import Search
 from namebridge.operators.shards import build_shards, most_bytes
@@ -116,7 +117,7 @@ class BlockingIndex:
 
     @classmethod
     def read_from(cls, version: Version) -> "BlockingIndex":
-        cleaning = version.manifest["cleaning"]
+        cleaning = version.manifest["cleaning"] | {"readings": Readings.read_from(version)}
         return cls(
             version.table("companies"),
             version.table("vocabulary"),
@@ -127,7 +128,9 @@ class BlockingIndex:
         )
 
     def _write_settings(self, version: Version) -> None:
-        version.manifest.update(cleaning=asdict(self.cleaning), grams=asdict(self.grams))
+        if self.cleaning.readings:
+            self.cleaning.readings.write_to(version)
+        version.manifest.update(cleaning=asdict(replace(self.cleaning, readings=None)), grams=asdict(self.grams))
 
     def clean(self, records: DataFrame) -> DataFrame:
         """Clean records by the rule that the companies were cleaned with."""

@@ -4,18 +4,25 @@ Records are split by a seeded hash of their id. That is repeatable, blind to lab
 keeps the pairs of a record together.
 """
 
-from functools import partial, reduce
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namebridge.operators.classifier import PAIR_KEY, SEED, Examples, PairClassifier, TreeSettings
+from namebridge.functions.trees import Forest, TreeSettings
+from namebridge.operators.boosting import PAIR_KEY, Examples, Fit, boost, feature_array, feature_rows
+from namebridge.operators.classifier import SEED, PairClassifier
 from namebridge.operators.costs import cheapest, cost_at, cost_curve
 from namebridge.operators.decisions import BY_PROBABILITY, best_candidate
 from namebridge.operators.evaluation import roc_auc
-from namebridge.plans.parallel import map_together
+from namebridge.operators.features import FEATURES
 from namebridge.plans.staging import materialize
 
+VALIDATION_SHARE = 0.2
 FOLDS = 3
 
 
@@ -24,26 +31,39 @@ def fold_of_record(folds: int = FOLDS, seed: int = SEED) -> Column:
     return F.expr(f"int(pmod(xxhash64(train_index, {seed}), {folds}))")
 
 
-def in_validation(share: float, seed: int = SEED) -> Column:
+def in_validation(share: float = VALIDATION_SHARE, seed: int = SEED) -> Column:
     """Whether a row's ``train_index`` belongs to the given share of records that is held out."""
     resolution = 10_000
     return fold_of_record(resolution, seed) < share * resolution
 
 
-def score_fold(examples: Examples, settings: TreeSettings, fold: int, folds: int, seed: int) -> DataFrame:
-    """Give the pairs of one fold their ``match_prob`` from trees fitted on the other folds."""
-    own_fold = fold_of_record(folds, seed)
-    classifier = PairClassifier.fit(examples.where(own_fold != fold), settings, seed=seed)
-    return classifier.score(examples.pairs.where(own_fold == fold))
+def score_left_out(examples: Examples, fits: Sequence[Fit], columns: Sequence[str], folds: int, seed: int) -> DataFrame:
+    """Fit several models together, and let each score the fold that it left out, all in one pass.
+
+    The result has the given ``columns`` of the pairs, the position of the ``fit``, and its ``match_prob``.
+    """
+    fold, context = fold_of_record(folds, seed), examples.pairs.sparkSession.sparkContext
+    models = context.broadcast(boost(examples, fits, FEATURES, fold, seed))
+    schema = f"{examples.pairs.select(*columns).schema.toDDL()}, fit bigint, match_prob double"
+    pairs = examples.pairs.select(*columns, feature_array(FEATURES), fold.alias("fold"))
+    return pairs.mapInArrow(partial(_score_folds, models, [fit.left_out for fit in fits]), schema)
+
+
+def _score_folds(models: Broadcast, folds: list[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = list(batches)
+    for fit, (leaves, fold) in enumerate(zip(models.value, folds) if batches else ()):
+        if own := pa.Table.from_batches(batches).filter(pc.field("fold") == fold):
+            scores = Forest(leaves, len(FEATURES)).probabilities(feature_rows(own["features"]))
+            scored = own.drop(["features", "fold"]).append_column("fit", pa.repeat(fit, len(own)))
+            yield from scored.append_column("match_prob", pa.array(scores)).to_batches()
 
 
 def score_out_of_fold(
     examples: Examples, settings: TreeSettings = TreeSettings(), folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
-    """Give all training pairs their ``fold``, and their ``match_prob`` from trees fitted on the other folds."""
-    score = partial(score_fold, examples, settings, folds=folds, seed=seed)
-    scored = map_together(examples.pairs.sparkSession, score, range(folds))
-    return reduce(DataFrame.union, scored).withColumn("fold", fold_of_record(folds, seed))
+    """Give all training pairs their ``match_prob`` from trees fitted on the other folds, and their ``fold``."""
+    fits, columns = [Fit(settings, fold) for fold in range(folds)], examples.pairs.columns
+    return score_left_out(examples, fits, columns, folds, seed).selectExpr(*columns, "match_prob", "int(fit) AS fold")
 
 
 def assess_held_out(classifier: PairClassifier, pairs: DataFrame, records: DataFrame, held_out: Column) -> dict:

@@ -1,7 +1,7 @@
 """Train, tune and assess the classifier.
 
-Jobs that search try 100 large settings unless they are given another ``search``. That takes many hours, so every trial
-is saved in the ``work_dir``, and a job that is started again goes on from there.
+Jobs that search try 100 large settings unless they are given another ``search``. Every trial is saved in the
+``work_dir``, so a job that is started again goes on from there.
 """
 
 from collections.abc import Sequence
@@ -10,11 +10,13 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namebridge.functions.trees import TreeSettings
 from namebridge.linker import Linker, LinkerModel, TrainingRun
+from namebridge.operators.boosting import PAIR_KEY, Examples
 from namebridge.operators.candidates import training_matrix
-from namebridge.operators.classifier import PAIR_KEY, Examples, PairClassifier, TreeSettings
+from namebridge.operators.classifier import PairClassifier
 from namebridge.operators.costs import cheapest, cost_curve
-from namebridge.operators.decisions import BY_SIMILARITY, best_candidate, decide
+from namebridge.operators.decisions import BY_SIMILARITY, SimilarityLinker, best_candidate, decide
 from namebridge.operators.evaluation import calibration
 from namebridge.operators.features import COSTLY_FEATURES
 from namebridge.operators.index import BlockingIndex
@@ -31,11 +33,11 @@ from namebridge.plans.joins import measure
 from namebridge.plans.parallel import map_together
 from namebridge.plans.staging import materialize
 from namebridge.queries.inputs import Inputs, work_folder
+from namebridge.release import load_linker, release_if_cheaper
 from namebridge.sources.stages import Stages
 from namebridge.sources.tables import small_table
 from namebridge.sources.versions import Versions
 
-VALIDATION_SHARE = 0.2
 SETTING_COLUMNS = (
     "match_weight double, max_depth int, learning_rate double, trees int, "
     "min_leaf_weight double, row_share double, feature_share double, min_split_gain double"
@@ -89,6 +91,44 @@ def resume_training(
     return small_table(spark, restarted.stages.log, "stage string, row_count bigint, reused boolean")
 
 
+def release_linker(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, search: RandomSearch = FULL_SEARCH
+) -> DataFrame:
+    """Train a challenger on four fifths of the records, and put it in service only if it costs less on the others.
+
+    The linker in service lies in ``work_dir``/current_linker, where ``load_linker`` and the ``link`` command find it.
+    If there is none yet, it is similarity alone at its cheapest threshold. One row per labelled record, with both
+    links, the number of ``settings`` searched, the winning ones, and whether the challenger was ``released``.
+    """
+    inputs, folder, held_out = Inputs(spark, data_dir), work_folder(spark, work_dir), in_validation()
+    in_service, labelled = f"{folder}/current_linker", inputs.labelled()
+    seen = inputs.table("labelled_names").where(~held_out)
+    training = TrainingRun(Linker(trees=search), inputs.companies(), seen, f"{folder}/challenger")
+    if Versions(spark, in_service).latest() is None:
+        index, _ = training.prepare()
+        curve = cost_curve(SimilarityLinker(index).link_each(labelled.where(~held_out)), "tfidf_similarity")
+        SimilarityLinker(index, cheapest(curve).first().threshold).save(in_service)
+
+    current, challenger = load_linker(spark, in_service), training.finish()
+    contest = release_if_cheaper(challenger, in_service, labelled.where(held_out))
+    old_links = current.link_each(labelled).selectExpr("train_index", "company_id AS old_company_id")
+    winning = challenger.classifier.settings
+    return old_links.join(challenger.link_each(labelled), "train_index").select(
+        "train_index",
+        "true_company_id",
+        F.when(held_out, "validation").otherwise("train").alias("split"),
+        F.lit(current.threshold).alias("old_threshold"),
+        "old_company_id",
+        "candidate_company_id",
+        "match_prob",
+        "threshold",
+        "company_id",
+        F.lit(search.n).alias("settings"),
+        *(F.lit(getattr(winning, name)).alias(name) for name in ("max_depth", "learning_rate", "trees")),
+        F.lit(contest.released).alias("released"),
+    )
+
+
 def score_pairs(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
@@ -108,7 +148,7 @@ def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSetting
     classifier loses on held-out records when it cannot see the feature. One that is ``costly`` and low in both can go.
     """
     _, _, examples = _training_data(spark, data_dir)
-    held_out = in_validation(VALIDATION_SHARE)
+    held_out = in_validation()
     classifier = PairClassifier.fit(examples.where(~held_out), settings)
     shares, auc = classifier.importances(), auc_without_each(classifier, examples.pairs.where(held_out))
     rows = [
@@ -173,7 +213,7 @@ def tree_count_curve(
     held-out records at their cheapest threshold.
     """
     _, records, examples = _training_data(spark, data_dir)
-    held_out = in_validation(VALIDATION_SHARE)
+    held_out = in_validation()
     classifier = PairClassifier.fit(examples.where(~held_out), settings)
 
     def assess(shortened: PairClassifier) -> dict:
@@ -207,7 +247,7 @@ def holdout_threshold_links(
     goes to ``work_dir``/holdout_linker, where it does not replace one that was trained on all records.
     """
     index, records, examples = _training_data(spark, data_dir)
-    held_out = in_validation(VALIDATION_SHARE)
+    held_out = in_validation()
     classifier = PairClassifier.fit(examples.where(~held_out), settings)
     best = materialize(most_probable(records, classifier.score(examples.pairs)))
     threshold = cheapest(cost_curve(best.where(held_out), "match_prob")).first().threshold

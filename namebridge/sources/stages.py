@@ -1,6 +1,7 @@
 """The saved stages of a long job, which a restart reuses if they are complete and made from the same inputs."""
 
 import hashlib
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
@@ -36,7 +37,11 @@ class Stages:
 
     def run(self, name: str, produce: Callable[[Version], object]) -> Version:
         """Return a saved stage, or have ``produce`` write it. It must hold a table of the same name."""
-        version, reused = self._version(name, produce)
+        versions = self._versions(name)
+        version = versions.latest()
+        if not (reused := version is not None):
+            with versions.publish() as version:
+                produce(version)
         self.log.append({"stage": name, "row_count": version.manifest["tables"][name]["rows"], "reused": reused})
         return version
 
@@ -44,16 +49,32 @@ class Stages:
         """Return the saved table of a stage, building it only if there is none."""
         return self.run(name, lambda version: version.write_table(name, build())).table(name)
 
-    def row(self, name: str, build: Callable[[], DataFrame]) -> dict:
-        """Return a saved row of figures and whether it was ``reused``, building it only if there is none."""
-        version, reused = self._version(name, lambda new: new.manifest.update(build().first().asDict()))
-        return version.manifest | {"reused": reused}
+    def results(self, name: str) -> "Results":
+        """Return the place for many small results, such as those of trials."""
+        return Results(self._versions(name))
 
-    def _version(self, name: str, produce: Callable[[Version], object]) -> tuple[Version, bool]:
+    def _versions(self, name: str) -> Versions:
         key = hashlib.sha256(repr(self.dependencies).encode()).hexdigest()[:24]
-        versions = Versions(self.spark, f"{self.path}/{name}/{key}")
-        if saved := versions.latest():
-            return saved, True
-        with versions.publish() as version:
-            produce(version)
-        return version, False
+        return Versions(self.spark, f"{self.path}/{name}/{key}")
+
+
+class Results:
+    """Rows of figures, filed under the ``repr`` of what they are about. Each save is whole or missing."""
+
+    def __init__(self, versions: Versions):
+        saved = versions.latest()
+        self._versions, self._lock = versions, threading.Lock()
+        self._earlier = self._all = saved.manifest if saved else {}
+
+    def __contains__(self, subject: object) -> bool:
+        return repr(subject) in self._all
+
+    def __getitem__(self, subject: object) -> dict:
+        """Return the figures, and whether they were ``reused`` from an earlier run."""
+        return self._all[repr(subject)] | {"reused": repr(subject) in self._earlier}
+
+    def save(self, figures: dict[object, dict]) -> None:
+        with self._lock:
+            with self._versions.publish() as version:
+                version.manifest.update(self._all | {repr(subject): row for subject, row in figures.items()})
+            self._all = version.manifest
