@@ -15,9 +15,26 @@ from namebridge.functions.delimited import MISSING_NAMES
 WORD = r"\p{L}\p{M}\p{Nd}_"
 
 
-def normalize(name: str | None) -> str:
+def folded(name: str | None) -> str:
     text = regex.sub("[À-ɏḀ-ỿ]", lambda m: unicodedata.normalize("NFKD", m[0]), (name or "").lower())
-    text = regex.sub("[\u0300-\u036f]", "", text).translate(str.maketrans(PLAIN_LETTERS))
+    return regex.sub("[\u0300-\u036f]", "", text).translate(str.maketrans(PLAIN_LETTERS))
+
+
+def read(name: str | None, readings: dict[str, str]) -> str:
+    longest_first = "|".join(map(regex.escape, sorted(readings, key=len, reverse=True)))
+    return regex.sub(longest_first, lambda m: readings.get(m[0], ""), folded(name))
+
+
+def links_as_read(companies: Iterable[tuple], source: Iterable[tuple], readings: dict[str, str]) -> list[tuple]:
+    """Return each record's key, its name as read, its link and its best similarity."""
+    register = Register((company_id, read(name, readings)) for company_id, name in companies)
+    names = {key: clean(read(name, readings)) for key, name, *_ in source}
+    best = {name: max((score for _, score in register.nearest(name, 1)), default=None) for name in names.values()}
+    return [(key, name, register.link(name), best[name]) for key, name in names.items()]
+
+
+def normalize(name: str | None) -> str:
+    text = folded(name)
     text = regex.sub(rf"(?<![{WORD}])(?:[a-z][./])+[a-z][./]?", lambda m: "".join(filter(str.isalpha, m[0])), text)
     return " ".join(regex.findall(f"[{WORD}]+", text))
 

@@ -1,10 +1,12 @@
 """Pipe-delimited input and output. All file contents are made up, many of them broken on purpose."""
 
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
+from namebridge.__main__ import main
 from namebridge.functions.delimited import MISSING_NAMES
 from namebridge.operators.deliveries import check_headers, parse_records
 from namebridge.queries import files, linking, profiling
@@ -77,7 +79,9 @@ def test_files_on_disk_load_whole_or_not_at_all_wherever_they_are_split(spark, t
     (tmp_path / "in box").mkdir()
     for number, text in enumerate(texts):
         text_file(tmp_path / "in box" / str(number), text)
-    report = rows_of(files.load_source_files(tiny_splits, f"{tmp_path}/in box", f"{tmp_path}/work"))
+    report = files.load_source_files(tiny_splits, f"{tmp_path}/in box", f"{tmp_path}/work")
+    assert report.where("NOT byte_count <=> valid_bytes").isEmpty()
+    report = rows_of(report.drop("byte_count", "valid_bytes"))
     expected = [(number, *brute_force.load_file(text)) for number, text in enumerate(texts)]
     assert_rows([(int(Path(file).name), *rest) for file, *rest in report], expected)
     assert len({row[1] for row in expected}) == 6
@@ -85,6 +89,48 @@ def test_files_on_disk_load_whole_or_not_at_all_wherever_they_are_split(spark, t
     assert stored.table("quarantine").rows == sum(row[1] != "loaded" for row in expected)
 
 
+@pytest.mark.parametrize("split_bytes", [5, 1000])
+def test_every_file_of_a_folder_is_loaded_or_reported(spark, tmp_path, split_bytes):
+    sound = "test_index|name\n1|Müller 中国\n".encode()
+    contents = {
+        "a.csv": (sound, "loaded", len(sound)),
+        "_b.csv": (sound, "loaded", len(sound)),
+        ".c %41?#*[é].gz": (sound, "loaded", len(sound)),
+        "_deep/.er/.d.crc": (b"\xef\xbb\xbf" + sound, "loaded", 3 + len(sound)),
+        "empty": (b"", "empty", 0),
+        "latin": ("test_index|name\n1|Müller\n2|Bär\n".encode("latin-1"), "not_utf8", 19),
+        "wide": (sound.decode().encode("utf-16"), "not_utf8", 0),
+        "cut": (sound[:-2], "not_utf8", len(sound) - 4),
+        "surrogate": (sound + b'2|"\xed\xa0\x80', "not_utf8", len(sound) + 3),
+        "long line": (sound + b"2|" + "é".encode() * 1000, "record_too_long", None),
+        "long record": (sound + b'2|"' + b"xx\n" * 30 + b'"', "record_too_long", len(sound) + 94),
+        "long and open": (sound + b'2|"' + b"xx\n" * 30, "unclosed_quote", len(sound) + 93),
+        "_SUCCESS": (b"", "marker", 0),
+        ".a.csv.crc": (b"crc\0\xff", "marker", 4),
+        "_temporary/0/part-0": (sound, "unfinished", None),
+    }
+    for name, (content, _, _) in contents.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.maxPartitionNum", "8")
+    report = files.load_source_files(session, f"{tmp_path}/in", f"{tmp_path}/work", max_record_bytes=64).collect()
+    found = {unquote(row.file).split("/in/")[1]: (row.byte_count, row.status, row.valid_bytes) for row in report}
+    assert found == {name: (len(content), *verdict) for name, (content, *verdict) in contents.items()}
+    stored = Versions(spark, f"{tmp_path}/work/source_files").current()
+    assert_rows(stored.table("records").frame.drop("file"), [(1, "Müller 中国")] * 4)
+    assert stored.table("quarantine").rows == 9
+
+
+def test_an_input_that_is_missing_or_not_utf8_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_delimited(spark, f"{tmp_path}/source.csv", SOURCE)
+    (tmp_path / "source.csv").write_bytes("test_index|name\n1|Müller\n".encode("latin-1"))
+    with pytest.raises(ValueError, match="not UTF-8 after its first 19 bytes"):
+        read_delimited(spark, f"{tmp_path}/source.csv", SOURCE)
+
+
 @pytest.mark.parametrize("line_ends", ["\r\n", "\r", ""])
 def test_any_name_survives_writing_and_reading(spark, tmp_path, line_ends):
     names = [None, *MISSING_NAMES, *random_texts([*line_ends, *'a"|\\ \t#,\'é\0', "\ufeff", "𐐨"], 20_000, longest=6)]
@@ -172,6 +218,51 @@ def test_a_rerun_replaces_the_link_file(spark, tmp_path):
     assert joined_files(link_files.current_links(str(tmp_path))) == "test_index|company_id\n1|-1\n"
 
 
+def deliver(spark, path, company_id):
+    link_files.write_links(frame(spark, [(1, company_id)], LINKS), str(path))
+
+
+def delivered(path):
+    return int(joined_files(link_files.current_links(str(path))).rsplit("|", 1)[1])
+
+
+@pytest.mark.parametrize("half_moved", [False, True])
+@pytest.mark.parametrize("fault, linked_after", [(OSError, 7), (SystemExit, 8)])
+def test_a_swap_that_fails_is_undone_and_one_that_is_stopped_is_finished(
+    spark, tmp_path, monkeypatch, fault, linked_after, half_moved
+):
+    def move_all_but_drafts(swap, source, target):
+        if not source.startswith("_draft-"):
+            return move(swap, source, target)
+        if half_moved:
+            (tmp_path / target).mkdir()
+        raise fault
+
+    deliver(spark, tmp_path, 6)
+    deliver(spark, tmp_path, 7)
+    move = link_files._Swap.move
+    with monkeypatch.context() as patch, pytest.raises(fault):
+        patch.setattr(link_files._Swap, "move", move_all_but_drafts)
+        deliver(spark, tmp_path, 8)
+    if fault is OSError:
+        assert delivered(tmp_path) == 7
+    link_files.recover_links(spark, str(tmp_path))
+    assert delivered(tmp_path) == (7 if half_moved else linked_after)
+    deliver(spark, tmp_path, 9)
+    assert delivered(tmp_path) == 9
+
+
+def test_deliveries_can_be_rolled_back_one_by_one(spark, tmp_path):
+    for company_id in (6, 7, 8):
+        deliver(spark, tmp_path, company_id)
+    for company_id in (7, 6):
+        main(["recover", f"--output={tmp_path}", "--roll-back"])
+        assert delivered(tmp_path) == company_id
+    with pytest.raises(FileNotFoundError):
+        link_files.roll_back_links(spark, str(tmp_path))
+    assert delivered(tmp_path) == 6 and len(list(tmp_path.glob("withdrawn-*"))) == 2
+
+
 def test_each_delivery_gets_its_own_link_file(spark, tmp_path):
     links = frame(spark, [(1, 6, -1), (1, 5, 70), (2, 5, 80)], f"file_id bigint, {LINKS}")
     folder = link_files.write_links_per_delivery(links, spark.range(1, 4).toDF("file_id"), str(tmp_path))

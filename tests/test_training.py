@@ -7,8 +7,10 @@ from statistics import fmean
 import pytest
 
 from namebridge.__main__ import parse
+from namebridge.functions.trees import TreeSettings
 from namebridge.linker import LinkerModel
-from namebridge.operators.classifier import Examples, PairClassifier, TreeSettings
+from namebridge.operators.boosting import Examples, Fit
+from namebridge.operators.classifier import PairClassifier
 from namebridge.operators.features import FEATURES
 from namebridge.operators.tuning import FULL_GRID, QUICK_SEARCH, RandomSearch
 from namebridge.operators.validation import score_out_of_fold
@@ -181,8 +183,8 @@ def first_setting(spark, tables):
 
 
 def test_a_stopped_search_runs_only_its_missing_trials(spark, tables, search_folder, first_setting, monkeypatch):
-    fit, fits = PairClassifier.fit, []
-    monkeypatch.setattr(PairClassifier, "fit", lambda *given, **named: fits.append(1) or fit(*given, **named))
+    rounds, fits = Fit.rounds, []
+    monkeypatch.setattr(Fit, "rounds", lambda fit: fits.append(1) or rounds(fit))
     trials = sorted(training.resume_search(spark, tables, search_folder, QUICK_SEARCH).collect())
     assert [trial.reused for trial in trials] == [True] * 3 + [False] * 3 and len(fits) == 6 + 1
     for trial in trials[:3]:
