@@ -116,14 +116,13 @@ class Postings:
         arrays = _starts(grams[order]), keys[order], rows[order], weights[order], _starts(rows), grams, weights
         return cls(*(array.astype(kind) for array, kind in zip(arrays, POSTING_TYPES.values())))
 
-    def search(self, names: Vectors, floors: np.ndarray, k: int | None) -> Hits:
-        """Return pairs that reach their name's floor, and among them each name's best ``k``, in no order."""
-        names, found = names.ordered(), []
+    def search(self, names: Vectors, floors: np.ndarray, k: int | None) -> Iterator[Hits]:
+        """Yield pairs that reach their name's floor, and among them each name's best ``k``, in no order."""
+        names = names.ordered()
         for low in range(0, len(floors), NAMES_AT_ONCE):
             some = names.take(slice(*np.searchsorted(names.rows, [low, low + NAMES_AT_ONCE])))
             hits = self._search(some._replace(rows=some.rows - low), floors[low : low + NAMES_AT_ONCE], k)
-            found.append(hits._replace(names=hits.names + low))
-        return Hits.joined(*found)
+            yield hits._replace(names=hits.names + low)
 
     def _search(self, names: Vectors, floors: np.ndarray, k: int | None) -> Hits:
         first = self.starts[names.grams]

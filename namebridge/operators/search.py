@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from namebridge.functions.sparse import Hits, Vectors
 from namebridge.operators.shards import Shard
@@ -55,11 +56,13 @@ class Search:
     def nearest(self, names: DataFrame, key: str, k: int | None, floor: float, named: bool) -> DataFrame:
         """Return the ``key`` of each row of ``names`` with the companies that are nearest to its ``name_clean``."""
         schema = f"{key} {dict(names.dtypes)[key]}, {HIT_COLUMNS}" + ", g_name_clean string" * named
-        return (
+        hits = (
             names.repartition(task_count(names))
             .select(key, self.grams.of("name_clean").alias("grams"))
             .mapInArrow(partial(_search_task, self.vocabulary, self.shards, key, k, floor, named), schema)
         )
+        best_first = Window.partitionBy(key).orderBy(F.desc("tfidf_similarity"), "candidate_company_id")
+        return hits if k else hits.withColumn("candidate_rank", F.row_number().over(best_first))
 
 
 def _pages(files: list[str], rows: int) -> Iterator[pa.RecordBatch]:
@@ -79,14 +82,15 @@ def _search_task(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches):
-        best, company_names = _sweep(*_vectorize(block["grams"], vocabulary), shards, np.full(len(block), floor), k)
-        columns = {
-            key: block[key].take(best.names),
-            "candidate_company_id": best.companies,
-            "candidate_rank": best.ranks().astype(np.int32),
-            "tfidf_similarity": best.similarities,
-        }
-        yield from pa.table(columns | ({"g_name_clean": company_names} if named else {})).to_batches(HITS_PER_BATCH)
+        names, grams = _vectorize(block["grams"], vocabulary)
+        for hits, company_names in _sweep(names, grams, shards, np.full(len(block), floor), k):
+            columns = {
+                key: block[key].take(hits.names),
+                "candidate_company_id": hits.companies,
+                "candidate_rank": hits.ranks().astype(np.int32) if k else pa.nulls(len(hits.names), pa.int32()),
+                "tfidf_similarity": hits.similarities,
+            }
+            yield from pa.table(columns | ({"g_name_clean": company_names} if named else {})).to_batches(HITS_PER_BATCH)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -94,10 +98,10 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
         held.append(batch)
         if sum(map(len, held)) >= BLOCK_NAMES:
-            yield pa.Table.from_batches(held)
+            yield pa.Table.from_batches(held).combine_chunks()
             held = []
     if held:
-        yield pa.Table.from_batches(held)
+        yield pa.Table.from_batches(held).combine_chunks()
 
 
 def _vectorize(gram_lists: pa.ChunkedArray, vocabulary: Pages) -> tuple[Vectors, pa.Array]:
@@ -111,14 +115,22 @@ def _vectorize(gram_lists: pa.ChunkedArray, vocabulary: Pages) -> tuple[Vectors,
     return Vectors(rows, grams, idf[grams]).take(idf[grams] > 0).unit(), coded.dictionary
 
 
-def _sweep(names: Vectors, grams: pa.Array, shards: Pages, floors: np.ndarray, k: int | None) -> tuple[Hits, pa.Array]:
-    """Return each name's best companies of all shards, by id and in order, and those companies' clean names."""
+def _sweep(
+    names: Vectors, grams: pa.Array, shards: Pages, floors: np.ndarray, k: int | None
+) -> Iterator[tuple[Hits, pa.Array]]:
+    """Yield each name's best ``k`` companies of all shards, by id and in order, with those companies' clean names.
+
+    Without a ``k`` there is no bound on the pairs, so they are passed on as they are found, and not held.
+    """
     best, company_names = Hits.joined(), pa.array([], pa.string())
     for shard in (Shard.of_row(row) for page in shards() for row in page.to_struct_array()):
         codes = pc.index_in(grams, shard.grams).fill_null(-1).to_numpy()[names.grams]
-        found = shard.postings.search(names._replace(grams=codes).take(codes >= 0), best.raised(floors, k), k)
-        best = Hits.joined(best, found._replace(companies=shard.company_ids[found.companies]))
+        parts = shard.postings.search(names._replace(grams=codes).take(codes >= 0), best.raised(floors, k), k)
+        if k is None:
+            yield from map(shard.identified, parts)
+            continue
+        found, found_names = shard.identified(Hits.joined(*parts))
+        best = Hits.joined(best, found)
         kept = best.best(k)
-        best = best.take(kept)
-        company_names = pa.concat_arrays([company_names, shard.names.take(found.companies)]).take(kept)
-    return best, company_names
+        best, company_names = best.take(kept), pa.concat_arrays([company_names, found_names]).take(kept)
+    yield best, company_names

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from namebridge.functions.sparse import POSTING_TYPES, Postings, Vectors
+from namebridge.functions.sparse import POSTING_TYPES, Hits, Postings, Vectors
 from namebridge.plans.joins import Measured
 
 # Some 75,000 companies, or 100 MB.
@@ -38,6 +38,10 @@ class Shard:
         arrays = {name: np.frombuffer(row[name].as_buffer(), kind) for name, kind in POSTING_TYPES.items()}
         return cls(row["company_ids"].values.to_numpy(), row["names"].values, row["grams"].values, Postings(**arrays))
 
+    def identified(self, hits: Hits) -> tuple[Hits, pa.Array]:
+        """Replace the companies' numbers within this shard by their ids, and return their clean names too."""
+        return hits._replace(companies=self.company_ids[hits.companies]), self.names.take(hits.companies)
+
 
 def build_shards(companies: Measured, vectors: Measured) -> DataFrame:
     """Deal the companies into shards by a hash of their ids, which evens out any families of look-alikes."""

@@ -139,7 +139,8 @@ def test_the_search_of_a_shard_equals_a_dense_product(names, companies, k, floor
 
     vectors = as_vectors(names)
     shared = vectors.take(companies.any(axis=0)[vectors.grams])
-    found = sparse.Postings.of(as_vectors(companies)).search(shared, np.full(len(names), floor), k)
+    postings = sparse.Postings.of(as_vectors(companies))
+    found = sparse.Hits.joined(*postings.search(shared, np.full(len(names), floor), k))
     assert_rows(zip(*found.take(found.best(k))), wanted)
 
 
@@ -153,7 +154,7 @@ def test_work_per_name_grows_far_more_slowly_than_the_register(spark, data_root,
         grams = names_frame(spark, names).select(index.grams.of("name_clean")).toArrow()[0]
         vectors = search._vectorize(grams, index._search.vocabulary)
         read.clear()
-        best, _ = search._sweep(*vectors, index._search.shards, np.zeros(len(names)), 25)
+        [(best, _)] = search._sweep(*vectors, index._search.shards, np.zeros(len(names)), 25)
         assert_rows(zip(*best), [(row, *hit) for row, name in enumerate(names) for hit in register.nearest(name)])
         return sum(read)
 
