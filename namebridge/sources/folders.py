@@ -8,12 +8,14 @@ systems, HDFS and the common object stores.
 from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from io import BufferedReader
 from urllib.parse import quote, unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from namebridge.plans.parallel import most_tasks
 from namebridge.plans.staging import write_and_read
@@ -22,11 +24,12 @@ from namebridge.sources.tables import small_table
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 # A split is held in memory a few times over.
 MAX_SPLIT_BYTES = 32 << 20
-READ_AHEAD = 64 << 10
 ENTRIES_PER_BATCH = 50_000
 
 # Hadoop's names for the file systems that Arrow calls otherwise.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# A file counts as packed if it has one of these endings and begins with that format's bytes.
+PACKINGS = {"gz": ("gzip", b"\x1f\x8b"), "bz2": ("bz2", b"BZh"), "zst": ("zstd", b"\x28\xb5\x2f\xfd")}
 
 _ENTRIES = "file string, byte_count bigint, is_folder boolean"
 _LINES = "file string, split bigint, line bigint, value binary, bad_byte bigint, too_long boolean"
@@ -47,17 +50,19 @@ def full_uri(spark: SparkSession, path: str) -> str:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Return the URI of every ``file`` under a folder, or of a single one, with its ``byte_count``.
+    """Return the URI of every ``file`` at or under a path, which may be a pattern, with its ``byte_count``.
 
-    The folders of one depth are listed side by side in tasks, and no name passes through the driver.
+    The folders of one depth are listed side by side in tasks. Only the matches of a pattern pass through the driver.
     """
-    root = full_uri(spark, path)
-    system, inner = locate(root)
-    found = system.get_file_info(inner)
-    if found.type == fs.FileType.NotFound:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not (matches := [system.getFileStatus(location)] if system.exists(location) else system.globStatus(location)):
         raise FileNotFoundError(f"There is no file or folder {path}.")
-    levels = [small_table(spark, [{"file": root, "byte_count": found.size, "is_folder": not found.is_file}], _ENTRIES)]
-    folders = int(not found.is_file)
+    roots = [
+        {"file": match.getPath().toUri().toString(), "byte_count": match.getLen(), "is_folder": match.isDirectory()}
+        for match in matches
+    ]
+    levels, folders = [small_table(spark, roots, _ENTRIES)], sum(root["is_folder"] for root in roots)
     while folders:
         dealt = levels[-1].where("is_folder").repartition(min(folders, most_tasks(spark)))
         levels.append(write_and_read(dealt.mapInArrow(_children, _ENTRIES)))
@@ -70,12 +75,14 @@ def read_lines(files: DataFrame, max_line_bytes: int) -> DataFrame:
 
     A line is ``at`` the byte offsets of its ``split`` and of the ``line`` itself. Its ``value`` lacks the LF and a
     file's byte order mark. If it is not UTF-8, ``bad_byte`` is the offset in the file at which it goes wrong. Such a
-    line has no value, and neither has one that is ``too_long``.
+    line has no value, and neither has one that is ``too_long``. A packed file is unpacked by one task, and
+    its offsets are those of its text.
     """
     spark = files.sparkSession
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     size = min(as_bytes(spark.conf.get(SPLIT_SETTING)), MAX_SPLIT_BYTES)
-    splits = files.where("byte_count > 0").selectExpr("*", f"explode(sequence(0L, byte_count - 1, {size}L)) AS split")
+    last = F.when(F.substring_index("file", ".", -1).isin(*PACKINGS), 0).otherwise(F.col("byte_count") - 1)
+    splits = files.where("byte_count > 0").withColumn("split", F.explode(F.sequence(F.lit(0), last, F.lit(size))))
     count, total = splits.selectExpr("count(*)", f"coalesce(sum(least(byte_count - split, {size})), 0)").first()
     tasks = max(1 + total // MAX_SPLIT_BYTES, min(count, most_tasks(spark)))
     lines = splits.repartition(tasks, "file", "split").mapInArrow(partial(_lines, size, max_line_bytes), _LINES)
@@ -98,42 +105,54 @@ def _children(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _lines(split_bytes: int, max_line_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file, split in zip(batch["file"].to_pylist(), batch["split"].to_pylist()):
-            offset, data = _whole_lines(file, split, split_bytes, max_line_bytes)
-            if not data:
-                continue
-            values = data.removesuffix(b"\n").split(b"\n")
-            sizes = np.fromiter(map(len, values), np.int64)
-            starts, too_long = offset + np.cumsum(sizes + 1) - sizes - 1, sizes > max_line_bytes
-            valid = sizes if _valid_bytes(data) == len(data) else np.fromiter(map(_valid_bytes, values), np.int64)
-            if offset == 0:
-                values[0] = values[0].removeprefix(BOM_UTF8)
-            yield pa.record_batch(
-                {
-                    "file": pa.repeat(file, len(values)),
-                    "split": np.full(len(values), split),
-                    "line": starts,
-                    "value": pa.array(values, pa.binary(), mask=too_long | (valid < sizes)),
-                    "bad_byte": pa.array(starts + valid, mask=valid >= np.minimum(sizes, max_line_bytes)),
-                    "too_long": too_long,
-                }
-            )
-
-
-def _whole_lines(file: str, split: int, split_bytes: int, max_line_bytes: int) -> tuple[int, bytes]:
-    """Return the offset and the bytes of the lines that begin in a split. Reading stops early in an overlong one."""
-    system, path = locate(file)
-    with system.open_input_file(path) as source:
-        source.seek(max(split - 1, 0))
-        data = source.read(split_bytes + 1) if split else b"\n" + source.read(split_bytes)
-        skipped = data.find(b"\n", 0, -1)
-        if skipped < 0:
-            return split, b""
-        parts = [data[skipped + 1 :]]
-        for _ in range(2 + max_line_bytes // READ_AHEAD):
-            if parts[-1].endswith(b"\n") or not parts[-1]:
-                break
-            parts.append(b"".join(source.read(READ_AHEAD).partition(b"\n")[:2]))
-    return split + skipped, b"".join(parts)
+            system, path = locate(file)
+            with system.open_input_file(path) as source:
+                # An overlong line is read a little beyond the limit, so that no character within it is cut.
+                if packing := PACKINGS.get(file.rpartition(".")[2]):
+                    stretches = _unpacked(source, *packing, split_bytes, max_line_bytes + 4)
+                else:
+                    stretches = _split(source, split, split_bytes, max_line_bytes + 4)
+                yield from (_as_lines(file, offset, data, max_line_bytes) for offset, data in stretches if data)
+
+
+def _split(source: pa.NativeFile, start: int, size: int, longest: int) -> Iterator[tuple[int, bytes]]:
+    """Yield the offset and the bytes of the lines that begin in a range of a file, if any do."""
+    source.seek(max(start - 1, 0))
+    text = BufferedReader(source)
+    offset = start - 1 + len(text.readline(size + 1)) if start else 0
+    if offset < start + size:
+        yield offset, text.read(start + size - 1 - offset) + text.readline(longest)
+
+
+def _unpacked(source: pa.NativeFile, codec: str, magic: bytes, size: int, longest: int) -> Iterator[tuple[int, bytes]]:
+    """Yield all of a file that may be packed, in stretches of whole lines. Damage reads as a byte that is not UTF-8."""
+    is_packed, offset = source.read(len(magic)) == magic, source.seek(0)
+    text = BufferedReader(pa.CompressedInputStream(source, codec) if is_packed else source)
+    try:
+        while data := text.read(size) + text.readline(longest):
+            yield offset, data
+            offset += len(data)
+    except OSError:
+        yield offset, b"\xff"
+
+
+def _as_lines(file: str, offset: int, data: bytes, max_line_bytes: int) -> pa.RecordBatch:
+    values = data.removesuffix(b"\n").split(b"\n")
+    sizes = np.fromiter(map(len, values), np.int64)
+    starts, too_long = offset + np.cumsum(sizes + 1) - sizes - 1, sizes > max_line_bytes
+    valid = sizes if _valid_bytes(data) == len(data) else np.fromiter(map(_valid_bytes, values), np.int64)
+    if offset == 0:
+        values[0] = values[0].removeprefix(BOM_UTF8)
+    return pa.record_batch(
+        {
+            "file": pa.repeat(file, len(values)),
+            "split": np.full(len(values), offset),
+            "line": starts,
+            "value": pa.array(values, pa.binary(), mask=too_long | (valid < sizes)),
+            "bad_byte": pa.array(starts + valid, mask=valid >= np.minimum(sizes, max_line_bytes)),
+            "too_long": too_long,
+        }
+    )
 
 
 def _valid_bytes(data: bytes) -> int:

@@ -1,5 +1,6 @@
 """Pipe-delimited input and output. All file contents are made up, many of them broken on purpose."""
 
+import gzip
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -92,11 +93,14 @@ def test_files_on_disk_load_whole_or_not_at_all_wherever_they_are_split(spark, t
 @pytest.mark.parametrize("split_bytes", [5, 1000])
 def test_every_file_of_a_folder_is_loaded_or_reported(spark, tmp_path, split_bytes):
     sound = "test_index|name\n1|Müller 中国\n".encode()
+    packed = gzip.compress(sound)
     contents = {
         "a.csv": (sound, "loaded", len(sound)),
         "_b.csv": (sound, "loaded", len(sound)),
         ".c %41?#*[é].gz": (sound, "loaded", len(sound)),
         "_deep/.er/.d.crc": (b"\xef\xbb\xbf" + sound, "loaded", 3 + len(sound)),
+        "e.csv.gz": (packed, "loaded", len(packed)),
+        "cut.csv.gz": (packed[:12], "not_utf8", 0),
         "empty": (b"", "empty", 0),
         "latin": ("test_index|name\n1|Müller\n2|Bär\n".encode("latin-1"), "not_utf8", 19),
         "wide": (sound.decode().encode("utf-16"), "not_utf8", 0),
@@ -119,8 +123,8 @@ def test_every_file_of_a_folder_is_loaded_or_reported(spark, tmp_path, split_byt
     found = {unquote(row.file).split("/in/")[1]: (row.byte_count, row.status, row.valid_bytes) for row in report}
     assert found == {name: (len(content), *verdict) for name, (content, *verdict) in contents.items()}
     stored = Versions(spark, f"{tmp_path}/work/source_files").current()
-    assert_rows(stored.table("records").frame.drop("file"), [(1, "Müller 中国")] * 4)
-    assert stored.table("quarantine").rows == 9
+    assert_rows(stored.table("records").frame.drop("file"), [(1, "Müller 中国")] * 5)
+    assert stored.table("quarantine").rows == 10
 
 
 def test_an_input_that_is_missing_or_not_utf8_is_refused(spark, tmp_path):
@@ -154,6 +158,7 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     text_file(tmp_path / "a.csv", "test_index|name\n1|2\n")
     text_file(tmp_path / "b.csv", "name|test_index\n3|4\n")
     assert_rows(read_delimited(spark, str(tmp_path), SOURCE), [(1, "2"), (4, "3")])
+    assert_rows(read_delimited(spark, f"{tmp_path}/b*", SOURCE), [(4, "3")])
 
 
 def test_the_register_can_be_profiled_from_a_file(spark, data_dir, tmp_path):
