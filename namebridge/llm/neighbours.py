@@ -20,6 +20,7 @@ from namebridge.plans.parallel import most_tasks
 
 SHARD_SIZE = 8192
 QUERY_BLOCK = 4096
+CHECKED_QUERIES = 100
 
 SHARDS = (
     "dimension int, shard bigint, vectors array<double>, layer_sizes array<int>, neighbours array<int>, "
@@ -33,7 +34,7 @@ class NeighbourIndex:
 
     Inputs have ``vec_id`` and ``embedding``. A row takes no part if its id is null, or its vector is null, all zero,
     or has a null or non-finite component. Only vectors of the same length are compared. Rows that share an id count as
-    one, with the best score that any of them reaches.
+    one, with the best score that any of them reaches. Other columns are not read.
     """
 
     shards: DataFrame
@@ -48,17 +49,19 @@ class NeighbourIndex:
         by_shard = rows.repartition(most_tasks(vectors.sparkSession), *keys).groupBy(*keys)
         return cls(stage(by_shard.applyInArrow(lambda shard: _build_shard(shard, links, beam), SHARDS), path))
 
-    def search(self, queries: DataFrame, k: int, beam: int = 160) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, beam: int = 160, recall: float = 0.94) -> DataFrame:
         """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best rows found, other than its own id.
 
-        Scores are in double precision, on the vectors as given. Ties go to the smaller id.
+        Scores are in double precision, on the vectors as given. Ties go to the smaller id. Every batch of queries has
+        some of its walks checked against all of a shard's vectors, and the ``beam`` widens until they reach ``recall``.
+        With ``recall=1`` the graphs are not walked, and the result is exact.
         """
         rows, block_counts = _dealt(_usable(queries), "block", QUERY_BLOCK)
         shard_counts = measure(self.shards.groupBy("dimension").agg((F.max("shard") + 1).alias("parts")), stage)
         keys, tasks = ["dimension", "shard", "block"], most_tasks(queries.sparkSession)
         shards = _copied(self.shards, block_counts, "block").repartition(tasks, *keys)
         blocks = _copied(rows, shard_counts, "shard").repartition(tasks, *keys)
-        search = partial(_search_shard, k=k, beam=max(beam, k + 1))
+        search = partial(_search_shard, k=k, beam=max(beam, k + 1), recall=recall)
         found = (
             shards.groupBy(*keys)
             .cogroup(blocks.groupBy(*keys))
@@ -118,20 +121,24 @@ def _build_shard(rows: pa.Table, links: int, beam: int) -> pa.Table:
     return pa.table({"dimension": rows["dimension"][:1], "shard": rows["shard"][:1], **lists})
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Table:
+def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int, recall: float) -> pa.Table:
     results = [_best_rows(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), k)]
     if not len(shard) or not len(block):
         return results[0]
-    dimension = shard["dimension"][0].as_py()
+    dimension, block = shard["dimension"][0].as_py(), block.sort_by("vec_id")
     vectors, all_queries = _matrix(shard["vectors"], dimension), _matrix(block["embedding"], dimension)
     graph = Graph(_scaled(vectors), _flat(shard["layer_sizes"]), _flat(shard["neighbours"]))
     member_bounds, member_ids = _flat(shard["member_bounds"]), _flat(shard["member_ids"])
     query_ids = block["vec_id"].to_numpy()
     for first in range(0, len(block), SEARCHES_AT_ONCE):
         queries = all_queries[first : first + SEARCHES_AT_ONCE]
-        found = graph.search(_scaled(queries, axis=1), beam)
-        query, node = np.nonzero(found != NO_LINK)[0], found[found != NO_LINK]
-        scores = np.einsum("ij,ij->i", queries[query], vectors[node])
+        if recall < 1:
+            found, beam = _walked(graph, _scaled(queries, axis=1), k + 1, beam, recall)
+            nodes = [own[own != NO_LINK] for own in found]
+        else:
+            nodes = list(map(np.flatnonzero, _among_best(queries @ vectors.T, k + 1)))
+        query, node = np.repeat(np.arange(len(queries)), list(map(len, nodes))), np.concatenate(nodes)
+        scores = np.concatenate([np.einsum("ij,j->i", vectors[own], vector) for own, vector in zip(nodes, queries)])
         # A node's rows tie, so only its lowest ids can rank; one of them may be the query's own.
         sizes = np.minimum(np.diff(member_bounds)[node], k + 1)
         members = member_ids[ranges(member_bounds[node], sizes)]
@@ -140,6 +147,24 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Tab
     return merged.rename_columns({"score_max": "score"})
 
 
+def _walked(graph: Graph, queries: np.ndarray, k: int, beam: int, recall: float) -> tuple[np.ndarray, int]:
+    """Return the nodes that the walks find, and the beam at which those of some queries hold enough of their best."""
+    checked, wanted = slice(None, None, 1 + len(queries) // CHECKED_QUERIES), min(k, len(graph.vectors))
+    is_best = np.pad(_among_best(queries[checked] @ graph.vectors.T, k), [(0, 0), (0, 1)])
+    while True:
+        found = graph.search(queries, beam)
+        reached = np.take_along_axis(is_best, found[checked], axis=1).sum(axis=1).clip(max=wanted).mean() / wanted
+        if reached >= recall or beam >= len(graph.vectors):
+            return found, beam
+        beam += 1 + beam // 2
+
+
+def _among_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """Mark each row's ``k`` highest scores, and those that only rounding keeps from them."""
+    kth = np.partition(scores, -min(k, scores.shape[1]), axis=1)[:, -min(k, scores.shape[1]), None]
+    return scores >= kth - 16 * np.spacing(np.abs(kth))
+
+
 def _best_rows(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.Table:
     """Keep each query's ``k`` best other ids, each with its best score."""
     order = np.lexsort((-scores, ids, query_ids))

@@ -1,6 +1,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,21 @@ def test_shards_and_blocks_merge_to_the_nearest_rows_with_exact_scores(spark, tm
     assert index.shards.count() == 3 and len(found) == 120 and hits >= 0.95 * 120 * 20
 
 
+@pytest.mark.parametrize("dimension", [64, 384, 768])
+def test_the_beam_widens_until_wide_vectors_are_found(spark, dimension):
+    vectors = made_up_vectors("even", 3000, dimension)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(pa.table({"vec_id": range(3000), "embedding": list(vectors)}))
+    index, queries = NeighbourIndex.build(table, shard_size=1000), table.where("vec_id % 20 = 0")
+    nearest = {(key, other) for key in range(0, 3000, 20) for other in np.argsort(-vectors @ vectors[key])[1:21]}
+
+    def reached(**settings):
+        found = rows_of(index.search(queries, k=20, beam=21, **settings).select("query_id", "vec_id"))
+        return len(nearest.intersection(found)) / len(nearest)
+
+    assert reached(recall=0) < reached() >= 0.9 and reached(recall=1) == 1
+
+
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     usable = [(1, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -5.0]), (2, [2.0, -5.0]), (4, [-1e200, 0.0]), (4, [0.5, 0.0])]
