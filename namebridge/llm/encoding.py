@@ -2,9 +2,11 @@
 
 A tokenizer that splits at words gives a word the same ids wherever it stands. Texts are therefore cut at places where
 such a tokenizer always splits, and each Python worker remembers the ids of the words it has met. The ids are those of
-the whole text, at a fraction of the cost. A tokenizer that fails a probe of these cuts gets its texts uncut.
+the whole text, at a fraction of the cost. A tokenizer gets its texts uncut unless all its steps are known to respect
+those cuts, one of them makes them, and a probe agrees.
 """
 
+import json
 import os
 from functools import cached_property, partial
 from itertools import chain
@@ -22,6 +24,24 @@ WORDS_PER_CALL = 64
 
 PROBE = "It's 12,50:  so,\tthey'll\n\n go!? Éte\u0301.\u0301 ΟΔΟΣ. a\u00a0 b \u3000 c\r\n日本語 x;y... end. "
 
+# Steps of normalizing and splitting that never look across white space, and those of them that always split at it.
+SPLITTING_STEPS = (
+    {"type": "ByteLevel", "use_regex": True},
+    {"type": "Whitespace"},
+    {"type": "BertPreTokenizer"},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+)
+LOCAL_STEPS = (
+    *SPLITTING_STEPS,
+    *({"type": kind} for kind in ("NFC", "NFD", "Lowercase", "ByteLevel", "Digits", "Punctuation")),
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Return the path of a vocabulary file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
@@ -39,7 +59,7 @@ class Encoder:
         self._special_as_text = special_as_text
         self._known_ids, self._known_spans = WordMemory(pa.binary()), WordMemory(pa.binary())
         self.dtype = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
-        self._splits_words = self._passes_probe()
+        self._splits_words = _always_splits_words(json.loads(self._definition)) and self._passes_probe()
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
@@ -114,6 +134,17 @@ class Encoder:
         return whole == list(chain.from_iterable(parts))
 
 
+def _always_splits_words(definition: dict) -> bool:
+    """Tell whether no merge can span two words, whatever the vocabulary holds."""
+    stages = filter(None, map(definition.get, ("normalizer", "pre_tokenizer")))
+    steps = [step for stage in stages for step in stage.get("normalizers", stage.get("pretokenizers", [stage]))]
+
+    def among(step: dict, known: tuple[dict, ...]) -> bool:
+        return any(step == step | required for required in known)
+
+    return all(among(step, LOCAL_STEPS) for step in steps) and any(among(step, SPLITTING_STEPS) for step in steps)
+
+
 def _character_bounds(words: pa.Array) -> np.ndarray:
     return bounds_of(pc.utf8_length(words.view(pa.string())).to_numpy())
 

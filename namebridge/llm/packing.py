@@ -59,12 +59,16 @@ def pack(
 
 
 def sequences(pieces: DataFrame, encoder: Encoder, pad_id: int, max_length: int = 4096) -> DataFrame:
-    """Join packed pieces into one row per ``sequence_id``: its ``length``, padded ``ids`` and pieces' ``offsets``."""
+    """Join packed pieces into one row per ``sequence_id``: its ``length``, padded ``ids`` and pieces' ``offsets``.
+
+    A sequence whose length is a power of two suits a trainer as it is, and gets no padding.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     grouped = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order.alias("pieces"))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padded = F.rpad(joined, max_length * encoder.dtype.itemsize, F.lit(np.array(pad_id, encoder.dtype).tobytes()))
-    return grouped.select("sequence_id", "length", padded.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    ids = F.when(F.bit_count("length") == 1, joined).otherwise(padded)
+    return grouped.select("sequence_id", "length", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
 
 
 def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> Counter[Pattern]:

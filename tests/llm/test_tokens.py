@@ -35,6 +35,7 @@ def encoder(name):
 def test_remembered_words_give_the_ids_and_spans_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(batches, "REMEMBERED_BYTES", 50_000)
     fresh = Encoder(tokenizer_path(name))
+    assert fresh._splits_words
     for texts in (random_texts(PIECES, 1500, 25), ODD_TEXTS, [None], random_texts(PIECES, 1500, 25, seed=2)):
         ids, bounds = fresh.ids(pa.array(texts, pa.string()), end_id=7)
         spans, token_bounds, starts = fresh.spans(pa.array(texts, pa.string()))
@@ -50,6 +51,15 @@ def test_a_large_vocabulary_that_merges_across_spaces_gets_whole_texts_and_wide_
     assert ids.tolist() == [0, 70_000, 1]
 
 
+def test_a_merge_of_two_words_that_no_probe_holds_is_respected(tmp_path):
+    merges = [("o", "f"), ("t", "h"), ("th", "e"), (" ", "the"), ("of", " the")]
+    vocabulary = {token: number for number, token in enumerate([*"ofthea ", *map("".join, merges)])}
+    tokenizer, texts = Tokenizer(models.BPE(vocabulary, merges)), ["of the", "a the", "of a"]
+    tokenizer.save(str(tmp_path / "phrases.json"))
+    ids, _ = Encoder(str(tmp_path / "phrases.json")).ids(pa.array(texts), end_id=99)
+    assert ids.tolist() == [token for text in texts for token in (*tokenizer.encode(text).ids, 99)]
+
+
 def test_token_files_give_back_every_document_in_id_order(spark, tmp_path):
     rows, path = [*((-doc_id, prose(doc_id, doc_id)) for doc_id in range(60)), *odd_rows()], f"{tmp_path}/a 100% copy"
     manifest = write_token_files(documents(spark, rows), path, encoder(BYTE_VOCABULARY), end_id=0, shards=5).collect()
@@ -112,10 +122,17 @@ def test_packing_puts_every_id_in_one_place_with_little_padding(spark, without_b
     for number in range(len(packed)):
         sequence = packed[number]
         assert sorted(places[number]) == list(pairwise([0, *sequence.offsets[1:], sequence.length]))
-        assert np.frombuffer(sequence.ids, "<u2")[sequence.length :].tolist() == [9] * (256 - sequence.length)
+        padding = 0 if sequence.length.bit_count() == 1 else 256 - sequence.length
+        assert np.frombuffer(sequence.ids, "<u2")[sequence.length :].tolist() == [9] * padding
     assert sum(sequence.length for sequence in packed.values()) > 0.99 * 256 * len(packed)
 
 
+@pytest.mark.parametrize("tokens, stored", [(1, 1), (63, 256), (64, 64)])
+def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark, tokens, stored):
+    piece = frame(spark, [(0, 0, tokens, b"ab" * tokens)], "sequence_id int, offset int, length int, ids binary")
+    assert len(sequences(piece, encoder(WORD_VOCABULARY), 9, 256).first().ids) == 2 * stored
+
+
 @pytest.mark.parametrize("max_padding", [0, 0.2, 1])
 def test_less_padding_costs_at_most_one_cut_for_each_full_sequence(spark, max_padding):
     rows = just_over_half_a_sequence()
