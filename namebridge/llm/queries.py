@@ -20,7 +20,7 @@ from namebridge.llm.infill import FillInMiddle
 from namebridge.llm.language_model import RecurrentScorer
 from namebridge.llm.mixing import Mixture
 from namebridge.llm.neighbours import NeighbourIndex
-from namebridge.llm.packing import pack
+from namebridge.llm.packing import pack, sequences
 from namebridge.llm.personal_data import PATTERNS, PersonalDataTagger, span_list
 from namebridge.llm.planted_examples import planted_examples
 from namebridge.llm.quality import BASE_POLICY, CURRENT_POLICY, write_ledger
@@ -67,15 +67,20 @@ def token_files(spark: SparkSession, sf_dir: str, output: str | None = None) ->
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack the corpus into sequences of 4096 tokens, and list every piece with its place and checksum."""
-    return packing_layout(read_documents(spark, sf_dir))
+    return packing_layout(read_documents(spark, sf_dir)).drop("row_id", "ids")
 
 
 def packing_layout(docs: DataFrame) -> DataFrame:
-    """Do the work of ``packed_pieces`` on any documents."""
+    """Do the work of ``packed_pieces`` on any documents, keeping the ``ids`` and each copy's own ``row_id``."""
     encoder = Encoder(tokenizer_path(WORD_VOCABULARY))
     pieces = pack(docs, encoder, end_id=2, max_length=4096)
     checksum = _crc32_as_uint32(F.col("ids"), encoder.dtype).alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_id", "ids")
+
+
+def training_sequences(pieces: DataFrame) -> DataFrame:
+    """Join the pieces of ``packing_layout`` into sequences, padded with the end id."""
+    return sequences(pieces, Encoder(tokenizer_path(WORD_VOCABULARY)), pad_id=2, max_length=4096)
 
 
 def line_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
