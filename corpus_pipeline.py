@@ -4,12 +4,26 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all of ``docs``. All bu
 given, whatever those are. Any column may be null, rows may repeat, and no documents give no rows.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namebridge.llm.quality import keep_passing
-from namebridge.llm.queries import MIX_SHARE, MIXTURE, NEAR_COPIES, REPEATED_PASSAGES, packing_layout, read_documents
+from namebridge.llm.quality import CURRENT_POLICY, keep_passing
+from namebridge.llm.queries import (
+    MIX_SHARE,
+    MIXTURE,
+    NEAR_COPIES,
+    REPEATED_PASSAGES,
+    WORD_VOCABULARY,
+    packing_layout,
+    read_documents,
+    training_sequences,
+)
 from namebridge.llm.staging import stage
+from namebridge.plans.staging import new_folder, scratch
+from namebridge.sources.stages import Stages, fingerprint
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the pieces of all sequences. A document that was taken twice is packed twice."""
+    """Return the pieces of all sequences. A document that was taken twice is packed under two ``row_id``s."""
     return packing_layout(docs)
 
 
@@ -47,9 +61,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table, storing each result as Parquet in the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table, and return the pieces with their token ids.
+
+    Each stage's result is a Parquet table under its name in ``work_dir``, by default a new folder in the shared one.
+    Its intermediate tables go when it ends. A run on the same folder and documents goes on behind the last complete
+    stage.
+    """
+    docs, saved = read_documents(spark, sf_dir), _saved_stages(spark, sf_dir, work_dir)
+    for name, step in STAGES:
+        docs = _stored(saved, name, partial(step, spark, docs, sf_dir))
     return docs
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str, work_dir: str | None = None) -> DataFrame:
+    """Run the pipeline, and write one row of padded ids per sequence to the new Parquet table ``output``."""
+    return stage(training_sequences(run(spark, sf_dir, work_dir)), output)
+
+
+def _saved_stages(spark: SparkSession, sf_dir: str, work_dir: str | None) -> Stages:
+    if work_dir is None:
+        return Stages(spark, new_folder(spark, "pipeline"))
+    settings = CURRENT_POLICY, NEAR_COPIES, REPEATED_PASSAGES, MIXTURE, MIX_SHARE, WORD_VOCABULARY
+    return Stages(spark, work_dir).given(fingerprint(read_documents(spark, sf_dir)), *settings)
+
+
+def _stored(saved: Stages, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    with scratch(saved.spark):
+        return saved.run(name, lambda version: version.write_table(name, compute(), stage)).table(name).frame

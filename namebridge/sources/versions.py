@@ -7,7 +7,7 @@ the previous result in force, and a reader is never left with half of each. One
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import chain
@@ -36,9 +36,11 @@ class Version:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[1]
 
-    def write_table(self, name: str, frame: DataFrame) -> Measured:
+    def write_table(
+        self, name: str, frame: DataFrame, write: Callable[[DataFrame, str], DataFrame] = write_and_read
+    ) -> Measured:
         """Write a Parquet table, and record its schema and size."""
-        table = measure(frame, lambda observed: write_and_read(observed, f"{self.path}/{name}"))
+        table = measure(frame, lambda observed: write(observed, f"{self.path}/{name}"))
         facts = {"schema": table.frame.schema.toDDL(), "rows": table.rows, "text_bytes": table.text_bytes}
         self.manifest.setdefault("tables", {})[name] = facts
         return table
