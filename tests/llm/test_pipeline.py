@@ -1,7 +1,8 @@
 import zlib
 
 import numpy as np
-from tokenizers import Tokenizer
+import pytest
+from tokenizers import Tokenizer, decoders
 
 import corpus_pipeline
 from namebridge.llm.encoding import tokenizer_path
@@ -41,3 +42,24 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     documents(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stopped_run_goes_on_and_delivers_ids_that_decode_to_the_texts(spark, tmp_path, monkeypatch):
+    def stopped(spark, docs, sf_dir):
+        raise InterruptedError
+
+    stages, texts = corpus_pipeline.STAGES, [prose(300, seed) for seed in range(4)]
+    rows = [(doc_id, text, "a", 0) for doc_id, text in enumerate(texts)]
+    documents(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:3], (stages[3][0], stopped)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, stopped) for name, _ in stages[:3]), *stages[3:]])
+    corpus_pipeline.write_sequences(spark, str(tmp_path), f"{tmp_path}/sequences", f"{tmp_path}/work")
+
+    tokenizer, decoded = Tokenizer.from_file(tokenizer_path(WORD_VOCABULARY)), []
+    tokenizer.decoder = decoders.ByteLevel()
+    for sequence in spark.read.parquet(f"{tmp_path}/sequences").collect():
+        pieces = np.split(np.frombuffer(sequence.ids, "<u2")[: sequence.length], sequence.offsets[1:])
+        decoded += ["".join(tokenizer.decode(ids[:-1]).replace("</w>", "").split()) for ids in pieces]
+    assert len(decoded) == 6 and set(decoded) == {"".join(text.split()) for text in texts}
