@@ -31,6 +31,7 @@ SENTINELS = {PREFIX: "<P>", MIDDLE: "<M>", SUFFIX: "<S>"}
 LAYOUTS = {"psm": (PREFIX, SUFFIX, MIDDLE), "spm": (SUFFIX, PREFIX, MIDDLE)}
 
 FACTS = "doc_id bigint, n bigint, form string, prefix_chars bigint, middle_chars bigint"
+TEXT_BYTES_PER_TASK = 32 << 20
 
 _SECTION_OF = {sentinel.encode(): section for section, sentinel in SENTINELS.items()}
 _SENTINEL = re.compile(b"(" + b"|".join(_SECTION_OF) + b")")
@@ -74,10 +75,15 @@ class FillInMiddle:
         return restored.mapInArrow(_restored_digests, f"{facts}, restored_sha256 string")
 
     def _pieces(self, docs: DataFrame) -> RDD:
-        """Return the pieces of all outputs in reading order, each output led by its facts."""
-        texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().cast("binary")).rdd
-        tasks = max(texts.getNumPartitions(), most_tasks(docs.sparkSession))
-        return texts.mapPartitionsWithIndex(self._keyed).repartitionAndSortWithinPartitions(tasks, lambda key: key[0])
+        """Return the pieces of all outputs in reading order, each output led by its facts.
+
+        Adaptive execution does not size this shuffle, and its tasks sort in memory, so the texts are measured first.
+        """
+        texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().cast("binary").alias("text"))
+        size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+        tasks = max(1 + size // TEXT_BYTES_PER_TASK, most_tasks(docs.sparkSession))
+        keyed = texts.rdd.mapPartitionsWithIndex(self._keyed)
+        return keyed.repartitionAndSortWithinPartitions(tasks, lambda key: key[0])
 
     def _keyed(self, partition: int, rows: Iterable[tuple]) -> Iterator[tuple]:
         """Key pieces by route, partition, row and position.
