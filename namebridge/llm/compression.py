@@ -1,5 +1,6 @@
 """Windows of text, and how many bytes a zstandard dictionary needs for each."""
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -8,9 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from namebridge.llm.batches import WordMemory, Words, binaries, flat_bytes
+from namebridge.llm.batches import WordMemory, Words, binaries, flat_bytes, ranges
 
 WINDOW_BYTES = 32
+# Passages overlap, so that a phrase of up to 32 bytes lies whole in one of them.
+PASSAGE_BYTES, PASSAGE_STEP = 96, 64
 # On its own, a window is too short for zstandard to compress at all. The frame costs the same under any dictionary.
 FRAME = b"=" * 32 + b" %b " + b"=" * 32
 
@@ -30,6 +33,13 @@ TRAINING_COPIES = 8
 SEQUENCE_BYTES = 6
 TABLE_BYTES = 4096
 
+PASSAGE_SETTINGS = SETTINGS | {"chain_log": 16, "search_log": 3, "min_match": 6, "strategy": zstandard.STRATEGY_LAZY}
+ORDINARY_BYTES = 32 << 10
+# The toxic dictionary gets so many bytes per passage that stands out. Room to spare would fill up with ordinary text.
+TOXIC_BYTES_EACH, LEAST_TOXIC_BYTES = 2, 1 << 10
+# A passage stands out if three words in a row of it are this many times as common in toxic passages as in others.
+STANDING_OUT = 10
+
 WITHOUT_PUNCTUATION = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 
 
@@ -39,8 +49,7 @@ def windows_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     A window is a lower-cased word without ASCII punctuation: in longer ones, chance matches outweigh the few bytes
     that an insult saves. A longer run, as in a script without spaces, gives windows that overlap by half.
     """
-    data, bounds = flat_bytes(pc.utf8_lower(texts.fill_null("")))
-    words = Words.of(binaries(WITHOUT_PUNCTUATION[data], bounds).view(pa.string()))
+    words = Words.of(binaries(*_plain(texts)).view(pa.string()))
     values, rows = words.values.view(pa.binary()), np.repeat(np.arange(len(texts)), words.counts)
     is_long = pc.binary_length(values).to_numpy() > WINDOW_BYTES
     if is_long.any():
@@ -55,35 +64,94 @@ def windows_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def passages_of(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
+    """Cover texts with windows of running text, lower-cased and without punctuation, and tell the text of each."""
+    data, bounds = _plain(texts)
+    lengths = np.diff(bounds)
+    counts = (lengths > 0) * (1 - (PASSAGE_BYTES - lengths).clip(max=0) // PASSAGE_STEP)
+    rows, data = np.repeat(np.arange(len(texts)), counts), data.tobytes()
+    starts = bounds[rows] + PASSAGE_STEP * ranges(np.zeros_like(counts), counts)
+    ends = np.minimum(starts + PASSAGE_BYTES, bounds[rows + 1])
+    return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], rows
+
+
+def _plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = flat_bytes(pc.utf8_lower(texts.fill_null("")))
+    return WITHOUT_PUNCTUATION[data], bounds
+
+
 class Dictionary:
-    """A zstandard dictionary that is trained on some windows, and is large enough to hold them all."""
+    """A zstandard dictionary, with the settings and the frame under which it compresses."""
+
+    def __init__(self, data: bytes, settings: dict, frame: bytes = b"%b"):
+        self.data, self.settings, self.frame = data, settings, frame
 
-    def __init__(self, windows: Sequence[bytes]):
+    @classmethod
+    def of_words(cls, windows: Sequence[bytes]) -> "Dictionary":
+        """Train a dictionary that is large enough to hold all of some windows."""
         text = b"|" * 2 * SEQUENCE_BYTES + b"".join(b" %b " % window for window in windows) + b"|" * SEQUENCE_BYTES
         trained = zstandard.train_dictionary(
             2 * len(text) + TABLE_BYTES, [text] * TRAINING_COPIES, k=len(text), d=SEQUENCE_BYTES, split_point=1.0
         )
-        self.data = trained.as_bytes()
+        return cls(trained.as_bytes(), SETTINGS, FRAME)
 
     def __getstate__(self) -> dict:
-        return {"data": self.data}
+        return {name: value for name, value in vars(self).items() if name != "_compressor"}
 
     @cached_property
     def _compressor(self) -> zstandard.ZstdCompressor:
-        settings, dictionary = zstandard.ZstdCompressionParameters(**SETTINGS), zstandard.ZstdCompressionDict(self.data)
+        settings = zstandard.ZstdCompressionParameters(**self.settings)
+        dictionary = zstandard.ZstdCompressionDict(self.data)
         dictionary.precompute_compress(compression_params=settings)
         return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
     def lengths(self, windows: Sequence[bytes]) -> np.ndarray:
-        compress = self._compressor.compress
-        return np.fromiter((len(compress(FRAME % window)) for window in windows), np.int16, len(windows))
+        compress, frame = self._compressor.compress, self.frame
+        return np.fromiter((len(compress(frame % window)) for window in windows), np.int16, len(windows))
+
+
+class PassagePair:
+    """A toxic and an ordinary dictionary of running text. They tell phrases apart whose words are all harmless.
+
+    Chance matches would blur the few bytes that a phrase saves. So the toxic dictionary ends with the ordinary one,
+    and both start with a byte that makes zstandard ignore their entropy tables. Then only toxic text saves bytes.
+    """
+
+    def __init__(self, toxic: Sequence[bytes], ordinary: Sequence[bytes]):
+        usual, standing_out = _trained(ordinary, ORDINARY_BYTES), _standing_out(toxic, ordinary)
+        telling = _trained(standing_out, max(TOXIC_BYTES_EACH * len(standing_out), LEAST_TOXIC_BYTES))
+        self.toxic, self.ordinary = (Dictionary(b"|" + own + usual, PASSAGE_SETTINGS) for own in (telling, b""))
+
+    def savings(self, passages: Sequence[bytes]) -> np.ndarray:
+        """Return by how many bytes each passage is shorter under the toxic dictionary."""
+        return self.ordinary.lengths(passages) - self.toxic.lengths(passages)
+
+
+def _trained(passages: Sequence[bytes], size: int) -> bytes:
+    samples = [*passages, *[b"|" * PASSAGE_BYTES] * TRAINING_COPIES]
+    return zstandard.train_dictionary(size, samples, k=PASSAGE_BYTES // 2, d=8, split_point=1.0).as_bytes()
+
+
+def _standing_out(toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> list[bytes]:
+    """Return the toxic passages that stand out, each cut down to the stretch that does."""
+
+    def runs(words: list[bytes]) -> list[tuple]:
+        return list(zip(words, words[1:], words[2:]))
+
+    here, elsewhere = (Counter(run for text in texts for run in set(runs(text.split()))) for texts in (toxic, ordinary))
+    scale, stretches = len(toxic) / max(len(ordinary), 1), []
+    for words in map(bytes.split, toxic):
+        telling = [at for at, run in enumerate(runs(words)) if here[run] >= STANDING_OUT * (1 + scale * elsewhere[run])]
+        if telling:
+            stretches.append(b" %b " % b" ".join(words[telling[0] : telling[-1] + 3]))
+    return stretches
 
 
 class DictionaryPair:
-    """A toxic and an ordinary dictionary, with a memory of the windows that they have been compared on."""
+    """A toxic and an ordinary dictionary of words, with a memory of the windows that they have been compared on."""
 
     def __init__(self, toxic: Sequence[bytes], ordinary: Sequence[bytes]):
-        self.toxic, self.ordinary = Dictionary(toxic), Dictionary(ordinary)
+        self.toxic, self.ordinary = Dictionary.of_words(toxic), Dictionary.of_words(ordinary)
         self._known = WordMemory(pa.int16())
 
     def savings(self, windows: pa.Array) -> np.ndarray:

@@ -1,11 +1,14 @@
 """Classify toxic text by compression: does a toxic or an ordinary zstandard dictionary shorten its windows more?
 
-Labels are per document, and most of a toxic document is ordinary text. So the toxic dictionary is trained on the
-windows that stand out in toxic documents. The ordinary one is trained on the commonest windows of the others, and on
-those of their windows that the toxic one would otherwise win, such as harmless words that contain a slur.
+There are two pairs of dictionaries, for two sizes of window. One pair is trained on passages of running text, and finds
+toxic phrases. A lone insult saves too few bytes to show in a passage, so the other pair compares single words.
 
-A document is described by how many of its windows save at least 1, 2, ... bytes. A logistic model weighs these
-thresholds. It is calibrated on all labelled documents, each measured by dictionaries that were trained without it.
+Labels are per document, and most of a toxic document is ordinary text. So each toxic dictionary is trained on the
+windows that stand out in toxic documents. The ordinary one for words is trained on the commonest of the others, and on
+those that the toxic one would otherwise win, such as harmless words that contain a slur.
+
+A document is described by how many of its windows save more than each of several thresholds, which a logistic model
+weighs. It is calibrated on all labelled documents, each measured by dictionaries that were trained without it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,12 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namebridge.llm.batches import small_batches
-from namebridge.llm.compression import DictionaryPair, windows_of
+from namebridge.llm.compression import DictionaryPair, PassagePair, passages_of, windows_of
 from namebridge.llm.staging import broadcast, stage
 from namebridge.plans.parallel import map_together, most_tasks
 
 FOLDS = 4
 MAX_WINDOWS = 8000
+MAX_PASSAGES = 20_000
 TEXT_BYTES_AT_ONCE = 6 << 20
 
 # A window stands out if this share of its documents is toxic, and the log likelihood ratio against chance is this high.
@@ -35,8 +39,9 @@ MIN_EVIDENCE = 7.0
 MISTAKEN_SAVING = 2
 
 THRESHOLDS = (1, 2, 3, 4, 5, 6)
+PASSAGE_THRESHOLDS = (3, 5, 7, 10)
 MAX_COUNT_BITS = 4
-FEATURES = ["size_bits", *(f"saving_{threshold}_bits" for threshold in THRESHOLDS)]
+FEATURES = ["size_bits", *map("saving_{}_bits".format, THRESHOLDS), *map("passage_{}_bits".format, PASSAGE_THRESHOLDS)]
 USUAL_SIZES = (0.02, 0.98)
 RIDGE = 0.1
 NEWTON_STEPS = 100
@@ -55,18 +60,16 @@ class Calibration:
 
     @classmethod
     def fit(cls, histogram: pa.Table) -> "Calibration":
-        """Fit a logistic model to counts of documents. Features take few values, so there are some thousand at most."""
+        """Fit a logistic model to counts of documents. Features take few values, which bounds their combinations."""
         histogram = histogram.sort_by([(name, "ascending") for name in [*FEATURES, "toxic"]])
         sizes, *savings, labels, counts = (histogram[name].to_numpy() for name in [*FEATURES, "toxic", "count"])
         usual = np.quantile(sizes, USUAL_SIZES, weights=counts, method="inverted_cdf") if len(sizes) else (0, 0)
         inputs = np.column_stack([np.ones(len(sizes)), np.clip(sizes, *usual), *savings])
-        weights = np.zeros(inputs.shape[1])
-        for _ in range(NEWTON_STEPS):
-            predicted = 0.5 + 0.5 * np.tanh(inputs @ weights / 2)
-            slope = inputs.T @ (counts * (labels - predicted)) - RIDGE * weights
-            curvature = (inputs.T * counts * predicted * (1 - predicted)) @ inputs + RIDGE * np.eye(len(weights))
-            step = np.linalg.solve(curvature, slope)
-            weights += step / max(1, np.abs(step).max())
+        weights = _logistic_weights(inputs, labels, counts)
+        # If what passages save seems to speak against toxicity, that is chance, and the threshold is left out.
+        while (of_passages := weights[-len(PASSAGE_THRESHOLDS) :]).min() < 0:
+            inputs[:, of_passages.argmin() - len(of_passages)] = 0
+            weights = _logistic_weights(inputs, labels, counts)
         return cls(tuple(weights.tolist()), tuple(map(int, usual)))
 
     def probability(self) -> Column:
@@ -80,34 +83,48 @@ class Calibration:
 class ToxicityClassifier:
     """A trained classifier. It is small, and can be pickled."""
 
-    dictionaries: DictionaryPair
+    dictionaries: tuple[DictionaryPair, PassagePair]
     calibration: Calibration
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_windows: int = MAX_WINDOWS) -> "ToxicityClassifier":
+    def fit(
+        cls, labelled: DataFrame, max_windows: int = MAX_WINDOWS, max_passages: int = MAX_PASSAGES
+    ) -> "ToxicityClassifier":
         """Learn from ``text`` and ``toxic`` (0 or 1).
 
-        Counts and calibration cover all rows; each list of windows that goes into a dictionary has at most
-        ``max_windows``. Rows without a label are left out. Equal texts count once, as toxic if any of them is. Without
-        any labelled row, every score is 0.5.
+        Counts and calibration cover all rows; a dictionary is trained on lists of at most ``max_windows`` words, or on
+        at most ``max_passages`` that a hash picks. Rows without a label are left out. Equal texts count once, as toxic
+        if any of them is. Without any labelled row, every score is 0.5; with one class only, all lean towards that.
         """
         spark = labelled.sparkSession
         distinct = labelled.where("toxic IS NOT NULL").groupBy("text").agg(F.expr("int(max(int(toxic)) > 0) AS toxic"))
         examples = stage(distinct.withColumn("fold", F.pmod(F.hash("text"), F.lit(FOLDS))))
-        *held_out, final = _dictionaries(examples, max_windows)
+        *held_out, final = zip(_dictionaries(examples, max_windows), _passage_dictionaries(examples, max_passages))
         described = _described(examples.select("toxic", "fold", "text"), broadcast(spark, held_out))
         return cls(final, Calibration.fit(described.groupBy("toxic", *FEATURES).count().toArrow()))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id``, the probability ``score``, and the most bytes that a window saves, ``best_saving``.
 
-        There is one row for each input row, whatever its id. A null text is scored as an empty one.
+        There is one row for each input row, whatever its id. A null text is scored as an empty one, a very long one
+        whole. Other columns are not read.
         """
         rows = docs.select("doc_id", F.lit(0).alias("fold"), "text")
         described = _described(rows, broadcast(docs.sparkSession, [self.dictionaries]))
         return described.select("doc_id", self.calibration.probability().alias("score"), "best_saving")
 
 
+def _logistic_weights(inputs: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    weights = np.zeros(inputs.shape[1])
+    for _ in range(NEWTON_STEPS):
+        predicted = 0.5 + 0.5 * np.tanh(inputs @ weights / 2)
+        slope = inputs.T @ (counts * (labels - predicted)) - RIDGE * weights
+        curvature = (inputs.T * counts * predicted * (1 - predicted)) @ inputs + RIDGE * np.eye(len(weights))
+        step = np.linalg.solve(curvature, slope)
+        weights += step / max(1, np.abs(step).max())
+    return weights
+
+
 def _dictionaries(examples: DataFrame, max_windows: int) -> list[DictionaryPair]:
     """Train a pair without each fold, and a last one on all."""
     spark = examples.sparkSession
@@ -132,6 +149,26 @@ def _dictionaries(examples: DataFrame, max_windows: int) -> list[DictionaryPair]
     return [DictionaryPair(telling, similar + usual) for telling, similar, usual in zip(toxic, hard, common)]
 
 
+def _passage_dictionaries(examples: DataFrame, max_passages: int) -> list[PassagePair]:
+    """Train a pair without each fold, and a last one on all."""
+
+    def sample(toxic: int) -> list[dict]:
+        passages = examples.where(F.col("toxic") == toxic).mapInArrow(_passages, "fold int, passage binary")
+        return passages.orderBy(F.xxhash64("passage"), "fold").limit(max_passages).toArrow().to_pylist()
+
+    samples = map_together(examples.sparkSession, sample, [1, 0])
+    return [
+        PassagePair(*([row["passage"] for row in rows if row["fold"] != without] for rows in samples))
+        for without in [*range(FOLDS), None]
+    ]
+
+
+def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        passages, rows = passages_of(batch["text"])
+        yield pa.record_batch({"fold": batch["fold"].take(rows), "passage": pa.array(passages, pa.binary())})
+
+
 def _documents(label: str, without: int | None = None) -> Column:
     return sum(F.col(f"{label}_{fold}") for fold in range(FOLDS) if fold != without)
 
@@ -162,18 +199,21 @@ def _mistaken(pair: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
 
 def _described(rows: DataFrame, pairs: Broadcast) -> DataFrame:
-    """Replace ``text`` by its features under the pair of dictionaries that ``fold`` names."""
+    """Replace ``text`` by its features under the dictionaries that ``fold`` names."""
     schema = ", ".join([rows.drop("text").schema.toDDL(), *(f"{name} int" for name in [*FEATURES, "best_saving"])])
     return rows.mapInArrow(partial(_describe, pairs), schema)
 
 
 def _describe(pairs: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for fold, pair in enumerate(pairs.value):
+        for fold, (pair, passage_pair) in enumerate(pairs.value):
             for batch in small_batches([whole.filter(pc.equal(whole["fold"], fold))], TEXT_BYTES_AT_ONCE):
                 windows, rows, indices = windows_of(batch["text"])
                 savings = pair.savings(windows)[indices].astype(np.int32)
                 counts = [np.bincount(rows[savings >= threshold], minlength=len(batch)) for threshold in THRESHOLDS]
+                passages, owners = passages_of(batch["text"])
+                saved = passage_pair.savings(passages)
+                counts += [np.bincount(owners[saved >= bar], minlength=len(batch)) for bar in PASSAGE_THRESHOLDS]
                 size_bits, *bits = np.frexp([np.bincount(rows, minlength=len(batch)), *counts])[1]
                 best = np.zeros(len(batch), np.int32)
                 np.maximum.at(best, rows, savings)

@@ -1,10 +1,14 @@
+import math
 import random
+import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 
 from namebridge.llm.compression import windows_of
 from namebridge.llm.toxicity import FEATURES, Calibration, ToxicityClassifier
+from tests import brute_force
 from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 
@@ -41,6 +45,43 @@ def test_whole_texts_are_scored_and_odd_rows_are_harmless(spark, classifier):
     assert_rows([(doc_id, score >= 0.7) for doc_id, score in scores], [(doc_id, doc_id == 1) for doc_id, _ in rows])
 
 
+def with_phrase(doc_id):
+    """Every text has the same five made-up words. Only toxic ones have them in a row."""
+    chance, toxic, phrase = random.Random(doc_id), doc_id % 4 == 0, ["gob", "wex", "into", "the", "quag"]
+    words = words_of(prose(chance.randint(20, 300), doc_id))
+    for extra in [" ".join(phrase)] if toxic else phrase:
+        words.insert(chance.randrange(len(words)), extra)
+    return doc_id, " ".join(words), int(toxic)
+
+
+def test_a_phrase_of_harmless_words_is_found(spark):
+    trained = ToxicityClassifier.fit(documents(spark, map(with_phrase, range(600)), SCHEMA))
+    rows = [with_phrase(doc_id) for doc_id in range(2000, 2400)]
+    scores = dict(rows_of(trained.score(documents(spark, rows, SCHEMA)).select("doc_id", "score")))
+    flagged = Counter(toxic for doc_id, _, toxic in rows if scores[doc_id] >= 0.7)
+    assert brute_force.roc_auc([(scores[doc_id], toxic) for doc_id, _, toxic in rows]) > 0.97
+    assert flagged[1] >= 0.8 * 100 and flagged[0] <= 0.03 * 300
+
+
+def test_scores_equal_a_plain_loop_over_windows(spark, classifier):
+    def saving(pair, window):
+        return int(pair.ordinary.lengths([window])[0] - pair.toxic.lengths([window])[0])
+
+    def score(text):
+        (word_pair, passage_pair), plain = classifier.dictionaries, re.sub(rb"[\s,.]", b" ", text.lower().encode())
+        savings = [saving(word_pair, word) for word in set(plain.split())]
+        passages = [plain[start : start + 96] for start in range(0, max(len(plain) - 32, 1), 64)]
+        counts = [sum(saved >= bar for saved in savings) for bar in range(1, 7)]
+        counts += [sum(saving(passage_pair, passage) >= bar for passage in passages) for bar in (3, 5, 7, 10)]
+        size = sorted([len(savings).bit_length(), *classifier.calibration.usual_sizes])[1]
+        inputs = 1, size, *(min(count.bit_length(), 4) for count in counts)
+        return 1 / (1 + math.exp(-sum(a * b for a, b in zip(inputs, classifier.calibration.coefficients))))
+
+    rows = [labelled(doc_id) for doc_id in range(3000, 3030)]
+    found = classifier.score(documents(spark, rows, SCHEMA)).select("doc_id", "score")
+    assert_rows(found, [(doc_id, score(text)) for doc_id, text, _ in rows])
+
+
 def test_shortness_alone_does_not_make_a_text_toxic(spark):
     def row(size_bits, toxic):
         return dict.fromkeys(FEATURES, toxic) | {"size_bits": size_bits, "toxic": toxic, "count": 1000}
@@ -56,6 +97,12 @@ def test_a_long_run_gives_overlapping_windows():
     assert windows.take(indices).to_pylist() == [b"ab", "é".encode(), b"x" * 20 + b"y" * 12, b"x" * 4 + b"y" * 20]
 
 
+def test_with_one_class_every_score_leans_towards_it(spark):
+    rows = [(doc_id, prose(30, doc_id), 0) for doc_id in range(20)]
+    scores = ToxicityClassifier.fit(documents(spark, rows, SCHEMA)).score(documents(spark, [(1, "text"), (2, None)]))
+    assert all(row.score < 0.1 for row in scores.collect())
+
+
 def test_without_labels_every_score_is_one_half(spark):
     blank = ToxicityClassifier.fit(documents(spark, [], SCHEMA))
     assert_rows(blank.score(documents(spark, [(1, "text")])).select("score"), [(0.5,)])
