@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from namebridge.llm import gru
 from namebridge.llm.batches import Words, binaries, bounds_of, flat_bytes, small_batches, sums_between
 from namebridge.llm.staging import broadcast, stage
+from namebridge.plans.joins import salted_join
 
 UNITS = 32 * 32
 SHARED_UNITS = 251
@@ -63,6 +64,7 @@ class RecurrentScorer:
         Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, and two log10
         probabilities of the whole text: ``base_score`` by word counts plus one, and the model's ``score``. A null text
         is its end alone. Rows with null or repeated ids all count. Without training rows, the network stays untrained.
+        A very long text is scored whole, with the state carried through it. Other columns are not read.
         """
         rows = docs.select(
             F.monotonically_increasing_id().alias("row_id"),
@@ -80,10 +82,9 @@ class RecurrentScorer:
         units = tokenized.drop("draw", "rare_words")
         schema = f"{units.drop('units').schema.toDDL()}, log_units double"
         scored = units.mapInArrow(partial(_score_units, weights, self.window), schema)
-        # No known word is frequent here, and adaptive execution splits an unknown one that is.
+        # A word that is very long, or unknown to training, comes here however frequent it is.
         rare = (
-            tokenized.select("row_id", F.explode("rare_words").alias("word"))
-            .join(counts, "word")
+            salted_join(tokenized.select("row_id", F.explode("rare_words").alias("word")), counts, "word")
             .groupBy("row_id")
             .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare_counts"))
         )

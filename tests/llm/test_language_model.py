@@ -47,6 +47,26 @@ def test_a_document_scores_the_same_in_any_window_and_beside_any_others():
     assert together == pytest.approx(alone, rel=1e-5)
 
 
+def test_a_trained_network_scores_as_a_plain_loop_over_tokens_does():
+    def log_softmax(logits):
+        return logits - np.logaddexp.reduce(logits)
+
+    units = np.append(1 + np.random.default_rng(4).integers(1, 3, 3000).cumsum() % 8, gru.END)
+    untrained = gru.initial_weights(np.ones(9), 4, 0)
+    weights = gru.train(untrained, units, window=6, rate=0.1)
+    state, before, total = np.zeros(4), gru.END, 0
+    for unit in units:
+        given = (weights["input"] @ weights["embedding"][:, before] + weights["gate_bias"][:, 0]).reshape(3, 4)
+        recurred = (weights["recurrent"] @ state).reshape(3, 4)
+        update, reset = 1 / (1 + np.exp(-given[:2] - recurred[:2]))
+        state = update * state + (1 - update) * np.tanh(given[2] + reset * recurred[2])
+        (group, member), before = divmod(unit, 3), unit
+        total += log_softmax(weights["class"] @ state + weights["class_bias"][:, 0])[group]
+        total += log_softmax(weights["member"][group] @ state + weights["member_bias"][group, :, 0])[member]
+    scores = [gru.log_likelihoods(network, units, np.array([0, len(units)]), 6)[0] for network in (weights, untrained)]
+    assert scores[0] == pytest.approx(total, rel=1e-4) and scores[0] > scores[1] / 2
+
+
 def test_counts_and_base_scores_are_exact_beyond_the_broadcast_words(spark, monkeypatch, without_broadcasts):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 20)
     rows = [(2, "unseen KA ka N1"), (9, None), (3, counting_text(3)), *odd_rows(1001)]
