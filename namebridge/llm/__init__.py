@@ -1,5 +1,8 @@
 """Prepare a text corpus for training language models: filter, deduplicate, score, mix, tokenize and pack it.
 
 Operators take a frame with ``doc_id`` and ``text``. A null text counts as empty, and an empty frame gives an empty
-result. ``queries`` applies each operator to a folder of tables. Nothing else in the library depends on this package.
+result. A very long text is always processed whole, by a task that must have room for it. Extra columns may have any
+names: operators either do not read them, or carry them along untouched.
+
+``queries`` applies each operator to a folder of tables. Nothing else in the library depends on this package.
 """

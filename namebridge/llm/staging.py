@@ -1,6 +1,10 @@
 """Hand results on to later steps: tables through the shared folder, and small models by broadcast."""
 
 import pickle
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +13,8 @@ from namebridge.plans.staging import table_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_found_by_writes, _writes_lock = WeakKeyDictionary(), threading.Lock()
+
 
 def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Write a frame as a new Parquet table, by default in the shared folder, and return that table.
@@ -18,15 +24,27 @@ def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = path or table_folder(spark)
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with _cleaning_shuffles(spark):
         frame.write.option("parquet.block.size", 32 << 20).parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def _cleaning_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn a session's shuffle cleanup on. Of writes that overlap, the last to end restores what the first found."""
+    with _writes_lock:
+        found = _found_by_writes.setdefault(spark, [])
+        found.append(found[0] if found else spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            before = found.pop()
+            if not found:
+                spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of bounded size together with its classes, so that executors need no copy of this package."""
     return spark.sparkContext.broadcast(_WithClasses(value))

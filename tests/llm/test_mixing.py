@@ -50,3 +50,4 @@ def test_the_mix_has_each_row_as_often_as_planned(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert MIXTURE.take(documents(spark, [], SCHEMA), 1.5).isEmpty()
+    assert MIXTURE.plan(documents(spark, [], SCHEMA), [1.5]).isEmpty()

@@ -9,7 +9,7 @@ from namebridge.llm.encoding import tokenizer_path
 from namebridge.llm.queries import WORD_VOCABULARY
 from namebridge.llm.staging import stage
 from tests.helpers import assert_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
 
 SCHEMA = "doc_id bigint, text string, source string, n_chars bigint"
 
@@ -63,3 +63,15 @@ def test_a_stopped_run_goes_on_and_delivers_ids_that_decode_to_the_texts(spark,
         pieces = np.split(np.frombuffer(sequence.ids, "<u2")[: sequence.length], sequence.offsets[1:])
         decoded += ["".join(tokenizer.decode(ids[:-1]).replace("</w>", "").split()) for ids in pieces]
     assert len(decoded) == 6 and set(decoded) == {"".join(text.split()) for text in texts}
+
+
+@pytest.mark.parametrize("name, step", corpus_pipeline.STAGES)
+def test_each_stage_by_itself_copes_with_all_awkward_rows(spark, name, step):
+    rows = [(doc_id, text, ("a", None)[place % 2], None) for place, (doc_id, text) in enumerate(odd_rows())]
+    docs, longest = documents(spark, rows, SCHEMA), max(rows, key=lambda row: len(row[1] or ""))
+    result = stage(step(spark, docs, ""))
+    if name == "packing":
+        assert result.where("start = 0").count() == len(rows)
+    else:
+        assert result.dtypes == docs.dtypes
+        assert longest[:2] in rows_of(result.select("doc_id", "text"))
