@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all of ``docs``. All but the last return the columns they were
-given, whatever those are. Any column may be null, rows may repeat, and no documents give no rows.
+given, whatever those are. Any column may be null, rows may repeat, and no documents give no rows. Texts of any length
+are processed whole.
 """
 
 from collections.abc import Callable
