@@ -74,8 +74,7 @@ class Vectors(NamedTuple):
 
     def ordered(self) -> "Vectors":
         """Order the entries by row and then by gram."""
-        by_gram = _stable_order(self.grams)
-        return self.take(by_gram[_stable_order(self.rows[by_gram])])
+        return self.take(_stable_order(self.rows * (1 + np.int64(self.grams.max(initial=0))) + self.grams))
 
     def unit(self) -> "Vectors":
         """Order the entries, add up repeated ones, and scale each row to length 1."""
@@ -206,6 +205,8 @@ def _keys(grams: np.ndarray, tails: np.ndarray) -> np.ndarray:
 def _stable_order(keys: np.ndarray) -> np.ndarray:
     """Sort small keys with their positions in the low bits, which is several times faster than ``argsort``."""
     bits = len(keys).bit_length()
+    if bits + int(keys.max(initial=0)).bit_length() > 63:
+        return np.argsort(keys, kind="stable")
     packed = np.left_shift(keys, bits, dtype=np.int64)
     packed |= np.arange(len(keys), dtype=np.min_scalar_type(len(keys)))
     packed.sort()

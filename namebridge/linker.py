@@ -145,11 +145,16 @@ class TrainingRun:
 
     def prepare(self) -> tuple[BlockingIndex, Measured]:
         """Run the stages up to the features, and return the index and the training matrix."""
-        linker = self.linker
-        index = BlockingIndex.fit(self.register, linker.cleaning, linker.grams, self._indexing.table)
-        return index, self.pairing.table(
-            "features", lambda: training_matrix(labelled_records(self.labelled, index), index, linker.candidates)
+        linker, keep = self.linker, self._indexing.table
+        index = BlockingIndex.fit(self.register, linker.cleaning, linker.grams, keep)
+
+        def features() -> DataFrame:
+            return training_matrix(labelled_records(self.labelled, index), index, linker.candidates)
+
+        matrix, _ = together(
+            self.spark, lambda: self.pairing.table("features", features), lambda: index.store_vectors(keep)
         )
+        return index, matrix
 
     def finish(self) -> LinkerModel:
         """Run all stages and publish the linker."""

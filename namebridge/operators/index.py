@@ -10,14 +10,16 @@ from namebridge.functions.cleaning import Cleaning, with_clean_name
 from namebridge.operators.readings import Readings
 from namebridge.operators.register import valid_companies
 from namebridge.operators.search import Search
-from namebridge.operators.shards import build_shards, most_bytes
+from namebridge.operators.shards import build_shards, most_bytes, table_bytes
 from namebridge.operators.tfidf import GramSettings, fit_vocabulary, unit_vectors
 from namebridge.plans.joins import Measured, broadcast_limit, measure
+from namebridge.plans.pages import Pages, broadcast_pages, file_pages
 from namebridge.plans.parallel import together
 from namebridge.plans.staging import materialize, new_folder, write_and_read
 from namebridge.sources.versions import Version, Versions
 
 CANDIDATES = 25
+VOCABULARY_PAGE = 1_000_000
 
 # Stores the table that a function builds, under a name; a resumable run returns a saved one instead.
 Keep = Callable[[str, Callable[[], DataFrame]], Measured]
@@ -39,15 +41,15 @@ class BlockingIndex:
     Attributes:
         companies: ``company_id`` and ``name_clean``, both unique.
         vocabulary: ``gram``, ``df`` and ``idf``.
-        vectors: ``company_id``, ``gram`` and ``weight``.
-        shards: The same vectors as a stored table that is ready to search. A saved index always has them.
+        stored_vectors: The table ``vectors``, once it is stored.
+        shards: The same vectors as a stored table that is ready to search. A saved index always has both.
     """
 
     companies: Measured
     vocabulary: Measured
-    vectors: Measured
     cleaning: Cleaning = Cleaning()
     grams: GramSettings = GramSettings()
+    stored_vectors: Measured | None = None
     shards: DataFrame | None = None
 
     @classmethod
@@ -73,8 +75,7 @@ class BlockingIndex:
     ) -> "BlockingIndex":
         """Index names that are already clean and distinct, under their own vocabulary or a given one."""
         vocabulary = vocabulary or keep("vocabulary", lambda: fit_vocabulary(companies, grams))
-        vectors = keep("index", lambda: unit_vectors(companies.frame, "company_id", vocabulary, grams))
-        return cls(companies, vocabulary, vectors, cleaning, grams)
+        return cls(companies, vocabulary, cleaning, grams)
 
     @classmethod
     def build(
@@ -93,8 +94,13 @@ class BlockingIndex:
         grams: GramSettings = GramSettings(),
     ) -> "BlockingIndex":
         """Fit an index straight into a version that is being published."""
-        index = cls.fit(register, cleaning, grams, lambda name, build: version.write_table(name, build()))
-        index.shards = version.write_table("shards", index._shards()).frame
+
+        def keep(name: str, build: Callable[[], DataFrame]) -> Measured:
+            return version.write_table(name, build())
+
+        index = cls.fit(register, cleaning, grams, keep)
+        shards, _ = together(version.spark, lambda: keep("shards", index._shards), lambda: index.store_vectors(keep))
+        index.shards = shards.frame
         index._write_settings(version)
         return index
 
@@ -121,9 +127,9 @@ class BlockingIndex:
         return cls(
             version.table("companies"),
             version.table("vocabulary"),
-            version.table("index"),
             Cleaning(**cleaning | {"legal_forms": tuple(cleaning["legal_forms"])}),
             GramSettings(**version.manifest["grams"]),
+            version.table("index"),
             version.table("shards").frame,
         )
 
@@ -132,6 +138,15 @@ class BlockingIndex:
             self.cleaning.readings.write_to(version)
         version.manifest.update(cleaning=asdict(replace(self.cleaning, readings=None)), grams=asdict(self.grams))
 
+    @property
+    def vectors(self) -> Measured:
+        """The companies' vectors as ``company_id``, ``gram`` and ``weight``. A search has no need of this table."""
+        return self.stored_vectors or self.store_vectors()
+
+    def store_vectors(self, keep: Keep = _checkpoint) -> Measured:
+        self.stored_vectors = keep("index", lambda: self.vectorize(self.companies.frame, "company_id"))
+        return self.stored_vectors
+
     def clean(self, records: DataFrame) -> DataFrame:
         """Clean records by the rule that the companies were cleaned with."""
         return clean_records(records, self.cleaning)
@@ -170,15 +185,21 @@ class BlockingIndex:
         )
 
     def _shards(self) -> DataFrame:
-        return build_shards(self.companies, self.vectors) if self.shards is None else self.shards
+        return build_shards(self.companies, self._vocabulary_pages, self.grams) if self.shards is None else self.shards
+
+    @cached_property
+    def _vocabulary_pages(self) -> Pages:
+        table, spark = self.vocabulary.frame, self.vocabulary.frame.sparkSession
+        if table_bytes(self.vocabulary) < broadcast_limit(spark):
+            return broadcast_pages(table, VOCABULARY_PAGE)
+        stored = table if table.inputFiles() else write_and_read(table, new_folder(spark, "search"))
+        return file_pages(stored, VOCABULARY_PAGE)
 
     @cached_property
     def _search(self) -> Search:
-        vocabulary, spark = self.vocabulary.frame, self.vocabulary.frame.sparkSession
-        if most_bytes(self.companies, self.vocabulary, self.vectors) < broadcast_limit(spark):
-            return Search.by_broadcast(vocabulary, self._shards(), self.grams)
+        spark = self.companies.frame.sparkSession
+        if most_bytes(self.companies, self.vocabulary, self.grams) < broadcast_limit(spark):
+            return Search(self._vocabulary_pages, broadcast_pages(self._shards(), 1), self.grams)
         if self.shards is None:
             self.shards = write_and_read(self._shards(), new_folder(spark, "search"))
-        if not vocabulary.inputFiles():
-            vocabulary = write_and_read(vocabulary, new_folder(spark, "search"))
-        return Search.from_files(vocabulary, self.shards, self.grams)
+        return Search(self._vocabulary_pages, file_pages(self.shards, 1), self.grams)

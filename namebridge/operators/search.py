@@ -6,32 +6,27 @@ index itself is never shuffled. One of measured, moderate size is broadcast; a l
 from the files in which it is stored. Setting up a search starts no job on the names.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namebridge.functions.sparse import Hits, Vectors
-from namebridge.operators.shards import Shard
+from namebridge.operators.shards import Shard, vectorize
 from namebridge.operators.tfidf import GramSettings
+from namebridge.plans.pages import Pages
 from namebridge.plans.parallel import task_count
-from namebridge.sources.folders import locate
 
 # The more names a task holds, the fewer times the index is read.
 BLOCK_NAMES = 50_000
-VOCABULARY_PAGE = 1_000_000
 HITS_PER_BATCH = 20_000
 HIT_COLUMNS = "candidate_company_id bigint, candidate_rank int, tfidf_similarity double"
 
-# Goes through a table from within a task, some rows at a time.
-Pages = Callable[[], Iterable[pa.RecordBatch]]
-
 
 @dataclass(frozen=True)
 class Search:
@@ -41,18 +36,6 @@ class Search:
     shards: Pages
     grams: GramSettings
 
-    @classmethod
-    def by_broadcast(cls, vocabulary: DataFrame, shards: DataFrame, grams: GramSettings) -> "Search":
-        """Send both tables to every executor once. The caller has checked their size."""
-        sent = shards.sparkSession.sparkContext.broadcast((vocabulary.toArrow(), shards.toArrow()))
-        return cls(lambda: sent.value[0].combine_chunks().to_batches(), lambda: sent.value[1].to_batches(), grams)
-
-    @classmethod
-    def from_files(cls, vocabulary: DataFrame, shards: DataFrame, grams: GramSettings) -> "Search":
-        """Let tasks read two stored Parquet tables themselves."""
-        vocabulary_pages = partial(_pages, vocabulary.inputFiles(), VOCABULARY_PAGE)
-        return cls(vocabulary_pages, partial(_pages, sorted(shards.inputFiles()), 1), grams)
-
     def nearest(self, names: DataFrame, key: str, k: int | None, floor: float, named: bool) -> DataFrame:
         """Return the ``key`` of each row of ``names`` with the companies that are nearest to its ``name_clean``."""
         schema = f"{key} {dict(names.dtypes)[key]}, {HIT_COLUMNS}" + ", g_name_clean string" * named
@@ -65,13 +48,6 @@ class Search:
         return hits if k else hits.withColumn("candidate_rank", F.row_number().over(best_first))
 
 
-def _pages(files: list[str], rows: int) -> Iterator[pa.RecordBatch]:
-    for file in files:
-        system, path = locate(file)
-        with pq.ParquetFile(path, filesystem=system) as table:
-            yield from table.iter_batches(rows, use_threads=False)
-
-
 def _search_task(
     vocabulary: Pages,
     shards: Pages,
@@ -82,7 +58,7 @@ def _search_task(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches):
-        names, grams = _vectorize(block["grams"], vocabulary)
+        names, grams = vectorize(block["grams"], vocabulary)
         for hits, company_names in _sweep(names, grams, shards, np.full(len(block), floor), k):
             columns = {
                 key: block[key].take(hits.names),
@@ -104,17 +80,6 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _vectorize(gram_lists: pa.ChunkedArray, vocabulary: Pages) -> tuple[Vectors, pa.Array]:
-    """Turn lists of gram occurrences into unit vectors over the known grams, and return the grams' spellings too."""
-    coded = pc.list_flatten(gram_lists).combine_chunks().dictionary_encode()
-    idf = np.zeros(len(coded.dictionary))
-    for page in vocabulary():
-        idf += page["idf"].take(pc.index_in(coded.dictionary, page["gram"])).fill_null(0).to_numpy()
-    grams = coded.indices.to_numpy()
-    rows = np.repeat(np.arange(len(gram_lists)), pc.list_value_length(gram_lists).fill_null(0).to_numpy())
-    return Vectors(rows, grams, idf[grams]).take(idf[grams] > 0).unit(), coded.dictionary
-
-
 def _sweep(
     names: Vectors, grams: pa.Array, shards: Pages, floors: np.ndarray, k: int | None
 ) -> Iterator[tuple[Hits, pa.Array]]:

@@ -4,18 +4,23 @@ A shard is complete in itself. It lists its grams from rare to common, and a gra
 the shard's postings. The codes are saved with the postings, so no later session has to number or sort anything.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from namebridge.functions.sparse import POSTING_TYPES, Hits, Postings, Vectors
+from namebridge.operators.tfidf import GramSettings
 from namebridge.plans.joins import Measured
+from namebridge.plans.pages import Pages
 
-# Some 75,000 companies, or 100 MB.
-SHARD_POSTINGS = 4_000_000
+# At most, on average. That is some 75,000 companies, or 100 MB.
+SHARD_POSTINGS = 5_000_000
 POSTING_BYTES = 24
 
 SHARD_SCHEMA = ", ".join(
@@ -43,29 +48,61 @@ class Shard:
         return hits._replace(companies=self.company_ids[hits.companies]), self.names.take(hits.companies)
 
 
-def build_shards(companies: Measured, vectors: Measured) -> DataFrame:
-    """Deal the companies into shards by a hash of their ids, which evens out any families of look-alikes."""
-    count = 1 + vectors.rows // SHARD_POSTINGS
-    entries = vectors.frame.unionByName(companies.frame.select("company_id", "name_clean"), allowMissingColumns=True)
-    dealt = entries.selectExpr("*", f"int(pmod(xxhash64(company_id), {count})) AS shard")
-    return dealt.repartitionById(count, "shard").groupBy("shard").applyInArrow(_packed, SHARD_SCHEMA)
+def build_shards(companies: Measured, vocabulary: Pages, grams: GramSettings) -> DataFrame:
+    """Deal the companies into shards by a hash of their ids, which evens out any families of look-alikes.
 
+    Only the names are shuffled. Their far more numerous grams arise in the task that packs them.
+    """
+    count = _shard_count(companies, grams)
+    return (
+        companies.frame.repartitionById(count, F.expr(f"int(pmod(xxhash64(company_id), {count}))"))
+        .select(F.col("company_id").cast("bigint"), "name_clean", grams.of("name_clean").alias("grams"))
+        .mapInArrow(partial(_packed, vocabulary), SHARD_SCHEMA)
+    )
 
-def most_bytes(companies: Measured, vocabulary: Measured, vectors: Measured) -> int:
-    """Bound the size of an index's shards and vocabulary, from the measured sizes of its tables."""
-    gram_lists = (2 + vectors.rows // SHARD_POSTINGS) * (vocabulary.text_bytes + 20 * vocabulary.rows)
-    return POSTING_BYTES * vectors.rows + companies.text_bytes + 20 * companies.rows + gram_lists
 
+def most_bytes(companies: Measured, vocabulary: Measured, grams: GramSettings) -> int:
+    """Bound the size of an index's shards and vocabulary together, from the measured sizes of its tables."""
+    gram_lists = (1 + _shard_count(companies, grams)) * table_bytes(vocabulary)
+    return POSTING_BYTES * _most_postings(companies, grams) + table_bytes(companies) + gram_lists
 
-def _packed(rows: pa.Table) -> pa.Table:
-    companies = rows.select(["company_id", "name_clean"]).drop_null().sort_by("company_id")
-    entries = rows.select(["company_id", "gram", "weight"]).drop_null()
-    grams = entries["gram"].value_counts()
-    grams = grams.field("values").take(pc.sort_indices(grams, [("counts", "ascending"), ("values", "ascending")]))
-    numbers = pc.index_in(entries["company_id"], companies["company_id"]), pc.index_in(entries["gram"], grams)
-    postings = Postings.of(Vectors(*(column.to_numpy() for column in (*numbers, entries["weight"]))))
 
-    ids, names = (column.combine_chunks() for column in companies.columns)
-    lists = {"company_ids": ids.cast(pa.int64()), "names": names, "grams": grams}
+def table_bytes(table: Measured) -> int:
+    """Bound the size in Arrow of a table of one text and up to two numbers."""
+    return table.text_bytes + 20 * table.rows
+
+
+def vectorize(gram_lists: pa.ChunkedArray, vocabulary: Pages) -> tuple[Vectors, pa.Array]:
+    """Turn lists of gram occurrences into unit vectors over the known grams, and return the grams' spellings too."""
+    coded = pc.list_flatten(gram_lists).combine_chunks().dictionary_encode()
+    idf = np.zeros(len(coded.dictionary))
+    for page in vocabulary():
+        idf += page["idf"].take(pc.index_in(coded.dictionary, page["gram"])).fill_null(0).to_numpy()
+    grams = coded.indices.to_numpy()
+    rows = np.repeat(np.arange(len(gram_lists)), pc.list_value_length(gram_lists).fill_null(0).to_numpy())
+    return Vectors(rows, grams, idf[grams]).take(idf[grams] > 0).unit(), coded.dictionary
+
+
+def _most_postings(companies: Measured, grams: GramSettings) -> int:
+    """Of each length, a name has at most one distinct gram more than it has characters."""
+    return (1 + grams.max_length - grams.min_length) * (companies.text_bytes + companies.rows)
+
+
+def _shard_count(companies: Measured, grams: GramSettings) -> int:
+    return 1 + _most_postings(companies, grams) // SHARD_POSTINGS
+
+
+def _packed(vocabulary: Pages, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (batches := list(batches)):
+        return
+    companies = pa.Table.from_batches(batches).sort_by("company_id")
+    vectors, spellings = vectorize(companies["grams"], vocabulary)
+    counts = np.bincount(vectors.grams, minlength=len(spellings))
+    rare_first, codes = np.argsort(counts, kind="stable")[np.count_nonzero(counts == 0) :], np.empty_like(counts)
+    codes[rare_first] = np.arange(len(rare_first))
+    postings = Postings.of(vectors._replace(grams=codes[vectors.grams]))
+
+    ids, names = (companies[column].combine_chunks() for column in ("company_id", "name_clean"))
+    lists = {"company_ids": ids, "names": names, "grams": spellings.take(rare_first)}
     columns = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-    return pa.table(columns | {name: [getattr(postings, name).tobytes()] for name in POSTING_TYPES})
+    yield pa.record_batch(columns | {name: [getattr(postings, name).tobytes()] for name in POSTING_TYPES})

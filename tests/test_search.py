@@ -72,7 +72,7 @@ def saved(spark, tmp_path_factory):
 def test_a_fresh_session_searches_saved_shards_as_they_are(spark, saved, register, k, floor, limit, monkeypatch):
     monkeypatch.delattr(sparse.Postings, "of")
     monkeypatch.setattr(search, "BLOCK_NAMES", 10)
-    monkeypatch.setattr(search, "VOCABULARY_PAGE", 50)
+    monkeypatch.setattr("namebridge.operators.index.VOCABULARY_PAGE", 50)
     session = spark.newSession()
     session.conf.set(BROADCAST_SETTING, limit)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
@@ -103,11 +103,9 @@ def test_an_unsaved_index_beyond_the_limit_is_stored_first(spark, companies, wit
     assert_rows(unsaved.nearest(names_frame(spark, NAMES)), expected(brute_force.Register(companies), 25, 0.0))
 
 
-def test_the_size_of_the_shards_stays_within_its_bound(spark, saved):
-    index = BlockingIndex.load(spark, saved)
-    tables = shards.build_shards(index.companies, index.vectors), index.vocabulary.frame
-    size = sum(table.toArrow().nbytes for table in tables)
-    assert size <= shards.most_bytes(index.companies, index.vocabulary, index.vectors) < 2 * size
+def test_the_size_of_the_shards_stays_within_its_bound(index):
+    size = sum(table.toArrow().nbytes for table in (index._shards(), index.vocabulary.frame))
+    assert size <= shards.most_bytes(index.companies, index.vocabulary, index.grams) < 2 * size
 
 
 def test_unbounded_requests_are_refused(spark, index):
@@ -152,7 +150,7 @@ def test_work_per_name_grows_far_more_slowly_than_the_register(spark, data_root,
         register = brute_force.Register(read_rows(tables, "companies"))
         names = [brute_force.clean(row[1]) for row in read_rows(tables, "source_names")[:150]]
         grams = names_frame(spark, names).select(index.grams.of("name_clean")).toArrow()[0]
-        vectors = search._vectorize(grams, index._search.vocabulary)
+        vectors = shards.vectorize(grams, index._search.vocabulary)
         read.clear()
         [(best, _)] = search._sweep(*vectors, index._search.shards, np.zeros(len(names)), 25)
         assert_rows(zip(*best), [(row, *hit) for row, name in enumerate(names) for hit in register.nearest(name)])
