@@ -47,3 +47,11 @@ def identity() -> list[Column]:
 def in_fold(fold: int, folds: int) -> Column:
     """Tell whether the CRC-32 of the written ``doc_id`` leaves the remainder ``fold``. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def near_lowest(draw: Column, wanted: int, total: int) -> Column:
+    """Tell whether a 64-bit hash may be among the lowest ``wanted`` of ``total``, with a wide margin.
+
+    Without this filter, every task would send its own ``wanted`` rows to the one that picks the lowest of all.
+    """
+    return draw <= min(-(2**63) + 2**64 * 3 * wanted // max(total, 1), LAST_ID)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namebridge.llm.columns import WORD
+from namebridge.llm.columns import WORD, near_lowest
 
 # How each kind is written, and the words that may precede it. In a form, # is a digit, ^ a capital, & a small letter,
 # ~ a hexadecimal digit, * a letter or digit, {w} a word of the passage and {W} such a word with a capital.
@@ -71,7 +71,7 @@ def planted_examples(docs: DataFrame, count: int = 4_000, seed: int = 42) -> Dat
     draw = F.xxhash64("text", F.lit(seed))
     start = F.pmod(draw, F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1))).cast("int")
     passage = F.substring("text", start + 1, F.lit(PASSAGE_CHARS)).alias("passage")
-    cut = docs.where(F.col("text") != "").select(draw.alias("draw"), passage)
+    cut = docs.where((F.col("text") != "") & near_lowest(draw, count, docs.count())).select(draw.alias("draw"), passage)
 
     def plant(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chance, passages = random.Random(seed), [text for batch in batches for text in batch["passage"].to_pylist()]
