@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namebridge.llm.batches import small_batches
-from namebridge.llm.compression import DictionaryPair, PassagePair, passages_of, windows_of
+from namebridge.llm.columns import near_lowest
+from namebridge.llm.compression import PASSAGE_STEP, DictionaryPair, PassagePair, passages_of, windows_of
 from namebridge.llm.staging import broadcast, stage
 from namebridge.plans.parallel import map_together, most_tasks
 
@@ -153,8 +154,10 @@ def _passage_dictionaries(examples: DataFrame, max_passages: int) -> list[Passag
     """Train a pair without each fold, and a last one on all."""
 
     def sample(toxic: int) -> list[dict]:
-        passages = examples.where(F.col("toxic") == toxic).mapInArrow(_passages, "fold int, passage binary")
-        return passages.orderBy(F.xxhash64("passage"), "fold").limit(max_passages).toArrow().to_pylist()
+        texts, draw = examples.where(F.col("toxic") == toxic), F.xxhash64("passage")
+        total = texts.agg(F.sum(F.octet_length("text"))).fillna(0).first()[0] // PASSAGE_STEP
+        passages = texts.mapInArrow(_passages, "fold int, passage binary").where(near_lowest(draw, max_passages, total))
+        return passages.orderBy(draw, "fold").limit(max_passages).toArrow().to_pylist()
 
     samples = map_together(examples.sparkSession, sample, [1, 0])
     return [
