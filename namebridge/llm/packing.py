@@ -1,14 +1,15 @@
 """Pack documents into training sequences, shortest pack first (Krell et al., "Efficient Sequence Packing", 2021).
 
 The plan is made on the histogram of lengths, so its size depends on the sequence length alone and not on the corpus.
-Pieces then find their slot in the plan by their rank. Where too few short documents are left to fill the gaps, the
-emptiest packs are laid end to end without padding, at the price of one more cut for each sequence that they fill.
+Pieces then find their slot in the plan by their rank. The padding that is allowed fixes how many sequences there may
+be. Once all are open, a piece that fits none of them is cut to fill the shortest, and its rest rejoins the histogram.
 """
 
 import heapq
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,19 @@ from namebridge.sources.tables import small_table
 # The lengths in a sequence, longest first, each with how often it occurs.
 Pattern = tuple[tuple[int, int], ...]
 
+# Up to so many places for each task are held in a hash table, which spares the ids a sort.
+HASHED_PLACES = 1_000_000
+
 PIECES = "doc_id bigint, row_id bigint, doc_tokens bigint, start bigint, length bigint, ids binary"
-SLOTS = "length bigint, first_rank bigint, end_rank bigint, times bigint, first_position bigint, stride bigint"
+PARTS = "length bigint, first_rank bigint, end_rank bigint, skipped bigint, taken bigint, new_rank bigint"
+SLOTS = "length bigint, first_rank bigint, end_rank bigint, times bigint, first_sequence bigint, first_offset bigint"
+
+
+class Plan(NamedTuple):
+    """How many sequences follow each pattern, and for each length how many pieces lose a head of what size."""
+
+    patterns: Counter[Pattern]
+    cuts: dict[int, Counter[int]]
 
 
 def pack(
@@ -35,27 +47,49 @@ def pack(
     """Encode all rows, each followed by ``end_id``, and place every id in exactly one sequence.
 
     A piece has ``length`` of the ``doc_tokens`` ids of ``doc_id``, from ``start`` on, and lies at ``offset`` in
-    ``sequence_id``; its ``ids`` are packed as ``encoder.dtype``. A null text is the end id alone. Rows with null or
-    repeated ids are all packed, and ``row_id`` tells them apart.
+    ``sequence_id``; its ``ids`` are packed as ``encoder.dtype``. A null text is the end id alone, and a very long one
+    fills as many sequences as it needs. Rows with null or repeated ids are all packed, and ``row_id`` tells them apart.
+    Other columns are not read, and no rows give no pieces.
 
     Padding outside the last sequence is at most the share ``max_padding`` of all positions. A document that fits into
-    a sequence is cut only to keep to that, so never with ``max_padding=1``.
+    a sequence is cut only to keep to that, so never with ``max_padding=1``, and each such cut fills a sequence.
     """
+    if not 0 <= max_padding <= 1:
+        raise ValueError("max_padding must lie between 0 and 1.")
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("bigint"), F.monotonically_increasing_id().alias("row_id"), "text")
     pieces = stage(rows.mapInArrow(partial(_cut, broadcast(spark, encoder), end_id, max_length), PIECES))
-    patterns = shortest_pack_first(dict(pieces.groupBy("length").count().collect()), max_length)
-    slots = small_table(spark, list(_slots(patterns, max_length, max_padding)), SLOTS)
+    histogram = dict(pieces.groupBy("length").count().collect())
+    plan = shortest_pack_first(histogram, max_length, max_padding)
 
     lengths = pieces.select("length", "doc_id", "start", "row_id", F.lit(1).alias("one"))
     ranked = running_total(lengths, "one", F.desc("length"), "doc_id", "start", "row_id")
-    places = (
-        ranked.join(F.broadcast(slots), "length")
-        .where("running_total > first_rank AND running_total <= end_rank")
-        .withColumn("turn", F.expr("running_total - 1 - first_rank"))
-        .selectExpr("row_id", "start", "first_position + turn DIV times * stride + turn % times * length AS position")
+    parts = _by_rank(ranked.withColumn("rank", F.col("running_total") - 1), _parts(histogram, plan.cuts), PARTS)
+    parts = parts.selectExpr("row_id", "start", "skipped", "taken AS length", "new_rank + turn AS rank")
+    places = stage(
+        _by_rank(parts, _slots(plan.patterns), SLOTS).selectExpr(
+            "row_id",
+            "start",
+            "skipped",
+            "length",
+            "first_sequence + turn DIV times AS sequence_id",
+            "first_offset + turn % times * length AS offset",
+        )
+    )
+    count = sum(histogram.values()) + sum(heads.total() for heads in plan.cuts.values())
+    if count <= HASHED_PLACES * int(spark.conf.get("spark.sql.shuffle.partitions")):
+        places = places.hint("shuffle_hash")
+    placed, width = pieces.drop("length").join(places, ["row_id", "start"]), encoder.dtype.itemsize
+    return placed.selectExpr(
+        "doc_id",
+        "row_id",
+        "doc_tokens",
+        "start + skipped AS start",
+        "length",
+        "sequence_id",
+        "offset",
+        f"substring(ids, int(skipped * {width} + 1), int(length * {width})) AS ids",
     )
-    return _in_sequences(pieces.join(stage(places).hint("shuffle_hash"), ["row_id", "start"]), encoder, max_length)
 
 
 def sequences(pieces: DataFrame, encoder: Encoder, pad_id: int, max_length: int = 4096) -> DataFrame:
@@ -71,31 +105,40 @@ def sequences(pieces: DataFrame, encoder: Encoder, pad_id: int, max_length: int
     return grouped.select("sequence_id", "length", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
 
 
-def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> Counter[Pattern]:
-    """Return how many sequences follow each pattern, given how many pieces have each length.
+def shortest_pack_first(histogram: Mapping[int, int], max_length: int, max_padding: float = 1) -> Plan:
+    """Plan the sequences, given how many pieces have each length.
 
     Lengths are placed longest first, each into the sequences with most room. All sequences of one pattern move
-    together, and a length splits at most two patterns, so there are at most ``2 * max_length`` of them.
+    together, and a length adds at most three patterns, so there are at most ``3 * max_length`` of them.
     """
+    tokens = sum(length * count for length, count in histogram.items())
+    unopened = int(tokens // (max_length * (1 - max_padding))) if max_padding < 1 else tokens
+    waiting, cuts = Counter(histogram), defaultdict(Counter)
     packs: list[tuple[int, Pattern, int]] = []
-    for length in sorted(histogram, reverse=True):
-        left = histogram[length]
-        while left and packs and packs[0][0] + length <= max_length:
+    for length in range(max(histogram, default=0), 0, -1):
+        while left := waiting[length]:
+            room = max_length - packs[0][0] if packs else 0
+            if room < length and (unopened > 0 or not room):
+                # A new sequence is the shortest there is, so it takes this length for as long as that fits.
+                times = min(max_length // length, left)
+                count = min(left // times, max(unopened, 1))
+                heapq.heappush(packs, (times * length, ((length, times),), count))
+                waiting[length] -= times * count
+                unopened -= count
+                continue
             used, pattern, count = heapq.heappop(packs)
-            filled = min(count, left)
-            heapq.heappush(packs, (used + length, _with_length(pattern, length), filled))
+            taken, filled = min(length, room), min(count, left)
+            heapq.heappush(packs, (used + taken, _with_length(pattern, taken), filled))
             if filled < count:
                 heapq.heappush(packs, (used, pattern, count - filled))
-            left -= filled
-        # A new sequence is the shortest there is, so it takes this length for as long as that fits.
-        most = max_length // length
-        for times, count in ((most, left // most), (left % most, 1)):
-            if times and count:
-                heapq.heappush(packs, (times * length, ((length, times),), count))
+            waiting[length] -= filled
+            if taken < length:
+                cuts[length][taken] += filled
+                waiting[length - taken] += filled
     patterns = Counter()
     for _, pattern, count in packs:
         patterns[pattern] += count
-    return patterns
+    return Plan(patterns, dict(cuts))
 
 
 def _with_length(pattern: Pattern, length: int) -> Pattern:
@@ -107,47 +150,50 @@ def _tokens(pattern: Pattern) -> int:
     return sum(length * times for length, times in pattern)
 
 
-def _strides(patterns: Counter[Pattern], max_length: int, max_padding: float) -> Iterator[tuple[Pattern, int]]:
-    """Yield the patterns, fullest first, with the positions that a pack takes: a sequence while padding is allowed."""
-    tokens, padding = sum(_tokens(pattern) * count for pattern, count in patterns.items()), 0
-    for used, pattern in sorted(((_tokens(pattern), pattern) for pattern in patterns), reverse=True):
-        padding += (max_length - used) * patterns[pattern]
-        yield pattern, max_length if padding <= max_padding * (tokens + padding) else used
-
-
-def _slots(patterns: Counter[Pattern], max_length: int, max_padding: float) -> Iterator[dict]:
-    """Give each length of each pattern a range of ranks, counted through all pieces from the longest on.
-
-    Positions are counted through all sequences laid end to end.
-    """
-    slots, position, rank = [], 0, 0
-    for pattern, stride in _strides(patterns, max_length, max_padding):
+def _parts(histogram: Mapping[int, int], cuts: Mapping[int, Counter[int]]) -> Iterator[dict]:
+    """Tell for ranges of ranks which parts of those pieces are placed, and rank the parts from the longest on."""
+    waiting, parts, rank = defaultdict(list), [], 0
+    for length in range(max(histogram, default=0), 0, -1):
+        lots = waiting.pop(length, [])
+        if count := histogram.get(length):
+            # Cuts start from the end of the list, and so spare whole pieces for as long as they can.
+            lots.insert(0, {"length": length, "first_rank": rank, "end_rank": rank + count, "skipped": 0})
+            rank += count
+        for head, left in cuts.get(length, {}).items():
+            while left:
+                lot = lots.pop()
+                if lot["first_rank"] + left < lot["end_rank"]:
+                    lots.append(lot | {"first_rank": lot["first_rank"] + left})
+                    lot["end_rank"] = lot["first_rank"] + left
+                parts.append(lot | {"taken": head})
+                waiting[length - head].append(lot | {"skipped": lot["skipped"] + head})
+                left -= lot["end_rank"] - lot["first_rank"]
+        parts += [lot | {"taken": length} for lot in lots]
+    rank = 0
+    for part in sorted(parts, key=lambda part: -part["taken"]):
+        yield part | {"new_rank": rank}
+        rank += part["end_rank"] - part["first_rank"]
+
+
+def _slots(patterns: Counter[Pattern]) -> Iterator[dict]:
+    """Number the sequences, fullest first, and give each length of each pattern a range of the parts' ranks."""
+    slots, sequence, rank = [], 0, 0
+    for _, pattern in sorted(((_tokens(pattern), pattern) for pattern in patterns), reverse=True):
         offset = 0
         for length, times in pattern:
-            slot = {"length": length, "times": times, "first_position": position + offset, "stride": stride}
+            slot = {"length": length, "times": times, "first_sequence": sequence, "first_offset": offset}
             slots.append((slot, patterns[pattern]))
             offset += length * times
-        position += stride * patterns[pattern]
+        sequence += patterns[pattern]
     for slot, count in sorted(slots, key=lambda entry: -entry[0]["length"]):
         yield slot | {"first_rank": rank, "end_rank": rank + count * slot["times"]}
         rank += count * slot["times"]
 
 
-def _in_sequences(placed: DataFrame, encoder: Encoder, max_length: int) -> DataFrame:
-    """Turn each ``position`` into a sequence and an offset. A piece that runs over a sequence's end becomes two."""
-    head, width = f"least(length, {max_length} - position % {max_length})", encoder.dtype.itemsize
-    halves = f"array(struct(0L AS skipped, {head} AS taken), struct({head} AS skipped, length - {head} AS taken))"
-    parts = placed.selectExpr("*", f"inline({halves})").where("taken > 0")
-    return parts.selectExpr(
-        "doc_id",
-        "row_id",
-        "doc_tokens",
-        "start + skipped AS start",
-        "taken AS length",
-        f"(position + skipped) DIV {max_length} AS sequence_id",
-        f"(position + skipped) % {max_length} AS offset",
-        f"substring(ids, int(skipped * {width} + 1), int(taken * {width})) AS ids",
-    )
+def _by_rank(rows: DataFrame, entries: Iterable[dict], schema: str) -> DataFrame:
+    """Join rows to the plan's entries for their ``length`` and ``rank``; ``turn`` is their place within an entry."""
+    joined = rows.join(F.broadcast(small_table(rows.sparkSession, list(entries), schema)), "length")
+    return joined.where("rank >= first_rank AND rank < end_rank").withColumn("turn", F.expr("rank - first_rank"))
 
 
 def _cut(encoder: Broadcast, end_id: int, max_length: int, batches: Iterable[pa.RecordBatch]) -> Iterator:
