@@ -30,8 +30,12 @@ COUNTS = (
 
 def line_sections(text: Column) -> Column:
     """Divide a text into its lines, each with the white space that follows it."""
-    lines = F.regexp_extract_all(text, F.lit(r"[^\n]*\n\s*|[^\n]+"), 0)
-    return F.transform(lines, lambda line: F.struct(F.lit("line").alias("name"), line.alias("text")))
+    return _matches(text, r"[^\n]*\n\s*|[^\n]+", "line")
+
+
+def passage_sections(text: Column, length: int) -> Column:
+    """Divide a text into passages of ``length`` code points, the last one shorter. Most of them end inside a word."""
+    return _matches(text, f"(?s).{{1,{length}}}", "passage")
 
 
 def field_sections(columns: Sequence[str], separator: str = "\n") -> Column:
@@ -48,7 +52,8 @@ def attribute_tokens(docs: DataFrame, sections: Column, encoder: Encoder, rule:
     ``largest`` share of it, the earlier one on a tie. So ``n_tokens`` adds up to ``doc_tokens``; ``n_crossing`` of them
     were assigned by the rule. ``start`` and ``n_chars`` are in code points.
 
-    A null text is empty. A row without sections gets one, empty and unnamed. Ids may be null or repeated.
+    A null text is empty, and a very long one is encoded whole. A row without sections gets one, empty and unnamed. Ids
+    may be null or repeated. Other columns are not read, and no rows give no rows.
     """
     if rule not in get_args(Rule):
         raise ValueError(f"rule must be one of {', '.join(get_args(Rule))}.")
@@ -63,6 +68,11 @@ def attribute_tokens(docs: DataFrame, sections: Column, encoder: Encoder, rule:
     return rows.mapInArrow(partial(_count, broadcast(docs.sparkSession, encoder), rule), COUNTS)
 
 
+def _matches(text: Column, pattern: str, name: str) -> Column:
+    parts = F.regexp_extract_all(text, F.lit(pattern), 0)
+    return F.transform(parts, lambda part: F.struct(F.lit(name).alias("name"), part.alias("text")))
+
+
 def _count(encoder: Broadcast, rule: Rule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         spans, token_bounds, character_bounds = encoder.value.spans(batch["text"])

@@ -21,6 +21,7 @@ from namebridge.llm.batches import WordMemory, binaries, bounds_of, flat_bytes
 
 TEXT_BYTES_AT_ONCE = 6 << 20
 WORDS_PER_CALL = 64
+CACHED_WORDS = 100_000
 
 PROBE = "It's 12,50:  so,\tthey'll\n\n go!? Éte\u0301.\u0301 ΟΔΟΣ. a\u00a0 b \u3000 c\r\n日本語 x;y... end. "
 
@@ -51,15 +52,17 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class Encoder:
     """A vocabulary, read where the job is submitted. Broadcast it, so that its memory outlasts each task.
 
-    No special tokens are added. Those spelt out in a text get their ids, unless ``special_as_text`` is set.
+    No special tokens are added. Those spelt out in a text get their ids, unless ``special_as_text`` is set. With
+    ``whole_texts``, the library encodes each text in one piece, whatever the tokenizer, and nothing is remembered.
     """
 
-    def __init__(self, path: str, special_as_text: bool = False):
+    def __init__(self, path: str, special_as_text: bool = False, whole_texts: bool = False):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._special_as_text = special_as_text
+        self._special_as_text, self._whole_texts = special_as_text, whole_texts
         self._known_ids, self._known_spans = WordMemory(pa.binary()), WordMemory(pa.binary())
         self.dtype = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
-        self._splits_words = _always_splits_words(json.loads(self._definition)) and self._passes_probe()
+        may_split = not whole_texts and _always_splits_words(json.loads(self._definition))
+        self._splits_words = may_split and self._passes_probe()
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
@@ -72,15 +75,15 @@ class Encoder:
         tokenizer.encode_special_tokens = self._special_as_text
         # All that is left for it to do is to trim spans, and that depends on a token's place in the text.
         tokenizer.post_processor = None
-        # No word is sent twice, so the library's own cache would only cost time.
+        # Where no word is sent twice, the library's own cache would only cost time.
         if hasattr(tokenizer.model, "_resize_cache"):
-            tokenizer.model._resize_cache(0)
+            tokenizer.model._resize_cache(CACHED_WORDS if self._whole_texts else 0)
         return tokenizer
 
     def ids(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts, each followed by ``end_id``, and the bounds between texts."""
         words, first_words = self._words(texts)
-        packed, byte_bounds = flat_bytes(self._known_ids.recall(words, partial(self._encode, spans=False)))
+        packed, byte_bounds = flat_bytes(self._recall(self._known_ids, words, spans=False))
         bounds = byte_bounds[first_words] // self.dtype.itemsize
         return np.insert(packed.view(self.dtype), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
@@ -90,7 +93,7 @@ class Encoder:
         Characters are code points, counted through all texts laid end to end.
         """
         words, first_words = self._words(texts)
-        packed, byte_bounds = flat_bytes(self._known_spans.recall(words, partial(self._encode, spans=True)))
+        packed, byte_bounds = flat_bytes(self._recall(self._known_spans, words, spans=True))
         tokens = byte_bounds // 8
         characters = _character_bounds(words)
         spans = packed.view("<i4").reshape(-1, 2) + np.repeat(characters[:-1], np.diff(tokens))[:, None]
@@ -104,6 +107,14 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         return binaries(data, cuts), np.searchsorted(cuts, bounds)
 
+    def _recall(self, known: WordMemory, words: pa.Array, spans: bool) -> pa.Array:
+        if self._splits_words:
+            return known.recall(words, partial(self._encode, spans=spans))
+        texts = words.view(pa.string()).to_pylist()
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        values = (chain.from_iterable(encoding.offsets) if spans else encoding.ids for encoding in encodings)
+        return pa.array([np.fromiter(own, "<i4" if spans else self.dtype).tobytes() for own in values], pa.binary())
+
     def _encode(self, words: pa.Array, spans: bool) -> pa.Array:
         """Return the packed ids or spans of each word. To save calls, words that may follow each other are joined."""
         data, bounds = flat_bytes(words)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namebridge.llm.attribution import attribute_tokens, line_sections
+from namebridge.llm.attribution import attribute_tokens, line_sections, passage_sections
 from namebridge.llm.columns import in_fold, text_or_empty, words
 from namebridge.llm.encoding import Encoder, tokenizer_path
 from namebridge.llm.importance import ImportanceResampler
@@ -42,6 +42,7 @@ REPEATED_PASSAGES = SubstringDedup(min_words=20)
 MIXTURE = Mixture(weights=(3, 1, 2), max_epochs=2)
 MIX_SHARE = 1.5
 TOXIC_FROM = 0.7
+PASSAGE_CHARS = 512
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,6 +90,16 @@ def line_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return attribute_tokens(read_documents(spark, sf_dir), line_sections(F.col("text")), encoder, rule="largest")
 
 
+def passage_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode each document in one piece, and count the tokens of every 512 characters of it.
+
+    A token across two passages goes where most of it is, or to the earlier one on a tie.
+    """
+    encoder = Encoder(tokenizer_path(BYTE_VOCABULARY), whole_texts=True)
+    passages = passage_sections(F.col("text"), PASSAGE_CHARS)
+    return attribute_tokens(read_documents(spark, sf_dir), passages, encoder, rule="largest")
+
+
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find, among all embeddings, the 20 with the largest inner product for each whose id is divisible by 20."""
     vectors = spark.read.parquet(table_path(sf_dir, "embeddings"))

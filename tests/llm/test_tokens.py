@@ -1,6 +1,7 @@
 """Encoding, token files, packing and attribution, against the tokenizer run on whole texts."""
 
 import random
+from bisect import insort
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate, pairwise
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from namebridge.llm import batches
-from namebridge.llm.attribution import attribute_tokens, field_sections, line_sections
+from namebridge.llm.attribution import attribute_tokens, field_sections, line_sections, passage_sections
 from namebridge.llm.encoding import Encoder, tokenizer_path
 from namebridge.llm.packing import pack, sequences, shortest_pack_first
 from namebridge.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
@@ -31,11 +32,12 @@ def encoder(name):
     return Encoder(tokenizer_path(name))
 
 
+@pytest.mark.parametrize("whole_texts", [False, True])
 @pytest.mark.parametrize("name", [BYTE_VOCABULARY, WORD_VOCABULARY])
-def test_remembered_words_give_the_ids_and_spans_of_whole_texts(name, monkeypatch):
+def test_remembered_words_give_the_ids_and_spans_of_whole_texts(name, whole_texts, monkeypatch):
     monkeypatch.setattr(batches, "REMEMBERED_BYTES", 50_000)
-    fresh = Encoder(tokenizer_path(name))
-    assert fresh._splits_words
+    fresh = Encoder(tokenizer_path(name), whole_texts=whole_texts)
+    assert fresh._splits_words != whole_texts
     for texts in (random_texts(PIECES, 1500, 25), ODD_TEXTS, [None], random_texts(PIECES, 1500, 25, seed=2)):
         ids, bounds = fresh.ids(pa.array(texts, pa.string()), end_id=7)
         spans, token_bounds, starts = fresh.spans(pa.array(texts, pa.string()))
@@ -84,14 +86,44 @@ def test_patterns_equal_placing_each_piece_in_the_shortest_sequence(histogram):
             fills[fills.index(min(fills))] += length
         else:
             fills.append(length)
-    packs = [Counter(dict(pattern)) for pattern in shortest_pack_first(histogram, 40).elements()]
+    packs = [Counter(dict(pattern)) for pattern in shortest_pack_first(histogram, 40).patterns.elements()]
     assert sum(packs, Counter()) == Counter(histogram)
     assert sorted(sum(lengths.elements()) for lengths in packs) == sorted(fills)
 
 
 def test_the_plan_does_not_grow_with_the_corpus():
     chance = random.Random(1)
-    assert len(shortest_pack_first({length: chance.randrange(10**12) for length in range(1, 513)}, 512)) <= 1024
+    histogram = {length: chance.randrange(10**12) for length in range(1, 513)}
+    assert len(shortest_pack_first(histogram, 512).patterns) <= 1024
+
+
+@given(st.dictionaries(st.integers(1, 40), st.integers(1, 30)), st.sampled_from([0, 0.01, 0.2]))
+def test_cuts_equal_filling_the_shortest_sequence_piece_by_piece(histogram, max_padding):
+    pieces, fills, cuts = sorted(Counter(histogram).elements()), [], defaultdict(Counter)
+    allowed = sum(pieces) // (40 * (1 - max_padding))
+    while pieces:
+        length, room = pieces.pop(), 40 - min(fills, default=40)
+        if room < length and (len(fills) < allowed or not room):
+            fills.append(length)
+            continue
+        fills[fills.index(40 - room)] += min(length, room)
+        if room < length:
+            cuts[length][room] += 1
+            insort(pieces, length - room)
+    plan = shortest_pack_first(histogram, 40, max_padding)
+    assert sorted(sum(Counter(dict(pattern)).elements()) for pattern in plan.patterns.elements()) == sorted(fills)
+    assert plan.cuts == cuts and sum(40 - fill for fill in sorted(fills)[1:]) <= max_padding * 40 * len(fills)
+
+
+@pytest.mark.parametrize("shortest, longest", [(1400, 1600), (2100, 2600), (3900, 4000), (1, 4096)])
+def test_lengths_that_fit_together_badly_are_planned_with_little_padding(shortest, longest):
+    chance = random.Random(1)
+    histogram = {length: chance.randrange(10**9) for length in range(shortest, longest + 1)}
+    patterns, cuts = shortest_pack_first(histogram, 4096, max_padding=0.01)
+    tokens = sum(length * count for length, count in histogram.items())
+    assert sum(length * times * count for pattern, count in patterns.items() for length, times in pattern) == tokens
+    assert tokens > 0.99 * 4096 * patterns.total() and len(patterns) <= 3 * 4096
+    assert sum(heads.total() for heads in cuts.values()) <= patterns.total()
 
 
 def mixed_lengths():
@@ -105,7 +137,13 @@ def just_over_half_a_sequence():
     return [(doc_id, " ".join(chance.choices(words, k=130 + doc_id % 7))) for doc_id in range(400)]
 
 
-@pytest.mark.parametrize("corpus", [mixed_lengths, just_over_half_a_sequence])
+def nearly_a_sequence():
+    """Make up documents that leave small gaps, so that those which fill them are cut many times."""
+    chance, words = random.Random(2), ["the", "and", "of", "to", "in"]
+    return [(doc_id, " ".join(chance.choices(words, k=225 + doc_id % 20))) for doc_id in range(300)]
+
+
+@pytest.mark.parametrize("corpus", [mixed_lengths, just_over_half_a_sequence, nearly_a_sequence])
 def test_packing_puts_every_id_in_one_place_with_little_padding(spark, without_broadcasts, corpus):
     rows = corpus()
     pieces = pack(documents(spark, rows), encoder(WORD_VOCABULARY), end_id=2, max_length=256)
@@ -172,6 +210,17 @@ def test_lines_cover_each_text_and_add_up_to_its_tokens(spark):
     assert_rows(totals, [(doc_id, *sums.tolist()) for doc_id, sums in expected.items()])
 
 
+def test_passages_cover_each_text_and_add_up_to_its_tokens(spark):
+    rows, whole = [(1, "🙂🙂 international"), *odd_rows()], Encoder(tokenizer_path(BYTE_VOCABULARY), whole_texts=True)
+    counts = attribute_tokens(documents(spark, rows), passage_sections(F.col("text"), 7), whole)
+    assert_rows(counts.where("doc_id = 1").select("start", "n_chars", "n_crossing"), [(0, 7, 0), (7, 7, 1), (14, 2, 0)])
+    expected = defaultdict(lambda: np.zeros(2, int))
+    for doc_id, text in rows:
+        expected[doc_id] += len(text or ""), len(encode(BYTE_VOCABULARY, text))
+    totals = counts.groupBy("doc_id").sum("n_chars", "n_tokens")
+    assert_rows(totals, [(doc_id, *sums.tolist()) for doc_id, sums in expected.items()])
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     docs = documents(spark, [])
     assert write_token_files(docs, str(tmp_path), encoder(BYTE_VOCABULARY), end_id=0).isEmpty()
