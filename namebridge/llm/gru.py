@@ -5,13 +5,14 @@ Units are numbered class by class, so ``P(unit) = P(unit // width) * P(unit % wi
 a time. The state is carried from window to window, and is cleared only where a document ends.
 """
 
-import heapq
-
 import numpy as np
 
 END = 0
 LANES = 256
 MIN_UPDATES = 200
+# A lane's first state is guessed from so many units before it, and stands if the lane before ends this close to it.
+RUN_UP = 256
+STATE_TOLERANCE = 1e-5
 MOMENTUM, SMOOTHING, EPSILON = 0.9, 0.99, 1e-5
 
 Weights = dict[str, np.ndarray]
@@ -35,12 +36,15 @@ def initial_weights(unit_counts: np.ndarray, hidden: int, seed: int) -> Weights:
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
+def unit_type(units: int) -> np.dtype:
+    """Return the narrowest type that numbers so many units."""
+    return np.min_scalar_type(units - 1).newbyteorder("<")
+
+
 def train(weights: Weights, units: np.ndarray, window: int, rate: float) -> Weights:
     """Make one pass of Adam over documents laid end to end, with gradients truncated at each window's start."""
     lanes = int(np.clip(len(units) // (window * MIN_UPDATES), 1, LANES))
-    # The last lane wraps around to the first units, so that all lanes are equally long.
-    targets = np.resize(units, (lanes, -(-len(units) // lanes)))
-    inputs, targets = np.insert(targets.ravel()[:-1], 0, END).reshape(lanes, -1).T, targets.T
+    inputs, targets = _in_lanes(units, lanes)
     flat = flatten(weights)
     weights, mean, square = unflatten(flat, weights), np.zeros_like(flat), np.zeros_like(flat)
     state = np.zeros((len(weights["embedding"]), lanes), np.float32)
@@ -50,28 +54,39 @@ def train(weights: Weights, units: np.ndarray, window: int, rate: float) -> Weig
     for update in range(updates):
         steps = slice(update * window, (update + 1) * window)
         forward = Forward(weights, inputs[steps], targets[steps], state)
-        gradient, state = flatten(forward.gradients()), forward.last_state
-        mean += (1 - MOMENTUM) * (gradient - mean)
-        square += (1 - SMOOTHING) * (gradient * gradient - square)
-        correction = (1 - SMOOTHING ** (update + 1)) ** 0.5 / (1 - MOMENTUM ** (update + 1))
-        flat -= rate * (1 - update / updates) * correction * mean / (np.sqrt(square) + EPSILON)
+        change, state = flatten(forward.gradients()), forward.last_state
+        # Both averages are kept as plain decaying sums and worked on in place, since there are many weights.
+        mean *= MOMENTUM
+        mean += change
+        square *= SMOOTHING
+        square += np.square(change, out=change)
+        np.sqrt(square, out=change)
+        change += EPSILON / (1 - SMOOTHING) ** 0.5
+        np.divide(mean, change, out=change)
+        change *= rate * (1 - update / updates) * _decayed(SMOOTHING, update) ** 0.5 / _decayed(MOMENTUM, update)
+        flat -= change
     return weights
 
 
 def log_likelihoods(weights: Weights, units: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray:
-    """Return the natural log probability of each whole document; each ends with ``END``."""
-    lengths = np.diff(bounds)
-    lane_of, step_of = _lanes(lengths)
-    grid = np.full((lane_of.max() + 1, (step_of + lengths).max() + 1), END, units.dtype)
-    for lane, step, start, end in zip(lane_of, step_of, bounds[:-1], bounds[1:]):
-        grid[lane, step + 1 : step + 1 + end - start] = units[start:end]
-    inputs, targets, logs = grid.T[:-1], grid.T[1:], np.empty((len(grid), grid.shape[1] - 1), np.float32)
-    state = np.zeros((len(weights["embedding"]), len(grid)), np.float32)
-    for first in range(0, len(targets), window):
-        steps = slice(first, first + window)
-        forward = Forward(weights, inputs[steps], targets[steps], state)
-        logs[:, steps], state = forward.log_probabilities().T, forward.last_state
-    return np.array([logs[lane, step : step + n].sum(dtype=float) for lane, step, n in zip(lane_of, step_of, lengths)])
+    """Return the natural log probability of each whole document; each ends with ``END``.
+
+    Documents are laid end to end over equally long lanes, so one long text costs no more than many short ones. A lane
+    that starts inside a text needs the state in which the lane before it ends. It starts from a guess, and is run again
+    for as long as the two differ.
+    """
+    lanes = int(np.clip(len(units) // (4 * RUN_UP), 1, LANES))
+    inputs, targets = _in_lanes(units, lanes)
+    starts, ends = np.zeros((2, len(weights["embedding"]), lanes), np.float32)
+    if lanes > 1:
+        _, starts[:, 1:] = _run(weights, inputs[-RUN_UP:, :-1], targets[-RUN_UP:, :-1], starts[:, 1:], window)
+    logs, due = np.empty(targets.shape, np.float32), np.arange(lanes)
+    while len(due):
+        logs[:, due], ends[:, due] = _run(weights, inputs[:, due], targets[:, due], starts[:, due], window)
+        differs = np.abs(ends[:, :-1] - starts[:, 1:]).max(axis=0) > STATE_TOLERANCE
+        due = 1 + np.flatnonzero(differs & (inputs[0, 1:] != END))
+        starts[:, due] = ends[:, due - 1]
+    return np.add.reduceat(logs.T.ravel()[: len(units)], bounds[:-1], dtype=float)
 
 
 def flatten(weights: Weights) -> np.ndarray:
@@ -85,15 +100,27 @@ def unflatten(flat: np.ndarray, like: Weights) -> Weights:
     return {name: part.reshape(like[name].shape) for name, part in zip(names, parts)}
 
 
-def _lanes(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Give each document a lane and its first step there, so that the lanes end at about the same time."""
-    ends = [(0, lane) for lane in range(min(LANES, -(-lengths.sum() // lengths.max())))]
-    lane_of, step_of = np.empty_like(lengths), np.empty_like(lengths)
-    for document in np.argsort(-lengths):
-        step, lane = ends[0]
-        heapq.heapreplace(ends, (step + int(lengths[document]), lane))
-        lane_of[document], step_of[document] = lane, step
-    return lane_of, step_of
+def _decayed(decay: float, update: int) -> float:
+    """Return the weight that a decaying sum has given to all updates so far."""
+    return (1 - decay ** (update + 1)) / (1 - decay)
+
+
+def _in_lanes(units: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return inputs and targets by step and lane. The last lane wraps around, so that all are equally long."""
+    targets = np.resize(units, (lanes, -(-len(units) // lanes)))
+    return np.insert(targets.ravel()[:-1], 0, END).reshape(lanes, -1).T, targets.T
+
+
+def _run(
+    weights: Weights, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the log probability of each target, and the state in which each lane ends."""
+    logs = np.empty(targets.shape, np.float32)
+    for first in range(0, len(targets), window):
+        steps = slice(first, first + window)
+        forward = Forward(weights, inputs[steps], targets[steps], state)
+        logs[steps], state = forward.log_probabilities(), forward.last_state
+    return logs, state
 
 
 class Forward:

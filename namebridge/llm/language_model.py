@@ -1,9 +1,9 @@
 """Score whole documents with a recurrent language model that is trained on all of the training documents.
 
-A token is a word with A to Z lower-cased, or a document's end. The network predicts a token's unit: the most frequent
-words are units of their own, and all others share one with the words of a similar ending. Within a shared unit, a
-word's probability follows its count in the corpus plus one, with one more share for all unknown words. So the network
-stays small, while the model's vocabulary is the corpus's and grows with it.
+A token is a word with A to Z lower-cased, or a document's end. The network predicts a token's unit: every word that is
+frequent enough to learn from is a unit of its own, and all others share one with the words of a similar ending. Within
+a shared unit, a word's probability follows its count in the corpus plus one, with one more share for all unknown words.
+So every word of the corpus has its own probability, and the vocabulary grows with the corpus.
 
 Training is data parallel. Each phase takes other shards of the documents, trains a copy of the network on each, and
 averages the copies. Shards follow from the data alone, so the size of the cluster does not change the model.
@@ -27,9 +27,7 @@ from namebridge.llm.batches import Words, binaries, bounds_of, flat_bytes, small
 from namebridge.llm.staging import broadcast, stage
 from namebridge.plans.joins import salted_join
 
-UNITS = 32 * 32
 SHARED_UNITS = 251
-FIRST_SHARED_UNIT = UNITS - SHARED_UNITS
 UNUSED_UNIT_COUNT = 1e-9
 
 # The counts of so many words, of so many bytes at most, are broadcast. Those of all others are joined.
@@ -49,7 +47,13 @@ TOKENIZED = (
 
 @dataclass(frozen=True)
 class RecurrentScorer:
-    """The network has ``hidden`` cells, and gradients reach back ``window`` tokens. A task trains on one shard."""
+    """The network has ``hidden`` cells, and gradients reach back ``window`` tokens. A task trains on one shard.
+
+    Attributes:
+        units: How many units the network tells apart, rounded up to a square. By default that follows the vocabulary:
+            there is one for every word that occurs ``min_count`` times in a shard's worth of training text. The cost of
+            a token grows with the root of this number.
+    """
 
     hidden: int = 16
     window: int = 12
@@ -57,6 +61,8 @@ class RecurrentScorer:
     shard_tokens: int = 2_000_000
     phases: int = 3
     seed: int = 0
+    units: int | None = None
+    min_count: int = 20
 
     def score(self, docs: DataFrame, held_out: Column) -> DataFrame:
         """Learn from the rows that are not ``held_out``, and score every row.
@@ -73,9 +79,9 @@ class RecurrentScorer:
             F.xxhash64(F.lit(self.seed), "doc_id", "text").alias("draw"),
             "text",
         )
-        partial_counts = rows.where("NOT held_out").select("text").mapInArrow(_count, "word string, unit int, n bigint")
-        counts = stage(partial_counts.groupBy("word", "unit").agg(F.sum("n").alias("n")))
-        vocabulary = _Vocabulary.of(counts, documents=rows.where("NOT held_out").count())
+        counted = rows.where("NOT held_out").select("text").mapInArrow(_count, "word string, ending int, n bigint")
+        counts = stage(counted.groupBy("word", "ending").agg(F.sum("n").alias("n")))
+        vocabulary = _Vocabulary.of(counts, rows.where("NOT held_out").count(), self._unit_count)
         tokenized = stage(rows.mapInArrow(partial(_tokenize, broadcast(docs.sparkSession, vocabulary)), TOKENIZED))
         weights = broadcast(docs.sparkSession, self._train(tokenized.where("NOT held_out"), vocabulary))
 
@@ -99,6 +105,11 @@ class RecurrentScorer:
             (F.col("log_units") + log_counts - F.col("log_unit_totals")).alias("score"),
         )
 
+    def _unit_count(self, word_counts: np.ndarray, tokens: int) -> int:
+        frequent = np.count_nonzero(word_counts >= self.min_count * max(tokens / self.shard_tokens, 1))
+        wanted = 1 + frequent + SHARED_UNITS if self.units is None else max(self.units, 1 + SHARED_UNITS)
+        return (1 + math.isqrt(wanted - 1)) ** 2
+
     def _train(self, training: DataFrame, vocabulary: "_Vocabulary") -> gru.Weights:
         """Pass over all documents once. Phases grow, since copies average well only from a start that is trained."""
         weights = gru.initial_weights(vocabulary.unit_totals, self.hidden, self.seed)
@@ -126,37 +137,37 @@ class _Vocabulary:
     size: int
 
     @classmethod
-    def of(cls, counts: DataFrame, documents: int) -> "_Vocabulary":
+    def of(cls, counts: DataFrame, documents: int, unit_count: Callable[[np.ndarray, int], int]) -> "_Vocabulary":
         short = counts.where(F.octet_length("word") <= COMMON_WORD_BYTES)
         levels = short.groupBy("n").count().orderBy(F.desc("n")).limit(COMMON_WORDS + 1).toArrow()
         too_many = levels["n"].to_numpy()[levels["count"].to_numpy().cumsum() > COMMON_WORDS]
         common = short.where(F.col("n") > int(too_many.max(initial=0))).toArrow()
         common = common.sort_by([("n", "descending"), ("word", "ascending")])
 
-        unit_totals, tokens, size = np.ones(UNITS), documents, int(documents > 0)
-        unit_totals[gru.END] += documents
-        for unit, occurrences, distinct in counts.groupBy("unit").agg(F.sum("n"), F.count("*")).collect():
-            unit_totals[unit] += occurrences + distinct
+        shared_totals, tokens, size = np.ones(SHARED_UNITS), documents, int(documents > 0)
+        for ending, occurrences, distinct in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
+            shared_totals[ending] += occurrences + distinct
             tokens, size = tokens + occurrences, size + distinct
-        own = common[: FIRST_SHARED_UNIT - 1]
-        unit_totals[1 : len(own) + 1] += own["n"].to_numpy()
-        unit_totals[len(own) + 1 : FIRST_SHARED_UNIT] = UNUSED_UNIT_COUNT
-        np.subtract.at(unit_totals, own["unit"].to_numpy(), own["n"].to_numpy() + 1)
+        own_totals = np.full(unit_count(common["n"].to_numpy(), tokens) - 1 - SHARED_UNITS, UNUSED_UNIT_COUNT)
+        own = common[: len(own_totals)]
+        own_totals[: len(own)] = own["n"].to_numpy() + 1
+        np.subtract.at(shared_totals, own["ending"].to_numpy(), own_totals[: len(own)])
+        unit_totals = np.concatenate([[documents + 1], own_totals, shared_totals])
         return cls(common["word"].combine_chunks(), common["n"].to_numpy(), unit_totals, documents, tokens, size)
 
 
-def _shared_units(words: pa.Array) -> np.ndarray:
-    """Return the unit of each word's last two bytes."""
+def _endings(words: pa.Array) -> np.ndarray:
+    """Return which of the shared units each word's last two bytes belong to."""
     data, bounds = flat_bytes(words)
     next_to_last = np.where(np.diff(bounds) > 1, data[bounds[1:] - 2], 0).astype(np.int32)
-    return FIRST_SHARED_UNIT + (31 * next_to_last + data[bounds[1:] - 1]) % SHARED_UNITS
+    return (31 * next_to_last + data[bounds[1:] - 1]) % SHARED_UNITS
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def summed(parts: list[pa.StructArray]) -> list[pa.RecordBatch]:
         table = pa.Table.from_struct_array(pa.concat_arrays(parts))
         words, sums = table.group_by("values", use_threads=False).aggregate([("counts", "sum")]).columns
-        return pa.table({"word": words, "unit": _shared_units(words.combine_chunks()), "n": sums}).to_batches()
+        return pa.table({"word": words, "ending": _endings(words.combine_chunks()), "n": sums}).to_batches()
 
     held = []
     for batch in small_batches(batches, TEXT_BYTES_AT_ONCE):
@@ -172,12 +183,13 @@ def _tokenize(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[
     """Turn texts into units, and sum what the counts of their common words and their ends contribute."""
     vocabulary = shared.value
     log_counts, log_totals = np.log10(np.append(vocabulary.counts, 0) + 1), np.log10(vocabulary.unit_totals)
+    first_shared, unit_type = len(log_totals) - SHARED_UNITS, gru.unit_type(len(log_totals))
     for batch in small_batches(batches, TEXT_BYTES_AT_ONCE):
         words = Words.of(pc.ascii_lower(batch["text"]))
         ranks = pc.index_in(words.values, vocabulary.words).fill_null(-1).to_numpy()
         is_rare = ranks < 0
-        units = np.where(is_rare | (ranks + 1 >= FIRST_SHARED_UNIT), _shared_units(words.values), ranks + 1)
-        units, bounds = np.insert(units.astype("<u2"), words.bounds[1:], gru.END), bounds_of(words.counts + 1)
+        units = np.where(is_rare | (ranks + 1 >= first_shared), first_shared + _endings(words.values), ranks + 1)
+        units, bounds = np.insert(units.astype(unit_type), words.bounds[1:], gru.END), bounds_of(words.counts + 1)
         rare = sums_between(is_rare, words.bounds, np.int64)
         yield pa.record_batch(
             {
@@ -198,8 +210,14 @@ def _per_shard(rows: DataFrame, shards: int, compute: Callable[[pa.Table], pa.Ta
     return placed.groupBy("shard").applyInArrow(lambda shard: compute(shard), COPIES)
 
 
+def _unpacked(packed: pa.Array, weights: gru.Weights) -> tuple[np.ndarray, np.ndarray]:
+    """Return the units of several documents, end to end, and the bounds between the documents."""
+    (data, bounds), unit_type = flat_bytes(packed), gru.unit_type(weights["embedding"].shape[1])
+    return data.view(unit_type), bounds // unit_type.itemsize
+
+
 def _train_shard(weights: gru.Weights, window: int, rate: float, shard: pa.Table) -> pa.Table:
-    units = flat_bytes(shard.sort_by("draw")["units"].combine_chunks())[0].view("<u2")
+    units, _ = _unpacked(shard.sort_by("draw")["units"].combine_chunks(), weights)
     trained = gru.flatten(gru.train(weights, units, window, rate))
     return pa.table({"shard": shard["shard"][:1], "tokens": [len(units)], "weights": [trained.tobytes()]})
 
@@ -223,6 +241,5 @@ def _mean_copy(copies: pa.Table) -> pa.Table:
 
 def _score_units(weights: Broadcast, window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        data, bounds = flat_bytes(batch["units"])
-        logs = gru.log_likelihoods(weights.value, data.view("<u2"), bounds // 2, window)
+        logs = gru.log_likelihoods(weights.value, *_unpacked(batch["units"], weights.value), window)
         yield batch.drop_columns("units").append_column("log_units", pa.array(logs / math.log(10)))

@@ -47,6 +47,18 @@ def test_a_document_scores_the_same_in_any_window_and_beside_any_others():
     assert together == pytest.approx(alone, rel=1e-5)
 
 
+@pytest.mark.parametrize("memory", [0, 9])
+def test_a_long_text_scores_the_same_over_many_lanes_as_on_one(monkeypatch, memory):
+    weights, noise = random_weights(), np.random.default_rng(5)
+    # Cells that hardly forget make every guess of a lane's first state wrong.
+    weights["gate_bias"][:4] += memory
+    texts = [np.append(noise.integers(1, 9, length), gru.END) for length in (5, 9000, 0, 2500)]
+    corpus = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
+    spread = gru.log_likelihoods(weights, *corpus, window=12)
+    monkeypatch.setattr(gru, "LANES", 1)
+    assert spread == pytest.approx(gru.log_likelihoods(weights, *corpus, window=12), rel=1e-6)
+
+
 def test_a_trained_network_scores_as_a_plain_loop_over_tokens_does():
     def log_softmax(logits):
         return logits - np.logaddexp.reduce(logits)
@@ -98,6 +110,18 @@ def test_the_model_learns_word_order_whatever_the_partitioning(spark, monkeypatc
     assert_rows(again.where("held_out").select(scores.columns), found, tolerance=1e-3)
 
 
+def test_units_follow_the_vocabulary_so_that_thousands_of_words_are_told_apart(spark):
+    # All words end alike, so a shared unit says nothing about them. A text keeps to one half of the vocabulary.
+    halves = [[f"{half}{number}xx" for number in range(1000)] for half in "ab"]
+    rows = [(key, " ".join(random.Random(key).choices(halves[key % 4 == 0], k=200))) for key in range(1500)]
+
+    def gain(scorer):
+        scores = scorer.score(documents(spark, rows), F.expr(HELD_OUT)).where("held_out AND doc_id % 4 = 0")
+        return scores.selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0]
+
+    assert gain(RecurrentScorer()) > 0.5 * math.log10(4) > gain(RecurrentScorer(units=256))
+
+
 def test_no_training_rows_and_no_rows(spark):
     scores = RecurrentScorer().score(documents(spark, [(2, "a b")]), F.lit(True)).first()
     assert scores[:6] == (2, True, 3, 0, 0, 0.0) and -math.inf < scores.score < 0
