@@ -1,31 +1,42 @@
 """Approximate nearest neighbours by inner product: one small-world graph per shard, and a merge of their results.
 
-Vectors are dealt to shards by a hash of their id, so neither a dense cluster nor a much-copied vector overloads one.
-Inside a shard, equal vectors share one node. Queries meet the shards in blocks of bounded size.
+Vectors go to cells by their direction, and each cell is dealt into shards by a hash, so neither a dense cluster nor a
+much-copied vector overloads one. Inside a shard, equal vectors share one node. A query visits only its nearest cells,
+in blocks of bounded size. How many those must be is measured: few where vectors cluster, and nearly all where they are
+spread evenly.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namebridge.llm.batches import bounds_of, ranges
 from namebridge.llm.hnsw import NO_LINK, SEARCHES_AT_ONCE, Graph
-from namebridge.llm.staging import stage
+from namebridge.llm.routing import Centres, by_dimension, hash_sample
+from namebridge.llm.staging import broadcast, stage
 from namebridge.plans.joins import Measured, measure
 from namebridge.plans.parallel import most_tasks
 
 SHARD_SIZE = 8192
+SHARDS_PER_CELL = 2
 QUERY_BLOCK = 4096
 CHECKED_QUERIES = 100
+# So many queries are searched exactly, to learn how far to route. A dimension with too few of them visits every cell.
+TRIAL_QUERIES = 300
+MIN_TRIAL_QUERIES = 50
 
 SHARDS = (
-    "dimension int, shard bigint, vectors array<double>, layer_sizes array<int>, neighbours array<int>, "
-    "member_bounds array<bigint>, member_ids array<bigint>"
+    "dimension int, cell bigint, shard bigint, centre array<float>, vectors array<double>, layer_sizes array<int>, "
+    "neighbours array<int>, member_bounds array<bigint>, member_ids array<bigint>"
 )
+FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -41,35 +52,82 @@ class NeighbourIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, path: str | None = None, shard_size: int = SHARD_SIZE, links: int = 16, beam: int = 64
+        cls,
+        vectors: DataFrame,
+        path: str | None = None,
+        shard_size: int = SHARD_SIZE,
+        links: int = 16,
+        beam: int = 64,
+        sample_size: int = 20_000,
     ) -> "NeighbourIndex":
-        """Index every usable row. More ``links`` and a wider ``beam`` give a better graph at a higher cost."""
-        rows, _ = _dealt(_usable(vectors), "shard", shard_size)
-        keys = ["dimension", "shard"]
-        by_shard = rows.repartition(most_tasks(vectors.sparkSession), *keys).groupBy(*keys)
-        return cls(stage(by_shard.applyInArrow(lambda shard: _build_shard(shard, links, beam), SHARDS), path))
+        """Index every usable row. More ``links`` and a wider ``beam`` give a better graph at a higher cost.
+
+        The cells' centres are fitted on at most ``sample_size`` rows, which allow one cell for every twenty of them.
+        """
+        spark, usable = vectors.sparkSession, _usable(vectors)
+        centres = Centres.fit(usable, SHARDS_PER_CELL * shard_size, sample_size)
+        rows, _ = _dealt(centres.route(usable.distinct(), dict.fromkeys(centres.cells, 1)), "shard", shard_size)
+        tasks, build = most_tasks(spark), partial(_build_shard, broadcast(spark, centres), links, beam)
+        in_turn = rows.withColumn("task", F.expr(f"int((cell * {SHARDS_PER_CELL + 1} + shard) % {tasks})"))
+        by_shard = in_turn.repartitionById(tasks, "task").groupBy("task", "cell", "shard")
+        return cls(stage(by_shard.applyInArrow(lambda shard: build(shard), SHARDS), path))
 
     def search(self, queries: DataFrame, k: int, beam: int = 160, recall: float = 0.94) -> DataFrame:
         """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best rows found, other than its own id.
 
-        Scores are in double precision, on the vectors as given. Ties go to the smaller id. Every batch of queries has
-        some of its walks checked against all of a shard's vectors, and the ``beam`` widens until they reach ``recall``.
-        With ``recall=1`` the graphs are not walked, and the result is exact.
+        Scores are in double precision, on the vectors as given. Ties go to the smaller id. Of the misses that ``recall``
+        allows, a third may come from cells that are not visited. Every batch of queries has some of its walks checked
+        against all of a shard's vectors, and the ``beam`` widens until they miss no more than the rest. With
+        ``recall=1`` every cell is visited, the graphs are not walked, and the result is exact.
         """
-        rows, block_counts = _dealt(_usable(queries), "block", QUERY_BLOCK)
-        shard_counts = measure(self.shards.groupBy("dimension").agg((F.max("shard") + 1).alias("parts")), stage)
-        keys, tasks = ["dimension", "shard", "block"], most_tasks(queries.sparkSession)
+        centres, usable = Centres.of(self.shards), _usable(queries)
+        visits, covered = _visits(self.shards, centres, usable, k, recall ** (1 / 3))
+        rows, block_counts = _dealt(centres.route(usable.distinct(), visits), "block", QUERY_BLOCK)
+        shard_counts = measure(self.shards.groupBy("cell").agg((F.max("shard") + 1).alias("parts")), stage)
+        keys, tasks = ["cell", "shard", "block"], most_tasks(queries.sparkSession)
         shards = _copied(self.shards, block_counts, "block").repartition(tasks, *keys)
         blocks = _copied(rows, shard_counts, "shard").repartition(tasks, *keys)
-        search = partial(_search_shard, k=k, beam=max(beam, k + 1), recall=recall)
-        found = (
-            shards.groupBy(*keys)
-            .cogroup(blocks.groupBy(*keys))
-            .applyInArrow(lambda shard, block: search(shard, block), "query_id bigint, vec_id bigint, score double")
-        )
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
-        return ranked.select("query_id", "rank", "vec_id", "score")
+        search = partial(_search_shard, k=k, beam=max(beam, k + 1), recall=recall / covered)
+        met = shards.groupBy(*keys).cogroup(blocks.groupBy(*keys))
+        found = met.applyInArrow(lambda shard, block: search(shard, block), FOUND)
+        once = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return _ranked(once, k).select("query_id", "rank", "vec_id", "score")
+
+    def cells_to_visit(self, queries: DataFrame, k: int, share: float) -> dict[int, int]:
+        """Tell by dimension how many of a query's nearest cells hold the ``share`` of its ``k`` true neighbours.
+
+        This is what a search will cost. A dimension that is left out has all its cells visited.
+        """
+        return _visits(self.shards, Centres.of(self.shards), _usable(queries), k, share)[0]
+
+
+def _visits(shards: DataFrame, centres: Centres, queries: DataFrame, k: int, share: float) -> tuple[dict, float]:
+    """Search some queries exactly, in one scan of the shards. Return the cells to visit, and the least share in them."""
+    visits, covered = {}, 1.0
+    if not centres.cells or share >= 1:
+        return visits, covered
+    trial = hash_sample(queries, TRIAL_QUERIES, queries.count())
+    exact = shards.mapInArrow(partial(_try_shards, broadcast(shards.sparkSession, trial), k), f"{FOUND}, cell bigint")
+    found_for, found_in = (column.to_numpy() for column in _ranked(exact, k).select("query_id", "cell").toArrow())
+    for dimension, places, vectors in by_dimension(trial["embedding"].combine_chunks()):
+        routes = zip(trial["vec_id"].to_numpy()[places], centres.nearest(vectors))
+        reached = sum((cells[:, None] == found_in[found_for == query]).sum(axis=1) for query, cells in routes).cumsum()
+        if len(places) >= MIN_TRIAL_QUERIES and reached[-1]:
+            visits[dimension] = 1 + int(np.searchsorted(reached, max(share * reached[-1], 1)))
+            covered = min(covered, reached[visits[dimension] - 1] / reached[-1])
+    return visits, covered
+
+
+def _try_shards(trial: Broadcast, k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard in (pa.table(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
+        queries = trial.value.filter(pc.equal(trial.value["dimension"], shard["dimension"][0]))
+        found = _search_shard(shard, queries, k, beam=0, recall=1)
+        yield from found.append_column("cell", pa.repeat(shard["cell"][0], len(found))).to_batches()
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -79,16 +137,17 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.withColumn("dimension", F.size("embedding"))
 
 
-def _dealt(rows: DataFrame, part: str, size: int) -> tuple[DataFrame, Measured]:
-    """Deal the distinct rows of each dimension into parts of about ``size``, keeping those of one id together."""
-    counts = measure(rows.groupBy("dimension").agg(F.ceil(F.count("*") / size).alias("parts")), stage)
-    dealt = counts.join_to(rows.distinct(), "dimension").withColumn(part, F.pmod(F.xxhash64("vec_id"), "parts"))
+def _dealt(routed: DataFrame, part: str, size: int) -> tuple[DataFrame, Measured]:
+    """Put each row into each of its ``cells``, and deal the rows of a cell into parts of about ``size``."""
+    rows = stage(routed).withColumn("cell", F.explode("cells")).drop("cells")
+    counts = measure(rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("parts")), stage)
+    dealt = counts.join_to(rows, "cell").withColumn(part, F.pmod(F.xxhash64("vec_id", "embedding"), "parts"))
     return dealt.drop("parts"), counts
 
 
 def _copied(rows: DataFrame, counts: Measured, part: str) -> DataFrame:
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    return counts.join_to(rows, "dimension").withColumn(part, every_part).drop("parts")
+    return counts.join_to(rows, "cell").withColumn(part, every_part).drop("parts")
 
 
 def _matrix(values: pa.ChunkedArray, dimension: int) -> np.ndarray:
@@ -104,13 +163,14 @@ def _scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
     return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
 
 
-def _build_shard(rows: pa.Table, links: int, beam: int) -> pa.Table:
+def _build_shard(centres: Broadcast, links: int, beam: int, rows: pa.Table) -> pa.Table:
     ids = rows["vec_id"].to_numpy()
     distinct, inverse = np.unique(_matrix(rows["embedding"], rows["dimension"][0].as_py()), axis=0, return_inverse=True)
     order = np.random.default_rng(0).permutation(len(distinct))
     vectors, nodes = distinct[order], np.argsort(order)[inverse]
     graph = Graph.build(_scaled(vectors), links, beam)
     arrays = {
+        "centre": centres.value.centre(rows["cell"][0].as_py()),
         "vectors": vectors.ravel(),
         "layer_sizes": graph.layer_sizes,
         "neighbours": graph.neighbours,
@@ -118,7 +178,7 @@ def _build_shard(rows: pa.Table, links: int, beam: int) -> pa.Table:
         "member_ids": ids[np.lexsort((ids, nodes))],
     }
     lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
-    return pa.table({"dimension": rows["dimension"][:1], "shard": rows["shard"][:1], **lists})
+    return pa.table({name: rows[name][:1] for name in ("dimension", "cell", "shard")} | lists)
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int, recall: float) -> pa.Table:

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,26 @@ def test_the_beam_widens_until_wide_vectors_are_found(spark, dimension):
     assert reached(recall=0) < reached() >= 0.9 and reached(recall=1) == 1
 
 
+def test_queries_visit_few_cells_where_vectors_cluster_and_enough_where_they_do_not(spark):
+    shapes = {64: "even", 384: "tight clusters", 48: "near copies"}
+    vectors = {dimension: made_up_vectors(shape, 2000, dimension) for dimension, shape in shapes.items()}
+    ids = [10_000 * dimension + row for dimension in shapes for row in range(2000)]
+    table = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": list(chain(*vectors.values()))}))
+    index, queries = NeighbourIndex.build(table, shard_size=100, sample_size=3000), table.where("vec_id % 20 = 0")
+
+    cells = dict(rows_of(index.shards.groupBy("dimension").agg(F.count_distinct("cell"))))
+    visits = index.cells_to_visit(queries, k=20, share=0.98)
+    assert min(cells.values()) >= 9 and visits[384] <= 2 and visits[64] > cells[64] / 2
+    sizes = [size for (size,) in rows_of(index.shards.select(F.size("member_ids")))]
+    assert sum(sizes) == 6000 and max(sizes) < 150
+
+    found = set(rows_of(index.search(queries, k=20).select("query_id", "vec_id")))
+    for dimension, own in vectors.items():
+        nearest = {row: np.argsort(-own @ own[row]) for row in range(0, 2000, 20)}
+        pairs = np.array([(row, other) for row, ranking in nearest.items() for other in ranking[ranking != row][:20]])
+        assert len(found.intersection(map(tuple, pairs + 10_000 * dimension))) >= 0.9 * len(pairs)
+
+
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     usable = [(1, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -5.0]), (2, [2.0, -5.0]), (4, [-1e200, 0.0]), (4, [0.5, 0.0])]
