@@ -72,7 +72,8 @@ CURRENT_POLICY = Policy(
 def write_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Store and return ``doc_id``, all measurements and the ``failures`` bits, one row for each input row.
 
-    A null or blank text measures 0 throughout and fails ``too_few_words`` alone. Ids may be null or repeated.
+    A null or blank text measures 0 throughout and fails ``too_few_words`` alone. A very long one is measured whole. Ids
+    may be null or repeated, and other columns are not read.
     """
     return stage(_judged(docs, F.col("doc_id")), path)
 
@@ -82,6 +83,12 @@ def keep_passing(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     return _judged(docs, F.struct("*").alias("row")).where(policy.keeps()).select("row.*")
 
 
+def keep_with_ledger(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> tuple[DataFrame, DataFrame]:
+    """Return what ``keep_passing`` does and the ledger of all rows, from one measuring of the texts."""
+    judged = stage(_judged(docs, F.struct("*").alias("row")))
+    return judged.where(policy.keeps()).select("row.*"), judged.select("row.doc_id", *judged.drop("row").columns)
+
+
 def ablations(ledger: DataFrame, policies: Sequence[Policy] = (BASE_POLICY, CURRENT_POLICY)) -> DataFrame:
     """Tell for each policy ``version`` and ``rule`` what switching that one rule would change.
 
