@@ -6,12 +6,11 @@ are processed whole.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namebridge.llm.quality import CURRENT_POLICY, keep_passing
+from namebridge.llm.quality import CURRENT_POLICY, ablations, keep_passing, keep_with_ledger
 from namebridge.llm.queries import (
     MIX_SHARE,
     MIXTURE,
@@ -25,11 +24,19 @@ from namebridge.llm.queries import (
 from namebridge.llm.staging import stage
 from namebridge.plans.staging import new_folder, scratch
 from namebridge.sources.stages import Stages, fingerprint
+from namebridge.sources.versions import Version
 
 
-def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the current quality policy. Null and empty texts go."""
-    return keep_passing(docs)
+def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str, audit: Version | None = None) -> DataFrame:
+    """Keep the documents that pass the current quality policy. Null and empty texts go.
+
+    ``audit`` gets the tables ``ledger``, which tells why each document stayed or went, and ``ablations``.
+    """
+    if audit is None:
+        return keep_passing(docs)
+    kept, ledger = keep_with_ledger(docs)
+    audit.write_table("ablations", ablations(audit.write_table("ledger", ledger).frame))
+    return kept
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     """
     docs, saved = read_documents(spark, sf_dir), _saved_stages(spark, sf_dir, work_dir)
     for name, step in STAGES:
-        docs = _stored(saved, name, partial(step, spark, docs, sf_dir))
+        docs = _stored(saved, name, step, docs, sf_dir).table(name).frame
     return docs
 
 
@@ -80,6 +87,13 @@ def write_sequences(spark: SparkSession, sf_dir: str, output: str, work_dir: str
     return stage(training_sequences(run(spark, sf_dir, work_dir)), output)
 
 
+def quality_audit(spark: SparkSession, sf_dir: str, work_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Return the quality ledger and the ablations of the run in ``work_dir``, doing its first stage if none has."""
+    saved, docs = _saved_stages(spark, sf_dir, work_dir), read_documents(spark, sf_dir)
+    audit = _stored(saved, "quality_rules", drop_low_quality, docs, sf_dir)
+    return audit.table("ledger").frame, audit.table("ablations").frame
+
+
 def _saved_stages(spark: SparkSession, sf_dir: str, work_dir: str | None) -> Stages:
     if work_dir is None:
         return Stages(spark, new_folder(spark, "pipeline"))
@@ -87,6 +101,10 @@ def _saved_stages(spark: SparkSession, sf_dir: str, work_dir: str | None) -> Sta
     return Stages(spark, work_dir).given(fingerprint(read_documents(spark, sf_dir)), *settings)
 
 
-def _stored(saved: Stages, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+def _stored(saved: Stages, name: str, step: Callable[..., DataFrame], docs: DataFrame, sf_dir: str) -> Version:
+    def produce(version: Version) -> None:
+        extras = {"audit": version} if step is drop_low_quality else {}
+        version.write_table(name, step(saved.spark, docs, sf_dir, **extras), stage)
+
     with scratch(saved.spark):
-        return saved.run(name, lambda version: version.write_table(name, compute(), stage)).table(name).frame
+        return saved.run(name, produce)
