@@ -6,6 +6,7 @@ from tokenizers import Tokenizer, decoders
 
 import corpus_pipeline
 from namebridge.llm.encoding import tokenizer_path
+from namebridge.llm.quality import BITS
 from namebridge.llm.queries import WORD_VOCABULARY
 from namebridge.llm.staging import stage
 from tests.helpers import assert_rows, rows_of
@@ -49,7 +50,7 @@ def test_a_stopped_run_goes_on_and_delivers_ids_that_decode_to_the_texts(spark,
         raise InterruptedError
 
     stages, texts = corpus_pipeline.STAGES, [prose(300, seed) for seed in range(4)]
-    rows = [(doc_id, text, "a", 0) for doc_id, text in enumerate(texts)]
+    rows = [(doc_id, text, "a", 0) for doc_id, text in enumerate([*texts, "too short to keep"])]
     documents(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:3], (stages[3][0], stopped)])
     with pytest.raises(InterruptedError):
@@ -64,6 +65,11 @@ def test_a_stopped_run_goes_on_and_delivers_ids_that_decode_to_the_texts(spark,
         decoded += ["".join(tokenizer.decode(ids[:-1]).replace("</w>", "").split()) for ids in pieces]
     assert len(decoded) == 6 and set(decoded) == {"".join(text.split()) for text in texts}
 
+    ledger, ablations = corpus_pipeline.quality_audit(spark, str(tmp_path), f"{tmp_path}/work")
+    assert_rows(ledger.select("doc_id", "failures"), [(0, 0), (1, 0), (2, 0), (3, 0), (4, BITS["too_few_words"])])
+    decisive = ablations.where("changed_docs > 0").select("version", "rule", "changed_words")
+    assert_rows(decisive, [("v1", "too_few_words", 4), ("v2", "too_few_words", 4)])
+
 
 @pytest.mark.parametrize("name, step", corpus_pipeline.STAGES)
 def test_each_stage_by_itself_copes_with_all_awkward_rows(spark, name, step):
