@@ -72,20 +72,25 @@ def log_likelihoods(weights: Weights, units: np.ndarray, bounds: np.ndarray, win
     """Return the natural log probability of each whole document; each ends with ``END``.
 
     Documents are laid end to end over equally long lanes, so one long text costs no more than many short ones. A lane
-    that starts inside a text needs the state in which the lane before it ends. It starts from a guess, and is run again
-    for as long as the two differ.
+    that starts inside a text needs the state in which the lane before it ends. It starts from a guess, and that text is
+    run again for as long as the two differ.
     """
     lanes = int(np.clip(len(units) // (4 * RUN_UP), 1, LANES))
     inputs, targets = _in_lanes(units, lanes)
-    starts, ends = np.zeros((2, len(weights["embedding"]), lanes), np.float32)
+    starts = np.zeros((len(weights["embedding"]), lanes), np.float32)
     if lanes > 1:
         _, starts[:, 1:] = _run(weights, inputs[-RUN_UP:, :-1], targets[-RUN_UP:, :-1], starts[:, 1:], window)
-    logs, due = np.empty(targets.shape, np.float32), np.arange(lanes)
-    while len(due):
-        logs[:, due], ends[:, due] = _run(weights, inputs[:, due], targets[:, due], starts[:, due], window)
-        differs = np.abs(ends[:, :-1] - starts[:, 1:]).max(axis=0) > STATE_TOLERANCE
-        due = 1 + np.flatnonzero(differs & (inputs[0, 1:] != END))
-        starts[:, due] = ends[:, due - 1]
+    (logs, ends), inside = _run(weights, inputs, targets, starts, window), inputs[0, 1:] != END
+    while len(due := 1 + np.flatnonzero(inside & (np.abs(ends[:, :-1] - starts[:, 1:]) > STATE_TOLERANCE).any(axis=0))):
+        starts[:, due] = state = ends[:, due - 1]
+        for first in range(0, len(targets), window):
+            steps = slice(first, first + window)
+            logs[steps, due], state = _run(weights, inputs[steps, due], targets[steps, due], state, window)
+            goes_on = (inputs[steps, due] != END).all(axis=0)
+            due, state = due[goes_on], state[:, goes_on]
+            if not len(due):
+                break
+        ends[:, due] = state
     return np.add.reduceat(logs.T.ravel()[: len(units)], bounds[:-1], dtype=float)
 
 
