@@ -36,7 +36,7 @@ COMMON_WORD_BYTES = 64
 
 TEXT_BYTES_AT_ONCE = 6 << 20
 COUNTS_HELD = 1_000_000
-COPIES_PER_AVERAGE = 128
+COPIES_PER_AVERAGE = 8
 
 COPIES = "shard int, tokens bigint, weights binary"
 TOKENIZED = (
@@ -223,8 +223,8 @@ def _train_shard(weights: gru.Weights, window: int, rate: float, shard: pa.Table
 
 
 def _average(copies: DataFrame, count: int) -> np.ndarray | None:
-    """Average copies by their tokens, in a tree, so that only a few ever meet in one place."""
-    while count > COPIES_PER_AVERAGE:
+    """Average copies by their tokens, in a tree, so that only a few ever meet in a task and one is collected."""
+    while count > 1:
         count = math.ceil(count / COPIES_PER_AVERAGE)
         copies = _per_shard(copies.withColumn("shard", F.col("shard") % count), count, _mean_copy)
     table = copies.toArrow()
