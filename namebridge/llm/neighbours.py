@@ -75,10 +75,10 @@ class NeighbourIndex:
     def search(self, queries: DataFrame, k: int, beam: int = 160, recall: float = 0.94) -> DataFrame:
         """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best rows found, other than its own id.
 
-        Scores are in double precision, on the vectors as given. Ties go to the smaller id. Of the misses that ``recall``
-        allows, a third may come from cells that are not visited. Every batch of queries has some of its walks checked
-        against all of a shard's vectors, and the ``beam`` widens until they miss no more than the rest. With
-        ``recall=1`` every cell is visited, the graphs are not walked, and the result is exact.
+        Scores are in double precision, on the vectors as given. Ties go to the smaller id. Of the misses that
+        ``recall`` allows, a third may come from cells that are not visited. Every batch of queries has some of its
+        walks checked against all of a shard's vectors, and the ``beam`` widens until they miss no more than the rest.
+        With ``recall=1`` every cell is visited, the graphs are not walked, and the result is exact.
         """
         centres, usable = Centres.of(self.shards), _usable(queries)
         visits, covered = _visits(self.shards, centres, usable, k, recall ** (1 / 3))
@@ -102,7 +102,7 @@ class NeighbourIndex:
 
 
 def _visits(shards: DataFrame, centres: Centres, queries: DataFrame, k: int, share: float) -> tuple[dict, float]:
-    """Search some queries exactly, in one scan of the shards. Return the cells to visit, and the least share in them."""
+    """Search some queries exactly, in one scan. Return how many cells to visit, and the least share in those."""
     visits, covered = {}, 1.0
     if not centres.cells or share >= 1:
         return visits, covered

@@ -31,7 +31,7 @@ class Centres:
 
     @classmethod
     def fit(cls, rows: DataFrame, cell_size: int, sample_size: int) -> "Centres":
-        """Aim for cells of ``cell_size`` rows, as far as a sample of at most ``sample_size`` can place their centres."""
+        """Aim for cells of ``cell_size`` rows, as far as a sample of at most ``sample_size`` can place them."""
         cells, directions, total = {}, {}, rows.count()
         if total >= 2 * cell_size:
             sample = hash_sample(rows, sample_size, total)["embedding"].combine_chunks()
