@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from namebridge.llm.batches import bounds_of, ranges, small_batches
 from namebridge.llm.encoding import Encoder
+from namebridge.llm.rank_encoding import RankEncoder
 from namebridge.llm.staging import broadcast
 
 Rule = Literal["first", "last", "largest"]
@@ -45,7 +46,9 @@ def field_sections(columns: Sequence[str], separator: str = "\n") -> Column:
     return F.array(*(F.struct(F.lit(name).alias("name"), text.alias("text")) for name, text in zip(columns, fields)))
 
 
-def attribute_tokens(docs: DataFrame, sections: Column, encoder: Encoder, rule: Rule = "largest") -> DataFrame:
+def attribute_tokens(
+    docs: DataFrame, sections: Column, encoder: Encoder | RankEncoder, rule: Rule = "largest"
+) -> DataFrame:
     """Return one row per section of each row; ``sections`` lists the ``name`` and ``text`` of a document's parts.
 
     A token that crosses a boundary goes to the section of its ``first`` or ``last`` character, or to the one with the

@@ -24,6 +24,7 @@ from namebridge.llm.packing import pack, sequences
 from namebridge.llm.personal_data import PATTERNS, PersonalDataTagger, span_list
 from namebridge.llm.planted_examples import planted_examples
 from namebridge.llm.quality import BASE_POLICY, CURRENT_POLICY, write_ledger
+from namebridge.llm.rank_encoding import RankEncoder
 from namebridge.llm.simhash import SimHash
 from namebridge.llm.staging import stage
 from namebridge.llm.substrings import SubstringDedup
@@ -35,6 +36,8 @@ from namebridge.plans.staging import new_folder
 from namebridge.sources.tables import table_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 WORD_VOCABULARY = "word_bpe_49k.json"
 
 NEAR_COPIES = SimHash(shingle_words=4, max_distance=4)
@@ -95,7 +98,7 @@ def passage_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A token across two passages goes where most of it is, or to the earlier one on a tie.
     """
-    encoder = Encoder(tokenizer_path(BYTE_VOCABULARY), whole_texts=True)
+    encoder = RankEncoder(tokenizer_path(BYTE_RANKS), BYTE_SPECIAL_TOKENS)
     passages = passage_sections(F.col("text"), PASSAGE_CHARS)
     return attribute_tokens(read_documents(spark, sf_dir), passages, encoder, rule="largest")
 

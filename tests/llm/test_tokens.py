@@ -18,7 +18,8 @@ from namebridge.llm import batches
 from namebridge.llm.attribution import attribute_tokens, field_sections, line_sections, passage_sections
 from namebridge.llm.encoding import Encoder, tokenizer_path
 from namebridge.llm.packing import pack, sequences, shortest_pack_first
-from namebridge.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
+from namebridge.llm.queries import BYTE_RANKS, BYTE_SPECIAL_TOKENS, BYTE_VOCABULARY, WORD_VOCABULARY
+from namebridge.llm.rank_encoding import RankEncoder
 from namebridge.llm.token_files import TokenShard, read_token_files, write_token_files
 from tests.helpers import assert_rows, frame, random_texts, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
@@ -46,6 +47,22 @@ def test_remembered_words_give_the_ids_and_spans_of_whole_texts(name, whole_text
             assert list(map(tuple, spans[token_bounds[row] : token_bounds[row + 1]] - starts[row])) == expected.offsets
 
 
+def test_a_rank_file_gives_the_spans_that_the_tokenizer_of_its_vocabulary_reports():
+    ranks = RankEncoder(tokenizer_path(BYTE_RANKS), BYTE_SPECIAL_TOKENS)
+    long_runs = ["it's<|endoftext|> so" + " " * 1_100_000 + "é b\n", "ab" * 50_000]
+    for texts in (random_texts(PIECES, 3000, 25), ODD_TEXTS, [None], [], long_runs):
+        spans, token_bounds, starts = ranks.spans(pa.array(texts, pa.string()))
+        assert np.diff(starts).tolist() == [len(text or "") for text in texts]
+        for row, expected in enumerate(encode(BYTE_VOCABULARY, text) for text in texts):
+            assert list(map(tuple, spans[token_bounds[row] : token_bounds[row + 1]] - starts[row])) == expected.offsets
+
+
+def test_a_rank_file_that_cannot_spell_every_byte_is_refused(tmp_path):
+    (tmp_path / "letter.tiktoken").write_text("YQ== 0\n")
+    with pytest.raises(ValueError, match="lacks a token"):
+        RankEncoder(str(tmp_path / "letter.tiktoken"))
+
+
 def test_a_large_vocabulary_that_merges_across_spaces_gets_whole_texts_and_wide_ids(tmp_path):
     vocabulary = {"a": 0, " ": 1, " a": 2, " a ": 70_000}
     Tokenizer(models.BPE(vocabulary, [(" ", "a"), (" a", " ")])).save(str(tmp_path / "spaces.json"))
