@@ -1,8 +1,9 @@
 """A gated recurrent network (Cho et al., 2014) over small integer units, with a class-factored softmax.
 
-Units are numbered class by class, so ``P(unit) = P(unit // width) * P(unit % width | class)`` takes two softmaxes of
-``width`` terms instead of one of ``width ** 2`` (Goodman, 2001). Several lanes of text advance together, one window at
-a time. The state is carried from window to window, and is cleared only where a document ends.
+A class is a run of units, and a group a run of classes, so ``P(unit) = P(group) * P(class | group) * P(unit | class)``
+takes three narrow softmaxes instead of one over all units (Goodman, 2001). Frequent units lie in small classes, which
+makes the usual token cheaper still (Mikolov et al., 2011). Several lanes of text advance together, one window at a
+time. The state is carried from window to window, and is cleared only where a document ends.
 """
 
 import numpy as np
@@ -14,25 +15,32 @@ MIN_UPDATES = 200
 RUN_UP = 256
 STATE_TOLERANCE = 1e-5
 MOMENTUM, SMOOTHING, EPSILON = 0.9, 0.99, 1e-5
+# The softmaxes, from the units up. Each level has one table for every choice of the next, named ``<level>_<number>``.
+LEVELS = ("member", "class", "group")
 
 Weights = dict[str, np.ndarray]
 
 
 def initial_weights(unit_counts: np.ndarray, hidden: int, seed: int) -> Weights:
-    """Return a network that predicts units in proportion to their counts; there must be a square number of them."""
-    width = round(len(unit_counts) ** 0.5)
-    by_class, random = unit_counts.reshape(width, width), np.random.default_rng(seed)
+    """Return a network that predicts units in proportion to their counts. A table's last column holds its biases."""
+    random = np.random.default_rng(seed)
     weights = {
-        "embedding": random.normal(0, 0.1, (hidden, width * width)),
+        "embedding": random.normal(0, 0.1, (len(unit_counts), hidden)),
         "input": random.normal(0, hidden**-0.5, (3 * hidden, hidden)),
         "recurrent": random.normal(0, 0.5 * hidden**-0.5, (3 * hidden, hidden)),
         # Update gates start out from quick to slow, so that some cells remember far beyond one window.
         "gate_bias": np.concatenate([np.linspace(-1, 3, hidden), np.zeros(2 * hidden)])[:, None],
-        "class": np.zeros((width, hidden)),
-        "class_bias": np.log(by_class.sum(axis=1, keepdims=True) / by_class.sum()),
-        "member": np.zeros((width, width, hidden)),
-        "member_bias": np.log(by_class / by_class.sum(axis=1, keepdims=True))[:, :, None],
     }
+    # Classes with equal sums of the roots of their counts have the fewest members for the average token.
+    class_count = np.sqrt(unit_counts / unit_counts.sum()).sum()
+    counts = unit_counts
+    for level, table_count in zip(LEVELS, (class_count, class_count**0.5, 1)):
+        roots = np.sqrt(counts)
+        tables = np.floor((roots.cumsum() - roots) / roots.sum() * np.ceil(table_count))
+        runs = np.split(counts, 1 + np.flatnonzero(np.diff(tables)))
+        for number, run in enumerate(runs):
+            weights[f"{level}_{number:04}"] = np.column_stack([np.zeros((len(run), hidden)), np.log(run / run.sum())])
+        counts = np.array([run.sum() for run in runs])
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
@@ -42,55 +50,53 @@ def unit_type(units: int) -> np.dtype:
 
 
 def train(weights: Weights, units: np.ndarray, window: int, rate: float) -> Weights:
-    """Make one pass of Adam over documents laid end to end, with gradients truncated at each window's start."""
+    """Make one pass of Adam over documents laid end to end, with gradients truncated at each window's start.
+
+    Of the embedding, only the rows that a window reads take part in its update.
+    """
     lanes = int(np.clip(len(units) // (window * MIN_UPDATES), 1, LANES))
     inputs, targets = _in_lanes(units, lanes)
-    flat = flatten(weights)
-    weights, mean, square = unflatten(flat, weights), np.zeros_like(flat), np.zeros_like(flat)
-    state = np.zeros((len(weights["embedding"]), lanes), np.float32)
+    dense = {name: values for name, values in weights.items() if name != "embedding"}
+    embedding, flat = _with_moments(weights["embedding"]), _with_moments(flatten(dense))
+    dense, state = unflatten(flat[0], dense), _no_state(weights, lanes)
     updates = -(-len(targets) // window)
     # Without enough text to average out their noise, steps have to be smaller.
     rate *= min(updates / MIN_UPDATES, 1) * (lanes / LANES) ** 0.25
     for update in range(updates):
         steps = slice(update * window, (update + 1) * window)
-        forward = Forward(weights, inputs[steps], targets[steps], state)
-        change, state = flatten(forward.gradients()), forward.last_state
-        # Both averages are kept as plain decaying sums and worked on in place, since there are many weights.
-        mean *= MOMENTUM
-        mean += change
-        square *= SMOOTHING
-        square += np.square(change, out=change)
-        np.sqrt(square, out=change)
-        change += EPSILON / (1 - SMOOTHING) ** 0.5
-        np.divide(mean, change, out=change)
-        change *= rate * (1 - update / updates) * _decayed(SMOOTHING, update) ** 0.5 / _decayed(MOMENTUM, update)
-        flat -= change
-    return weights
+        read, places = _renumbered(inputs[steps])
+        rows = embedding.take(read, axis=1)
+        forward = Forward(dense | {"embedding": rows[0]}, places, targets[steps], state)
+        gradients, state = forward.gradients(), forward.last_state
+        size = rate * (1 - update / updates) * _decayed(SMOOTHING, update) ** 0.5 / _decayed(MOMENTUM, update)
+        _adam_step(*rows, gradients.pop("embedding"), size)
+        _adam_step(*flat, flatten(gradients), size)
+        embedding[:, read] = rows
+    return dense | {"embedding": embedding[0]}
 
 
 def log_likelihoods(weights: Weights, units: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray:
     """Return the natural log probability of each whole document; each ends with ``END``.
 
     Documents are laid end to end over equally long lanes, so one long text costs no more than many short ones. A lane
-    that starts inside a text needs the state in which the lane before it ends. It starts from a guess, and that text is
-    run again for as long as the two differ.
+    that starts inside a text needs the state in which the lane before it ends. It starts from a guess. If that was off,
+    the lane is run again until it falls in with its earlier states.
     """
     lanes = int(np.clip(len(units) // (4 * RUN_UP), 1, LANES))
     inputs, targets = _in_lanes(units, lanes)
-    starts = np.zeros((len(weights["embedding"]), lanes), np.float32)
+    starts = _no_state(weights, lanes)
     if lanes > 1:
-        _, starts[:, 1:] = _run(weights, inputs[-RUN_UP:, :-1], targets[-RUN_UP:, :-1], starts[:, 1:], window)
-    (logs, ends), inside = _run(weights, inputs, targets, starts, window), inputs[0, 1:] != END
-    while len(due := 1 + np.flatnonzero(inside & (np.abs(ends[:, :-1] - starts[:, 1:]) > STATE_TOLERANCE).any(axis=0))):
-        starts[:, due] = state = ends[:, due - 1]
-        for first in range(0, len(targets), window):
-            steps = slice(first, first + window)
-            logs[steps, due], state = _run(weights, inputs[steps, due], targets[steps, due], state, window)
-            goes_on = (inputs[steps, due] != END).all(axis=0)
+        starts[:, 1:] = _run(weights, inputs[-RUN_UP:, :-1], targets[-RUN_UP:, :-1], starts[:, 1:], window)[1][-1]
+    (logs, states), inside = _run(weights, inputs, targets, starts, window), inputs[0, 1:] != END
+    while len(due := 1 + np.flatnonzero(inside & _differ(states[-1][:, :-1], starts[:, 1:]))):
+        starts[:, due] = state = states[-1][:, due - 1]
+        for number, earlier in enumerate(states):
+            steps = slice(number * window, (number + 1) * window)
+            logs[steps, due], (state,) = _run(weights, inputs[steps, due], targets[steps, due], state, window)
+            goes_on, earlier[:, due] = _differ(state, earlier[:, due]), state
             due, state = due[goes_on], state[:, goes_on]
             if not len(due):
                 break
-        ends[:, due] = state
     return np.add.reduceat(logs.T.ravel()[: len(units)], bounds[:-1], dtype=float)
 
 
@@ -105,6 +111,39 @@ def unflatten(flat: np.ndarray, like: Weights) -> Weights:
     return {name: part.reshape(like[name].shape) for name, part in zip(names, parts)}
 
 
+def _no_state(weights: Weights, lanes: int) -> np.ndarray:
+    return np.zeros((weights["embedding"].shape[1], lanes), np.float32)
+
+
+def _differ(states: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return (np.abs(states - others) > STATE_TOLERANCE).any(axis=0)
+
+
+def _renumbered(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the distinct units, and each unit's place among them. ``END`` is always there, and keeps its number."""
+    occurs = np.zeros(int(units.max()) + 1, bool)
+    occurs[units] = occurs[END] = True
+    return np.flatnonzero(occurs), occurs.cumsum().take(units) - 1
+
+
+def _with_moments(values: np.ndarray) -> np.ndarray:
+    """Stack weights on the two averages that Adam keeps of their gradients."""
+    return np.stack([values, np.zeros_like(values), np.zeros_like(values)], dtype=np.float32)
+
+
+def _adam_step(values: np.ndarray, mean: np.ndarray, square: np.ndarray, change: np.ndarray, size: float) -> None:
+    """Both averages are kept as plain decaying sums. All arrays are worked on in place, since they are large."""
+    mean *= MOMENTUM
+    mean += change
+    square *= SMOOTHING
+    square += np.square(change, out=change)
+    np.sqrt(square, out=change)
+    change += EPSILON / (1 - SMOOTHING) ** 0.5
+    np.divide(mean, change, out=change)
+    change *= size
+    values -= change
+
+
 def _decayed(decay: float, update: int) -> float:
     """Return the weight that a decaying sum has given to all updates so far."""
     return (1 - decay ** (update + 1)) / (1 - decay)
@@ -118,14 +157,15 @@ def _in_lanes(units: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _run(
     weights: Weights, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, window: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Return the log probability of each target, and the state in which each lane ends."""
-    logs = np.empty(targets.shape, np.float32)
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Return the log probability of each target, and the lanes' states after each window."""
+    logs, states = np.empty(targets.shape, np.float32), [state]
     for first in range(0, len(targets), window):
         steps = slice(first, first + window)
-        forward = Forward(weights, inputs[steps], targets[steps], state)
-        logs[steps], state = forward.log_probabilities(), forward.last_state
-    return logs, state
+        forward = Forward(weights, inputs[steps], targets[steps], states[-1])
+        logs[steps] = forward.log_probabilities()
+        states.append(forward.last_state.copy())
+    return logs, states[1:]
 
 
 class Forward:
@@ -138,10 +178,10 @@ class Forward:
 
     def _recur(self, state: np.ndarray) -> None:
         weights, hidden = self.weights, len(state)
-        self.embedded = weights["embedding"].take(self.inputs, axis=1).transpose(1, 0, 2)
+        self.embedded = weights["embedding"].take(self.inputs, axis=0)
         self.goes_on = (self.inputs != END).astype(state.dtype)
         # Each step turns its share of the input into the update gate, the reset gate and the proposed state.
-        self.gates = weights["input"] @ self.embedded
+        self.gates = weights["input"] @ self.embedded.transpose(0, 2, 1)
         self.gates += weights["gate_bias"]
         self.recurred = np.empty_like(self.gates)
         self.previous, self.states = np.empty((2, len(self.inputs), *state.shape), state.dtype)
@@ -159,50 +199,41 @@ class Forward:
         self.last_state = state
 
     def _predict(self, targets: np.ndarray) -> None:
-        """Compute both softmaxes, with the window's tokens sorted by class so that each class is one product."""
-        weights, width = self.weights, len(self.weights["class"])
+        """Compute all softmaxes, with the window's tokens sorted so that each table takes one product."""
+        steps, hidden, lanes = self.states.shape
         self.order = np.argsort(targets, kind="stable")
-        classes, members = np.divmod(targets[self.order], width)
-        self.hits = np.stack([classes, width + members]).astype(np.intp) * len(targets) + np.arange(len(targets))
-        self.outputs = self.states.transpose(0, 2, 1).reshape(len(targets), -1).take(self.order, axis=0)
-        bounds = np.searchsorted(classes, np.arange(width + 1)).tolist()
-        self.groups = [(label, slice(*bounds[label : label + 2])) for label in np.flatnonzero(np.diff(bounds))]
-        logits = np.empty((2, width, len(targets)), self.outputs.dtype)
-        np.matmul(weights["class"], self.outputs.T, out=logits[0])
-        logits[0] += weights["class_bias"]
-        for label, group in self.groups:
-            np.add(weights["member"][label] @ self.outputs[group].T, weights["member_bias"][label], logits[1, :, group])
-        # States lie between -1 and 1 and the biases are log probabilities, so the exponentials need no shift.
-        self.odds = np.exp(logits, out=logits)
-        self.totals = self.odds.sum(axis=1)
+        # A last cell that is always 1 lets the products add the biases too.
+        outputs = np.ones((steps, lanes, hidden + 1), self.gates.dtype)
+        outputs[:, :, :hidden] = self.states.transpose(0, 2, 1)
+        outputs, choices = outputs.reshape(len(targets), -1).take(self.order, axis=0), targets[self.order]
+        self.levels = []
+        for level in LEVELS:
+            tables = {name: self.weights[name] for name in sorted(self.weights) if name.startswith(level)}
+            self.levels.append(_Softmax(tables, outputs, choices))
+            choices = self.levels[-1].table_numbers
 
     def log_probabilities(self) -> np.ndarray:
-        logs = np.empty(self.inputs.size, self.odds.dtype)
-        logs[self.order] = np.log(self.odds.take(self.hits) / self.totals).sum(axis=0)
+        logs = np.empty(self.inputs.size, self.gates.dtype)
+        logs[self.order] = sum(level.log_probabilities() for level in self.levels)
         return logs.reshape(self.inputs.shape)
 
     def gradients(self) -> Weights:
         """Backpropagate the window's mean loss to its first step. This uses up the pass."""
         weights, (steps, hidden, lanes) = self.weights, self.states.shape
-        errors = self.odds
-        errors *= 1 / (self.inputs.size * self.totals[:, None])
-        errors.ravel()[self.hits] -= 1 / self.inputs.size
-        found = {name: np.zeros_like(weights[name]) for name in ("member", "member_bias")}
-        found["class"], found["class_bias"] = errors[0] @ self.outputs, errors[0].sum(axis=1, keepdims=True)
-        by_output = errors[0].T @ weights["class"]
-        for label, group in self.groups:
-            error = errors[1, :, group]
-            found["member"][label], found["member_bias"][label, :, 0] = error @ self.outputs[group], error.sum(axis=1)
-            by_output[group] += error.T @ weights["member"][label]
+        found, by_output = {}, 0
+        for by_table, by_row in map(_Softmax.gradients, self.levels):
+            found |= by_table
+            by_output += by_row
         unsorted = np.empty_like(self.order)
         unsorted[self.order] = np.arange(len(unsorted))
-        by_input, by_recurred = self._through_time(by_output.take(unsorted, axis=0).reshape(steps, lanes, hidden))
+        by_output = by_output.take(unsorted, axis=0).reshape(steps, lanes, -1)
+        by_input, by_recurred = self._through_time(by_output[:, :, :hidden])
         found["recurrent"] = (by_recurred @ self.previous.transpose(0, 2, 1)).sum(axis=0)
-        found["input"] = (by_input @ self.embedded.transpose(0, 2, 1)).sum(axis=0)
+        found["input"] = (by_input @ self.embedded).sum(axis=0)
         found["gate_bias"] = by_input.sum(axis=0).sum(axis=1, keepdims=True)
         by_embedded = (weights["input"].T @ by_input).transpose(1, 0, 2).reshape(hidden, -1)
-        units = weights["embedding"].shape[1]
-        found["embedding"] = np.array([np.bincount(self.inputs.ravel(), cell, units) for cell in by_embedded])
+        by_cell = [np.bincount(self.inputs.ravel(), cell, len(weights["embedding"])) for cell in by_embedded]
+        found["embedding"] = np.stack(by_cell, axis=1, dtype=by_embedded.dtype)
         return found
 
     def _through_time(self, by_output: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -225,6 +256,46 @@ class Forward:
         return by_input, by_recurred
 
 
+class _Softmax:
+    """One level of the output. Its ``choices`` are numbered through all of its tables, and ``rows`` sorted by them."""
+
+    def __init__(self, tables: Weights, rows: np.ndarray, choices: np.ndarray):
+        self.tables, self.rows = tables, rows
+        widths = np.fromiter(map(len, tables.values()), np.intp)
+        ends = np.searchsorted(choices, widths.cumsum())
+        self.table_numbers = np.arange(len(tables)).repeat(np.diff(ends, prepend=0))
+        # Each row has as many odds as its table has choices, and they lie end to end.
+        row_ends = widths.take(self.table_numbers).cumsum()
+        self.hits = row_ends + choices - widths.cumsum().take(self.table_numbers)
+        self.odds, self.totals = np.empty(row_ends[-1], rows.dtype), np.empty(len(rows), rows.dtype)
+        self.parts, filled = [], 0
+        for (name, table), first, last in zip(tables.items(), [0, *ends.tolist()], ends.tolist()):
+            if first < last:
+                odds = self.odds[filled : filled + (last - first) * len(table)].reshape(last - first, -1)
+                self.parts.append((name, slice(first, last), rows[first:last].dot(table.T, odds)))
+                filled += odds.size
+        # States lie between -1 and 1 and the biases are log probabilities, so the exponentials need no shift.
+        np.exp(self.odds, out=self.odds)
+        ones = np.ones(widths.max(), rows.dtype)
+        for _, own, odds in self.parts:
+            odds.dot(ones[: odds.shape[1]], self.totals[own])
+
+    def log_probabilities(self) -> np.ndarray:
+        return np.log(self.odds.take(self.hits) / self.totals)
+
+    def gradients(self) -> tuple[Weights, np.ndarray]:
+        """Return the derivatives of the mean loss by the tables and by the rows. This turns the odds into errors."""
+        # The errors are left unscaled, since the rows that they meet are narrower.
+        self.odds[self.hits] -= self.totals
+        scales = (1 / (len(self.rows) * self.totals)).repeat(self.rows.shape[1]).reshape(self.rows.shape)
+        scaled, by_row, used = self.rows * scales, np.empty_like(self.rows), {}
+        for name, own, errors in self.parts:
+            used[name] = errors.T.dot(scaled[own])
+            errors.dot(self.tables[name], by_row[own])
+        by_row *= scales
+        return used | {name: np.zeros_like(table) for name, table in self.tables.items() if name not in used}, by_row
+
+
 def _sigmoid(values: np.ndarray) -> None:
     values *= 0.5
     np.tanh(values, out=values)

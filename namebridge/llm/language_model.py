@@ -50,9 +50,9 @@ class RecurrentScorer:
     """The network has ``hidden`` cells, and gradients reach back ``window`` tokens. A task trains on one shard.
 
     Attributes:
-        units: How many units the network tells apart, rounded up to a square. By default that follows the vocabulary:
-            there is one for every word that occurs ``min_count`` times in a shard's worth of training text. The cost of
-            a token grows with the root of this number.
+        units: How many units the network tells apart. By default that follows the vocabulary: there is one for every
+            word that occurs ``min_count`` times in a shard's worth of training text. The cost of a token grows at most
+            with the root of this number.
     """
 
     hidden: int = 16
@@ -107,8 +107,7 @@ class RecurrentScorer:
 
     def _unit_count(self, word_counts: np.ndarray, tokens: int) -> int:
         frequent = np.count_nonzero(word_counts >= self.min_count * max(tokens / self.shard_tokens, 1))
-        wanted = 1 + frequent + SHARED_UNITS if self.units is None else max(self.units, 1 + SHARED_UNITS)
-        return (1 + math.isqrt(wanted - 1)) ** 2
+        return 1 + frequent + SHARED_UNITS if self.units is None else max(self.units, 1 + SHARED_UNITS)
 
     def _train(self, training: DataFrame, vocabulary: "_Vocabulary") -> gru.Weights:
         """Pass over all documents once. Phases grow, since copies average well only from a start that is trained."""
@@ -212,7 +211,7 @@ def _per_shard(rows: DataFrame, shards: int, compute: Callable[[pa.Table], pa.Ta
 
 def _unpacked(packed: pa.Array, weights: gru.Weights) -> tuple[np.ndarray, np.ndarray]:
     """Return the units of several documents, end to end, and the bounds between the documents."""
-    (data, bounds), unit_type = flat_bytes(packed), gru.unit_type(weights["embedding"].shape[1])
+    (data, bounds), unit_type = flat_bytes(packed), gru.unit_type(len(weights["embedding"]))
     return data.view(unit_type), bounds // unit_type.itemsize
 
 

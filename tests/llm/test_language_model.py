@@ -39,6 +39,16 @@ def test_probabilities_of_all_units_add_up_to_one():
     assert np.exp(forward.log_probabilities()).sum() == pytest.approx(1)
 
 
+def test_frequent_units_get_small_classes_and_an_untrained_network_follows_the_counts():
+    counts = np.append(1000 / np.arange(1, 2001), [1e-9, 500])
+    weights, units = gru.initial_weights(counts, 4, 0), np.arange(len(counts))[None]
+    sizes = np.array([len(table) for name, table in weights.items() if name.startswith("member")])
+    # Classes of equal size need at best twice the root of the number of units.
+    assert len(sizes) + np.average(sizes.repeat(sizes), weights=counts) < 1.5 * len(counts) ** 0.5
+    forward = gru.Forward(weights, units, units, np.zeros((4, len(counts)), np.float32))
+    assert forward.log_probabilities()[0] == pytest.approx(np.log(counts / counts.sum()), rel=1e-5)
+
+
 def test_a_document_scores_the_same_in_any_window_and_beside_any_others():
     weights, noise = random_weights(), np.random.default_rng(3)
     texts = [np.append(noise.integers(1, 9, length), gru.END) for length in (0, 50, 3, 17, 0, 31, 8)]
@@ -68,13 +78,17 @@ def test_a_trained_network_scores_as_a_plain_loop_over_tokens_does():
     weights = gru.train(untrained, units, window=6, rate=0.1)
     state, before, total = np.zeros(4), gru.END, 0
     for unit in units:
-        given = (weights["input"] @ weights["embedding"][:, before] + weights["gate_bias"][:, 0]).reshape(3, 4)
+        given = (weights["input"] @ weights["embedding"][before] + weights["gate_bias"][:, 0]).reshape(3, 4)
         recurred = (weights["recurrent"] @ state).reshape(3, 4)
         update, reset = 1 / (1 + np.exp(-given[:2] - recurred[:2]))
         state = update * state + (1 - update) * np.tanh(given[2] + reset * recurred[2])
-        (group, member), before = divmod(unit, 3), unit
-        total += log_softmax(weights["class"] @ state + weights["class_bias"][:, 0])[group]
-        total += log_softmax(weights["member"][group] @ state + weights["member_bias"][group, :, 0])[member]
+        before = choice = unit
+        for level in gru.LEVELS:
+            number = 0
+            while choice >= len(table := weights[f"{level}_{number:04}"]):
+                choice, number = choice - len(table), number + 1
+            total += log_softmax(table[:, :-1] @ state + table[:, -1])[choice]
+            choice = number
     scores = [gru.log_likelihoods(network, units, np.array([0, len(units)]), 6)[0] for network in (weights, untrained)]
     assert scores[0] == pytest.approx(total, rel=1e-4) and scores[0] > scores[1] / 2
 
