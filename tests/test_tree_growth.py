@@ -13,3 +13,11 @@ def test_growing_takes_little_memory_per_pair():
     first = grow_trees(*pairs, TreeSettings(), range(1), seed=1)
     again, peak = with_peak_bytes(lambda: grow_trees(*pairs, TreeSettings(), range(1), seed=1))
     assert again == first and peak < 200 * count
+
+
+def test_a_deep_tree_keeps_no_set_of_all_pairs_for_each_leaf():
+    count, chance = 200_000, np.random.default_rng(1)
+    features = chance.random((2, count), np.float32)
+    pairs = features, features.mean(axis=0, dtype=float), np.full(count, 1e4), np.zeros(count)
+    leaves, peak = with_peak_bytes(lambda: grow_trees(*pairs, TreeSettings(max_depth=11), range(1), seed=1))
+    assert len(leaves) > 1500 and peak < 250 * count
