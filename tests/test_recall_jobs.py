@@ -4,7 +4,7 @@ import pytest
 
 from namebridge.operators import search
 from namebridge.queries import recall, recall_sql
-from tests.helpers import assert_rows, rows_of, run_sql, write_tables
+from tests.helpers import assert_equals_sql, assert_rows, rows_of, run_sql, write_tables
 from tests.invented_names import invented_names
 
 
@@ -25,3 +25,7 @@ def test_transliteration_recall(spark, tables):
     columns = ["matchable", "pairs", "found", "recall"]
     clean = recall.transliteration_recall(spark, tables).where("variant = 'clean'").select(columns)
     assert_rows(clean, rows_of(run_sql(recall_sql.BLOCKING_RECALL, tables).select(columns)))
+
+
+def test_blocking_misses(spark, tables):
+    assert_equals_sql(recall.blocking_misses(spark, tables), recall_sql.BLOCKING_MISSES, tables)
