@@ -29,3 +29,7 @@ def test_transliteration_recall(spark, tables):
 
 def test_blocking_misses(spark, tables):
     assert_equals_sql(recall.blocking_misses(spark, tables), recall_sql.BLOCKING_MISSES, tables)
+
+
+def test_recall_at_k(spark, tables):
+    assert_equals_sql(recall.recall_at_k(spark, tables), recall_sql.RECALL_AT_K, tables)
