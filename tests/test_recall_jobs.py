@@ -33,3 +33,7 @@ def test_blocking_misses(spark, tables):
 
 def test_recall_at_k(spark, tables):
     assert_equals_sql(recall.recall_at_k(spark, tables), recall_sql.RECALL_AT_K, tables)
+
+
+def test_blocking_recall(spark, tables):
+    assert_equals_sql(recall.blocking_recall(spark, tables), recall_sql.BLOCKING_RECALL, tables)
