@@ -14,6 +14,8 @@ from namebridge.queries.inputs import Inputs, work_folder
 from namebridge.sources.versions import Versions
 
 WRONG_LINK_PRICES = (1, 2, 5, 10, 20)
+# Best candidates are sought down to each of these in turn, until the cheapest threshold is certain.
+SEARCH_FLOORS = (0.6, 0.0)
 
 
 def best_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +101,13 @@ def link_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     (index, records), labels = together(
         spark, lambda: inputs.index_and(inputs.labelled), lambda: label_status(spark, data_dir)
     )
-    outcomes = materialize(evaluation.blocking_outcomes(records, index).drop("name_clean", "g_name_clean"))
-    threshold = costs.cheapest(costs.cost_curve(outcomes, "tfidf_similarity")).first().threshold
-    return diagnostics.error_causes(outcomes, labels, threshold)
+    for floor in SEARCH_FLOORS:
+        outcomes = evaluation.blocking_outcomes(records, index, floor=floor)
+        outcomes = materialize(outcomes.drop("name_clean", "g_name_clean"))
+        cheapest = costs.cheapest(costs.cost_curve(outcomes, "tfidf_similarity")).first()
+        if cheapest.cost < costs.least_cost_below(outcomes, "tfidf_similarity", floor):
+            break
+    return diagnostics.error_causes(outcomes, labels, cheapest.threshold)
 
 
 def _best(inputs: Inputs, floor: float = 0.0) -> DataFrame:
