@@ -23,4 +23,4 @@ def test_few_names_with_a_weak_true_company_take_a_sum_for_every_company(monkeyp
     # Companies 300 apart share only their common word.
     summed, pairs = names_summed(monkeypatch), [(VARIED[number], number - 300) for number in range(600, 1600)]
     assert len(standings(pairs, VARIED, 25, 1 + len(VARIED) // 3)) == len(pairs)
-    assert sum(summed) < len(pairs)
+    assert sum(summed) < len(pairs) / 20
